@@ -1,0 +1,4 @@
+SELECT schema_name || '.' || table_name AS qualified_name,
+       split_part(qualified_name, '.', 1) AS schema_part,
+       qualified_name[length(schema_part) + 2:] AS table_part
+FROM (SELECT DISTINCT schema_name, table_name FROM build_log)
