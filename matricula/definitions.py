@@ -3,6 +3,7 @@
 Beside each package's code, ``sql/<name>.sql`` defines a result in the most direct way, in DuckDB's
 dialect and with no regard for speed. The tests compare the Spark plans with these statements. A
 statement may use others as tables, by listing them in a comment line ``-- Builds on: a, b``.
+Where it needs one evaluated over other input, it embeds it as ``${name}``.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from functools import cache
 from importlib.resources import files
 
 _BUILDS_ON = re.compile(r"^-- Builds on: (.+)$", re.MULTILINE)
+_EMBEDDED = re.compile(r"\$\{(\w+)\}")
 
 
 @cache
@@ -33,6 +35,7 @@ def has_definition(name: str) -> bool:
 def definition(name: str) -> str:
     """A self-contained statement of the named result, over views named like the extracts."""
     parts = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in _in_order_of_use(name))
+    parts = _EMBEDDED.sub(lambda match: definition(match[1]), parts)
     return f"WITH {parts}\nSELECT * FROM {name}"
 
 

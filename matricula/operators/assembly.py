@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matricula.operators.joins import splittable
+from matricula.operators.joins import splittable_join
 
 
 class AssemblyError(ValueError):
@@ -100,14 +100,13 @@ def assemble(base: DataFrame, tables: Iterable[FeatureTable], conventions: Conve
 def _add_features(
     wide: DataFrame, rows: DataFrame, keys: Sequence[JoinKey], features: Sequence[str], entity: str
 ) -> DataFrame:
-    values = [key.derive(key.table) for key in keys]
-    # Joins by entity reuse the stored buckets. Coarser keys, such as a period, are few and uneven.
-    if all(key.table != entity for key in keys):
-        values = [splittable(value) for value in values]
-    names = [f"_key_{position}" for position in range(len(keys))]
-    narrow = rows.select(*(value.alias(name) for value, name in zip(values, names)), *features)
-    equalities = [key.derive(key.base) == F.col(name) for key, name in zip(keys, names)]
-    return wide.join(narrow, equalities, "left").drop(*names)
+    named = {f"_key_{position}": key for position, key in enumerate(keys)}
+    narrow = rows.select(*(key.derive(key.table).alias(n) for n, key in named.items()), *features)
+    pairs = [(key.derive(key.base), F.col(name)) for name, key in named.items()]
+    # Joins on the entity alone share one partitioning. Any other join has to shuffle anyway.
+    by_entity = [key.table for key in keys] == [entity]
+    on = [left == right for left, right in pairs] if by_entity else splittable_join(pairs)
+    return wide.join(narrow, on, "left").drop(*named)
 
 
 def _check_new_features(table: str, features: Sequence[str], wide: DataFrame) -> None:

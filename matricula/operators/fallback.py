@@ -1,9 +1,17 @@
 """Point-in-time group means that fall back to wider groups when a member's own past is too thin.
 
-The input is one *cell* per member and period for which an answer is wanted, holding the totals of
-:mod:`matricula.operators.prior`, which are empty where it had no intake. Every entity must belong
-to a single cell, so that the totals of a wider group are the sum of its members' totals. Work is
-proportional to the cells: members are never paired with each other or with unasked periods.
+The input is one *cell* per member and period for which an answer is wanted. A cell holds the totals
+of :mod:`matricula.operators.prior`, which are empty where the member had no intake, and ``groups``:
+the member's wider groups in order of preference, as an array of structs with these fields.
+
+``group_level``, ``group_code``
+    the kind of group, and which one it is
+``weight``
+    how many times the member's values count in the group; 0 if it only reads the group's mean
+
+Every entity must belong to a single cell, so that the totals of a group are the sum of its members'
+totals. ``scope`` columns split the cells into populations that share nothing. Work is proportional
+to the cells: members are never paired with each other or with periods that nobody asks for.
 """
 
 from __future__ import annotations
@@ -19,18 +27,10 @@ from matricula.operators.prior import add_up, with_standing_stat
 GROUP = ("group_level", "group_code")
 
 
-def group_totals(
-    cells: DataFrame, memberships: DataFrame, member: str, period: str, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The totals of each wider group, in every period in which one of its members has a cell.
-
-    ``memberships`` has one row per member and wider group: ``group_level``, ``group_code``, a
-    ``weight`` saying how many times the member's values count in the group (0 if it only reads the
-    group's mean) and a ``preference``, lowest first, among the member's groups of that level.
-    ``scope`` columns split the cells into populations that share nothing.
-    """
+def group_totals(cells: DataFrame, period: str, scope: Sequence[str] = ()) -> DataFrame:
+    """The totals of each wider group, in every period in which one of its members has a cell."""
     keys = [*scope, *GROUP, period]
-    shares = cells.join(memberships, member).selectExpr(
+    shares = cells.select("*", F.inline("groups")).selectExpr(
         *keys,
         "IF(weight > 0, new_entities, 0) AS new_entities",
         "weight * value_sum AS value_sum",
@@ -40,20 +40,22 @@ def group_totals(
 
 
 def candidate_stats(
-    cells: DataFrame, memberships: DataFrame, member: str, period: str, scope: Sequence[str] = ()
+    cells: DataFrame, member: str, period: str, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The statistics that each cell can choose from, whatever their support.
 
-    The arguments are those of :func:`group_totals`. The result has one row per cell and group, or
-    a single one for a member without groups. ``own`` is the member's standing statistic and
-    ``stat`` the group's.
+    A cell is repeated once per group, or kept once if it has none. ``own`` is the member's standing
+    statistic and ``stat`` the group's.
     """
     group = [*scope, *GROUP]
-    totals = group_totals(cells, memberships, member, period, scope)
-    group_stats = with_standing_stat(totals, group, period).select(*group, period, "stat")
-    own_stats = with_standing_stat(cells, [*scope, member], period).withColumnRenamed("stat", "own")
-    found = lookup(own_stats.join(memberships, member, "left"), group_stats, [*group, period])
-    return found.select(*scope, member, period, "own", *GROUP, "preference", "stat")
+    group_stats = with_standing_stat(group_totals(cells, period, scope), group, period)
+    options = (
+        with_standing_stat(cells, [*scope, member], period)
+        .withColumnRenamed("stat", "own")
+        .select("*", F.posexplode_outer("groups").alias("preference", "membership"))
+        .select(*cells.columns, "own", "preference", "membership.*")
+    )
+    return lookup(options, group_stats.select(*group, period, "stat"), [*group, period])
 
 
 def own_stat(member: str, level: str, more_than: int) -> Column:

@@ -12,24 +12,27 @@ from pyspark.sql import functions as F
 BLOCK_ROWS = 2_000
 
 
-def splittable(key: Column) -> Column:
-    """A join key with the same values, of which Spark no longer knows the partitioning.
+def splittable_join(pairs: Sequence[tuple[Column, Column]]) -> list[Column]:
+    """The equalities of an equi-join on ``pairs``, such that Spark may always split a hot key.
 
-    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
-    A side that was just aggregated by the key needs no shuffle, and so would silently prevent the
-    split. With this key it is shuffled once more, unless it turns out small enough to broadcast.
+    Adaptive execution spreads a hot key over several tasks only if both sides come straight from a
+    shuffle and nothing later relies on the join's partitioning. A side that was just aggregated by
+    the key would silently prevent the split. One more key, which is always 0, rules out both kinds
+    of reuse without changing what matches or copying any row.
     """
-    return F.when(F.isnotnull(key), key)
+    zeros = [F.hash(key).bitwiseAND(0) for key in pairs[0]]
+    return [left == right for left, right in (*pairs, zeros)]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join many ``rows``, with possibly very uneven keys, to a ``table`` with few rows per key.
+    """Add the columns of a ``table`` with few rows per key to ``rows`` with very uneven keys.
 
-    Spark broadcasts the table if its measured size allows, and otherwise spreads the rows of a
-    hot key over several tasks. Null keys match nothing.
+    Spark broadcasts a side if its size allows, and otherwise spreads the rows of a hot key over
+    several tasks. ``how`` is ``left`` or ``inner``. Null keys match nothing.
     """
-    table = table.withColumns({key: splittable(F.col(key)) for key in keys})
-    return rows.join(table, list(keys), how)
+    renamed = {key: f"_table_{key}" for key in keys}
+    on = splittable_join([(F.col(key), F.col(other)) for key, other in renamed.items()])
+    return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
 def attach_blocks(

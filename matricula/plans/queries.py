@@ -43,13 +43,13 @@ def school_prior_mean(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_prior_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The same per cluster of schools: the first fallback for a small school."""
     data = Extracts(spark, folder)
-    return school_means.cluster_prior_means(_intakes(data), data.clusters)
+    return school_means.cluster_prior_means(_intakes(data), _groups(data))
 
 
 def nation_prior_mean(spark: SparkSession, folder: str) -> DataFrame:
     """The same per nation of schools: the last fallback."""
     data = Extracts(spark, folder)
-    return school_means.nation_prior_means(_intakes(data), data.schools, data.clusters)
+    return school_means.nation_prior_means(_intakes(data), _groups(data))
 
 
 def carry_forward_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,3 +120,7 @@ def _cohort(data: Extracts) -> DataFrame:
 
 def _intakes(data: Extracts) -> DataFrame:
     return school_means.school_intakes(_cohort(data), data.term_gpa)
+
+
+def _groups(data: Extracts) -> DataFrame:
+    return school_means.school_groups(data.schools, data.clusters)

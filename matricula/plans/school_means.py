@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matricula.codes import ENTRY_PERIOD, MIN_SUPPORT, PERIOD, PERSON, SCHOOL
@@ -66,7 +66,7 @@ def with_first_term_totals(cohort: DataFrame, term_gpa: DataFrame) -> DataFrame:
 def school_intakes(cohort: DataFrame, term_gpa: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Totals per school and entry period. A beginner counts once they have a grade row."""
     return (
-        with_first_term_totals(cohort, term_gpa)
+        with_first_term_totals(cohort.where(all_present(SCHOOL, ENTRY_PERIOD)), term_gpa)
         .groupBy(*scope, SCHOOL, ENTRY_PERIOD)
         .agg(
             F.count("value_count").alias("new_entities"),
@@ -76,39 +76,39 @@ def school_intakes(cohort: DataFrame, term_gpa: DataFrame, scope: Sequence[str]
     )
 
 
-def cluster_memberships(clusters: DataFrame) -> DataFrame:
-    """Each school's clusters. Its grades weigh as often as it is listed in one."""
-    listings = clusters.where(all_present(SCHOOL, "cluster")).groupBy(SCHOOL, "cluster").count()
-    return listings.selectExpr(
-        SCHOOL,
-        "'cluster' AS group_level",
-        "CAST(cluster AS STRING) AS group_code",
-        "`count` AS weight",
-        "CAST(cluster AS BIGINT) AS preference",
-    )
-
-
-def nation_memberships(schools: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Each school's nations. It may read the mean of all, but counts only in the smallest.
+def school_groups(schools: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Per school: whether it ``is_listed`` in ``schools``, and its ``groups`` to fall back on.
 
-    There its grades weigh once per row that it has in ``clusters``, as in
-    :func:`first_term_history`.
+    The weights reproduce :func:`first_term_history`, where a grade appears once per cluster row
+    of its school. A school may read the mean of all its nations, but counts only in the smallest.
+    Repeats are counted first, so the array never has more entries than there are distinct codes.
     """
-    alphabetical = Window.partitionBy(SCHOOL).orderBy("nation")
-    nations = schools.where(all_present(SCHOOL, "nation")).select(SCHOOL, "nation").distinct()
-    ranked = nations.withColumn("preference", F.row_number().over(alphabetical).cast("bigint"))
-    return ranked.join(clusters.groupBy(SCHOOL).count(), SCHOOL, "left").selectExpr(
-        SCHOOL,
-        "'nation' AS group_level",
-        "nation AS group_code",
-        "IF(preference = 1, coalesce(`count`, 1), 0) AS weight",
-        "preference",
+    listings = union_all(
+        [
+            clusters.select(SCHOOL, F.lit("cluster").alias("level"), "cluster"),
+            schools.select(SCHOOL, F.lit("nation").alias("level"), "nation"),
+        ]
+    )
+    entries = (
+        listings.groupBy(*listings.columns)
+        .agg(F.count("*").alias("copies"))
+        .groupBy(SCHOOL)
+        .agg(F.expr("sort_array(collect_list(struct(level, cluster, nation, copies))) AS entries"))
+    )
+    cluster_rows = "aggregate(entries, 0L, (n, e) -> n + IF(e.level = 'cluster', e.copies, 0))"
+    groups = f"""transform(
+        filter(entries, e -> e.cluster IS NOT NULL OR e.nation IS NOT NULL),
+        g -> struct(
+            g.level AS group_level,
+            coalesce(g.nation, string(g.cluster)) AS group_code,
+            CASE WHEN g.level = 'cluster' THEN g.copies
+                 WHEN g.nation = array_min(entries.nation) THEN greatest({cluster_rows}, 1)
+                 ELSE 0 END AS weight
+        )
+    )"""
+    return entries.selectExpr(
+        SCHOOL, "array_contains(entries.level, 'nation') AS is_listed", f"{groups} AS groups"
     )
-
-
-def memberships(schools: DataFrame, clusters: DataFrame) -> DataFrame:
-    """Each school's clusters and nations, in the form of :func:`fallback.group_totals`."""
-    return cluster_memberships(clusters).unionByName(nation_memberships(schools, clusters))
 
 
 def school_prior_means(intakes: DataFrame, more_than: int = MIN_SUPPORT) -> DataFrame:
@@ -117,24 +117,27 @@ def school_prior_means(intakes: DataFrame, more_than: int = MIN_SUPPORT) -> Data
 
 
 def cluster_prior_means(
-    intakes: DataFrame, clusters: DataFrame, more_than: int = MIN_SUPPORT
+    intakes: DataFrame, groups: DataFrame, more_than: int = MIN_SUPPORT
 ) -> DataFrame:
     """Like :func:`school_prior_means` for each cluster, over its large and small schools alike."""
-    totals = fallback.group_totals(intakes, cluster_memberships(clusters), SCHOOL, ENTRY_PERIOD)
-    totals = totals.withColumn("cluster", F.col("group_code").cast("int"))
+    totals = _level_totals(intakes, groups, "cluster")
+    totals = totals.withColumn("cluster", F.col("group_code").try_cast("int"))
     return _prior_means(totals, "cluster", "cluster_inst_gpa", more_than)
 
 
 def nation_prior_means(
-    intakes: DataFrame, schools: DataFrame, clusters: DataFrame, more_than: int = MIN_SUPPORT
+    intakes: DataFrame, groups: DataFrame, more_than: int = MIN_SUPPORT
 ) -> DataFrame:
     """Like :func:`school_prior_means` for each nation, over its large and small schools alike."""
-    nations = nation_memberships(schools, clusters)
-    totals = fallback.group_totals(intakes, nations, SCHOOL, ENTRY_PERIOD)
-    totals = totals.withColumnRenamed("group_code", "hs_nation")
+    totals = _level_totals(intakes, groups, "nation").withColumnRenamed("group_code", "hs_nation")
     return _prior_means(totals, "hs_nation", "nation_inst_gpa", more_than)
 
 
+def _level_totals(intakes: DataFrame, groups: DataFrame, level: str) -> DataFrame:
+    totals = fallback.group_totals(intakes.join(groups, SCHOOL), ENTRY_PERIOD)
+    return totals.where(F.col("group_level") == level)
+
+
 def _prior_means(totals: DataFrame, group: str, mean: str, more_than: int) -> DataFrame:
     stats = prior.with_prior_stats(totals.where("new_entities > 0"), [group], ENTRY_PERIOD)
     return prior.well_supported(stats, more_than).selectExpr(
@@ -214,7 +217,7 @@ class SchoolHistory:
 
     def carried_forward(self, more_than: int = MIN_SUPPORT) -> DataFrame:
         """Per listed school and calendar period, the latest mean of each level, however old."""
-        grid = period_grid(self._listed_schools(), self._listed_periods())
+        grid = period_grid(self.schools.select(SCHOOL).dropna(), self._listed_periods())
         cells = prior.add_up(union_all([self._intakes(), grid]), self.cell)
         return self._resolve(cells, **level_stats(more_than)).selectExpr(
             SCHOOL,
@@ -240,17 +243,17 @@ class SchoolHistory:
 
     def _resolve(self, cells: DataFrame, **choices: Column) -> DataFrame:
         """The chosen statistics of each cell whose school and period are both listed."""
-        groups = memberships(self.schools, self.clusters)
-        candidates = fallback.candidate_stats(cells, groups, SCHOOL, ENTRY_PERIOD, self.scope)
-        chosen = candidates.groupBy(*self.cell).agg(*(c.alias(n) for n, c in choices.items()))
-        chosen = chosen.join(self._listed_schools().distinct(), SCHOOL)
-        return lookup(chosen, self._listed_periods().distinct(), [ENTRY_PERIOD], "inner")
+        cells = cells.join(school_groups(self.schools, self.clusters), SCHOOL)
+        chosen = (
+            fallback.candidate_stats(cells, SCHOOL, ENTRY_PERIOD, self.scope)
+            .where("is_listed")
+            .groupBy(*self.cell)
+            .agg(*(choice.alias(name) for name, choice in choices.items()))
+        )
+        return chosen.join(self._listed_periods(), ENTRY_PERIOD, "left_semi")
 
     def _intakes(self) -> DataFrame:
         return school_intakes(self.cohort, self.term_gpa, self.scope)
 
-    def _listed_schools(self) -> DataFrame:
-        return self.schools.select(SCHOOL).where(F.isnotnull(SCHOOL))
-
     def _listed_periods(self) -> DataFrame:
         return self.calendar.where(F.isnotnull(PERIOD)).select(F.col(PERIOD).alias(ENTRY_PERIOD))

@@ -64,7 +64,9 @@ class Extracts:
         found = self.spark.read.parquet(path)
         if name in SCHEMAS:
             check_schema(name, found.schema)
-        return found if _keeps_own_columns(name) else self.spark.read.schema(ddl(name)).parquet(path)
+        if _keeps_own_columns(name) or found.dtypes == list(SCHEMAS[name].items()):
+            return found
+        return self.spark.read.schema(ddl(name)).parquet(path)
 
 
 def _keeps_own_columns(name: str) -> bool:

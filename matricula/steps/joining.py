@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.codes import COURSE, ENTRY_PERIOD, MIN_SUPPORT, OVERALL_GPA, PERIOD, PERSON, SCHOOL
+from matricula.codes import COURSE, ENTRY_PERIOD, OVERALL_GPA, PERIOD, PERSON, SCHOOL
 from matricula.operators import temporal
 from matricula.operators.joins import lookup
 from matricula.operators.prior import prior_stats
@@ -80,7 +80,8 @@ def join_group_members(spark: SparkSession, folder: str) -> DataFrame:
     data = Extracts(spark, folder)
     cohort = schools.history_cohort(data.profile, data.education)
     intakes = school_means.school_intakes(cohort, data.term_gpa)
-    means = school_means.cluster_prior_means(intakes, data.clusters)
+    groups = school_means.school_groups(data.schools, data.clusters)
+    means = school_means.cluster_prior_means(intakes, groups)
     return lookup(data.clusters.distinct(), means, ["cluster"], "inner")
 
 

@@ -1,3 +1,3 @@
 -- Builds on: cluster_prior_mean
-SELECT DISTINCT cluster, institution, profile_academic_period, number_of_students, cluster_inst_gpa
+SELECT DISTINCT institution, cluster, profile_academic_period, number_of_students, cluster_inst_gpa
 FROM high_school_clusters JOIN cluster_prior_mean USING (cluster)
