@@ -79,7 +79,7 @@ def publish(
 ) -> DataFrame:
     """Join the saved feature tables onto the saved labels, store the result and read it back."""
     features = saved_features(extracts, warehouse, snapshot.feature_tables)
-    rows = with_features(warehouse.read(LABEL_TABLE), features)
+    rows = with_features(warehouse.read(LABEL_TABLE), features, warehouse.is_even(LABEL_TABLE))
     warehouse.replace(snapshot.name(), rows, bucket_by=PERSON, notes=notes)
     return warehouse.read(snapshot.name())
 
@@ -166,7 +166,7 @@ def build_scoring_table(
     build_tables(extracts, warehouse, unsaved)
     features = saved_features(extracts, warehouse, snapshot.feature_tables)
     name = snapshot.name("scoring_table")
-    rows = with_features(entrants_of(extracts.profile, period), features)
+    rows = with_features(entrants_of(extracts.profile, period), features, is_even=True)
     warehouse.replace(name, rows, bucket_by=PERSON)
     return warehouse.read(name)
 

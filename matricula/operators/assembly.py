@@ -78,12 +78,17 @@ class Conventions:
         return keys
 
 
-def assemble(base: DataFrame, tables: Iterable[FeatureTable], conventions: Conventions) -> DataFrame:
+def assemble(
+    base: DataFrame, tables: Iterable[FeatureTable], conventions: Conventions, is_even: bool = False
+) -> DataFrame:
     """Left-join the features of each table onto ``base``, in order, as one lazy plan.
 
     No base row is lost; one that matches several rows of a table is repeated. A table without
     keys or features, or a feature whose name is taken, raises :class:`AssemblyError` from the
     schemas alone, before any data is read.
+
+    Every join is open to splitting a hot key. If the base ``is_even``, with no entity holding much
+    of it, joins on the entity alone forgo that and reuse the tables' buckets without a shuffle.
     """
     wide = base
     for table in tables:
@@ -93,19 +98,19 @@ def assemble(base: DataFrame, tables: Iterable[FeatureTable], conventions: Conve
             c for c in conventions.feature_columns(table.rows.columns) if c.lower() not in shared
         ]
         _check_new_features(table.name, features, wide)
-        wide = _add_features(wide, table.rows, keys, features, conventions.keys[0])
+        in_place = is_even and [key.table for key in keys] == [conventions.keys[0]]
+        wide = _add_features(wide, table.rows, keys, features, in_place)
     return wide
 
 
 def _add_features(
-    wide: DataFrame, rows: DataFrame, keys: Sequence[JoinKey], features: Sequence[str], entity: str
+    wide: DataFrame, rows: DataFrame, keys: list[JoinKey], features: list[str], in_place: bool
 ) -> DataFrame:
     named = {f"_key_{position}": key for position, key in enumerate(keys)}
-    narrow = rows.select(*(key.derive(key.table).alias(n) for n, key in named.items()), *features)
+    quoted = ("`" + feature.replace("`", "``") + "`" for feature in features)
+    narrow = rows.select(*(key.derive(key.table).alias(n) for n, key in named.items()), *quoted)
     pairs = [(key.derive(key.base), F.col(name)) for name, key in named.items()]
-    # Joins on the entity alone share one partitioning. Any other join has to shuffle anyway.
-    by_entity = [key.table for key in keys] == [entity]
-    on = [left == right for left, right in pairs] if by_entity else splittable_join(pairs)
+    on = [left == right for left, right in pairs] if in_place else splittable_join(pairs)
     return wide.join(narrow, on, "left").drop(*named)
 
 

@@ -13,12 +13,12 @@ BLOCK_ROWS = 2_000
 
 
 def splittable_join(pairs: Sequence[tuple[Column, Column]]) -> list[Column]:
-    """The equalities of an equi-join on ``pairs``, such that Spark may always split a hot key.
+    """The equalities of an equi-join on ``pairs``, written so that Spark may split a hot key.
 
     Adaptive execution spreads a hot key over several tasks only if both sides come straight from a
-    shuffle and nothing later relies on the join's partitioning. A side that was just aggregated by
-    the key would silently prevent the split. One more key, which is always 0, rules out both kinds
-    of reuse without changing what matches or copying any row.
+    shuffle. A side that is bucketed or was just aggregated by the key needs none, and so would
+    silently prevent the split. One more key, which is always 0, gives the join shuffles of its own
+    without changing what matches or copying any row.
     """
     zeros = [F.hash(key).bitwiseAND(0) for key in pairs[0]]
     return [left == right for left, right in (*pairs, zeros)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +38,14 @@ def feature_table(name: str, rows: DataFrame) -> FeatureTable:
     return FeatureTable(name, rows, JOIN_RULES.get(name, ()))
 
 
-def with_features(base: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the features of the named tables to ``base``, each joined by its rule or its schema."""
-    return assemble(base, [feature_table(name, rows) for name, rows in tables.items()], CONVENTIONS)
+def with_features(
+    base: DataFrame, tables: Mapping[str, DataFrame], is_even: bool = False
+) -> DataFrame:
+    """Add the features of the named tables to ``base``, each joined by its rule or its schema.
+
+    Say that the base ``is_even`` if no person can hold a large share of it; this saves shuffles.
+    """
+    return assemble(base, starmap(feature_table, tables.items()), CONVENTIONS, is_even)
 
 
 def student_features(extracts: Extracts) -> dict[str, DataFrame]:

@@ -8,29 +8,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.codes import MIN_SUPPORT, SCHOOL
-from matricula.functions.gpa_text import gpa_number
+from matricula.functions.gpa_text import GPA_TYPE, gpa_number
 from matricula.functions.values import all_present
 from matricula.sketches.merging import merge_group
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 500
+# A KLL sketch of this size is exact up to as many values, and beyond off by about 0.3% in rank.
+QUANTILE_SKETCH_SIZE = 1_000
 
 # A frequent-items sketch of this many codes is off by less than 0.03% of all rows.
 TRACKED_SCHOOLS = 10_000
 
 
 def gpa_quantiles(transcripts: DataFrame, more_than: int = MIN_SUPPORT) -> DataFrame:
-    """Per school and subject with more than ``more_than`` readable GPAs, their estimated spread."""
-    rows = transcripts.where(all_present(SCHOOL, "subject")).withColumn("gpa", gpa_number("gpa"))
+    """Per school and subject with more than ``more_than`` readable GPAs, their estimated spread.
+
+    GPAs are sketched as whole millionths, so every quantile is exactly one of the group's values.
+    """
+    rows = transcripts.where(all_present(SCHOOL, "subject"))
+    rows = rows.withColumn("millionths", (gpa_number("gpa") * 1_000_000).cast("bigint"))
     groups = rows.groupBy(SCHOOL, "subject").agg(
-        F.count("gpa").alias("value_count"),
-        F.percentile_approx("gpa", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+        F.count("millionths").alias("value_count"),
+        F.kll_sketch_agg_bigint("millionths", QUANTILE_SKETCH_SIZE).alias("sketch"),
     )
-    named = (f"quantiles[{position}] AS {name}" for position, name in enumerate(QUANTILES))
-    return groups.where(F.col("value_count") > more_than).selectExpr(
-        SCHOOL, "subject", "value_count", *named
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values())))
+    named = (f"CAST(q[{n}] * 0.000001 AS {GPA_TYPE}) AS {name}" for n, name in enumerate(QUANTILES))
+    return (
+        groups.where(F.col("value_count") > more_than)
+        .withColumn("q", quantiles)
+        .selectExpr(SCHOOL, "subject", "value_count", *named)
     )
 
 

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import json
 import re
+import statistics
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -30,16 +32,21 @@ from matricula.sources.scratch import constant_table, scratch_path
 
 _COMMIT_FILE = "_commit.json"
 _TABLE_NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
+_BUCKET_FILE = re.compile(r"part-.*_(\d+)\.")
 
 # An upserted table is rewritten as one folder when it would otherwise span more than this many.
 MAX_UPSERT_FOLDERS = 12
 
+# A bucket is hot if it fills this many times as many files as the median bucket.
+HOT_BUCKET_FACTOR = 4
+
 
 @dataclass(frozen=True)
 class Commit:
     """The state of a table after one write.
 
-    ``batches`` holds the last applied step of every batch since the table was last replaced.
+    ``buckets`` is set if readers should make use of the buckets. ``batches`` holds the last applied
+    step of every batch since the table was last replaced.
     """
 
     folders: list[str]
@@ -89,6 +96,10 @@ class Warehouse:
                 return Commit(**json.loads(self._folder.read_text(marker)))
         return None
 
+    def is_even(self, name: str) -> bool:
+        """Whether the table is stored by a key, and no bucket turned out far larger than the rest."""
+        return self._require(name).buckets is not None
+
     def superseded(self, name: str) -> list[str]:
         """Paths of earlier and abandoned writes, which a retention policy may remove."""
         live = self._require(name).folders
@@ -103,7 +114,7 @@ class Warehouse:
         paths = [self._folder.path(f"{name}/{version}") for version in commit.folders]
         if not paths:
             return constant_table(self.spark, [], schema.toDDL())
-        if commit.bucket_by:
+        if commit.buckets:
             return self._read_buckets(paths[0], schema, commit)
         reader = self.spark.read.schema(schema)
         if commit.key and len(paths) > 1:
@@ -125,14 +136,17 @@ class Warehouse:
     ) -> None:
         """Replace the table whole, optionally bucketed and sorted by a key for later joins.
 
-        ``notes`` are kept with the commit, so they are recorded exactly when the table is.
+        A join reads each bucket in one task. A table with a hot key is therefore read as plain
+        files instead, so that Spark can split that key. ``notes`` are kept with the commit, so they
+        are recorded exactly when the table is.
         """
         version = self._write(name, rows, bucket_by)
+        is_even = bucket_by and not self._has_hot_bucket(f"{name}/{version}")
         commit = Commit(
             folders=[version],
             schema=rows.schema.jsonValue(),
             bucket_by=bucket_by,
-            buckets=self.buckets if bucket_by else None,
+            buckets=self.buckets if is_even else None,
             notes=dict(notes or {}),
         )
         self._commit(name, version, commit)
@@ -187,6 +201,11 @@ class Warehouse:
             )
         return version
 
+    def _has_hot_bucket(self, folder: str) -> bool:
+        matches = filter(None, map(_BUCKET_FILE.match, self._folder.names(folder)))
+        files = Counter(match[1] for match in matches).values()
+        return bool(files) and max(files) >= HOT_BUCKET_FACTOR * statistics.median_low(files)
+
     def _read_buckets(self, path: str, schema: StructType, commit: Commit) -> DataFrame:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         location = path.replace("\\", "\\\\").replace("'", "\\'")
