@@ -74,12 +74,14 @@ def feature_label_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def leakage_check(spark: SparkSession, folder: str) -> DataFrame:
     """Proof on the full data that the school feature uses only the past; fails if it does not."""
-    return school_feature.leakage_check(SchoolHistory.of(Extracts(spark, folder)), LEAKAGE_CUTOFF)
+    data = Extracts(spark, folder)
+    return school_feature.leakage_check(SchoolHistory.of(data), data.term_gpa, LEAKAGE_CUTOFF)
 
 
 def late_grade_impact(spark: SparkSession, folder: str) -> DataFrame:
     """How much each student's school mean relies on grades posted over 30 days after the term."""
-    return school_feature.late_grade_impact(SchoolHistory.of(Extracts(spark, folder)))
+    data = Extracts(spark, folder)
+    return school_feature.late_grade_impact(SchoolHistory.of(data), data.term_gpa)
 
 
 def fallback_level_backtest(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,13 +23,13 @@ class LeakageError(RuntimeError):
     """The school feature of some student depends on grades of their own or a later period."""
 
 
-def leakage_check(history: SchoolHistory, cutoff: str) -> DataFrame:
+def leakage_check(history: SchoolHistory, term_gpa: DataFrame, cutoff: str) -> DataFrame:
     """Zero all GPAs from period ``cutoff`` on, recompute the feature and compare it per period.
 
     Only students who entered after the cutoff may notice. Raises :class:`LeakageError` otherwise.
     """
     is_later = (F.col(PERIOD) >= cutoff) & F.isnotnull("gpa")
-    zeroed = history.term_gpa.withColumn("gpa", F.when(is_later, 0).otherwise(F.col("gpa")))
+    zeroed = term_gpa.withColumn("gpa", F.when(is_later, 0).otherwise(F.col("gpa")))
     report = (
         _under_both(history, zeroed)
         .groupBy(ENTRY_PERIOD)
@@ -50,9 +49,11 @@ def leakage_check(history: SchoolHistory, cutoff: str) -> DataFrame:
     return report
 
 
-def late_grade_impact(history: SchoolHistory, grace_days: int = 30) -> DataFrame:
+def late_grade_impact(
+    history: SchoolHistory, term_gpa: DataFrame, grace_days: int = 30
+) -> DataFrame:
     """Each beginner's school feature with and without the grades posted long after their term."""
-    delays = with_days_after_end(history.term_gpa, F.to_date("posted_at"), history.calendar)
+    delays = with_days_after_end(term_gpa, F.to_date("posted_at"), history.calendar)
     on_time = delays.where(F.coalesce(F.col("days_after_end") <= grace_days, F.lit(True)))
     return _under_both(history, on_time).select(
         PERSON,
@@ -106,7 +107,7 @@ def threshold_sweep(
 def _under_both(history: SchoolHistory, other_grades: DataFrame) -> DataFrame:
     """The cohort with its baseline under the ``given`` grades and under the ``other`` ones."""
     given = history.baselines(given=baseline())
-    other = replace(history, term_gpa=other_grades).baselines(other=baseline())
+    other = history.under(other_grades).baselines(other=baseline())
     return lookup(history.cohort, given.join(other, history.cell), history.cell)
 
 

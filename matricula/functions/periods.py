@@ -36,3 +36,9 @@ def is_well_formed(period: str) -> Column:
 def period_number(period: str) -> Column:
     """A well-formed code as a number, which grows by 100 a year; null for any other code."""
     return F.when(is_well_formed(period), F.col(period).try_cast("int"))
+
+
+def years_later(period: str, years: Column) -> Column:
+    """The code of the same term some years on; null unless the code is well formed."""
+    later = period_number(period) + years * 100
+    return F.when(later <= 999_999, F.lpad(later.cast("string"), 6, "0"))

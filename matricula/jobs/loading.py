@@ -35,7 +35,7 @@ def load_sources(
 
     def load(table: str) -> DataFrame:
         rows = extracts.table(table)
-        warehouse.replace(table, rows, bucket_by=PERSON if PERSON in rows.columns else None)
+        warehouse.replace(table, rows, bucket_by=[PERSON] if PERSON in rows.columns else [])
         return warehouse.read(table)
 
     return dict(zip(tables, map_concurrently(extracts.spark, load, tables)))

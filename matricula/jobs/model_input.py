@@ -79,8 +79,9 @@ def publish(
 ) -> DataFrame:
     """Join the saved feature tables onto the saved labels, store the result and read it back."""
     features = saved_features(extracts, warehouse, snapshot.feature_tables)
-    rows = with_features(warehouse.read(LABEL_TABLE), features, warehouse.is_even(LABEL_TABLE))
-    warehouse.replace(snapshot.name(), rows, bucket_by=PERSON, notes=notes)
+    even = warehouse.is_even(LABEL_TABLE)
+    rows = with_features(warehouse.read(LABEL_TABLE), features, even)
+    warehouse.replace(snapshot.name(), rows, bucket_by=[PERSON], even=even, notes=notes)
     return warehouse.read(snapshot.name())
 
 
@@ -166,8 +167,8 @@ def build_scoring_table(
     build_tables(extracts, warehouse, unsaved)
     features = saved_features(extracts, warehouse, snapshot.feature_tables)
     name = snapshot.name("scoring_table")
-    rows = with_features(entrants_of(extracts.profile, period), features, is_even=True)
-    warehouse.replace(name, rows, bucket_by=PERSON)
+    rows = with_features(entrants_of(extracts.profile, period), features, even=True)
+    warehouse.replace(name, rows, bucket_by=[PERSON], even=True)
     return warehouse.read(name)
 
 

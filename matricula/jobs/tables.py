@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from matricula.codes import PERSON
+from matricula.codes import PERSON, SCHOOL
 from matricula.functions.gpa_text import is_unreadable
 from matricula.parallel import map_concurrently
 from matricula.plans import school_means, schools
@@ -27,10 +27,11 @@ class Output(NamedTuple):
 
 @dataclass(frozen=True)
 class TableJob:
-    """The extracts that a table is made from, and how."""
+    """The extracts that a table is made from, how, and whether it has one row per person."""
 
     reads: tuple[str, ...]
     compute: Callable[[Extracts], Output]
+    unique: bool = True
 
 
 def _labels(data: Extracts) -> Output:
@@ -42,10 +43,11 @@ def _demographics(data: Extracts) -> Output:
 
 
 def _school_means(data: Extracts) -> Output:
-    history = school_means.SchoolHistory.of(data)
-    cohort = stage(history.cohort, "cohort")
-    unreadable = cohort.where("hs_gpa IS NULL AND school_gpa IS NOT NULL").drop("hs_gpa")
-    return Output(replace(history, cohort=cohort).features(), unreadable)
+    history = school_means.SchoolHistory.of(data).staged()
+    unreadable = history.cohort.where("hs_gpa IS NULL AND school_gpa IS NOT NULL")
+    return Output(
+        history.features(), unreadable.select(PERSON, SCHOOL, schools.GRAD_DATE, "school_gpa")
+    )
 
 
 def _core_gpa(data: Extracts) -> Output:
@@ -54,7 +56,7 @@ def _core_gpa(data: Extracts) -> Output:
 
 
 TABLE_JOBS = {
-    "dep_var": TableJob(("student_profile_pu", "frz_gpa_by_term"), _labels),
+    "dep_var": TableJob(("student_profile_pu", "frz_gpa_by_term"), _labels, unique=False),
     "personal_details": TableJob(("person_detail_pu",), _demographics),
     "hs_inst_gpa": TableJob(school_means.READS, _school_means),
     "hs_core_gpa": TableJob(("previous_education", "secondary_school_subject"), _core_gpa),
@@ -76,10 +78,11 @@ def build_table(
 ) -> None:
     """Replace one table, stored by person. Its quarantine is finished before the table is."""
     check_inputs(extracts, [table])
-    rows, quarantined = TABLE_JOBS[table].compute(extracts)
+    job = TABLE_JOBS[table]
+    rows, quarantined = job.compute(extracts)
     if quarantined is not None:
         warehouse.replace(quarantine_of(table), quarantined)
-    warehouse.replace(table, rows, bucket_by=PERSON, notes=notes)
+    warehouse.replace(table, rows, bucket_by=[PERSON], even=job.unique, notes=notes)
 
 
 def build_tables(extracts: Extracts, warehouse: Warehouse, tables: Iterable[str]) -> None:

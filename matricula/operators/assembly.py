@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matricula.operators.joins import splittable_join
+from matricula.operators.joins import lookup
 
 
 class AssemblyError(ValueError):
@@ -18,12 +18,17 @@ class AssemblyError(ValueError):
 
 @dataclass(frozen=True)
 class JoinKey:
-    """One equality of a join: ``derive`` of a base column equals ``derive`` of a table's column."""
+    """One equality of a join: a base column and a table's column, or what ``derive`` makes of each."""
 
     base: str
     table: str
     derive: Callable[[str], Column] = F.col
 
+    @property
+    def name(self) -> str:
+        """What the compared value is called during the join."""
+        return self.base if self.derive is F.col else f"_derived_{self.base}"
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -79,7 +84,7 @@ class Conventions:
 
 
 def assemble(
-    base: DataFrame, tables: Iterable[FeatureTable], conventions: Conventions, is_even: bool = False
+    base: DataFrame, tables: Iterable[FeatureTable], conventions: Conventions, even: bool = False
 ) -> DataFrame:
     """Left-join the features of each table onto ``base``, in order, as one lazy plan.
 
@@ -87,7 +92,7 @@ def assemble(
     keys or features, or a feature whose name is taken, raises :class:`AssemblyError` from the
     schemas alone, before any data is read.
 
-    Every join is open to splitting a hot key. If the base ``is_even``, with no entity holding much
+    Every join is open to splitting a hot key. If the base is ``even``, with no entity holding much
     of it, joins on the entity alone forgo that and reuse the tables' buckets without a shuffle.
     """
     wide = base
@@ -98,20 +103,20 @@ def assemble(
             c for c in conventions.feature_columns(table.rows.columns) if c.lower() not in shared
         ]
         _check_new_features(table.name, features, wide)
-        in_place = is_even and [key.table for key in keys] == [conventions.keys[0]]
+        in_place = even and [key.table for key in keys] == [conventions.keys[0]]
         wide = _add_features(wide, table.rows, keys, features, in_place)
     return wide
 
 
 def _add_features(
-    wide: DataFrame, rows: DataFrame, keys: list[JoinKey], features: list[str], in_place: bool
+    wide: DataFrame, rows: DataFrame, keys: list[JoinKey], features: list[str], even: bool
 ) -> DataFrame:
-    named = {f"_key_{position}": key for position, key in enumerate(keys)}
     quoted = ("`" + feature.replace("`", "``") + "`" for feature in features)
-    narrow = rows.select(*(key.derive(key.table).alias(n) for n, key in named.items()), *quoted)
-    pairs = [(key.derive(key.base), F.col(name)) for name, key in named.items()]
-    on = [left == right for left, right in pairs] if in_place else splittable_join(pairs)
-    return wide.join(narrow, on, "left").drop(*named)
+    narrow = rows.select(*(key.derive(key.table).alias(key.name) for key in keys), *quoted)
+    names = [key.name for key in keys]
+    if derived := {key.name: key.derive(key.base) for key in keys if key.name != key.base}:
+        return lookup(wide.withColumns(derived), narrow, names).drop(*derived)
+    return lookup(wide, narrow, names, even=even)
 
 
 def _check_new_features(table: str, features: Sequence[str], wide: DataFrame) -> None:

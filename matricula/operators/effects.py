@@ -66,7 +66,7 @@ def _store_cells(rows: DataFrame, first: str, second: str, value: str) -> DataFr
         F.count("*").alias("n"), F.sum(value).alias("total")
     )
     scratch = Warehouse.scratch(rows.sparkSession)
-    scratch.replace("cells", cells, bucket_by="a")
+    scratch.replace("cells", cells, bucket_by=["a"])
     return scratch.read("cells")
 
 

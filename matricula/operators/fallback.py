@@ -60,8 +60,7 @@ def candidate_stats(
 
 def own_stat(member: str, level: str, more_than: int) -> Column:
     """Aggregate over a cell's candidates: the member's own statistic, if it has the support."""
-    described = _described("own", level, F.col(member), F.lit(0))
-    return F.max(F.when(F.col("own.entities") > more_than, described))
+    return _best("own", level, code=member, rank="0", eligible=f"own.entities > {more_than:d}")
 
 
 def group_stat(level: str, more_than: int) -> Column:
@@ -70,9 +69,8 @@ def group_stat(level: str, more_than: int) -> Column:
     Groups whose statistics are equally recent are taken in order of preference. A group's support
     only grows with time, so if its standing statistic lacks support, so do all its older ones.
     """
-    eligible = (F.col("group_level") == level) & (F.col("stat.entities") > more_than)
-    described = _described("stat", level, F.col("group_code"), F.negative("preference"))
-    return F.max(F.when(eligible, described))
+    eligible = f"group_level = '{level}' AND stat.entities > {more_than:d}"
+    return _best("stat", level, code="group_code", rank="-preference", eligible=eligible)
 
 
 def first_with_mean(stats: Sequence[Column]) -> Column:
@@ -80,13 +78,8 @@ def first_with_mean(stats: Sequence[Column]) -> Column:
     return F.coalesce(*(F.when(F.isnotnull(stat["mean"]), stat) for stat in stats))
 
 
-def _described(stat: str, level: str, code: Column, rank: Column) -> Column:
-    """A statistic with its origin, as a struct that orders by period and then by ``rank``."""
-    return F.struct(
-        f"{stat}.period",
-        rank.alias("rank"),
-        F.lit(level).alias("level"),
-        code.cast("string").alias("code"),
-        f"{stat}.entities",
-        f"{stat}.mean",
-    )
+def _best(stat: str, level: str, code: str, rank: str, eligible: str) -> Column:
+    """The eligible statistic with the latest period, then the greatest rank, and its origin."""
+    origin = f"'{level}' AS level, string({code}) AS code"
+    described = f"struct({stat}.period, {rank} AS rank, {origin}, {stat}.entities, {stat}.mean)"
+    return F.expr(f"max(IF({eligible}, {described}, NULL))")

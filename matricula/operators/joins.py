@@ -5,33 +5,31 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The number of rows that `attach_blocks` aims to pack into one array.
 BLOCK_ROWS = 2_000
 
 
-def splittable_join(pairs: Sequence[tuple[Column, Column]]) -> list[Column]:
-    """The equalities of an equi-join on ``pairs``, written so that Spark may split a hot key.
-
-    Adaptive execution spreads a hot key over several tasks only if both sides come straight from a
-    shuffle. A side that is bucketed or was just aggregated by the key needs none, and so would
-    silently prevent the split. One more key, which is always 0, gives the join shuffles of its own
-    without changing what matches or copying any row.
-    """
-    zeros = [F.hash(key).bitwiseAND(0) for key in pairs[0]]
-    return [left == right for left, right in (*pairs, zeros)]
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", even: bool = False
+) -> DataFrame:
     """Add the columns of a ``table`` with few rows per key to ``rows`` with very uneven keys.
 
-    Spark broadcasts a side if its size allows, and otherwise spreads the rows of a hot key over
-    several tasks. ``how`` is ``left`` or ``inner``. Null keys match nothing.
+    ``how`` is ``left`` or ``inner``, and null keys match nothing. Spark broadcasts a side if its
+    size allows. Otherwise adaptive execution spreads a hot key over several tasks, but only if both
+    sides come straight from a shuffle: a table that is bucketed or was just aggregated by the key
+    would silently prevent it. The join therefore gets one more key, which is always 0. That gives
+    it shuffles of its own, without changing what matches or copying any row.
+
+    If the keys are known to be ``even``, existing buckets and partitions are reused instead.
     """
     renamed = {key: f"_table_{key}" for key in keys}
-    on = splittable_join([(F.col(key), F.col(other)) for key, other in renamed.items()])
+    equalities = [f"`{key}` = `{other}`" for key, other in renamed.items()]
+    if not even:
+        equalities.append(f"hash(`{keys[0]}`) & 0 = hash(`{renamed[keys[0]]}`) & 0")
+    on = F.expr(" AND ".join(equalities))
     return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 

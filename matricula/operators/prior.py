@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.functions.values import all_present, or_zero, ratio
+from matricula.functions.values import all_present
 from matricula.operators.temporal import before_now, up_to_now
 from matricula.operators.unions import union_all
 
@@ -53,12 +53,12 @@ def with_prior_stats(totals: DataFrame, group: Sequence[str], period: str) -> Da
     A group's first period gets 0, 0 and null.
     """
     earlier = before_now(group, period)
-    entities, total, values = (F.sum(column).over(earlier) for column in TOTALS)
-    return totals.select(
-        "*",
-        or_zero(entities).alias("prior_entities"),
-        or_zero(values).alias("prior_values"),
-        ratio(total, values).alias("prior_mean"),
+    sums = (F.sum(column).over(earlier).alias(f"_{column}") for column in TOTALS)
+    return totals.select("*", *sums).selectExpr(
+        *totals.columns,
+        "coalesce(_new_entities, 0) AS prior_entities",
+        "coalesce(_value_count, 0) AS prior_values",
+        "try_divide(double(_value_sum), _value_count) AS prior_mean",
     )
 
 
@@ -81,12 +81,8 @@ def with_standing_stat(totals: DataFrame, group: Sequence[str], period: str) ->
     It is a struct of ``period``, ``entities`` and ``mean``. A period without new entities takes
     the statistic of the last intake unchanged, so it still leaves out that intake's own rows.
     """
-    fresh = F.struct(
-        F.col(period).alias("period"),
-        F.col("prior_entities").alias("entities"),
-        F.col("prior_mean").alias("mean"),
-    )
-    standing = F.last(F.when(F.col("new_entities") > 0, fresh), ignorenulls=True)
+    fresh = f"struct({period} AS period, prior_entities AS entities, prior_mean AS mean)"
+    standing = F.last(F.expr(f"IF(new_entities > 0, {fresh}, NULL)"), ignorenulls=True)
     return with_prior_stats(totals, group, period).select(
         *totals.columns, standing.over(up_to_now(group, period)).alias("stat")
     )

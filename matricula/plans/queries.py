@@ -119,7 +119,8 @@ def _cohort(data: Extracts) -> DataFrame:
 
 
 def _intakes(data: Extracts) -> DataFrame:
-    return school_means.school_intakes(_cohort(data), data.term_gpa)
+    graded = school_means.with_first_term_totals(_cohort(data), data.term_gpa)
+    return school_means.school_intakes(graded)
 
 
 def _groups(data: Extracts) -> DataFrame:

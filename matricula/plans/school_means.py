@@ -10,7 +10,7 @@ three levels are computed from those *intakes*, and only the final lookup return
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,7 @@ from matricula.operators.unions import union_all
 from matricula.plans import cohorts
 from matricula.plans.schools import history_cohort, with_nation
 from matricula.sources import Extracts
+from matricula.sources.scratch import stage
 
 LEVELS = ("school", "cluster", "nation")
 
@@ -63,16 +64,16 @@ def with_first_term_totals(cohort: DataFrame, term_gpa: DataFrame) -> DataFrame:
     return cohort.join(totals, [PERSON, ENTRY_PERIOD], "left")
 
 
-def school_intakes(cohort: DataFrame, term_gpa: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Totals per school and entry period. A beginner counts once they have a grade row."""
-    return (
-        with_first_term_totals(cohort.where(all_present(SCHOOL, ENTRY_PERIOD)), term_gpa)
-        .groupBy(*scope, SCHOOL, ENTRY_PERIOD)
-        .agg(
-            F.count("value_count").alias("new_entities"),
-            F.sum("value_sum").alias("value_sum"),
-            F.sum("value_count").alias("value_count"),
-        )
+def school_intakes(cohort: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Sum :func:`with_first_term_totals` per school and entry period.
+
+    A beginner counts towards the support once they have a grade row.
+    """
+    cells = cohort.where(all_present(SCHOOL, ENTRY_PERIOD)).groupBy(*scope, SCHOOL, ENTRY_PERIOD)
+    return cells.agg(
+        F.count("value_count").alias("new_entities"),
+        F.sum("value_sum").alias("value_sum"),
+        F.sum("value_count").alias("value_count"),
     )
 
 
@@ -166,12 +167,11 @@ def own_support(stat: str) -> Column:
 class SchoolHistory:
     """The inputs of the school feature, and the tables derived from them.
 
-    ``scope`` names columns of the ``cohort`` that split it into populations with separate
-    histories. Use ``dataclasses.replace`` to see the same students under other grades.
+    The ``cohort`` carries each student's :func:`with_first_term_totals`. ``scope`` names those of
+    its columns that split it into populations with separate histories.
     """
 
     cohort: DataFrame
-    term_gpa: DataFrame
     schools: DataFrame
     clusters: DataFrame
     calendar: DataFrame
@@ -181,15 +181,24 @@ class SchoolHistory:
     def of(cls, extracts: Extracts, per_campus: bool = False) -> SchoolHistory:
         """The history of the main campus, or a separate one for every ``campus``."""
         extracts.check(READS)
+        cohort = history_cohort(extracts.profile, extracts.education, per_campus)
         return cls(
-            history_cohort(extracts.profile, extracts.education, per_campus),
-            extracts.term_gpa,
+            with_first_term_totals(cohort, extracts.term_gpa),
             extracts.schools,
             extracts.clusters,
             extracts.calendar,
             ("campus",) if per_campus else (),
         )
 
+    def under(self, term_gpa: DataFrame) -> SchoolHistory:
+        """The same students under other grades."""
+        ungraded = self.cohort.drop("value_sum", "value_count")
+        return replace(self, cohort=with_first_term_totals(ungraded, term_gpa))
+
+    def staged(self) -> SchoolHistory:
+        """The same history with its cohort computed now, for callers that run several actions."""
+        return replace(self, cohort=stage(self.cohort, "cohort"))
+
     def features(self, more_than: int = MIN_SUPPORT) -> DataFrame:
         """Per beginner: the baseline mean, the school's own support and their GPA's gap to it."""
         return self.with_baselines(baseline=baseline(more_than)).select(
@@ -218,7 +227,8 @@ class SchoolHistory:
     def carried_forward(self, more_than: int = MIN_SUPPORT) -> DataFrame:
         """Per listed school and calendar period, the latest mean of each level, however old."""
         grid = period_grid(self.schools.select(SCHOOL).dropna(), self._listed_periods())
-        cells = prior.add_up(union_all([self._intakes(), grid]), self.cell)
+        # A school has one row per period, so one even shuffle by school serves all steps on cells.
+        cells = prior.add_up(union_all([self._intakes(), grid]).repartition(SCHOOL), self.cell)
         return self._resolve(cells, **level_stats(more_than)).selectExpr(
             SCHOOL,
             f"{ENTRY_PERIOD} AS {PERIOD}",
@@ -253,7 +263,7 @@ class SchoolHistory:
         return chosen.join(self._listed_periods(), ENTRY_PERIOD, "left_semi")
 
     def _intakes(self) -> DataFrame:
-        return school_intakes(self.cohort, self.term_gpa, self.scope)
+        return school_intakes(self.cohort, self.scope)
 
     def _listed_periods(self) -> DataFrame:
         return self.calendar.where(F.isnotnull(PERIOD)).select(F.col(PERIOD).alias(ENTRY_PERIOD))

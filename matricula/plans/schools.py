@@ -59,13 +59,13 @@ def with_nation(cohort: DataFrame, schools: DataFrame) -> DataFrame:
     return lookup(cohort, nations, [SCHOOL])
 
 
-def at_latest_school(transcripts: DataFrame, latest: DataFrame) -> DataFrame:
-    """The transcript rows from each person's :func:`latest_school`. They may be a stream."""
-    return lookup(transcripts, latest.select(PERSON, SCHOOL), [PERSON, SCHOOL], "inner")
+def at_latest_school(rows: DataFrame, latest: DataFrame) -> DataFrame:
+    """The rows about each person's :func:`latest_school`. They may be a stream."""
+    return lookup(rows, latest.select(PERSON, SCHOOL), [PERSON, SCHOOL], "inner")
 
 
 def core_rows(transcripts: DataFrame, latest: DataFrame) -> DataFrame:
-    """The rows of :func:`at_latest_school` that sum up all core subjects."""
+    """The transcript rows of each person's latest school that sum up all core subjects."""
     return at_latest_school(transcripts.where(F.col("subject") == CORE_SUBJECT), latest)
 
 
@@ -86,7 +86,7 @@ def subject_gpas(
 ) -> DataFrame:
     """Per person with a transcript from their latest high school, their best GPA in each subject."""
     subject = F.col("subject")
-    rows = at_latest_school(transcripts, latest_school(education))
-    rows = rows.withColumn("gpa", F.when(subject.isin(*subjects), gpa_number("gpa")))
+    rows = transcripts.withColumn("gpa", F.when(subject.isin(*subjects), gpa_number("gpa")))
     best = (F.max(F.when(subject == s, F.col("gpa"))).alias(f"gpa_{s.lower()}") for s in subjects)
-    return rows.groupBy(PERSON).agg(*best)
+    per_school = rows.groupBy(PERSON, SCHOOL).agg(*best)
+    return at_latest_school(per_school, latest_school(education)).drop(SCHOOL)

@@ -39,13 +39,13 @@ def feature_table(name: str, rows: DataFrame) -> FeatureTable:
 
 
 def with_features(
-    base: DataFrame, tables: Mapping[str, DataFrame], is_even: bool = False
+    base: DataFrame, tables: Mapping[str, DataFrame], even: bool = False
 ) -> DataFrame:
     """Add the features of the named tables to ``base``, each joined by its rule or its schema.
 
-    Say that the base ``is_even`` if no person can hold a large share of it; this saves shuffles.
+    Say that the base is ``even`` if no person can hold a large share of it; this saves shuffles.
     """
-    return assemble(base, starmap(feature_table, tables.items()), CONVENTIONS, is_even)
+    return assemble(base, starmap(feature_table, tables.items()), CONVENTIONS, even)
 
 
 def student_features(extracts: Extracts) -> dict[str, DataFrame]:

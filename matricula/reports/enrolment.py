@@ -5,10 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.codes import ENTRY_PERIOD, PERSON, PROBATION
-from matricula.functions.periods import is_well_formed, period_number
-from matricula.functions.values import all_present
-from matricula.operators.unions import union_all
+from matricula.codes import ENTRY_PERIOD, PERIOD, PERSON, PROBATION
+from matricula.functions.periods import is_well_formed, years_later
 from matricula.plans import cohorts
 
 RETENTION_YEARS = {"after_1_year": 1, "after_2_years": 2, "after_3_years": 3}
@@ -54,32 +52,21 @@ def _with_flag(rows: DataFrame, others: DataFrame, key: list[str], name: str) ->
 
 
 def retention(labels: DataFrame, profile: DataFrame) -> DataFrame:
-    """Per entry period and first-term standing, the entrants enrolled one to three years later.
-
-    Each enrolment is credited to the entry periods one to three years before it, so that a single
-    aggregation takes the place of a join per year.
-    """
-    entrants = labels.where(is_well_formed(ENTRY_PERIOD)).select(
-        PERSON, period_number(ENTRY_PERIOD).alias("entry"), F.lit(0).alias("years"), PROBATION
-    )
-    returns = (
-        profile.where(all_present(PERSON) & is_well_formed(ENTRY_PERIOD))
-        .select(PERSON, period_number(ENTRY_PERIOD).alias("enrolled"))
+    """Per entry period and first-term standing, the entrants enrolled one to three years later."""
+    standing = F.expr(f"decode(max({PROBATION}), 1, 'probation', 0, 'good', 'unknown')")
+    years = F.col("years")
+    anniversaries = (
+        labels.where(is_well_formed(ENTRY_PERIOD))
+        .groupBy(*_ENROLMENT)
+        .agg(standing.alias("standing"))
         .withColumn("years", F.explode(F.lit(list(RETENTION_YEARS.values()))))
-        .selectExpr(PERSON, "enrolled - 100 * years AS entry", "years")
+        .withColumn(PERIOD, years_later(ENTRY_PERIOD, years))
     )
-    years = F.col("years")
-    students = (
-        union_all([entrants, returns])
-        .groupBy(PERSON, "entry")
-        .agg(
-            F.bool_or(years == 0).alias("entered"),
-            F.max(PROBATION).alias(PROBATION),
-            *(F.bool_or(years == n).alias(name) for name, n in RETENTION_YEARS.items()),
-        )
-        .where("entered")
+    enrolments = profile.withColumnRenamed(ENTRY_PERIOD, PERIOD)
+    returned = (F.count_if((years == n) & F.col("enrolled")) for n in RETENTION_YEARS.values())
+    return (
+        _with_flag(anniversaries, enrolments, [PERSON, PERIOD], "enrolled")
+        .groupBy(ENTRY_PERIOD, "standing")
+        .agg(F.count_if(years == 1), *returned)
+        .toDF(ENTRY_PERIOD, "standing", "entrants", *RETENTION_YEARS)
     )
-    return students.groupBy(
-        F.lpad(F.col("entry").cast("string"), 6, "0").alias(ENTRY_PERIOD),
-        F.expr(f"decode({PROBATION}, 1, 'probation', 0, 'good', 'unknown') AS standing"),
-    ).agg(F.count("*").alias("entrants"), *(F.count_if(n).alias(n) for n in RETENTION_YEARS))

@@ -19,7 +19,7 @@ import uuid
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +45,14 @@ HOT_BUCKET_FACTOR = 4
 class Commit:
     """The state of a table after one write.
 
-    ``buckets`` is set if readers should make use of the buckets. ``batches`` holds the last applied
-    step of every batch since the table was last replaced.
+    The first of the ``folders`` is stored by the columns ``bucket_by``, and ``buckets`` is set if
+    readers should make use of that. With a ``key``, later folders override earlier ones. ``batches``
+    holds the last applied step of every batch since the table was last replaced.
     """
 
     folders: list[str]
     schema: dict
-    bucket_by: str | None = None
+    bucket_by: list[str] = field(default_factory=list)
     buckets: int | None = None
     key: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
@@ -114,12 +115,12 @@ class Warehouse:
         paths = [self._folder.path(f"{name}/{version}") for version in commit.folders]
         if not paths:
             return constant_table(self.spark, [], schema.toDDL())
-        if commit.buckets:
-            return self._read_buckets(paths[0], schema, commit)
         reader = self.spark.read.schema(schema)
-        if commit.key and len(paths) > 1:
-            return _apply_changes([reader.parquet(path) for path in paths], commit.key)
-        return reader.parquet(*paths)
+        if not commit.buckets and not commit.key:
+            return reader.parquet(*paths)
+        first, *later = paths
+        base = self._read_buckets(first, schema, commit) if commit.buckets else reader.parquet(first)
+        return _apply_changes(base, [reader.parquet(path) for path in later], commit.key)
 
     def declare(self, name: str, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -131,25 +132,18 @@ class Warehouse:
         name: str,
         rows: DataFrame,
         *,
-        bucket_by: str | None = None,
+        bucket_by: Sequence[str] = (),
+        even: bool = False,
         notes: Mapping | None = None,
     ) -> None:
         """Replace the table whole, optionally bucketed and sorted by a key for later joins.
 
         A join reads each bucket in one task. A table with a hot key is therefore read as plain
-        files instead, so that Spark can split that key. ``notes`` are kept with the commit, so they
-        are recorded exactly when the table is.
+        files instead, so that Spark can split that key. Saying that the keys are ``even``, as
+        unique ones are, can save a shuffle. ``notes`` are recorded together with the table.
         """
-        version = self._write(name, rows, bucket_by)
-        is_even = bucket_by and not self._has_hot_bucket(f"{name}/{version}")
-        commit = Commit(
-            folders=[version],
-            schema=rows.schema.jsonValue(),
-            bucket_by=bucket_by,
-            buckets=self.buckets if is_even else None,
-            notes=dict(notes or {}),
-        )
-        self._commit(name, version, commit)
+        commit = self._write(name, rows, list(bucket_by), even)
+        self._commit(name, commit.folders[-1], replace(commit, notes=dict(notes or {})))
 
     def append(self, name: str, rows: DataFrame, *, batch: str, step: int = 0) -> bool:
         """Add rows and touch no stored ones, unless ``batch`` was applied before.
@@ -165,7 +159,8 @@ class Warehouse:
         """Like :meth:`append`, but a row replaces the stored one with the same ``key``.
 
         Keys must be unique in ``rows`` and not null. Only ``rows`` are written, so the cost follows
-        the batch and not the table, until the changes are folded in every few batches.
+        the batch and not the table. Every few batches the changes are folded into the table's base,
+        which is stored by the key, so that neither folding nor reading has to shuffle it.
         """
         return self._add(name, rows, list(key), batch, step)
 
@@ -178,28 +173,35 @@ class Warehouse:
             raise ValueError(f"table {name} holds {stored}, not {given}")
         if len(last.folders) > 1 and last.key != key:
             raise ValueError(f"table {name} is kept by key {last.key}, not {key}")
-        kept = last.folders
-        if key and len(kept) >= MAX_UPSERT_FOLDERS:
-            rows, kept = _apply_changes([self.read(name), rows], key), []
-        version = self._write(name, rows)
-        batches = last.batches | {batch: step}
-        commit = Commit([*kept, version], last.schema, key=key, batches=batches, notes=last.notes)
-        self._commit(name, version, commit)
+        if key and len(last.folders) >= MAX_UPSERT_FOLDERS:
+            commit = self._write(name, _apply_changes(self.read(name), [rows], key), key, even=True)
+        elif not last.folders:
+            commit = self._write(name, rows, key, even=True)
+        else:
+            folders = last.folders + self._write(name, rows, []).folders
+            commit = replace(last, folders=folders, buckets=last.buckets if key else None)
+        commit = replace(commit, key=key, batches=last.batches | {batch: step}, notes=last.notes)
+        self._commit(name, commit.folders[-1], commit)
         return True
 
-    def _write(self, name: str, rows: DataFrame, bucket_by: str | None = None) -> str:
+    def _write(self, name: str, rows: DataFrame, by: list[str], even: bool = False) -> Commit:
+        """Write a new folder, and describe a table that consists of it alone."""
         version = self._next_version(name)
         path = self._folder.path(f"{name}/{version}")
-        if bucket_by is None:
+        if not by:
             rows.write.parquet(path)
-            return version
-        # Rebalancing sends each bucket to one task, but lets Spark split the bucket of a hot key.
-        writer = rows.hint("rebalance", self.buckets, F.col(bucket_by)).write
+            return Commit([version], rows.schema.jsonValue())
+        # Both send each bucket to one task. Rebalancing lets Spark split the bucket of a hot key,
+        # whereas repartitioning is free for rows that were just aggregated by the key.
+        if even:
+            placed = rows.repartition(self.buckets, *by)
+        else:
+            placed = rows.hint("rebalance", self.buckets, *map(F.col, by))
         with self._catalog_entry(name) as entry:
-            writer.bucketBy(self.buckets, bucket_by).sortBy(bucket_by).saveAsTable(
-                entry, format="parquet", path=path
-            )
-        return version
+            writer = placed.write.bucketBy(self.buckets, by).sortBy(by)
+            writer.saveAsTable(entry, format="parquet", path=path)
+        even = even or not self._has_hot_bucket(f"{name}/{version}")
+        return Commit([version], rows.schema.jsonValue(), by, self.buckets if even else None)
 
     def _has_hot_bucket(self, folder: str) -> bool:
         matches = filter(None, map(_BUCKET_FILE.match, self._folder.names(folder)))
@@ -208,11 +210,12 @@ class Warehouse:
 
     def _read_buckets(self, path: str, schema: StructType, commit: Commit) -> DataFrame:
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        key = ", ".join(f"`{column}`" for column in commit.bucket_by)
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         with self._catalog_entry("bucketed") as entry:
             self.spark.sql(
                 f"CREATE TABLE {entry} ({columns}) USING parquet "
-                f"CLUSTERED BY (`{commit.bucket_by}`) SORTED BY (`{commit.bucket_by}`) "
+                f"CLUSTERED BY ({key}) SORTED BY ({key}) "
                 f"INTO {commit.buckets} BUCKETS LOCATION '{location}'"
             )
             return self.spark.table(entry)
@@ -249,9 +252,10 @@ def check_table_name(name: str) -> None:
         raise ValueError(f"a table name holds lower-case letters, digits and underscores: {name!r}")
 
 
-def _apply_changes(versions: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """The first table with the later ones upserted in order; only the changes are ranked."""
-    base, *later = versions
+def _apply_changes(base: DataFrame, later: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
+    """``base`` with the ``later`` tables upserted in order; only the changes are ranked."""
+    if not later:
+        return base
     changes = later[0]
     if len(later) > 1:
         numbered = union_all(rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(later))

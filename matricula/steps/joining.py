@@ -10,8 +10,9 @@ from matricula.operators import temporal
 from matricula.operators.joins import lookup
 from matricula.operators.prior import prior_stats
 from matricula.operators.records import rows_at_group_max
-from matricula.plans import cohorts, school_means, schools
+from matricula.plans import cohorts, schools
 from matricula.plans.calendar import academic_days
+from matricula.plans.queries import cluster_prior_mean
 from matricula.plans.training import with_features
 from matricula.sources import Extracts
 
@@ -77,12 +78,8 @@ def join_as_of(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_group_members(spark: SparkSession, folder: str) -> DataFrame:
     """Each cluster's prior means, handed to every distinct school of the cluster."""
-    data = Extracts(spark, folder)
-    cohort = schools.history_cohort(data.profile, data.education)
-    intakes = school_means.school_intakes(cohort, data.term_gpa)
-    groups = school_means.school_groups(data.schools, data.clusters)
-    means = school_means.cluster_prior_means(intakes, groups)
-    return lookup(data.clusters.distinct(), means, ["cluster"], "inner")
+    members = Extracts(spark, folder).clusters.distinct()
+    return lookup(members, cluster_prior_mean(spark, folder), ["cluster"], "inner")
 
 
 def join_date_to_period(spark: SparkSession, folder: str) -> DataFrame:

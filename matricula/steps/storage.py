@@ -32,7 +32,7 @@ def write_replace(spark: SparkSession, folder: str) -> DataFrame:
 def write_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """The person details, stored by person so that joins and groups by person need no shuffle."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.replace("person_detail", Extracts(spark, folder).person_detail, bucket_by=PERSON)
+    warehouse.replace("person_detail", Extracts(spark, folder).person_detail, bucket_by=[PERSON])
     return warehouse.read("person_detail")
 
 

@@ -101,5 +101,5 @@ def entrant_features(
 ) -> TableStream:
     """Append each arriving entrant once to ``live_entrant_features``, with their saved features."""
     newcomers = cohorts.entrants(profile_feed).distinct()
-    rows = with_features(newcomers, features, is_even=True)
+    rows = with_features(newcomers, features, even=True)
     return append_to(rows, warehouse, "live_entrant_features")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from matricula.audits import extracts, school_feature
@@ -14,14 +16,14 @@ from tests.comparing import assert_same_rows
 def test_the_leakage_check_catches_a_feature_that_sees_its_own_period(messy, monkeypatch):
     monkeypatch.setattr(prior, "before_now", temporal.up_to_now)
     with pytest.raises(school_feature.LeakageError, match="who entered in 201810"):
-        school_feature.leakage_check(SchoolHistory.of(messy), "201810")
+        school_feature.leakage_check(SchoolHistory.of(messy), messy.term_gpa, "201810")
 
 
 def test_without_late_grades_both_versions_of_the_feature_agree(messy):
-    history = SchoolHistory.of(messy)
+    impact = partial(school_feature.late_grade_impact, SchoolHistory.of(messy), messy.term_gpa)
     differing = "NOT (full_mean <=> on_time_mean AND full_students <=> on_time_students)"
-    assert school_feature.late_grade_impact(history, grace_days=10_000).where(differing).isEmpty()
-    assert not school_feature.late_grade_impact(history).where(differing).isEmpty()
+    assert impact(grace_days=10_000).where(differing).isEmpty()
+    assert not impact().where(differing).isEmpty()
 
 
 def test_orphan_keys_are_stored_for_follow_up(spark, warehouse):

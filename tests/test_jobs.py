@@ -93,7 +93,7 @@ def test_the_daily_job_refreshes_only_stale_tables_and_replaces_only_its_own_day
         "demo_input_table_xyz_zyx_16_sep_2024": 2,
         "demo_input_table_zyx_xyz_17_sep_2024": 1,
     }
-    assert {warehouse.last_commit(table).bucket_by for table in published} == {"person_uid"}
+    assert all(warehouse.last_commit(table).bucket_by == ["person_uid"] for table in published)
 
 
 def test_groups_may_name_saved_tables_and_tables_with_a_join_rule(messy, warehouse):
@@ -158,7 +158,7 @@ def test_loaded_copies_equal_the_extracts_and_can_replace_them(spark, messy, war
     for table, rows in copies.items():
         assert rows.dtypes == messy.table(table).dtypes
         assert_same_rows(rows, messy.table(table).collect())
-    assert sum(warehouse.last_commit(table).bucket_by == "person_uid" for table in copies) == 5
+    assert sum(warehouse.last_commit(table).bucket_by == ["person_uid"] for table in copies) == 5
     assert_same_rows(training_rows(Extracts(spark, **copies)), training_rows(messy).collect())
 
 

@@ -79,9 +79,9 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, settings):
 def test_an_assembly_splits_a_hot_person_in_every_join(spark, warehouse, settings):
     settings(AS_IF_LARGE)
     warehouse.buckets = 48
-    warehouse.replace("labels", with_hot_key(spark, "person_uid"), bucket_by="person_uid")
+    warehouse.replace("labels", with_hot_key(spark, "person_uid"), bucket_by=["person_uid"])
     persons = spark.range(300_000).toDF("person_uid")
-    warehouse.replace("saved", persons.withColumn("a", F.lit(1)), bucket_by="person_uid")
+    warehouse.replace("saved", persons.withColumn("a", F.lit(1)), bucket_by=["person_uid"])
     tables = {"saved": warehouse.read("saved"), "fresh": persons.groupBy("person_uid").count()}
 
     total = with_features(warehouse.read("labels"), tables).agg(F.expr("sum(n * a * count)"))

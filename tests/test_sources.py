@@ -63,7 +63,7 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         scratch.shared_folder(session_like("yarn", None))
 
 
-@pytest.mark.parametrize("bucket_by", [None, "k"])
+@pytest.mark.parametrize("bucket_by", [[], ["k"]])
 def test_a_table_is_replaced_whole_even_from_itself(spark, warehouse, bucket_by):
     warehouse.replace("t", pairs(spark, (1, "a"), (None, None), (2, "b")), bucket_by=bucket_by)
     before = warehouse.read("t")
@@ -73,7 +73,7 @@ def test_a_table_is_replaced_whole_even_from_itself(spark, warehouse, bucket_by)
     assert [Path(path).name for path in warehouse.superseded("t")] == ["000001"]
 
 
-@pytest.mark.parametrize("bucket_by", [None, "k"])
+@pytest.mark.parametrize("bucket_by", [[], ["k"]])
 def test_a_failed_write_is_never_seen(spark, warehouse, bucket_by):
     warehouse.replace("old", pairs(spark, (1, "a")))
     failing = spark.range(100).selectExpr("id AS k", "IF(id < 99, 'x', raise_error('stop')) AS v")
@@ -92,7 +92,7 @@ def test_tables_stored_by_a_key_join_without_a_shuffle(spark, tmp_path, settings
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     location = str(tmp_path / "it's a warehouse")
     for table in ("a", "b"):
-        Warehouse(spark, location, buckets=3).replace(table, spark.range(100), bucket_by="id")
+        Warehouse(spark, location, buckets=3).replace(table, spark.range(100), bucket_by=["id"])
     reopened = Warehouse(spark, location)
     joined = reopened.read("a").join(reopened.read("b"), "id")
     assert len(joined.collect()) == 100
