@@ -114,13 +114,8 @@ def orphan_audit(links: Mapping[str, Link], warehouse: Warehouse) -> DataFrame:
 def unknown_codes(extracts: Extracts) -> DataFrame:
     """Each code value that nothing looks for, with the wanted code it may be a misspelling of."""
     extracts.check(WANTED_CODES)
-    cells = union_all(
-        extracts.table(table)
-        .select(*(F.when(~F.col(c).isin(*wanted), F.col(c)).alias(c) for c, wanted in columns.items()))
-        .unpivot([], list(columns), "column_name", "code_value")
-        for table, columns in WANTED_CODES.items()
-    )
-    values = cells.dropna().groupBy("column_name", "code_value").agg(F.count("*").alias("row_count"))
+    cells = union_all(_unwanted(extracts.table(table), c) for table, c in WANTED_CODES.items())
+    values = cells.groupBy("column_name", "code_value").agg(F.count("*").alias("row_count"))
 
     tidied = F.translate(F.trim("code_value"), string.ascii_lowercase, string.ascii_uppercase)
     near_codes = [
@@ -129,3 +124,9 @@ def unknown_codes(extracts: Extracts) -> DataFrame:
         for column, wanted in columns.items()
     ]
     return values.withColumn("near_code", F.coalesce(*near_codes))
+
+
+def _unwanted(rows: DataFrame, wanted: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row per cell that holds another code than its column's wanted ones."""
+    others = {c: F.when(~F.col(c).isin(*known), F.col(c)) for c, known in wanted.items()}
+    return rows.withColumns(others).unpivot([], list(wanted), "column_name", "code_value").dropna()

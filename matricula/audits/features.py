@@ -39,7 +39,9 @@ def _join_figures(labels: DataFrame, table: FeatureTable) -> DataFrame:
     ).fillna(0)
 
 
-def coverage_by_period(training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def coverage_by_period(
+    training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
+) -> DataFrame:
     """Per entry period and feature: missing values, range and mean, which show gaps and drift."""
     values = _one_row_per_feature(training, [ENTRY_PERIOD], features)
     return values.groupBy(ENTRY_PERIOD, "feature").agg(
@@ -51,7 +53,9 @@ def coverage_by_period(training: DataFrame, features: Sequence[str] = NUMERIC_FE
     )
 
 
-def label_correlations(training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+def label_correlations(
+    training: DataFrame, features: Sequence[str] = NUMERIC_FEATURES
+) -> DataFrame:
     """Each feature's Pearson correlation with first-term GPA and with probation.
 
     It is null where either side is constant, which includes having fewer than two pairs.
@@ -60,10 +64,11 @@ def label_correlations(training: DataFrame, features: Sequence[str] = NUMERIC_FE
     pairs = _one_row_per_feature(graded(training), targets, features).where(F.isnotnull("value"))
     # An empty pair per feature keeps those without any value in the result.
     names = constant_table(training.sparkSession, zip(features), "feature string")
+    correlations = (_pearson("value", target).alias(target) for target in targets)
     figures = (
         union_all([pairs, names])
         .groupBy("feature")
-        .agg(F.count("value").alias("pair_count"), *(_pearson("value", t).alias(t) for t in targets))
+        .agg(F.count("value").alias("pair_count"), *correlations)
     )
     by_target = figures.unpivot(["feature", "pair_count"], targets, "target", "correlation")
     return by_target.select("feature", "target", "pair_count", "correlation")

@@ -28,7 +28,7 @@ def label_key_conflicts(labels: DataFrame) -> DataFrame:
 
 
 def identity_groups(term_gpa: DataFrame) -> DataFrame:
-    """Each person's group of records linked by shared student numbers, through chains of any length.
+    """Each person's group of records linked by shared student numbers, in chains of any length.
 
     The holders of a number are linked to its smallest holder instead of to each other, and only
     persons who share a number at all enter the graph.

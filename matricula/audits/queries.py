@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matricula.audits import extracts, features, identities, school_choice, school_feature
 from matricula.codes import ENTRY_PERIOD, PERSON
-from matricula.plans import training
-from matricula.plans.labels import first_term_labels
+from matricula.plans import standard, training
 from matricula.plans.school_means import SchoolHistory
 from matricula.sources import Extracts, Warehouse
 from matricula.sources.scratch import stage
@@ -45,7 +44,7 @@ def school_rule_disagreements(spark: SparkSession, folder: str) -> DataFrame:
 
 def label_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Label keys with several rows, several persons or contradicting outcomes."""
-    return identities.label_key_conflicts(_labels(Extracts(spark, folder)))
+    return identities.label_key_conflicts(standard.labels(Extracts(spark, folder)))
 
 
 def student_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +57,7 @@ def feature_join_audit(spark: SparkSession, folder: str) -> DataFrame:
     data = Extracts(spark, folder)
     tables = training.student_features(data)
     tables |= {"hs_context_features": data.school_context, "aid_features": data.aid}
-    labels = stage(_labels(data).select(PERSON, ENTRY_PERIOD), "labels")
+    labels = stage(standard.labels(data).select(PERSON, ENTRY_PERIOD), "labels")
     return features.join_audit(labels, [training.feature_table(*table) for table in tables.items()])
 
 
@@ -87,14 +86,10 @@ def late_grade_impact(spark: SparkSession, folder: str) -> DataFrame:
 def fallback_level_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Per entry period, whom each fallback level served and how well it predicted their GPA."""
     data = Extracts(spark, folder)
-    return school_feature.level_backtest(SchoolHistory.of(data), _labels(data))
+    return school_feature.level_backtest(SchoolHistory.of(data), standard.labels(data))
 
 
 def support_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage and error of the school feature under six minimum group sizes."""
     data = Extracts(spark, folder)
-    return school_feature.threshold_sweep(SchoolHistory.of(data), _labels(data))
-
-
-def _labels(data: Extracts) -> DataFrame:
-    return first_term_labels(data.profile, data.term_gpa)
+    return school_feature.threshold_sweep(SchoolHistory.of(data), standard.labels(data))

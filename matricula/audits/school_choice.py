@@ -31,8 +31,8 @@ def latest_school_ties(education: DataFrame) -> DataFrame:
 
 def rule_disagreements(profile: DataFrame, education: DataFrame) -> DataFrame:
     """The beginners whose school mean and core GPA come from different schools, and why."""
-    history = history_cohort(profile, education).select(PERSON, F.col(SCHOOL).alias("history_school"))
-    core = latest_school(education).select(PERSON, F.col(SCHOOL).alias("core_school"))
+    history = history_cohort(profile, education).selectExpr(PERSON, f"{SCHOOL} AS history_school")
+    core = latest_school(education).selectExpr(PERSON, f"{SCHOOL} AS core_school")
     reason = (
         F.when(F.isnull("core_school"), "null_code")
         .when(F.col("core_school").isin(*PLACEHOLDER_SCHOOLS), "placeholder")

@@ -10,10 +10,7 @@ from matricula.functions.values import differs, or_zero
 
 
 def compare_snapshots(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per entry period of ``new``: rows then and now, persons added, and changed school means.
-
-    Published tables are stored by person, so they are compared without a shuffle.
-    """
+    """Per entry period of ``new``: rows then and now, persons added, and changed school means."""
     persons = _per_person(new, "new").join(_per_person(old, "old"), [PERSON, ENTRY_PERIOD], "left")
     is_known = F.isnotnull("old_rows")
     return persons.groupBy(ENTRY_PERIOD).agg(

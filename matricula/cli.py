@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 from datetime import date
 
 from matricula.catalog import all_queries
 from matricula.jobs import loading, model_input, refresh
 from matricula.jobs.model_input import Snapshot
+from matricula.models import jobs as model_jobs
 from matricula.session import start_session
 from matricula.sources import Extracts, Warehouse
+from matricula.streaming.jobs import STREAM_JOBS
 
 SHOWN_ROWS = 50
 
@@ -18,6 +21,8 @@ SHOWN_ROWS = 50
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by ``arguments``, by default those of the process."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("matricula").setLevel(logging.INFO)
     options.command(options)
 
 
@@ -30,6 +35,7 @@ def _build(options: argparse.Namespace) -> None:
         options.warehouse,
         options.wait_days,
         options.run_date,
+        output=options.publish_to,
         model=options.model,
     )
     print(f"published {snapshot.name()} with {rows.count()} rows")
@@ -62,6 +68,26 @@ def _load(options: argparse.Namespace) -> None:
     loading.column_profile(copies).show(SHOWN_ROWS, truncate=False)
 
 
+def _advise(options: argparse.Namespace) -> None:
+    """Train and save the GPA model, and publish predictions for one period's entrants."""
+    advice = model_jobs.publish_advising_list(
+        *_workspace(options), options.period, options.run_date, options.model
+    )
+    advice.groupBy("needs_advising").count().show()
+
+
+def _tune(options: argparse.Namespace) -> None:
+    """Validate probation models on the cohorts from one period on, and save the best."""
+    report = model_jobs.tune_probation_model(*_workspace(options), options.period)
+    report.show(SHOWN_ROWS, truncate=False)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Bring a live table up to date with the files in an inbox, once or continuously."""
+    stream = STREAM_JOBS[options.stream].open(options.inbox, *_workspace(options))
+    stream.start(options.every).awaitTermination()
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
     result = all_queries()[options.name](start_session(), options.extracts)
@@ -93,6 +119,10 @@ def _snapshot(options: argparse.Namespace) -> Snapshot:
 def _parser() -> argparse.ArgumentParser:
     arguments = {
         "name": {"choices": list(all_queries()), "metavar": "NAME"},
+        "stream": {"choices": list(STREAM_JOBS)},
+        "--inbox": {"required": True, "help": "folder with one subfolder of files per extract"},
+        "--every": {"help": "keep running with this interval, such as '5 minutes'"},
+        "--publish-to": {"help": "folder for the training table, if not the warehouse"},
         "--extracts": {"required": True, "help": "folder with one <table>.parquet per extract"},
         "--warehouse": {"required": True, "help": "folder that holds the saved tables"},
         "--sources": {"nargs": "+", "default": ["XYZ"], "help": "feature groups, in order"},
@@ -105,11 +135,14 @@ def _parser() -> argparse.ArgumentParser:
     places = ["--extracts", "--warehouse"]
     snapshot = [*places, "--sources", "--model", "--run-date"]
     commands = {
-        "build": (_build, [*snapshot, "--wait-days"]),
+        "build": (_build, [*snapshot, "--wait-days", "--publish-to"]),
         "rebuild": (_rebuild, snapshot),
         "score": (_score, [*snapshot, "--period"]),
         "refresh": (_refresh, [*places, "--run-date", "--wait-days"]),
         "load": (_load, places),
+        "advise": (_advise, [*places, "--period", "--model", "--run-date"]),
+        "tune": (_tune, [*places, "--period"]),
+        "stream": (_stream, ["stream", *places, "--inbox", "--every"]),
         "query": (_query, ["name", "--extracts", "--output"]),
         "list": (_list, []),
     }

@@ -12,6 +12,7 @@ from matricula.codes import PERSON
 from matricula.functions.names import dated_name
 from matricula.jobs import refresh
 from matricula.jobs.tables import TABLE_JOBS, build_table, build_tables, check_inputs
+from matricula.plans.calendar import posted_before
 from matricula.plans.training import entrants_of, with_features
 from matricula.sources import Extracts, Warehouse
 from matricula.sources.warehouse import check_table_name
@@ -58,7 +59,7 @@ class Snapshot:
         return [LABEL_TABLE, *(table for table in self.feature_tables if table in TABLE_JOBS)]
 
     def name(self, kind: str = "input_table") -> str:
-        """The dated name. A rerun on the same day replaces its table and leaves other days alone."""
+        """The dated name, under which a rerun replaces its own day's table and no other."""
         return dated_name(self.model, kind, self.sources, self.run_date)
 
 
@@ -75,21 +76,51 @@ def saved_features(
 
 
 def publish(
-    extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot, notes: Mapping | None = None
+    extracts: Extracts,
+    warehouse: Warehouse,
+    snapshot: Snapshot,
+    output: Warehouse | None = None,
+    notes: Mapping | None = None,
 ) -> DataFrame:
-    """Join the saved feature tables onto the saved labels, store the result and read it back."""
+    """Join the saved feature tables onto the saved labels, store the result and read it back.
+
+    The result goes beside the saved tables, unless another ``output`` is given.
+    """
+    output = output or warehouse
     features = saved_features(extracts, warehouse, snapshot.feature_tables)
     even = warehouse.is_even(LABEL_TABLE)
     rows = with_features(warehouse.read(LABEL_TABLE), features, even)
-    warehouse.replace(snapshot.name(), rows, bucket_by=[PERSON], even=even, notes=notes)
+    output.replace(snapshot.name(), rows, bucket_by=[PERSON], even=even, notes=notes)
+    return output.read(snapshot.name())
+
+
+def publish_backdated(extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot) -> DataFrame:
+    """Publish a past day's snapshot from the grades that were posted before that day.
+
+    Tables that depend on grades are computed for the occasion. The others are taken as saved, and
+    no saved table changes.
+    """
+    past = as_posted_before(extracts, snapshot.run_date)
+    graded = [t for t in snapshot.own_tables if "frz_gpa_by_term" in TABLE_JOBS[t].reads]
+    computed = {table: TABLE_JOBS[table].compute(past).rows for table in graded}
+    labels = computed.pop(LABEL_TABLE)
+    features = saved_features(extracts, warehouse, snapshot.feature_tables) | computed
+    warehouse.replace(snapshot.name(), with_features(labels, features), bucket_by=[PERSON])
     return warehouse.read(snapshot.name())
 
 
-def build_training_table(extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot) -> DataFrame:
+def as_posted_before(extracts: Extracts, day: date) -> Extracts:
+    """The extracts with only those grades that are known to have been posted before ``day``."""
+    return extracts.with_tables(frz_gpa_by_term=extracts.term_gpa.where(posted_before(day)))
+
+
+def build_training_table(
+    extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot, output: Warehouse | None = None
+) -> DataFrame:
     """Rebuild the labels and all needed feature tables from the extracts, then publish."""
     _check_external_tables(extracts, warehouse, snapshot)
     build_tables(extracts, warehouse, snapshot.own_tables)
-    return publish(extracts, warehouse, snapshot)
+    return publish(extracts, warehouse, snapshot, output)
 
 
 def build_model_input(
@@ -99,13 +130,15 @@ def build_model_input(
     wait_days: int,
     run_date: date,
     *,
+    output: str | None = None,
     model: str = "demo",
     groups: Mapping[str, Sequence[str]] = FEATURE_GROUPS,
     tracked: Mapping[str, str] = refresh.TRACKED_TABLES,
 ) -> DataFrame:
     """The daily job: refresh the stale tables at ``location``, then publish the training table.
 
-    Needed tables that were never saved there are built too. Fresh ones are used as they are.
+    Needed tables that were never saved there are built too. Fresh ones are used as they are. The
+    training table goes to ``location`` as well, unless another ``output`` is given.
     """
     snapshot = Snapshot(sources, run_date, model, groups)
     warehouse = Warehouse(extracts.spark, location)
@@ -118,7 +151,7 @@ def build_model_input(
     ]
     refresh.rebuild(extracts, warehouse, due, run_date)
     build_tables(extracts, warehouse, missing - set(map(refresh.table_of, due)))
-    return publish(extracts, warehouse, snapshot)
+    return publish(extracts, warehouse, snapshot, Warehouse(extracts.spark, output or location))
 
 
 def resume_training_table(
@@ -149,7 +182,7 @@ def resume_training_table(
         if table in TABLE_JOBS:
             build_table(extracts, warehouse, table, notes)
         else:
-            publish(extracts, warehouse, snapshot, notes)
+            publish(extracts, warehouse, snapshot, notes=notes)
         runs[table] = notes["run"]
         on_finished(table)
     return runs

@@ -17,13 +17,12 @@ from matricula.audits.snapshots import compare_snapshots
 from matricula.codes import ENTRY_PERIOD, EXTRACT_DATE, INCOMING_PERIOD, PERSON
 from matricula.jobs import categories, incremental, loading, model_input, refresh
 from matricula.jobs.model_input import Snapshot
-from matricula.jobs.tables import build_table, build_tables
+from matricula.jobs.tables import build_table
 from matricula.operators.unions import union_all
-from matricula.plans.calendar import posted_before, split_at_posting
-from matricula.plans.school_means import first_term_history
-from matricula.plans.schools import history_cohort
+from matricula.plans import standard
+from matricula.plans.calendar import split_at_posting
 from matricula.sources import Extracts, Warehouse
-from matricula.sources.scratch import scratch_path, stage
+from matricula.sources.scratch import stage
 
 STANDARD_SNAPSHOT = Snapshot(["XYZ"], EXTRACT_DATE)
 
@@ -37,7 +36,7 @@ class _DrillStop(Exception):
 
 
 def first_term_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Build ``dep_var``: each entrant's first-term GPA, probation flag and eight threshold flags."""
+    """Build ``dep_var``: each entrant's first-term GPA and its nine threshold labels."""
     return _built(spark, folder, "dep_var")
 
 
@@ -79,7 +78,7 @@ def model_input_build(spark: SparkSession, folder: str) -> DataFrame:
     return model_input.build_model_input(
         Extracts(spark, folder),
         sources=["XYZ", "ZYX"],
-        location=scratch_path(spark, "warehouse"),
+        location=Warehouse.scratch(spark).location,
         wait_days=0,
         run_date=EXTRACT_DATE,
     )
@@ -88,20 +87,20 @@ def model_input_build(spark: SparkSession, folder: str) -> DataFrame:
 def publish_dated_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """Publish an earlier day once and the current day twice, then count what each table holds."""
     data, warehouse = _workspace(spark, folder)
-    data.check(["student_profile_pu", "frz_gpa_by_term", "hs_context_features"])
+    output = Warehouse.scratch(spark)
     today = Snapshot(["ZYX"], EXTRACT_DATE)
     earlier = replace(today, run_date=EARLIER_RUN_DATE)
-    model_input.build_training_table(_as_posted_by(data, EARLIER_RUN_DATE), warehouse, earlier)
-    model_input.publish(data, warehouse, today)
-    model_input.build_training_table(data, warehouse, today)
+    past = model_input.as_posted_before(data, EARLIER_RUN_DATE)
+    model_input.build_training_table(past, warehouse, earlier, output)
+    model_input.publish(past, warehouse, today, output)
+    model_input.build_training_table(data, warehouse, today, output)
     return union_all(
-        warehouse.read(table).agg(
+        output.read(table).agg(
             F.lit(table).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(PERSON).alias("persons"),
         )
-        for table in warehouse.tables()
-        if table != model_input.LABEL_TABLE
+        for table in output.tables()
     )
 
 
@@ -109,9 +108,8 @@ def training_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     """Publish an earlier and the current training table, and compare them by entry period."""
     data, warehouse = _workspace(spark, folder)
     earlier = replace(STANDARD_SNAPSHOT, run_date=EARLIER_RUN_DATE)
-    old = model_input.build_training_table(_as_posted_by(data, earlier.run_date), warehouse, earlier)
-    build_tables(data, warehouse, ["dep_var", "hs_inst_gpa"])
-    return compare_snapshots(old, model_input.publish(data, warehouse, STANDARD_SNAPSHOT))
+    new = model_input.build_training_table(data, warehouse, STANDARD_SNAPSHOT)
+    return compare_snapshots(model_input.publish_backdated(data, warehouse, earlier), new)
 
 
 def training_table_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,9 +174,7 @@ def incremental_label_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_prior_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Save the school, cluster and nation statistics, then extend them with two later intakes."""
     data, warehouse = _workspace(spark, folder)
-    cohort = history_cohort(data.profile, data.education)
-    history = first_term_history(cohort, data.term_gpa, data.schools, data.clusters)
-    history = stage(history, "history")
+    history = stage(standard.history(data), "history")
     period = F.col(ENTRY_PERIOD)
     batches = {
         "until 2022": period < "202310",
@@ -198,7 +194,3 @@ def _built(spark: SparkSession, folder: str, table: str) -> DataFrame:
     data, warehouse = _workspace(spark, folder)
     build_table(data, warehouse, table)
     return warehouse.read(table)
-
-
-def _as_posted_by(data: Extracts, day: date) -> Extracts:
-    return data.with_tables(frz_gpa_by_term=data.term_gpa.where(posted_before(day)))

@@ -71,9 +71,10 @@ def judge_tables(
 
     log = log.where(F.col("table_name").isin([table_of(name) for name in tracked]))
     builds = tables.join(freshness.last_builds(log), key, "left")
-    by_age = freshness.stale_by_age(builds, run_date, wait_days).withColumnRenamed("is_stale", "old")
+    by_age = freshness.stale_by_age(builds, run_date, wait_days)
+    by_age = by_age.withColumnRenamed("is_stale", "is_old")
     judged = freshness.stale_by_period(by_age, extracts.calendar, run_date).selectExpr(
-        "qualified_name", "rule", "last_build_date", "IF(rule = 'age', old, is_stale)"
+        "qualified_name", "rule", "last_build_date", "IF(rule = 'age', is_old, is_stale)"
     )
     return [
         Verdict(name, rule, built, stale and name not in done_today)

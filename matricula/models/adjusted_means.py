@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from matricula.codes import COURSE, ENTRY_PERIOD, PERSON, SCHOOL
 from matricula.operators.effects import two_way_effects
-from matricula.operators.unions import union_all
 
 
 def school_and_period_means(history: DataFrame, penalty: float = 25) -> DataFrame:
@@ -15,10 +14,10 @@ def school_and_period_means(history: DataFrame, penalty: float = 25) -> DataFram
     The penalty draws a level towards the overall mean as if it had that many average students more.
     """
     schools, periods = two_way_effects(history, SCHOOL, ENTRY_PERIOD, "first_term_gpa", penalty)
-    return union_all(
-        levels.selectExpr(f"'{kind}' AS effect_kind", f"{code} AS code", "row_count", "adjusted_mean")
-        for kind, code, levels in [("school", SCHOOL, schools), ("period", ENTRY_PERIOD, periods)]
-    )
+    figures = ["row_count", "adjusted_mean"]
+    schools = schools.selectExpr("'school' AS effect_kind", f"{SCHOOL} AS code", *figures)
+    periods = periods.selectExpr("'period' AS effect_kind", f"{ENTRY_PERIOD} AS code", *figures)
+    return schools.unionByName(periods)
 
 
 def course_adjusted_grades(courses: DataFrame, penalty: float = 1) -> DataFrame:

@@ -7,28 +7,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matricula.codes import (
-    ENTRY_PERIOD,
-    EXTRACT_DATE,
-    INCOMING_PERIOD,
-    PERSON,
-    PROBATION,
-    SCHOOL,
-)
-from matricula.jobs.model_input import Snapshot
-from matricula.models import adjusted_means, learners, school_clusters, scoring, validation
+from matricula.codes import ENTRY_PERIOD, EXTRACT_DATE, INCOMING_PERIOD, PERSON, PROBATION
+from matricula.models import adjusted_means, jobs, learners, school_clusters, scoring, validation
 from matricula.models.inputs import CONTEXT_FACTORS, STUDENT_FACTORS
 from matricula.models.least_squares import high_school_contributions
-from matricula.models.search import search_probation_model
-from matricula.models.store import load_model, save_model
 from matricula.models.validation import Trial, split_at
-from matricula.operators.unions import union_all
-from matricula.plans import training
-from matricula.plans.labels import first_term_labels, graded
-from matricula.plans.school_means import SchoolHistory, first_term_history
-from matricula.plans.schools import core_gpa, history_cohort
+from matricula.plans import standard
+from matricula.plans.school_means import SchoolHistory
 from matricula.sources import Extracts, Warehouse
-from matricula.sources.scratch import stage
 
 FIRST_TEST_PERIOD = "202210"
 WALK_FORWARD_YEARS = ("2020", "2021", "2022", "2023", "2024")
@@ -36,51 +22,44 @@ WALK_FORWARD_YEARS = ("2020", "2021", "2022", "2023", "2024")
 
 def probation_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Learn probation risk from the earlier cohorts, save the model, and score the later ones."""
-    train, test = split_at(_graded_rows(Extracts(spark, folder)), FIRST_TEST_PERIOD)
-    model = learners.fit_probation_model(train)
-    save_model(Warehouse.scratch(spark), "probation", model)
-    return model.transform(test).select(PERSON, ENTRY_PERIOD, PROBATION, "risk")
+    data, warehouse = Extracts(spark, folder), Warehouse.scratch(spark)
+    scored = jobs.train_probation_model(data, warehouse, FIRST_TEST_PERIOD)
+    return scored.select(PERSON, ENTRY_PERIOD, PROBATION, "risk")
 
 
 def risk_calibration_by_group(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the later cohorts' predicted risk matches observed probation in each group."""
-    train, test = split_at(_graded_rows(Extracts(spark, folder)), FIRST_TEST_PERIOD)
+    train, test = split_at(jobs.graded_rows(Extracts(spark, folder)), FIRST_TEST_PERIOD)
     return validation.calibration_by_group(learners.fit_probation_model(train).transform(test))
 
 
 def probation_model_search(spark: SparkSession, folder: str) -> DataFrame:
     """Compare probation models on the later cohorts, then refit and save the best."""
-    model, report = search_probation_model(_graded_rows(Extracts(spark, folder)), FIRST_TEST_PERIOD)
-    save_model(Warehouse.scratch(spark), "probation", model)
-    return report
+    data, warehouse = Extracts(spark, folder), Warehouse.scratch(spark)
+    return jobs.tune_probation_model(data, warehouse, FIRST_TEST_PERIOD)
 
 
 def probation_risk_explanations(spark: SparkSession, folder: str) -> DataFrame:
     """For advisers: each incoming entrant's probation risk, and what raises or lowers it."""
-    finished, incoming = _finished_and_incoming(Extracts(spark, folder))
+    finished, incoming = jobs.finished_and_incoming(Extracts(spark, folder), INCOMING_PERIOD)
     return scoring.explain_risk(learners.fit_probation_model(finished), finished, incoming)
 
 
 def gpa_ladder_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     """Consistent probabilities of all nine GPA thresholds for the entrants of the later cohorts."""
-    train, test = split_at(_graded_rows(Extracts(spark, folder)), FIRST_TEST_PERIOD)
+    train, test = split_at(jobs.graded_rows(Extracts(spark, folder)), FIRST_TEST_PERIOD)
     return scoring.ladder_probabilities(learners.fit_ladder_model(train), test)
 
 
 def score_new_entrants(spark: SparkSession, folder: str) -> DataFrame:
     """Train on all finished cohorts, save the model, and publish the incoming advising list."""
-    warehouse = Warehouse.scratch(spark)
-    finished, incoming = _finished_and_incoming(Extracts(spark, folder))
-    save_model(warehouse, "first_term_gpa", learners.fit_gpa_model(finished))
-    predictions = scoring.advising_list(load_model(warehouse, "first_term_gpa"), incoming)
-    table = Snapshot(["XYZ"], EXTRACT_DATE).name("predictions")
-    warehouse.replace(table, predictions)
-    return warehouse.read(table)
+    data, warehouse = Extracts(spark, folder), Warehouse.scratch(spark)
+    return jobs.publish_advising_list(data, warehouse, INCOMING_PERIOD, EXTRACT_DATE)
 
 
 def walk_forward_validation(spark: SparkSession, folder: str) -> DataFrame:
     """The GPA model as it would have been used: each year predicted from earlier years only."""
-    trials = validation.walk_forward(_graded_rows(Extracts(spark, folder)), WALK_FORWARD_YEARS)
+    trials = validation.walk_forward(jobs.graded_rows(Extracts(spark, folder)), WALK_FORWARD_YEARS)
     warehouse = Warehouse.scratch(spark)
     return validation.run_trials(trials, "test_year", warehouse, "walk_forward_predictions")
 
@@ -88,7 +67,7 @@ def walk_forward_validation(spark: SparkSession, folder: str) -> DataFrame:
 def feature_group_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """What each feature group adds: the same GPA model on either group and on both."""
     data = Extracts(spark, folder)
-    rows = _graded_rows(data, hs_context_features=data.school_context)
+    rows = jobs.graded_rows(data, hs_context_features=data.school_context)
     train, test = split_at(rows, FIRST_TEST_PERIOD)
     trials = {
         "xyz": Trial(train, test, STUDENT_FACTORS),
@@ -103,16 +82,12 @@ def first_term_gpa_regression(spark: SparkSession, folder: str) -> DataFrame:
     """How much core GPA, the school mean and the gap to it each contribute to first-term GPA."""
     data = Extracts(spark, folder)
     history = SchoolHistory.of(data)
-    labels = first_term_labels(data.profile, data.term_gpa)
-    return high_school_contributions(labels, core_gpa(data.education, data.transcripts), history)
+    return high_school_contributions(standard.labels(data), standard.core_gpa(data), history)
 
 
 def school_period_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Each high school's effect on first-term GPA, apart from the drift between entry periods."""
-    data = Extracts(spark, folder)
-    cohort = history_cohort(data.profile, data.education)
-    history = first_term_history(cohort, data.term_gpa, data.schools, data.clusters)
-    return adjusted_means.school_and_period_means(history)
+    return adjusted_means.school_and_period_means(standard.history(Extracts(spark, folder)))
 
 
 def course_adjusted_grades(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,26 +97,10 @@ def course_adjusted_grades(spark: SparkSession, folder: str) -> DataFrame:
 
 def learn_school_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Cluster schools by grade level and size, and store them as a new ``high_school_clusters``."""
-    schools = school_clusters.learn_clusters(Extracts(spark, folder).transcripts)
-    Warehouse.scratch(spark).replace("high_school_clusters", schools.select(SCHOOL, "cluster"))
-    return schools
+    return jobs.publish_school_clusters(Extracts(spark, folder), Warehouse.scratch(spark))
 
 
 def assign_unclustered_schools(spark: SparkSession, folder: str) -> DataFrame:
     """The most similar cluster for each school without one, so fewer fall back to their nation."""
     data = Extracts(spark, folder)
     return school_clusters.assign_unclustered(data.transcripts, data.clusters)
-
-
-def _graded_rows(data: Extracts, **more_features: DataFrame) -> DataFrame:
-    """The training rows that have a GPA, stored once for the several passes of a fit."""
-    rows = training.with_features(graded(training.training_rows(data)), more_features)
-    return stage(rows, "training")
-
-
-def _finished_and_incoming(data: Extracts) -> tuple[DataFrame, DataFrame]:
-    """Graded training rows and the incoming cohort's scoring rows, from one pass over the features."""
-    features = training.student_features(data)
-    finished, _ = split_at(graded(first_term_labels(data.profile, data.term_gpa)), INCOMING_PERIOD)
-    students = union_all([finished, training.entrants_of(data.profile, INCOMING_PERIOD)])
-    return split_at(stage(training.with_features(students, features), "training"), INCOMING_PERIOD)

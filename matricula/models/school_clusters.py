@@ -66,7 +66,7 @@ def assign_unclustered(
     centres = stage(members.join(points, SCHOOL).groupBy("cluster").agg(*centre), "centres")
 
     squares = " + ".join(f"pow({axis} - c.{axis}, 2)" for axis in axes)
-    distances = f"transform(centres, c -> struct(sqrt({squares}) AS distance, c.cluster AS cluster))"
+    distances = f"transform(centres, c -> struct(sqrt({squares}) AS distance, c.cluster))"
     return (
         attach_blocks(points.join(members, SCHOOL, "left_anti"), centres, "centres", block_rows)
         .groupBy(SCHOOL)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import PipelineModel
 
 from matricula.sources import Warehouse
 from matricula.sources.folders import Folder
 from matricula.sources.warehouse import check_table_name
 
+logger = logging.getLogger(__name__)
+
 _FINISHED = "_finished"
 
 
@@ -17,6 +21,7 @@ def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> str:
     version = f"{max(map(int, folder.names()), default=0) + 1:06d}"
     model.save(folder.path(version))
     folder.write_text(f"{version}/{_FINISHED}", "")
+    logger.info("saved version %s of %s", version, folder.location)
     return folder.path(version)
 
 

@@ -18,7 +18,7 @@ class AssemblyError(ValueError):
 
 @dataclass(frozen=True)
 class JoinKey:
-    """One equality of a join: a base column and a table's column, or what ``derive`` makes of each."""
+    """One equality of a join, between what ``derive`` makes of a base and of a table column."""
 
     base: str
     table: str

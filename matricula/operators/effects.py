@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matricula.functions.values import all_present, ratio
 from matricula.operators.joins import lookup
-from matricula.sources.scratch import stage
+from matricula.sources.scratch import stage, working_folder
 from matricula.sources.warehouse import Warehouse
 
 
@@ -65,7 +65,8 @@ def _store_cells(rows: DataFrame, first: str, second: str, value: str) -> DataFr
     cells = rows.groupBy(F.col(first).alias("a"), F.col(second).alias("b")).agg(
         F.count("*").alias("n"), F.sum(value).alias("total")
     )
-    scratch = Warehouse.scratch(rows.sparkSession)
+    spark = rows.sparkSession
+    scratch = Warehouse(spark, working_folder(spark, "cells").location)
     scratch.replace("cells", cells, bucket_by=["a"])
     return scratch.read("cells")
 

@@ -63,11 +63,13 @@ def number_rows(
         .withColumn("_first", F.expr("_last - _copies + 1"))
     )
     is_long = F.col("_copies") > run_rows
+    # The pieces are few and tiny until expanded, so Spark would merge them if left to itself.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = (
         runs.where(is_long)
         .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(run_rows))))
         .withColumn("_last", F.least("_last", F.col("_first") + (run_rows - 1)))
-        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, "_first")
+        .repartition(tasks, *keys, "_first")
     )
     numbers = F.explode(F.sequence("_first", "_last")).alias(name)
     return runs.where(~is_long).unionByName(pieces).select(*rows.columns, numbers)

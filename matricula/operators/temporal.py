@@ -25,7 +25,7 @@ def before_now(keys: Sequence[str], period: str) -> WindowSpec:
 def values_as_of(
     points: DataFrame, history: DataFrame, keys: Sequence[str], period: str, since: str
 ) -> DataFrame:
-    """For each distinct key and ``period`` of ``points``, the latest ``history`` row at or before it.
+    """Per distinct key and ``period`` of ``points``, the latest ``history`` row at or before it.
 
     ``since`` is the history's period column. Rows of the same period are ranked by the history's
     other columns in order, the greatest winning and nulls losing. The chosen row is taken whole:

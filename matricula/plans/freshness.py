@@ -34,7 +34,7 @@ def stale_by_age(builds: DataFrame, run_date: date, wait_days: int) -> DataFrame
 
 
 def stale_by_period(builds: DataFrame, calendar: DataFrame, run_date: date) -> DataFrame:
-    """Add ``build_period``, ``current_period`` and ``is_stale``: both are known, and they differ."""
+    """Add ``build_period``, ``current_period`` and ``is_stale``: both are known and differ."""
     days = academic_days(calendar)
     current = days.where(F.col("day") == F.lit(run_date)).select("period").scalar()
     return (

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matricula.codes import ENTRY_PERIOD, EXTRACT_DATE, LABEL_GPA, PERSON, SCHOOL
-from matricula.plans import courses, freshness, school_means, schools, terms, training
-from matricula.plans.labels import first_term_labels
+from matricula.plans import courses, freshness, school_means, schools, standard, terms, training
 from matricula.plans.school_means import SchoolHistory
 from matricula.sources import Extracts
 
@@ -19,7 +18,7 @@ def latest_school_by_date(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_school(spark: SparkSession, folder: str) -> DataFrame:
     """Each beginner's real high school, with its nation, their GPA there and their entry period."""
     data = Extracts(spark, folder)
-    cohort = schools.with_nation(_cohort(data), data.schools)
+    cohort = schools.with_nation(standard.cohort(data), data.schools)
     return cohort.select(PERSON, SCHOOL, "hs_nation", "hs_gpa", ENTRY_PERIOD)
 
 
@@ -31,8 +30,7 @@ def subject_gpa_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_term_history(spark: SparkSession, folder: str) -> DataFrame:
     """Beginners' first-term grades with school, cluster and nation: what prior means average."""
-    data = Extracts(spark, folder)
-    return school_means.first_term_history(_cohort(data), data.term_gpa, data.schools, data.clusters)
+    return standard.history(Extracts(spark, folder))
 
 
 def school_prior_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +95,7 @@ def course_fallback_mean(spark: SparkSession, folder: str) -> DataFrame:
 def labels_with_aid(spark: SparkSession, folder: str) -> DataFrame:
     """First-term GPAs with the financial aid of their year, joined by the aid table's own rule."""
     data = Extracts(spark, folder)
-    labels = first_term_labels(data.profile, data.term_gpa).select(PERSON, ENTRY_PERIOD, LABEL_GPA)
+    labels = standard.labels(data).select(PERSON, ENTRY_PERIOD, LABEL_GPA)
     return training.with_features(labels, {"aid_features": data.aid})
 
 
@@ -114,13 +112,8 @@ def stale_by_period(spark: SparkSession, folder: str) -> DataFrame:
     return freshness.stale_by_period(builds, data.calendar, EXTRACT_DATE)
 
 
-def _cohort(data: Extracts) -> DataFrame:
-    return schools.history_cohort(data.profile, data.education)
-
-
 def _intakes(data: Extracts) -> DataFrame:
-    graded = school_means.with_first_term_totals(_cohort(data), data.term_gpa)
-    return school_means.school_intakes(graded)
+    return school_means.school_intakes(standard.graded_cohort(data))
 
 
 def _groups(data: Extracts) -> DataFrame:

@@ -147,7 +147,7 @@ def _prior_means(totals: DataFrame, group: str, mean: str, more_than: int) -> Da
 
 
 def level_stats(more_than: int = MIN_SUPPORT) -> dict[str, Column]:
-    """For :meth:`SchoolHistory.baselines`: the supported statistic of each level, narrowest first."""
+    """For :meth:`SchoolHistory.baselines`: each level's supported statistic, narrowest first."""
     own, *wider = LEVELS
     stats = {own: fallback.own_stat(SCHOOL, own, more_than)}
     return stats | {level: fallback.group_stat(level, more_than) for level in wider}

@@ -46,7 +46,7 @@ def history_school(education: DataFrame) -> DataFrame:
 
 
 def history_cohort(profile: DataFrame, education: DataFrame, per_campus: bool = False) -> DataFrame:
-    """The beginners who have a real high school, with their entry period and that school's record."""
+    """The beginners who have a real high school, with their entry period and its record."""
     entries = cohorts.beginners_per_campus(profile) if per_campus else cohorts.beginners(profile)
     # Neither column can be null. Saying so keeps later joins from each pushing down a null check
     # of their own, which would stop the readers of the cohort from sharing its shuffles.
@@ -84,7 +84,7 @@ def core_gpa(education: DataFrame, transcripts: DataFrame) -> DataFrame:
 def subject_gpas(
     education: DataFrame, transcripts: DataFrame, subjects: Sequence[str] = MAIN_SUBJECTS
 ) -> DataFrame:
-    """Per person with a transcript from their latest high school, their best GPA in each subject."""
+    """Per person with a transcript from their latest high school, the best GPA per subject."""
     subject = F.col("subject")
     rows = transcripts.withColumn("gpa", F.when(subject.isin(*subjects), gpa_number("gpa")))
     best = (F.max(F.when(subject == s, F.col("gpa"))).alias(f"gpa_{s.lower()}") for s in subjects)

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from matricula.codes import COURSE, ENTRY_PERIOD, PERIOD, PERSON
 from matricula.functions.periods import short_year
 from matricula.operators.assembly import Conventions, FeatureTable, JoinKey, assemble
+from matricula.plans import standard
 from matricula.plans.cohorts import entrants
 from matricula.plans.demographics import demographic_indicators
-from matricula.plans.labels import first_term_labels
 from matricula.plans.school_means import SchoolHistory
-from matricula.plans.schools import core_gpa
 from matricula.sources import Extracts
 from matricula.sources.schemas import SOURCE_KEYS
 
@@ -54,14 +53,14 @@ def student_features(extracts: Extracts) -> dict[str, DataFrame]:
     return {
         "personal_details": demographic_indicators(extracts.person_detail),
         "hs_inst_gpa": SchoolHistory.of(extracts).features(),
-        "hs_core_gpa": core_gpa(extracts.education, extracts.transcripts),
+        "hs_core_gpa": standard.core_gpa(extracts),
     }
 
 
 def training_rows(extracts: Extracts) -> DataFrame:
     """The rows of the standard training table as a single plan, for uses that need not store it."""
     features = student_features(extracts)
-    return with_features(first_term_labels(extracts.profile, extracts.term_gpa), features)
+    return with_features(standard.labels(extracts), features)
 
 
 def entrants_of(profile: DataFrame, period: str) -> DataFrame:

@@ -67,7 +67,9 @@ def core_gpa_band_outcomes(labels: DataFrame, core_gpa: DataFrame) -> DataFrame:
     """The expectancy table: mean and median GPA and probation by entry year and core GPA band."""
     key = ["entry_year", "band"]
     banded = lookup(graded(labels), core_gpa, [PERSON]).select(
-        academic_year(ENTRY_PERIOD).alias("entry_year"), _band("hs_core_gpa").alias("band"), LABEL_GPA
+        academic_year(ENTRY_PERIOD).alias("entry_year"),
+        _band("hs_core_gpa").alias("band"),
+        LABEL_GPA,
     )
     copies, rows = F.col("copies"), F.sum("copies")
     return (

@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matricula.plans.labels import first_term_labels
-from matricula.plans.school_means import first_term_history
-from matricula.plans.schools import core_gpa, history_cohort
+from matricula.plans import standard
 from matricula.reports import enrolment, outcomes, schools
 from matricula.sources import Extracts
 
@@ -20,24 +18,24 @@ def cohort_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def retention_by_first_term_standing(spark: SparkSession, folder: str) -> DataFrame:
     """Entrants enrolled one, two and three years later, by entry period and probation."""
     data = Extracts(spark, folder)
-    return enrolment.retention(_labels(data), data.profile)
+    return enrolment.retention(standard.labels(data), data.profile)
 
 
 def label_rates_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """How common each of the nine outcomes is in every entry period."""
-    return outcomes.label_rates(_labels(Extracts(spark, folder)))
+    return outcomes.label_rates(standard.labels(Extracts(spark, folder)))
 
 
 def outcomes_by_demographics(spark: SparkSession, folder: str) -> DataFrame:
     """First-term outcomes by citizenship, gender and ethnicity, with subtotals."""
     data = Extracts(spark, folder)
-    return outcomes.outcomes_by_demographics(_labels(data), data.person_detail)
+    return outcomes.outcomes_by_demographics(standard.labels(data), data.person_detail)
 
 
 def core_gpa_band_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """The admissions expectancy table: outcomes by entry year and band of high-school core GPA."""
     data = Extracts(spark, folder)
-    return outcomes.core_gpa_band_outcomes(_labels(data), core_gpa(data.education, data.transcripts))
+    return outcomes.core_gpa_band_outcomes(standard.labels(data), standard.core_gpa(data))
 
 
 def census_vs_term_end(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,25 +45,14 @@ def census_vs_term_end(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_feeder_schools(spark: SparkSession, folder: str) -> DataFrame:
     """The ten high schools that send the most beginners in each entry period."""
-    return schools.top_feeder_schools(_cohort(Extracts(spark, folder)))
+    return schools.top_feeder_schools(standard.cohort(Extracts(spark, folder)))
 
 
 def school_grade_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Lenient and strict high schools: their own GPAs against their students' first-term GPAs."""
-    data = Extracts(spark, folder)
-    return schools.school_grade_gap(_cohort(data), data.term_gpa)
+    return schools.school_grade_gap(standard.graded_cohort(Extracts(spark, folder)))
 
 
 def cluster_homogeneity(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the school clusters are a sound fallback: how much GPA varies between their schools."""
-    data = Extracts(spark, folder)
-    history = first_term_history(_cohort(data), data.term_gpa, data.schools, data.clusters)
-    return schools.cluster_homogeneity(history)
-
-
-def _labels(data: Extracts) -> DataFrame:
-    return first_term_labels(data.profile, data.term_gpa)
-
-
-def _cohort(data: Extracts) -> DataFrame:
-    return history_cohort(data.profile, data.education)
+    """Whether clusters are a sound fallback: how much GPA varies between their schools."""
+    return schools.cluster_homogeneity(standard.history(Extracts(spark, folder)))

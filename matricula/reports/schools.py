@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from matricula.codes import ENTRY_PERIOD, MIN_SUPPORT, PERSON, SCHOOL, TOP_OF_SCHOOL_SCALE
 from matricula.functions.values import all_present, exact_mean, or_zero, ratio
 from matricula.operators.temporal import before_now
-from matricula.plans.school_means import with_first_term_totals
 
 
 def top_feeder_schools(cohort: DataFrame, top: int = 10) -> DataFrame:
@@ -36,15 +35,13 @@ def top_feeder_schools(cohort: DataFrame, top: int = 10) -> DataFrame:
     )
 
 
-def school_grade_gap(
-    cohort: DataFrame, term_gpa: DataFrame, more_than: int = MIN_SUPPORT
-) -> DataFrame:
+def school_grade_gap(graded_cohort: DataFrame, more_than: int = MIN_SUPPORT) -> DataFrame:
     """Per large school, its own GPAs against its students' first-term GPAs; a wide gap is lenient.
 
     Each student counts once, and only if their school GPA is on the usual scale.
     """
-    on_scale = cohort.where(F.col("hs_gpa").between(0, TOP_OF_SCHOOL_SCALE))
-    students = with_first_term_totals(on_scale, term_gpa).where("value_count > 0")
+    on_scale = F.col("hs_gpa").between(0, TOP_OF_SCHOOL_SCALE)
+    students = graded_cohort.where(on_scale).where("value_count > 0")
     return (
         students.groupBy(SCHOOL)
         .agg(

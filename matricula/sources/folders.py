@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
+def fresh_name(purpose: str) -> str:
+    """A name for a folder that nothing has used before."""
+    return f"matricula-{purpose}-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on the local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
+        self._spark = spark
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._io_utils = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
         self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
@@ -26,12 +34,20 @@ class Folder:
         """The sorted names in a subfolder; none if it does not exist."""
         if not self.exists(relative):
             return []
-        return sorted(item.getPath().getName() for item in self._files.listStatus(self._path(relative)))
+        listing = self._files.listStatus(self._path(relative))
+        return sorted(item.getPath().getName() for item in listing)
 
     def create(self, relative: str) -> None:
         """Make a subfolder, if it is not there yet."""
         self._files.mkdirs(self._path(relative))
 
+    def temporary(self, purpose: str) -> Folder:
+        """Make a subfolder with a fresh name, which is removed when the application ends."""
+        name = fresh_name(purpose)
+        self.create(name)
+        self._files.deleteOnExit(self._path(name))
+        return Folder(self._spark, self.path(name))
+
     def rename(self, source: str, target: str) -> None:
         """Give a file or subfolder a name that is not taken yet."""
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):

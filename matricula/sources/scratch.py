@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
@@ -13,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from matricula.sources.folders import Folder
+
 
 @cache
 def _local_folder() -> str:
@@ -33,9 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/matricula-{purpose}-{uuid.uuid4().hex}"
+def working_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new folder inside the shared one, for files that only this application needs."""
+    return Folder(spark, shared_folder(spark)).temporary(purpose)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -45,7 +46,7 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     the copy survives lost executors, is read column by column and has a size that Spark knows.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, purpose)
+    path = working_folder(spark, purpose).path("rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -13,6 +13,7 @@ itself. Nothing is overwritten or deleted. Each table must have one writer at a
 from __future__ import annotations
 
 import json
+import logging
 import re
 import statistics
 import uuid
@@ -27,8 +28,10 @@ from pyspark.sql.types import StructType
 
 from matricula.operators.records import greatest_per_key
 from matricula.operators.unions import union_all
-from matricula.sources.folders import Folder
-from matricula.sources.scratch import constant_table, scratch_path
+from matricula.sources.folders import Folder, fresh_name
+from matricula.sources.scratch import constant_table, shared_folder
+
+logger = logging.getLogger(__name__)
 
 _COMMIT_FILE = "_commit.json"
 _TABLE_NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
@@ -46,8 +49,8 @@ class Commit:
     """The state of a table after one write.
 
     The first of the ``folders`` is stored by the columns ``bucket_by``, and ``buckets`` is set if
-    readers should make use of that. With a ``key``, later folders override earlier ones. ``batches``
-    holds the last applied step of every batch since the table was last replaced.
+    readers should make use of that. With a ``key``, later folders override earlier ones.
+    ``batches`` holds the last applied step of every batch since the table was last replaced.
     """
 
     folders: list[str]
@@ -74,7 +77,7 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        return cls(spark, f"{shared_folder(spark)}/{fresh_name('warehouse')}")
 
     @property
     def location(self) -> str:
@@ -98,7 +101,7 @@ class Warehouse:
         return None
 
     def is_even(self, name: str) -> bool:
-        """Whether the table is stored by a key, and no bucket turned out far larger than the rest."""
+        """Whether the table is stored by a key, and no bucket is far larger than the rest."""
         return self._require(name).buckets is not None
 
     def superseded(self, name: str) -> list[str]:
@@ -119,7 +122,7 @@ class Warehouse:
         if not commit.buckets and not commit.key:
             return reader.parquet(*paths)
         first, *later = paths
-        base = self._read_buckets(first, schema, commit) if commit.buckets else reader.parquet(first)
+        base = self._read_buckets(first, commit) if commit.buckets else reader.parquet(first)
         return _apply_changes(base, [reader.parquet(path) for path in later], commit.key)
 
     def declare(self, name: str, schema: StructType) -> None:
@@ -208,7 +211,8 @@ class Warehouse:
         files = Counter(match[1] for match in matches).values()
         return bool(files) and max(files) >= HOT_BUCKET_FACTOR * statistics.median_low(files)
 
-    def _read_buckets(self, path: str, schema: StructType, commit: Commit) -> DataFrame:
+    def _read_buckets(self, path: str, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
         columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
         key = ", ".join(f"`{column}`" for column in commit.bucket_by)
         location = path.replace("\\", "\\\\").replace("'", "\\'")
@@ -231,6 +235,7 @@ class Warehouse:
 
     def _commit(self, name: str, version: str, commit: Commit) -> None:
         self._folder.write_text(f"{name}/{version}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
+        logger.info("committed version %s of %s", version, self._folder.path(name))
 
     def _next_version(self, name: str) -> str:
         return f"{max(map(int, self._versions(name)), default=0) + 1:06d}"

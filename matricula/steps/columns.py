@@ -28,7 +28,8 @@ def label_ladder(spark: SparkSession, folder: str) -> DataFrame:
 
 def concat_key(spark: SparkSession, folder: str) -> DataFrame:
     """The label key of every term GPA: student number and period, or null if either is missing."""
-    return Extracts(spark, folder).term_gpa.select("id", PERIOD, F.concat("id", PERIOD).alias("pk1"))
+    key = F.concat("id", PERIOD).alias("pk1")
+    return Extracts(spark, folder).term_gpa.select("id", PERIOD, key)
 
 
 def substring_at(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,6 +98,6 @@ def join_inferred_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_derived_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Registrations with the aid of their year, matched on digits of the period and the aid year."""
+    """Registrations with the aid of their year, matched on digits of period and aid year."""
     data = Extracts(spark, folder)
     return with_features(data.courses.select(PERSON, PERIOD, COURSE), {"aid_features": data.aid})

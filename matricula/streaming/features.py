@@ -33,7 +33,9 @@ def latest_schools(education_feed: DataFrame, warehouse: Warehouse) -> TableStre
     return upsert_into(latest, warehouse, "live_latest_school", [PERSON])
 
 
-def core_gpas(transcript_feed: DataFrame, education: DataFrame, warehouse: Warehouse) -> TableStream:
+def core_gpas(
+    transcript_feed: DataFrame, education: DataFrame, warehouse: Warehouse
+) -> TableStream:
     """Keep each person's best core GPA in ``live_core_gpa``, quarantining unreadable rows.
 
     A batch yields both source rows and totals, so the stored table itself serves as the state:

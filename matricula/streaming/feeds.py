@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from matricula.parallel import map_concurrently
 from matricula.sources import Extracts
-from matricula.sources.folders import Folder
 from matricula.sources.schemas import ddl
-from matricula.sources.scratch import scratch_path
+from matricula.sources.scratch import working_folder
 
 
 def read_feed(
@@ -36,7 +35,7 @@ class Replay:
         spark = extracts.spark
         self._tables = tables
         self._deliveries = deliveries
-        self._folder = Folder(spark, scratch_path(spark, "replay"))
+        self._folder = working_folder(spark, "replay")
         self.inbox = self._folder.path("inbox")
         map_concurrently(spark, lambda table: self._deal(table, extracts.table(table)), tables)
 

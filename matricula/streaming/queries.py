@@ -6,80 +6,52 @@ from its saved progress for the next, and the finished table is returned.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
-from matricula.jobs.tables import build_tables
-from matricula.plans.schools import history_cohort
-from matricula.sources import Extracts, Warehouse
-from matricula.streaming import features, labels, monitoring
-from matricula.streaming.feeds import Replay, read_feed
-from matricula.streaming.sinks import TableStream
+from matricula.sources import Extracts
+from matricula.streaming.jobs import STREAM_JOBS
 
 
 def stream_first_term_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Append label rows as final grades arrive, matching them against the enrolments."""
-    data = Extracts(spark, folder)
-    return _replayed(labels.label_rows, data, ["frz_gpa_by_term"], data.profile)
+    return STREAM_JOBS["labels"].rehearse(Extracts(spark, folder))
 
 
 def stream_labels_two_feeds(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each entrant's current label while enrolments and grades arrive in any order."""
-    feeds = ["student_profile_pu", "frz_gpa_by_term"]
-    return _replayed(labels.current_labels, Extracts(spark, folder), feeds)
+    return STREAM_JOBS["entrant_labels"].rehearse(Extracts(spark, folder))
 
 
 def stream_latest_school(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every person's latest high school current as education records arrive."""
-    return _replayed(features.latest_schools, Extracts(spark, folder), ["previous_education"])
+    return STREAM_JOBS["latest_school"].rehearse(Extracts(spark, folder))
 
 
 def stream_core_gpa(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the core GPA feature current as transcripts arrive in pieces."""
-    data = Extracts(spark, folder)
-    return _replayed(features.core_gpas, data, ["secondary_school_subject"], data.education)
+    return STREAM_JOBS["core_gpa"].rehearse(Extracts(spark, folder))
 
 
 def stream_demographic_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the demographic indicators current as person records arrive."""
-    return _replayed(features.demographics, Extracts(spark, folder), ["person_detail_pu"])
+    return STREAM_JOBS["personal_details"].rehearse(Extracts(spark, folder))
 
 
 def stream_school_prior_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the school prior means current; a late grade revises its school's later periods."""
-    data = Extracts(spark, folder)
-    cohort = history_cohort(data.profile, data.education)
-    return _replayed(features.school_means, data, ["frz_gpa_by_term"], cohort)
+    return STREAM_JOBS["school_means"].rehearse(Extracts(spark, folder))
 
 
 def stream_entrant_features(spark: SparkSession, folder: str) -> DataFrame:
     """Save the two high-school feature tables, then attach them to entrants as they enrol."""
-    data, saved = Extracts(spark, folder), Warehouse.scratch(spark)
-    names = ["hs_inst_gpa", "hs_core_gpa"]
-    build_tables(data, saved, names)
-    tables = {name: saved.read(name) for name in names}
-    return _replayed(features.entrant_features, data, ["student_profile_pu"], tables)
+    return STREAM_JOBS["entrant_features"].rehearse(Extracts(spark, folder))
 
 
 def stream_table_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each warehouse table's latest build time current from the log of operations."""
-    return _replayed(monitoring.table_freshness, Extracts(spark, folder), ["build_log"])
+    return STREAM_JOBS["table_freshness"].rehearse(Extracts(spark, folder))
 
 
 def stream_grade_postings_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Count final grades per posting day and period, showing when late ones call for a rebuild."""
-    data = Extracts(spark, folder)
-    return _replayed(monitoring.daily_postings, data, ["frz_gpa_by_term"], data.calendar)
-
-
-def _replayed(
-    job: Callable[..., TableStream], data: Extracts, tables: list[str], *static_inputs: object
-) -> DataFrame:
-    """Run a stream that takes its feeds, then its static inputs, then a warehouse."""
-    replay = Replay(data, tables)
-    feeds = [read_feed(data.spark, replay.inbox, table) for table in tables]
-    stream = job(*feeds, *static_inputs, Warehouse.scratch(data.spark))
-    for _ in replay.deliver():
-        stream.catch_up()
-    return stream.read()
+    return STREAM_JOBS["daily_postings"].rehearse(Extracts(spark, folder))

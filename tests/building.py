@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -24,6 +24,11 @@ def extract(spark: SparkSession, table: str, rows: Sequence[Sequence]) -> DataFr
     return constant_table(spark, typed, ddl(table))
 
 
+def extracts(spark: SparkSession, tables: Mapping[str, Sequence[Sequence]]) -> dict[str, DataFrame]:
+    """Several extracts by name, each written as for :func:`extract`."""
+    return {table: extract(spark, table, rows) for table, rows in tables.items()}
+
+
 def beginner(person: int | None, period: str | None, campus: str = "PWL") -> tuple:
     """A profile row that belongs to both cohorts."""
     return person, period, "UG", "Y", campus, "B"

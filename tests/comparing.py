@@ -25,11 +25,13 @@ def assert_same_rows(
     actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-9
 ) -> None:
     """Assert equal multisets of rows, where floats may differ by ``tolerance``."""
-    found = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_order)
+    rows = actual.collect() if isinstance(actual, DataFrame) else actual
+    found = sorted(map(tuple, rows), key=_order)
     wanted = sorted(map(tuple, expected), key=_order)
     assert len(found) == len(wanted)
     for left, right in zip(found, wanted):
-        same = left == right or all(_close(a, b, tolerance) for a, b in zip(left, right, strict=True))
+        cells = zip(left, right, strict=True)
+        same = left == right or all(_close(a, b, tolerance) for a, b in cells)
         assert same, f"found {left}, expected {right}"
 
 

@@ -19,7 +19,9 @@ from matricula.sources.schemas import SCHEMAS
 
 PERIODS = ["201610", "201620", "201630", "201710", "201810", "202110", "202210", "202310", "202410"]
 PERIODS += ["202510", "202510", "2017", "202210 "]
-SCHOOLS = ["H1"] * 9 + ["H2"] * 5 + ["H3"] * 4 + ["H4", "H5", "H6", "H7", "h1", "Hé", "UNKHSC", "UNKHS2"]
+SCHOOLS = ["H1"] * 9 + ["H2"] * 5 + ["H3"] * 4
+SCHOOLS += ["H4", "H5", "H6", "H7", "h1", "Hé", "UNKHSC", "UNKHS2"]
+COURSES = ["CALC100"] * 6 + ["CALC200", "WRIT100"]
 TERM_GPAS = ["0", "1.5", "2", "2.000001", "2.25", "2.6", "3", "3.333333", "3.75", "4"]
 GPA_TEXTS = ["2.5", "3", "3.45", " 3.5 ", "+2.75", "4.", "5", "9.5", "10.25", "87.5", "-1", "35e-1"]
 GPA_TEXTS += ["2.9999995", "1.8", "\t3.1", "", "N/A", "NaN", "3,45", "9999999999999999"]
@@ -65,20 +67,21 @@ def _add_enrolments(records: dict, rng: random.Random, number: int) -> None:
     for position, period in enumerate(rng.sample(PERIODS, rng.randint(1, 3))):
         first_time = _mostly(rng, "N", "Y") if position else _mostly(rng, "Y", "N", "y")
         level, campus = _mostly(rng, "UG", "GR", " ug"), _mostly(rng, "PWL", "NTH", "NTH", "PWL ")
-        population = _mostly(rng, "B", "SB", "T", "")
-        records["student_profile_pu"].append((person, period, level, first_time, campus, population))
+        codes = level, first_time, campus, _mostly(rng, "B", "SB", "T", "")
+        records["student_profile_pu"].append((person, period, *codes))
+        new_year = datetime(int(period[:4]), 1, 1)
         for _ in range(rng.choice([0, 1, 1, 2, 2, 3])):
-            student_number = _mostly(rng, f"{number:05}", f"{number + 1:05}", f"{number % 9:05}", "")
+            student_id = _mostly(rng, f"{number:05}", f"{number + 1:05}", f"{number % 9:05}", "")
             snapshot = rng.choice(["TERM_END"] * 3 + ["CENSUS"])
             kinds = snapshot, _mostly(rng, "UG", "GR"), rng.choice("IIIIIOT")
-            posted = datetime(int(period[:4]), 1, 1) + timedelta(days=rng.choice([-9, 0, 14, 15, 900]))
+            posted = new_year + timedelta(days=rng.choice([-9, 0, 14, 15, 900]))
             gpa = Decimal(rng.choice(TERM_GPAS))
             # Nobody from this school has a GPA, so it has support and yet no mean.
             gpa = None if number % 10 == 0 else gpa
-            records["frz_gpa_by_term"].append((person, student_number, period, gpa, *kinds, posted))
+            records["frz_gpa_by_term"].append((person, student_id, period, gpa, *kinds, posted))
         for _ in range(rng.randint(0, 2)):
-            course = rng.choice(["CALC100"] * 6 + ["CALC200", "WRIT100", f"ARTS{number % 40}", "AB"])
-            day = date(int(period[:4]), 1, 1) + timedelta(days=rng.choice([-135, -17, -16, 9, 130]))
+            course = rng.choice([*COURSES, f"ARTS{number % 40}", "AB"])
+            day = new_year.date() + timedelta(days=rng.choice([-135, -17, -16, 9, 130]))
             grade = None if course == "AB" else Decimal(rng.choice(["0", "1.7", "3", "3.3", "4"]))
             records["course_base"].append((person, period, course, day, grade))
 
@@ -88,10 +91,11 @@ def _add_background(records: dict, rng: random.Random, number: int) -> None:
     for _ in range(rng.choice([0, 1, 1, 1, 2, 3])):
         school = "H8" if number % 10 == 0 else rng.choice(SCHOOLS)
         graduated = rng.choice([None, date(1900, 1, 1), date(2015, 6, 1), date(2015, 6, 1)])
-        kind = _mostly(rng, "H", "C", "h")
-        records["previous_education"].append((person, school, kind, graduated, rng.choice(GPA_TEXTS)))
+        kind, gpa = _mostly(rng, "H", "C", "h"), rng.choice(GPA_TEXTS)
+        records["previous_education"].append((person, school, kind, graduated, gpa))
         for subject in rng.choices(["CORE", "CORE", "ENGL", "MATH", "LANG", "core "], k=3):
-            records["secondary_school_subject"].append((person, school, subject, rng.choice(GPA_TEXTS)))
+            gpa = rng.choice(GPA_TEXTS)
+            records["secondary_school_subject"].append((person, school, subject, gpa))
     for _ in range(rng.choice([0, 1, 1, 1, 2])):
         gender, ethnicity = _mostly(rng, rng.choice("MF"), "m", "F "), rng.choice("ABBBBCDFIXYZ")
         codes = rng.choice("YYN"), gender, _mostly(rng, ethnicity, "b", "B.D", "", "`")
@@ -142,6 +146,6 @@ def _operations(rng: random.Random) -> list[tuple]:
         schema = rng.choice(["Features", "sandbox", "a.b"])
         table = rng.choice(["dep_var", "x.y", "größe", *(f"t{n}" for n in range(12))])
         time = datetime(2024, 9, 16, 12) - timedelta(days=rng.choice([-3, 0, 1, 30, 60, 300]))
-        operation = rng.choice(["CREATE", "CREATE", "ALTER"]), rng.choice(["TABLE", "TABLE", "", None])
-        log.append((schema, table, *operation, time))
+        action = rng.choice(["CREATE", "CREATE", "ALTER"])
+        log.append((schema, table, action, rng.choice(["TABLE", "TABLE", "", None]), time))
     return log

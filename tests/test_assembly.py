@@ -46,7 +46,8 @@ def test_identifiers_and_raw_person_details_are_no_features(spark):
 def test_the_entry_period_stands_for_the_period(spark):
     labels = table(spark, ["person_uid", "profile_academic_period"], ["a", "p"], ["a", "q"])
     features = table(spark, ["academic_period", "size"], ["p", "9"])
-    assert_same_rows(with_features(labels, {"sizes": features}), [("a", "p", "9"), ("a", "q", None)])
+    expected = [("a", "p", "9"), ("a", "q", None)]
+    assert_same_rows(with_features(labels, {"sizes": features}), expected)
 
 
 def test_the_aid_rule_overrides_the_schema(spark):

@@ -29,6 +29,7 @@ def test_without_late_grades_both_versions_of_the_feature_agree(messy):
 def test_orphan_keys_are_stored_for_follow_up(spark, warehouse):
     rows = constant_table(spark, zip(["A", "B", "B", None]), "institution string")
     target = constant_table(spark, zip(["A", "A", None]), "institution string")
-    report = extracts.orphan_audit({"listed": extracts.Link(rows, target, ["institution"])}, warehouse)
+    links = {"listed": extracts.Link(rows, target, ["institution"])}
+    report = extracts.orphan_audit(links, warehouse)
     assert_same_rows(report, [("listed", 4, 1, 2, 1)])
     assert_same_rows(warehouse.read(extracts.ORPHAN_KEYS), [("listed", 2, "B")])

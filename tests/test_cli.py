@@ -26,6 +26,15 @@ def test_a_day_of_jobs(messy_folder, warehouse, capsys):
     assert_matches_sql(scoring, messy_folder, definition("scoring_table"))
 
 
+def test_a_stream_catches_up_with_its_inbox_once(messy, warehouse, tmp_path):
+    messy.education.write.parquet(str(tmp_path / "inbox" / "previous_education"))
+    places = ["--extracts", messy.folder, "--warehouse", warehouse.location]
+    for _ in range(2):
+        main(["stream", "latest_school", *places, "--inbox", str(tmp_path / "inbox")])
+    live = warehouse.read("live_latest_school")
+    assert_matches_sql(live, messy.folder, definition("stream_latest_school"))
+
+
 def test_a_query_writes_its_whole_result(spark, messy_folder, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "cohort_school", "--extracts", messy_folder, "--output", output])

@@ -36,7 +36,7 @@ READABLE = {
 # The garbled texts are made up for the test.
 UNREADABLE = ["", " ", ".", "-", "NaN", "Infinity", "N/A", "3,45", "3.45/4.0", "3..2", "3 4", "1d"]
 UNREADABLE += ["1e", "e1", "1e12", "1e999999999", "999999999999.9999995", "9" * 16, "0x10"]
-UNREADABLE += ["٣.٥", "3.5 ", "3.5 ", "\x013.5", "1" * 4000 + " see remarks"]
+UNREADABLE += ["\u0663.\u0665", "3.5\u00a0", "3.5\u2028", "\x013.5", "1" * 4000 + " see remarks"]
 
 
 def texts(spark, values):
@@ -75,7 +75,8 @@ def test_strict_reading_names_the_unreadable_text(spark):
 
 
 def test_only_an_exact_summer_suffix_is_irregular(spark):
-    expected = {"201030": False, "201010": True, "201030 ": True, "2030": True, "": True, None: None}
+    expected = dict.fromkeys(["201010", "201030 ", "2030", ""], True)
+    expected |= {"201030": False, None: None}
     found = texts(spark, expected).select("text", periods.is_regular_term("text"))
     assert dict(found.collect()) == expected
 
@@ -100,7 +101,7 @@ def test_a_qualified_name_splits_at_its_first_dot(spark):
 
 
 def test_means_of_decimals_are_not_rounded(spark):
-    values = constant_table(spark, zip([Decimal(1), Decimal(0), Decimal(0), None]), "x decimal(3,2)")
+    values = constant_table(spark, zip([*map(Decimal, [1, 0, 0]), None]), "x decimal(3,2)")
     assert values.agg(exact_mean("x")).first()[0] == 1 / 3
     assert values.where("x IS NULL").agg(exact_mean("x")).first()[0] is None
 

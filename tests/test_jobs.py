@@ -15,12 +15,11 @@ from matricula.jobs import incremental, loading, model_input, refresh
 from matricula.jobs.model_input import Snapshot
 from matricula.jobs.tables import TABLE_JOBS, build_tables
 from matricula.operators.assembly import AssemblyError
-from matricula.plans.school_means import first_term_history
-from matricula.plans.schools import history_cohort
+from matricula.plans import standard
 from matricula.plans.training import training_rows
 from matricula.sources import Extracts, SchemaMismatch
 from matricula.sources.scratch import stage
-from tests.building import beginner, extract, final_grade
+from tests.building import beginner, extract, extracts, final_grade
 from tests.comparing import assert_same_rows
 
 TODAY = date(2024, 9, 16)
@@ -47,7 +46,7 @@ def test_only_unreadable_rows_that_would_be_used_are_quarantined(spark, messy, w
         "previous_education": education,
         "secondary_school_subject": marks,
     }
-    data = messy.with_tables(**{name: extract(spark, name, rows) for name, rows in tables.items()})
+    data = messy.with_tables(**extracts(spark, tables))
     build_tables(data, warehouse, ["hs_inst_gpa", "hs_core_gpa"])
     assert_same_rows(warehouse.read("hs_core_gpa_quarantine"), marks[:2])
     assert_same_rows(warehouse.read("hs_core_gpa"), [(1, Decimal(3))])
@@ -56,13 +55,14 @@ def test_only_unreadable_rows_that_would_be_used_are_quarantined(spark, messy, w
     assert warehouse.read("hs_inst_gpa").count() == 2
 
 
-def test_a_bad_extract_stops_the_build_before_anything_is_written(spark, messy, tmp_path, warehouse):
+def test_a_bad_extract_stops_the_build_before_any_write(spark, messy, tmp_path, warehouse):
     broken = messy.transcripts.drop("gpa")
     broken.write.parquet(str(tmp_path / "secondary_school_subject.parquet"))
     others = {t: messy.table(t) for job in TABLE_JOBS.values() for t in job.reads}
     del others["secondary_school_subject"]
+    data = Extracts(spark, str(tmp_path), **others)
     with pytest.raises(SchemaMismatch, match="gpa is missing"):
-        model_input.build_training_table(Extracts(spark, str(tmp_path), **others), warehouse, SNAPSHOT)
+        model_input.build_training_table(data, warehouse, SNAPSHOT)
     assert warehouse.tables() == []
 
 
@@ -127,9 +127,9 @@ def test_untrackable_tables_are_refused(messy, warehouse, tracked):
 
 
 def test_a_build_that_dies_inside_a_table_resumes_with_that_table(messy, warehouse):
-    failing = messy.clusters.withColumn("cluster", F.expr("IF(cluster = 3, raise_error('stop'), 1)"))
+    failing = F.expr("IF(cluster = 3, raise_error('stop'), cluster)")
+    broken = messy.with_tables(high_school_clusters=messy.clusters.withColumn("cluster", failing))
     with pytest.raises(SPARK_ERRORS, match="stop"):
-        broken = messy.with_tables(high_school_clusters=failing)
         model_input.resume_training_table(broken, warehouse, SNAPSHOT)
     assert not warehouse.exists("hs_inst_gpa") and not warehouse.exists(SNAPSHOT.name())
 
@@ -168,7 +168,7 @@ def test_strict_conversion_names_the_text_and_still_quarantines(spark, warehouse
             "previous_education": [(1, "A", "H", None, "3.5"), (2, "A", "H", None, None)],
             "secondary_school_subject": [(1, "A", "MATH", text)],
         }
-        data = Extracts(spark, **{name: extract(spark, name, rows) for name, rows in tables.items()})
+        data = Extracts(spark, **extracts(spark, tables))
         return loading.convert_gpa_text(data, warehouse, strict=True)
 
     assert convert("4").count() == 2
@@ -207,8 +207,7 @@ def test_a_label_update_rewrites_nothing_and_applies_once(spark, warehouse):
 
 
 def test_intakes_apply_once_and_only_in_order(messy, warehouse):
-    cohort = history_cohort(messy.profile, messy.education)
-    history = stage(first_term_history(cohort, messy.term_gpa, messy.schools, messy.clusters), "test")
+    history = stage(standard.history(messy), "test")
     is_late = F.col("profile_academic_period") >= "201810"
     incremental.add_intakes(warehouse, history.where(is_late), "late")
     saved = incremental.saved_prior_stats(warehouse).collect()

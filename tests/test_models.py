@@ -51,8 +51,8 @@ def area_under_curve(scores, outcomes):
 def test_risk_beats_the_base_rate_and_ranks_better_than_core_gpa(split, probation_model):
     train, test = split
     base_rate = train.agg(F.avg("probation_ind")).first()[0]
-    scored = probation_model.transform(test)
-    scored = scored.selectExpr("risk", "probation_ind AS y", "double(hs_core_gpa) AS core").toPandas()
+    columns = "risk", "probation_ind AS y", "double(hs_core_gpa) AS core"
+    scored = probation_model.transform(test).selectExpr(*columns).toPandas()
     assert scored.risk.between(0, 1).all()
     assert ((scored.risk - scored.y) ** 2).mean() < ((base_rate - scored.y) ** 2).mean()
     usual = scored[scored.core <= 5]
@@ -226,10 +226,10 @@ def test_school_and_period_effects_are_at_the_minimum(spark, request, extracts):
 @pytest.mark.parametrize("extracts", ["sample_folder", "messy_folder"])
 def test_adjusted_grades_equal_plain_alternation_run_to_the_end(spark, request, extracts):
     folder = request.getfixturevalue(extracts)
-    sql = "SELECT person_uid AS person, course_identification AS course, grade_points FROM course_base"
+    sql = "SELECT person_uid, course_identification, grade_points FROM course_base"
     marks = frame(folder, sql).dropna()
-    person, persons = marks.person.factorize()
-    course, _ = marks.course.factorize()
+    person, persons = marks.person_uid.factorize()
+    course, _ = marks.course_identification.factorize()
     grades = marks.grade_points.to_numpy(float)
     excess, ability, sizes = grades - grades.mean(), np.zeros(len(persons)), np.bincount(person)
     for _ in range(500):

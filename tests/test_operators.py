@@ -77,7 +77,11 @@ def test_rows_are_numbered_without_gaps_however_runs_are_cut(spark, run_rows):
 
 
 def test_prior_stats_count_persons_and_average_rows(spark):
-    expected = [("A", "201020", 2, 2, 3.0), ("A", "201110", 4, 3, 7 / 3), ("A", "201210", 5, 5, 2.6)]
+    expected = [
+        ("A", "201020", 2, 2, 3.0),
+        ("A", "201110", 4, 3, 7 / 3),
+        ("A", "201210", 5, 5, 2.6),
+    ]
     assert_same_rows(supported_stats(spark), expected)
 
 

@@ -16,7 +16,7 @@ from matricula.plans.school_means import SchoolHistory
 from matricula.plans.training import training_rows
 from matricula.sources import Extracts
 from matricula.sources.schemas import SOURCE_KEYS
-from tests.building import beginner, extract, final_grade
+from tests.building import beginner, extract, extracts, final_grade
 from tests.comparing import assert_same_rows
 
 
@@ -26,14 +26,13 @@ def history_of(spark, intakes, nations, clusters):
     students = [(next(numbers), s, p, gpa) for s, p, size, gpa in intakes for _ in range(size)]
     tables = {
         "student_profile_pu": [beginner(person, period) for person, _, period, _ in students],
-        "previous_education": [(person, school, "H", None, "3.5") for person, school, *_ in students],
+        "previous_education": [(n, school, "H", None, "3.5") for n, school, *_ in students],
         "frz_gpa_by_term": [final_grade(n, p, gpa) for n, _, p, gpa in students if gpa != "none"],
         "institution": nations,
         "high_school_clusters": clusters,
         "academic_calendar": [(f"{year}10", None, None) for year in range(2010, 2015)],
     }
-    frames = {table: extract(spark, table, rows) for table, rows in tables.items()}
-    return SchoolHistory.of(Extracts(spark, **frames))
+    return SchoolHistory.of(Extracts(spark, **extracts(spark, tables)))
 
 
 def features_in(history, period, more_than=25):
@@ -151,7 +150,10 @@ def test_repeated_cluster_rows_weigh_a_school_more_but_add_no_students(spark):
 
 
 def test_row_order_and_partitioning_change_no_digit_of_the_training_rows(messy):
-    shuffled = {t: messy.table(t).repartition(3).sortWithinPartitions(F.rand(1)) for t in SOURCE_KEYS}
+    shuffled = {
+        table: messy.table(table).repartition(3).sortWithinPartitions(F.rand(1))
+        for table in SOURCE_KEYS
+    }
     expected = training_rows(messy).collect()
     assert_same_rows(training_rows(messy.with_tables(**shuffled)), expected, tolerance=0)
 

@@ -25,7 +25,8 @@ def exact(folder, sql):
 
 def test_prior_student_estimates_are_within_five_percent(spark, folder):
     truth = {row[:2]: row[2] for row in exact(folder, definition("course_prior_stats"))}
-    found = {row[:2]: row[2] for row in queries.approx_prior_student_counts(spark, folder).collect()}
+    estimates = queries.approx_prior_student_counts(spark, folder).collect()
+    found = {row[:2]: row[2] for row in estimates}
     assert found.keys() == truth.keys()
     for offering, students in truth.items():
         assert abs(found[offering] - students) <= (max(0.05 * students, 2) if students else 0)
@@ -35,7 +36,7 @@ def test_overlap_estimates_cover_all_pairs_within_five_percent(spark, folder):
     found = queries.approx_source_overlap(spark, folder).collect()
     names = sorted({name for row in found for name in row[:2]})
     assert len(names) == 8 and sorted(row[:2] for row in found) == list(combinations(names, 2))
-    sets = {name: set(exact(folder, f"SELECT person_uid FROM {name}")) - {(None,)} for name in names}
+    sets = {n: set(exact(folder, f"SELECT person_uid FROM {n}")) - {(None,)} for n in names}
     for first, second, in_first, in_second, shared in found:
         a, b = sets[first], sets[second]
         assert (in_first, in_second) == pytest.approx((len(a), len(b)), rel=0.05)

@@ -27,7 +27,8 @@ def session_like(master, folder):
 
 def test_a_missing_or_mistyped_column_stops_the_read(spark, tmp_path):
     spark.range(1).toDF("institution").write.parquet(str(tmp_path / "institution.parquet"))
-    with pytest.raises(SchemaMismatch, match="institution is bigint, not string.*nation is missing"):
+    complaint = "institution is bigint, not string.*nation is missing"
+    with pytest.raises(SchemaMismatch, match=complaint):
         Extracts(spark, str(tmp_path)).check(["institution"])
 
 

@@ -15,23 +15,16 @@ from matricula.sources import Warehouse
 from matricula.sources.scratch import constant_table
 from matricula.streaming import features, labels
 from matricula.streaming.feeds import Replay, read_feed
+from matricula.streaming.jobs import STREAM_JOBS
 from tests.building import beginner, extract, final_grade
 from tests.comparing import assert_matches_sql, assert_same_rows
 
-# Per definition of the final table: the stream, its feed and its static inputs.
+# One stream of each kind, with the definition of its final table.
 STREAMS = {
-    "stream_first_term_labels": (labels.label_rows, "frz_gpa_by_term", lambda data: [data.profile]),
-    "stream_demographic_indicators": (features.demographics, "person_detail_pu", lambda data: []),
-    "stream_core_gpa": (
-        features.core_gpas,
-        "secondary_school_subject",
-        lambda data: [data.education],
-    ),
-    "stream_school_prior_mean": (
-        features.school_means,
-        "frz_gpa_by_term",
-        lambda data: [schools.history_cohort(data.profile, data.education)],
-    ),
+    "labels": "stream_first_term_labels",
+    "personal_details": "stream_demographic_indicators",
+    "core_gpa": "stream_core_gpa",
+    "school_means": "stream_school_prior_mean",
 }
 
 
@@ -71,13 +64,13 @@ def inbox(spark, tmp_path):
 @pytest.mark.parametrize("commits_first", [False, True])
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_recovers_from_a_crash_in_a_batch(spark, messy, warehouse, name, commits_first):
-    job, table, static_inputs = STREAMS[name]
-    replay = Replay(messy, [table])
+    job = STREAM_JOBS[name]
+    replay = Replay(messy, job.feeds)
     deliveries = replay.deliver()
     crashing = CrashingWarehouse(spark, warehouse.location)
     crashing.commits_first = commits_first
 
-    doomed = job(read_feed(spark, replay.inbox, table), *static_inputs(messy), crashing)
+    doomed = job.open(replay.inbox, messy, crashing)
     next(deliveries)
     doomed.catch_up()
     next(deliveries)
@@ -85,10 +78,10 @@ def test_a_stream_recovers_from_a_crash_in_a_batch(spark, messy, warehouse, name
         doomed.catch_up()
 
     next(deliveries)
-    restarted = job(read_feed(spark, replay.inbox, table), *static_inputs(messy), warehouse)
+    restarted = job.open(replay.inbox, messy, warehouse)
     restarted.catch_up()
-    assert_matches_sql(restarted.read(), messy.folder, definition(name))
-    if job is features.core_gpas:
+    assert_matches_sql(restarted.read(), messy.folder, definition(STREAMS[name]))
+    if name == "core_gpa":
         counted = schools.core_rows(messy.transcripts, schools.latest_school(messy.education))
         unreadable = counted.where(is_unreadable("gpa")).collect()
         assert_same_rows(warehouse.read("live_core_gpa_quarantine"), unreadable)
@@ -118,7 +111,7 @@ def test_a_late_grade_revises_all_later_periods_of_a_running_stream(spark, inbox
     stream = features.school_means(feed, cohort, warehouse, more_than=0)
     query = stream.start(every="100 milliseconds")
     try:
-        inbox.deliver("frz_gpa_by_term", *(final_grade(n, p, "4") for n, p in zip((1, 2, 3), "pqr")))
+        inbox.deliver("frz_gpa_by_term", *map(final_grade, [1, 2, 3], "pqr", "444"))
         query.processAllAvailable()
         assert_same_rows(stream.read(), [("A", "q", 1, 4.0), ("A", "r", 2, 4.0)])
         inbox.deliver("frz_gpa_by_term", final_grade(1, "p", "1"))
