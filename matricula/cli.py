@@ -38,6 +38,9 @@ def _build(options: argparse.Namespace) -> None:
         output=options.publish_to,
         model=options.model,
     )
+    if options.database:
+        output = Warehouse(rows.sparkSession, options.publish_to or options.warehouse)
+        output.expose(snapshot.name(), options.database)
     print(f"published {snapshot.name()} with {rows.count()} rows")
 
 
@@ -123,6 +126,7 @@ def _parser() -> argparse.ArgumentParser:
         "--inbox": {"required": True, "help": "folder with one subfolder of files per extract"},
         "--every": {"help": "keep running with this interval, such as '5 minutes'"},
         "--publish-to": {"help": "folder for the training table, if not the warehouse"},
+        "--database": {"help": "catalog database in which to show the training table as a view"},
         "--extracts": {"required": True, "help": "folder with one <table>.parquet per extract"},
         "--warehouse": {"required": True, "help": "folder that holds the saved tables"},
         "--sources": {"nargs": "+", "default": ["XYZ"], "help": "feature groups, in order"},
@@ -135,7 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     places = ["--extracts", "--warehouse"]
     snapshot = [*places, "--sources", "--model", "--run-date"]
     commands = {
-        "build": (_build, [*snapshot, "--wait-days", "--publish-to"]),
+        "build": (_build, [*snapshot, "--wait-days", "--publish-to", "--database"]),
         "rebuild": (_rebuild, snapshot),
         "score": (_score, [*snapshot, "--period"]),
         "refresh": (_refresh, [*places, "--run-date", "--wait-days"]),

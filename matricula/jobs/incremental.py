@@ -53,7 +53,7 @@ def merge_grades(warehouse: Warehouse, postings: DataFrame, batch: str) -> None:
 
 
 def add_labels(warehouse: Warehouse, profile: DataFrame, postings: DataFrame, batch: str) -> None:
-    """Append the label rows that newly posted grades give. No stored row is read or rewritten.
+    """Append the label rows that newly posted grades give, leaving the stored ones as they are.
 
     ``from_update`` is false for the rows of the batch that creates the table and true afterwards.
     """

@@ -39,6 +39,17 @@ class Extracts:
         self.folder = folder
         self._tables = {name: _conform(name, rows) for name, rows in tables.items()}
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, *databases: str) -> Extracts:
+        """The extracts that exist as tables of ``databases``, each from the first that has it."""
+        tables = {
+            name: spark.table(f"{database}.{name}")
+            for database in reversed(databases)
+            for name in SCHEMAS
+            if spark.catalog.tableExists(f"{database}.{name}")
+        }
+        return cls(spark, **tables)
+
     def table(self, name: str) -> DataFrame:
         """The rows of one extract. Raises ``SchemaMismatch`` on a missing or mistyped column."""
         if name not in self._tables:

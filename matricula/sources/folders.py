@@ -18,24 +18,35 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
         self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._io_utils = getattr(spark._jvm, "org.apache.commons.io.IOUtils")
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
 
     def path(self, relative: str) -> str:
         """The full path of something in this folder."""
         return f"{self.location}/{relative}"
 
+    def qualified(self, relative: str) -> str:
+        """Like :meth:`path`, but independent of the working folder and default file system."""
+        return self._files.makeQualified(self._path(relative)).toString()
+
     def exists(self, relative: str) -> bool:
         """Whether the file or subfolder is there."""
         return self._files.exists(self._path(relative))
 
     def names(self, relative: str = "") -> list[str]:
         """The sorted names in a subfolder; none if it does not exist."""
-        if not self.exists(relative):
+        listing = self._files.listStatus(self._path(relative)) if self.exists(relative) else []
+        if not listing:
             return []
-        listing = self._files.listStatus(self._path(relative))
-        return sorted(item.getPath().getName() for item in listing)
+        # Fetched as one text, "{parent/a,parent/b}", as thousands of single calls take seconds.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(listing)
+        text = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        parent = paths[0].toString().removesuffix(paths[0].getName())
+        return sorted(text[1:-1].removeprefix(parent).split(f",{parent}"))
+
+    def size(self, relative: str) -> int:
+        """The number of bytes in a subfolder."""
+        return self._files.getContentSummary(self._path(relative)).getLength()
 
     def create(self, relative: str) -> None:
         """Make a subfolder, if it is not there yet."""
@@ -57,7 +68,7 @@ class Folder:
         """The contents of a small text file."""
         stream = self._files.open(self._path(relative))
         try:
-            return self._io_utils.toString(stream, "UTF-8")
+            return self._java_class("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
         finally:
             stream.close()
 
@@ -73,3 +84,6 @@ class Folder:
 
     def _path(self, relative: str):
         return self._hadoop_path(self.path(relative))
+
+    def _java_class(self, name: str):
+        return getattr(self._spark._jvm, name)

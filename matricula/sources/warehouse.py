@@ -37,8 +37,11 @@ _COMMIT_FILE = "_commit.json"
 _TABLE_NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
 _BUCKET_FILE = re.compile(r"part-.*_(\d+)\.")
 
-# An upserted table is rewritten as one folder when it would otherwise span more than this many.
-MAX_UPSERT_FOLDERS = 12
+# The changes to a table are combined when it would otherwise span more than this many folders.
+MAX_FOLDERS = 12
+
+# They are combined with the table's base too, once they have grown to this share of its size.
+REWRITE_SHARE = 0.25
 
 # A bucket is hot if it fills this many times as many files as the median bucket.
 HOT_BUCKET_FACTOR = 4
@@ -113,17 +116,16 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as of its latest finished write; later writes do not change the result."""
+        return self._read(name, self._require(name))
+
+    def expose(self, name: str, database: str) -> None:
+        """Show the table as it now stands to SQL users, as a view of the same name."""
         commit = self._require(name)
-        schema = StructType.fromJson(commit.schema)
-        paths = [self._folder.path(f"{name}/{version}") for version in commit.folders]
-        if not paths:
-            return constant_table(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema)
-        if not commit.buckets and not commit.key:
-            return reader.parquet(*paths)
-        first, *later = paths
-        base = self._read_buckets(first, commit) if commit.buckets else reader.parquet(first)
-        return _apply_changes(base, [reader.parquet(path) for path in later], commit.key)
+        if len(commit.folders) != 1:
+            raise ValueError(f"table {name} was not written whole, so no plain view can show it")
+        view = f"`{database}`.`{name}`"
+        files = self._folder.qualified(f"{name}/{commit.folders[0]}").replace("`", "``")
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
 
     def declare(self, name: str, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -149,8 +151,9 @@ class Warehouse:
         self._commit(name, commit.folders[-1], replace(commit, notes=dict(notes or {})))
 
     def append(self, name: str, rows: DataFrame, *, batch: str, step: int = 0) -> bool:
-        """Add rows and touch no stored ones, unless ``batch`` was applied before.
+        """Add rows, unless ``batch`` was applied before.
 
+        Only ``rows`` are written, except that small folders are combined every few batches.
         A writer of many batches, such as a stream, keeps one name and counts up ``step``.
         Returns whether the rows were added.
         """
@@ -161,9 +164,8 @@ class Warehouse:
     ) -> bool:
         """Like :meth:`append`, but a row replaces the stored one with the same ``key``.
 
-        Keys must be unique in ``rows`` and not null. Only ``rows`` are written, so the cost follows
-        the batch and not the table. Every few batches the changes are folded into the table's base,
-        which is stored by the key, so that neither folding nor reading has to shuffle it.
+        Keys must be unique in ``rows`` and not null. The table's base is stored by the key, so that
+        applying changes to it never has to shuffle it.
         """
         return self._add(name, rows, list(key), batch, step)
 
@@ -176,17 +178,26 @@ class Warehouse:
             raise ValueError(f"table {name} holds {stored}, not {given}")
         if len(last.folders) > 1 and last.key != key:
             raise ValueError(f"table {name} is kept by key {last.key}, not {key}")
-        if key and len(last.folders) >= MAX_UPSERT_FOLDERS:
-            commit = self._write(name, _apply_changes(self.read(name), [rows], key), key, even=True)
-        elif not last.folders:
-            commit = self._write(name, rows, key, even=True)
-        else:
-            folders = last.folders + self._write(name, rows, []).folders
+        kept = self._folders_to_keep(name, last)
+        if combined := last.folders[len(kept) :]:
+            older = replace(last, folders=combined, buckets=None if kept else last.buckets)
+            rows = _apply_changes(self._read(name, older), [rows], key)
+        if kept:
+            folders = kept + self._write(name, rows, []).folders
             commit = replace(last, folders=folders, buckets=last.buckets if key else None)
+        else:
+            commit = self._write(name, rows, key, even=True)
         commit = replace(commit, key=key, batches=last.batches | {batch: step}, notes=last.notes)
         self._commit(name, commit.folders[-1], commit)
         return True
 
+    def _folders_to_keep(self, name: str, commit: Commit) -> list[str]:
+        """The folders that the next batch leaves alone: all of them, only the base, or none."""
+        if len(commit.folders) < MAX_FOLDERS:
+            return commit.folders
+        base, *changes = (self._folder.size(f"{name}/{version}") for version in commit.folders)
+        return commit.folders[:1] if sum(changes) < REWRITE_SHARE * base else []
+
     def _write(self, name: str, rows: DataFrame, by: list[str], even: bool = False) -> Commit:
         """Write a new folder, and describe a table that consists of it alone."""
         version = self._next_version(name)
@@ -203,13 +214,28 @@ class Warehouse:
         with self._catalog_entry(name) as entry:
             writer = placed.write.bucketBy(self.buckets, by).sortBy(by)
             writer.saveAsTable(entry, format="parquet", path=path)
-        even = even or not self._has_hot_bucket(f"{name}/{version}")
+        files = self._files_per_bucket(f"{name}/{version}")
+        if not files:
+            # Unlike a plain write, a bucketed one of no rows leaves no file to tell the columns.
+            return self._write(name, constant_table(self.spark, [], rows.schema.toDDL()), [])
+        even = even or max(files) < HOT_BUCKET_FACTOR * statistics.median_low(files)
         return Commit([version], rows.schema.jsonValue(), by, self.buckets if even else None)
 
-    def _has_hot_bucket(self, folder: str) -> bool:
+    def _files_per_bucket(self, folder: str) -> list[int]:
         matches = filter(None, map(_BUCKET_FILE.match, self._folder.names(folder)))
-        files = Counter(match[1] for match in matches).values()
-        return bool(files) and max(files) >= HOT_BUCKET_FACTOR * statistics.median_low(files)
+        return list(Counter(match[1] for match in matches).values())
+
+    def _read(self, name: str, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        paths = [self._folder.path(f"{name}/{version}") for version in commit.folders]
+        if not paths:
+            return constant_table(self.spark, [], schema.toDDL())
+        reader = self.spark.read.schema(schema)
+        if not commit.buckets and not commit.key:
+            return reader.parquet(*paths)
+        first, *later = paths
+        base = self._read_buckets(first, commit) if commit.buckets else reader.parquet(first)
+        return _apply_changes(base, [reader.parquet(path) for path in later], commit.key)
 
     def _read_buckets(self, path: str, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
@@ -258,9 +284,9 @@ def check_table_name(name: str) -> None:
 
 
 def _apply_changes(base: DataFrame, later: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """``base`` with the ``later`` tables upserted in order; only the changes are ranked."""
-    if not later:
-        return base
+    """``base`` with the ``later`` tables upserted in order, or appended if there is no key."""
+    if not key or not later:
+        return union_all([base, *later])
     changes = later[0]
     if len(later) > 1:
         numbered = union_all(rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(later))

@@ -65,16 +65,6 @@ def difference_from_baseline(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def split_qualified_name(spark: SparkSession, folder: str) -> DataFrame:
-    """How each logged table's qualified name would be read if the table were tracked by it."""
-    qualified = F.concat_ws(".", *TABLE_KEY)
-    schema, table = names.split_qualified(qualified)
-    tables = Extracts(spark, folder).build_log.select(*TABLE_KEY).distinct()
-    return tables.select(
-        qualified.alias("qualified_name"), schema.alias("schema_part"), table.alias("table_part")
-    )
-
-
 def cast_date_text(spark: SparkSession, folder: str) -> DataFrame:
     """The day of every logged operation, as a date and as ISO text."""
     day = F.to_date("event_time")

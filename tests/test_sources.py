@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from matricula.sources import Extracts, SchemaMismatch, Warehouse, scratch
 from matricula.sources.scratch import constant_table
-from matricula.sources.warehouse import MAX_UPSERT_FOLDERS
+from matricula.sources.warehouse import MAX_FOLDERS
 from tests.comparing import assert_same_rows
 
 
@@ -91,7 +91,7 @@ def test_a_failed_write_is_never_seen(spark, warehouse, bucket_by):
 
 def test_tables_stored_by_a_key_join_without_a_shuffle(spark, tmp_path, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    location = str(tmp_path / "it's a warehouse")
+    location = str(tmp_path / "it's odd, this name")
     for table in ("a", "b"):
         Warehouse(spark, location, buckets=3).replace(table, spark.range(100), bucket_by=["id"])
     reopened = Warehouse(spark, location)
@@ -110,17 +110,38 @@ def test_a_batch_is_appended_once(spark, warehouse):
     assert_same_rows(warehouse.read("t"), [(1, "a"), (1, "b"), (1, "a")])
 
 
-def test_upserts_keep_the_latest_row_and_are_folded_in(spark, warehouse):
+@pytest.mark.parametrize(("base_rows", "base_stays"), [(3, False), (20_000, True)])
+def test_upserts_keep_latest_rows_and_spare_a_large_base(spark, warehouse, base_rows, base_stays):
     expected = {}
-    for step in range(MAX_UPSERT_FOLDERS + 2):
-        changes = {step % 3: str(step), 100 + step: None}
+    for step in range(MAX_FOLDERS + 2):
+        keys = [step % 3, -step] if step else range(base_rows)
+        changes = {key: f"{key} in step {step}" if key >= 0 else None for key in keys}
         expected |= changes
         warehouse.upsert("t", pairs(spark, *changes.items()), key=["k"], batch="feed", step=step)
-        assert_same_rows(warehouse.read("t"), expected.items())
-    assert len(warehouse.last_commit("t").folders) == 2
+        assert sorted(warehouse.read("t").collect()) == sorted(expected.items())
+    folders = warehouse.last_commit("t").folders
+    assert ("000001" in folders, len(folders)) == (base_stays, 3 if base_stays else 2)
     assert not warehouse.upsert("t", pairs(spark, (0, "old")), key=["k"], batch="feed", step=0)
 
 
+def test_many_appends_are_combined_and_keep_their_repeats(spark, warehouse):
+    for step in range(MAX_FOLDERS + 2):
+        warehouse.append("t", pairs(spark, (1, "a")), batch="feed", step=step)
+    assert_same_rows(warehouse.read("t"), [(1, "a")] * (MAX_FOLDERS + 2))
+    assert len(warehouse.last_commit("t").folders) == 2
+
+
+def test_tables_can_be_shown_in_a_catalog_and_extracts_read_from_one(spark, messy, warehouse):
+    spark.sql("CREATE DATABASE records")
+    for rows in (messy.person_detail.where("false"), messy.person_detail):
+        warehouse.replace("person_detail_pu", rows, bucket_by=["person_uid"])
+        warehouse.expose("person_detail_pu", "records")
+        found = Extracts.from_catalog(spark, "default", "records")
+        assert_same_rows(found.person_detail, rows.collect())
+    with pytest.raises(LookupError, match="institution was not given"):
+        found.check(["institution"])
+
+
 def test_rows_of_another_shape_are_refused(spark, warehouse):
     warehouse.declare("t", pairs(spark).schema)
     assert warehouse.read("t").isEmpty()
