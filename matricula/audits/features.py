@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.codes import ENTRY_PERIOD, LABEL_GPA, NUMERIC_FEATURES, PROBATION
+from matricula.functions.values import ratio
 from matricula.operators.assembly import FeatureTable
 from matricula.operators.unions import union_all
 from matricula.plans.labels import graded
@@ -74,6 +75,34 @@ def label_correlations(
     return by_target.select("feature", "target", "pair_count", "correlation")
 
 
+def drift(rows: DataFrame, period: str, features: Sequence[str] = NUMERIC_FEATURES) -> DataFrame:
+    """Per feature, how far the rows of ``period`` have moved from all the other rows.
+
+    ``shifted_share`` is the share of them that would have to change their bin for the two
+    distributions to agree. Bins are quarter points up to 5, doublings beyond, and one for nulls.
+    """
+    x, is_incoming = F.round("value", 6), F.col(ENTRY_PERIOD) == period
+    doublings = F.signum(x) * (20 + F.floor(F.log2(F.abs(x))))
+    bins = (
+        _one_row_per_feature(rows, [ENTRY_PERIOD], features)
+        .groupBy("feature", F.when(F.abs(x) <= 5, F.floor(x * 4)).otherwise(doublings).alias("bin"))
+        .agg(F.count_if(~is_incoming).alias("training"), F.count_if(is_incoming).alias("incoming"))
+    )
+    whole = Window.partitionBy("feature")
+    shares = {f"{n}_share": ratio(n, F.sum(n).over(whole)) for n in ("training", "incoming")}
+    return (
+        bins.withColumns(shares)
+        .groupBy("feature")
+        .agg(
+            F.sum("training").alias("training_rows"),
+            F.sum("incoming").alias("incoming_rows"),
+            F.expr("sum(training_share * int(bin IS NULL)) AS training_missing_rate"),
+            F.expr("sum(incoming_share * int(bin IS NULL)) AS incoming_missing_rate"),
+            F.expr("sum(abs(training_share - incoming_share)) / 2 AS shifted_share"),
+        )
+    )
+
+
 def _pearson(x: str, y: str) -> Column:
     both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
     return F.when(both_vary, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matricula.audits import extracts, features, identities, school_choice, school_feature
-from matricula.codes import ENTRY_PERIOD, PERSON
+from matricula.audits import extracts, features, gaps, identities, school_choice, school_feature
+from matricula.codes import ENTRY_PERIOD, INCOMING_PERIOD, PERSON
 from matricula.plans import standard, training
 from matricula.plans.school_means import SchoolHistory
 from matricula.sources import Extracts, Warehouse
@@ -71,6 +71,17 @@ def feature_label_correlations(spark: SparkSession, folder: str) -> DataFrame:
     return features.label_correlations(training.training_rows(Extracts(spark, folder)))
 
 
+def missing_feature_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Per entry period, why entrants lack the school mean or the core GPA."""
+    return gaps.missing_feature_reasons(Extracts(spark, folder))
+
+
+def incoming_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature of the incoming cohort has moved from what models were trained on."""
+    rows = training.graded_and_incoming_rows(Extracts(spark, folder), INCOMING_PERIOD)
+    return features.drift(rows, INCOMING_PERIOD)
+
+
 def leakage_check(spark: SparkSession, folder: str) -> DataFrame:
     """Proof on the full data that the school feature uses only the past; fails if it does not."""
     data = Extracts(spark, folder)

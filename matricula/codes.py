@@ -30,6 +30,9 @@ MAIN_SUBJECTS = ("CORE", "ENGL", "MATH", "SCIE", "SOCS", "LANG")
 # A school GPA above this was marked out of 10 or 100.
 TOP_OF_SCHOOL_SCALE = 5
 
+# The scales that schools mark on, each with the greatest value that is read as belonging to it.
+MARKING_SCALES = {4: TOP_OF_SCHOOL_SCALE, 10: 10, 100: 100}
+
 # A group's mean is used only if it rests on more than this many earlier students.
 MIN_SUPPORT = 25
 

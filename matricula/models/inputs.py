@@ -11,7 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.ml import Transformer
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 
-from matricula.codes import DEMOGRAPHIC_CODES, TOP_OF_SCHOOL_SCALE
+from matricula.codes import DEMOGRAPHIC_CODES, MARKING_SCALES, TOP_OF_SCHOOL_SCALE
 
 # Per factor that an adviser would name, the SQL terms that encode it. A null term counts as 0.
 Factors = Mapping[str, Sequence[str]]
@@ -27,10 +27,8 @@ _HAS_OWN_MEAN = "num_students_for_inst_gpa IS NOT NULL"
 
 def _centred(gpa: str) -> str:
     """A school GPA on the four-point scale, less a typical one; null if it fits no known scale."""
-    return (
-        f"(CASE WHEN {gpa} < 0 THEN NULL WHEN {gpa} <= {TOP_OF_SCHOOL_SCALE} THEN {gpa} "
-        f"WHEN {gpa} <= 10 THEN {gpa} / 2.5 WHEN {gpa} <= 100 THEN {gpa} / 25 END - {TYPICAL_GPA})"
-    )
+    scales = (f"WHEN {gpa} <= {top} THEN {gpa} * 4 / {n}" for n, top in MARKING_SCALES.items())
+    return f"(CASE WHEN {gpa} < 0 THEN NULL {' '.join(scales)} END - {TYPICAL_GPA})"
 
 
 def _gpa_terms(gpa: str, other_gpa: str) -> list[str]:

@@ -13,7 +13,6 @@ from matricula.models.school_clusters import learn_clusters
 from matricula.models.search import search_probation_model
 from matricula.models.store import load_model, save_model
 from matricula.models.validation import split_at
-from matricula.operators.unions import union_all
 from matricula.plans import standard, training
 from matricula.plans.labels import graded
 from matricula.sources import Extracts, Warehouse
@@ -30,14 +29,8 @@ def graded_rows(extracts: Extracts, **more_features: DataFrame) -> DataFrame:
 
 
 def finished_and_incoming(extracts: Extracts, period: str) -> tuple[DataFrame, DataFrame]:
-    """The graded training rows before ``period``, and the scoring rows of its entrants.
-
-    Both come from one pass over the feature tables.
-    """
-    features = training.student_features(extracts)
-    finished, _ = split_at(graded(standard.labels(extracts)), period)
-    students = union_all([finished, training.entrants_of(extracts.profile, period)])
-    return split_at(stage(training.with_features(students, features), "training"), period)
+    """The stored graded training rows before ``period``, and the scoring rows of its entrants."""
+    return split_at(stage(training.graded_and_incoming_rows(extracts, period), "training"), period)
 
 
 def train_probation_model(extracts: Extracts, warehouse: Warehouse, test_from: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.operators.joins import lookup
+from matricula.session import shuffle_partitions
 
 # The most copies of one row that a single task numbers.
 RUN_ROWS = 100_000
@@ -64,12 +65,11 @@ def number_rows(
     )
     is_long = F.col("_copies") > run_rows
     # The pieces are few and tiny until expanded, so Spark would merge them if left to itself.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = (
         runs.where(is_long)
         .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(run_rows))))
         .withColumn("_last", F.least("_last", F.col("_first") + (run_rows - 1)))
-        .repartition(tasks, *keys, "_first")
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_first")
     )
     numbers = F.explode(F.sequence("_first", "_last")).alias(name)
     return runs.where(~is_long).unionByName(pieces).select(*rows.columns, numbers)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from matricula.codes import COURSE, ENTRY_PERIOD, PERIOD, PERSON
 from matricula.functions.periods import short_year
 from matricula.operators.assembly import Conventions, FeatureTable, JoinKey, assemble
+from matricula.operators.unions import union_all
 from matricula.plans import standard
 from matricula.plans.cohorts import entrants
 from matricula.plans.demographics import demographic_indicators
+from matricula.plans.labels import graded
 from matricula.plans.school_means import SchoolHistory
 from matricula.sources import Extracts
 from matricula.sources.schemas import SOURCE_KEYS
@@ -66,3 +68,13 @@ def training_rows(extracts: Extracts) -> DataFrame:
 def entrants_of(profile: DataFrame, period: str) -> DataFrame:
     """One row per entrant of a period, graded or not: the base of a scoring table."""
     return entrants(profile).where(F.col(ENTRY_PERIOD) == period).distinct()
+
+
+def graded_and_incoming_rows(extracts: Extracts, period: str) -> DataFrame:
+    """The graded training rows before ``period`` and the unlabelled rows of its own entrants.
+
+    Stacking them first lets both share one pass over the feature tables.
+    """
+    features = student_features(extracts)
+    finished = graded(standard.labels(extracts)).where(F.col(ENTRY_PERIOD) < period)
+    return with_features(union_all([finished, entrants_of(extracts.profile, period)]), features)

@@ -53,6 +53,11 @@ def school_grade_gap(spark: SparkSession, folder: str) -> DataFrame:
     return schools.school_grade_gap(standard.graded_cohort(Extracts(spark, folder)))
 
 
+def school_marking_scales(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each high school marks out of 4, 10 or 100, so that its GPAs can be compared."""
+    return schools.marking_scales(Extracts(spark, folder).transcripts)
+
+
 def cluster_homogeneity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether clusters are a sound fallback: how much GPA varies between their schools."""
     return schools.cluster_homogeneity(standard.history(Extracts(spark, folder)))

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matricula.codes import ENTRY_PERIOD, MIN_SUPPORT, PERSON, SCHOOL, TOP_OF_SCHOOL_SCALE
+from matricula import codes
+from matricula.codes import ENTRY_PERIOD, MIN_SUPPORT, PERSON, SCHOOL
+from matricula.functions.gpa_text import gpa_number
 from matricula.functions.values import all_present, exact_mean, or_zero, ratio
 from matricula.operators.temporal import before_now
+from matricula.plans.cohorts import is_real_school
 
 
 def top_feeder_schools(cohort: DataFrame, top: int = 10) -> DataFrame:
@@ -40,7 +43,7 @@ def school_grade_gap(graded_cohort: DataFrame, more_than: int = MIN_SUPPORT) ->
 
     Each student counts once, and only if their school GPA is on the usual scale.
     """
-    on_scale = F.col("hs_gpa").between(0, TOP_OF_SCHOOL_SCALE)
+    on_scale = F.col("hs_gpa").between(0, codes.TOP_OF_SCHOOL_SCALE)
     students = graded_cohort.where(on_scale).where("value_count > 0")
     return (
         students.groupBy(SCHOOL)
@@ -54,6 +57,25 @@ def school_grade_gap(graded_cohort: DataFrame, more_than: int = MIN_SUPPORT) ->
     )
 
 
+def marking_scales(transcripts: DataFrame) -> DataFrame:
+    """Per real school, the scale on which most of its marks lie, and the share that do.
+
+    A low share points to a school that changed its scale or whose marks are often mistyped.
+    """
+    marks = transcripts.where(is_real_school()).select(SCHOOL, gpa_number("gpa").alias("gpa"))
+    fits = (F.when(F.col("gpa").between(0, top), n) for n, top in codes.MARKING_SCALES.items())
+    counts = marks.groupBy(SCHOOL, F.coalesce(*fits).alias("scale")).agg(F.count("*").alias("n"))
+    return (
+        counts.dropna()
+        .groupBy(SCHOOL)
+        .agg(
+            F.sum("n").alias("marks"),
+            F.expr("max_by(scale, struct(n, -scale)) AS scale"),
+            ratio(F.max("n"), F.sum("n")).alias("share_on_scale"),
+        )
+    )
+
+
 def cluster_homogeneity(history: DataFrame) -> DataFrame:
     """Per cluster, the variance of first-term GPAs in all and within its schools.
 

@@ -52,13 +52,6 @@ class Folder:
         """Make a subfolder, if it is not there yet."""
         self._files.mkdirs(self._path(relative))
 
-    def temporary(self, purpose: str) -> Folder:
-        """Make a subfolder with a fresh name, which is removed when the application ends."""
-        name = fresh_name(purpose)
-        self.create(name)
-        self._files.deleteOnExit(self._path(name))
-        return Folder(self._spark, self.path(name))
-
     def rename(self, source: str, target: str) -> None:
         """Give a file or subfolder a name that is not taken yet."""
         if self.exists(target) or not self._files.rename(self._path(source), self._path(target)):
@@ -87,3 +80,20 @@ class Folder:
 
     def _java_class(self, name: str):
         return getattr(self._spark._jvm, name)
+
+
+class TemporaryFolder(Folder):
+    """A subfolder that is made under a fresh name, and removed when the application ends.
+
+    It is the only kind of folder that the library ever removes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{fresh_name(purpose)}")
+        self.create("")
+        self._files.deleteOnExit(self._path(""))
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path(""), True)
+        self._files.cancelDeleteOnExit(self._path(""))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from matricula.sources.folders import Folder
+from matricula.sources.folders import TemporaryFolder
 
 
 @cache
@@ -34,9 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
-def working_folder(spark: SparkSession, purpose: str) -> Folder:
+def working_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     """A new folder inside the shared one, for files that only this application needs."""
-    return Folder(spark, shared_folder(spark)).temporary(purpose)
+    return TemporaryFolder(spark, shared_folder(spark), purpose)
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
@@ -45,15 +45,27 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     Use it for a result that several jobs read, and to cut the lineage of a loop. Unlike a cache,
     the copy survives lost executors, is read column by column and has a size that Spark knows.
     """
-    spark = rows.sparkSession
-    path = working_folder(spark, purpose).path("rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy_to(working_folder(rows.sparkSession, purpose), rows)
+
+
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`stage`, but the copy is removed at the end of the block."""
+    folder = working_folder(rows.sparkSession, purpose)
+    try:
+        yield _copy_to(folder, rows)
+    finally:
+        folder.discard()
+
+
+def _copy_to(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    rows.write.parquet(folder.path("rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path("rows"))
 
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the actions inside the block. Lost blocks are simply computed again."""
+    """Cache ``rows`` for the many passes of a fit. Lost blocks are simply computed again."""
     rows.persist()
     try:
         yield rows

@@ -15,11 +15,7 @@ from __future__ import annotations
 import json
 import logging
 import re
-import statistics
-import uuid
-from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +24,8 @@ from pyspark.sql.types import StructType
 
 from matricula.operators.records import greatest_per_key
 from matricula.operators.unions import union_all
+from matricula.session import shuffle_partitions
+from matricula.sources.buckets import files_per_bucket, has_hot_bucket, read_buckets, write_buckets
 from matricula.sources.folders import Folder, fresh_name
 from matricula.sources.scratch import constant_table, shared_folder
 
@@ -35,7 +33,6 @@ logger = logging.getLogger(__name__)
 
 _COMMIT_FILE = "_commit.json"
 _TABLE_NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
-_BUCKET_FILE = re.compile(r"part-.*_(\d+)\.")
 
 # The changes to a table are combined when it would otherwise span more than this many folders.
 MAX_FOLDERS = 12
@@ -43,9 +40,6 @@ MAX_FOLDERS = 12
 # They are combined with the table's base too, once they have grown to this share of its size.
 REWRITE_SHARE = 0.25
 
-# A bucket is hot if it fills this many times as many files as the median bucket.
-HOT_BUCKET_FACTOR = 4
-
 
 @dataclass(frozen=True)
 class Commit:
@@ -74,7 +68,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str, buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets = buckets or shuffle_partitions(spark)
         self._folder = Folder(spark, location)
 
     @classmethod
@@ -205,26 +199,14 @@ class Warehouse:
         if not by:
             rows.write.parquet(path)
             return Commit([version], rows.schema.jsonValue())
-        # Both send each bucket to one task. Rebalancing lets Spark split the bucket of a hot key,
-        # whereas repartitioning is free for rows that were just aggregated by the key.
-        if even:
-            placed = rows.repartition(self.buckets, *by)
-        else:
-            placed = rows.hint("rebalance", self.buckets, *map(F.col, by))
-        with self._catalog_entry(name) as entry:
-            writer = placed.write.bucketBy(self.buckets, by).sortBy(by)
-            writer.saveAsTable(entry, format="parquet", path=path)
-        files = self._files_per_bucket(f"{name}/{version}")
+        write_buckets(rows, path, by, self.buckets, even)
+        files = files_per_bucket(self.spark, path)
         if not files:
             # Unlike a plain write, a bucketed one of no rows leaves no file to tell the columns.
             return self._write(name, constant_table(self.spark, [], rows.schema.toDDL()), [])
-        even = even or max(files) < HOT_BUCKET_FACTOR * statistics.median_low(files)
+        even = even or not has_hot_bucket(files)
         return Commit([version], rows.schema.jsonValue(), by, self.buckets if even else None)
 
-    def _files_per_bucket(self, folder: str) -> list[int]:
-        matches = filter(None, map(_BUCKET_FILE.match, self._folder.names(folder)))
-        return list(Counter(match[1] for match in matches).values())
-
     def _read(self, name: str, commit: Commit) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         paths = [self._folder.path(f"{name}/{version}") for version in commit.folders]
@@ -234,31 +216,12 @@ class Warehouse:
         if not commit.buckets and not commit.key:
             return reader.parquet(*paths)
         first, *later = paths
-        base = self._read_buckets(first, commit) if commit.buckets else reader.parquet(first)
+        if commit.buckets:
+            base = read_buckets(self.spark, first, schema, commit.bucket_by, commit.buckets)
+        else:
+            base = reader.parquet(first)
         return _apply_changes(base, [reader.parquet(path) for path in later], commit.key)
 
-    def _read_buckets(self, path: str, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-        key = ", ".join(f"`{column}`" for column in commit.bucket_by)
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        with self._catalog_entry("bucketed") as entry:
-            self.spark.sql(
-                f"CREATE TABLE {entry} ({columns}) USING parquet "
-                f"CLUSTERED BY ({key}) SORTED BY ({key}) "
-                f"INTO {commit.buckets} BUCKETS LOCATION '{location}'"
-            )
-            return self.spark.table(entry)
-
-    @contextmanager
-    def _catalog_entry(self, name: str) -> Iterator[str]:
-        """A short-lived name for an external table, as Spark knows buckets only from a catalog."""
-        entry = f"{name}_{uuid.uuid4().hex}"
-        try:
-            yield entry
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
-
     def _commit(self, name: str, version: str, commit: Commit) -> None:
         self._folder.write_text(f"{name}/{version}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
         logger.info("committed version %s of %s", version, self._folder.path(name))

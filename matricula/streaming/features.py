@@ -20,7 +20,7 @@ from matricula.plans.demographics import demographic_indicators
 from matricula.plans.school_means import school_prior_means
 from matricula.plans.training import with_features
 from matricula.sources import Warehouse
-from matricula.sources.scratch import cached, stage
+from matricula.sources.scratch import stage, staged
 from matricula.streaming.sinks import STREAM_BATCH, TableStream, append_to, upsert_into
 
 SCHOOL_INTAKES = "live_school_intakes"
@@ -44,8 +44,8 @@ def core_gpas(
     table, quarantine = "live_core_gpa", "live_core_gpa_quarantine"
     core = schools.core_rows(transcript_feed, stage(schools.latest_school(education), "schools"))
 
-    def write(rows: DataFrame, number: int) -> bool:
-        with cached(rows):
+    def write(batch: DataFrame, number: int) -> bool:
+        with staged(batch, "batch") as rows:
             unreadable = rows.where(is_unreadable("gpa"))
             warehouse.append(quarantine, unreadable, batch=STREAM_BATCH, step=number)
             arrived = schools.best_core_gpa(rows)
@@ -85,8 +85,8 @@ def school_means(
     values = grades.selectExpr(*cell, "gpa AS value_sum", "int(gpa IS NOT NULL) AS value_count")
     intakes = add_up(union_all([students, values]), cell)
 
-    def write(changed: DataFrame, number: int) -> bool:
-        with cached(changed):
+    def write(batch: DataFrame, number: int) -> bool:
+        with staged(batch, "batch") as changed:
             step = {"key": cell, "batch": STREAM_BATCH, "step": number}
             is_new = warehouse.upsert(SCHOOL_INTAKES, changed, **step)
             touched = warehouse.read(SCHOOL_INTAKES).join(changed, SCHOOL, "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from matricula.jobs.tables import build_tables
 from matricula.plans import standard
+from matricula.session import shuffle_partitions
 from matricula.sources import Extracts, Warehouse
 from matricula.streaming import features, labels, monitoring
 from matricula.streaming.feeds import Replay, read_feed
@@ -37,10 +38,14 @@ class StreamJob:
 
         The stream stops after every delivery and resumes from its saved progress for the next.
         """
+        spark = extracts.spark
         replay = Replay(extracts, self.feeds, deliveries)
-        stream = self.open(replay.inbox, extracts, Warehouse.scratch(extracts.spark))
+        stream = self.open(replay.inbox, extracts, Warehouse.scratch(spark))
+        # Every state partition is opened and saved in every batch, so more than one per core is
+        # worth having only for a stream that will outgrow its cluster.
+        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         for _ in replay.deliver():
-            stream.catch_up()
+            stream.catch_up(partitions)
         return stream.read()
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -64,6 +65,17 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
         scratch.shared_folder(session_like("yarn", None))
 
 
+def test_a_staged_copy_removes_its_own_folder_and_no_other(spark):
+    def files_of(rows):
+        return [Path(urlparse(name).path) for name in rows.inputFiles()]
+
+    lasting = files_of(scratch.stage(spark.range(3), "test"))
+    with scratch.staged(spark.range(3), "test") as copy:
+        passing = files_of(copy)
+        assert copy.count() == 3
+    assert all(map(Path.exists, lasting)) and not any(map(Path.exists, passing))
+
+
 @pytest.mark.parametrize("bucket_by", [[], ["k"]])
 def test_a_table_is_replaced_whole_even_from_itself(spark, warehouse, bucket_by):
     warehouse.replace("t", pairs(spark, (1, "a"), (None, None), (2, "b")), bucket_by=bucket_by)

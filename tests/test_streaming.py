@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from matricula.definitions import definition
 from matricula.functions.gpa_text import is_unreadable
 from matricula.plans import schools
+from matricula.session import shuffle_partitions
 from matricula.sources import Warehouse
 from matricula.sources.scratch import constant_table
 from matricula.streaming import features, labels
@@ -87,6 +88,25 @@ def test_a_stream_recovers_from_a_crash_in_a_batch(spark, messy, warehouse, name
         assert_same_rows(warehouse.read("live_core_gpa_quarantine"), unreadable)
 
 
+@pytest.mark.parametrize("name", ["core_gpa", "school_means"])
+def test_streams_work_when_no_side_of_a_join_is_small(messy, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    final = STREAM_JOBS[name].rehearse(messy, deliveries=2)
+    assert_matches_sql(final, messy.folder, definition(STREAMS[name]))
+
+
+def test_the_first_start_fixes_the_state_partitions_and_not_the_session(spark, inbox, warehouse):
+    usual = shuffle_partitions(spark)
+    stream = features.latest_schools(inbox.feed("previous_education"), warehouse)
+    for school, partitions in [("B", 2), ("A", 7)]:
+        inbox.deliver("previous_education", (1, school, "H", None, None))
+        stream.catch_up(partitions)
+    state = Path(warehouse.location, "_progress", stream.table, "state", "0")
+    assert {store.name for store in state.glob("[0-9]")} == {"0", "1"}
+    assert shuffle_partitions(spark) == usual
+    assert_same_rows(stream.read(), [(1, "B", None)])
+
+
 def test_a_grade_waits_for_its_enrolment_and_an_older_posting_does_not_win(inbox, warehouse):
     stream = labels.current_labels(
         inbox.feed("student_profile_pu"), inbox.feed("frz_gpa_by_term"), warehouse
