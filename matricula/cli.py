@@ -20,10 +20,14 @@ SHOWN_ROWS = 50
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by ``arguments``, by default those of the process."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("matricula").setLevel(logging.INFO)
-    options.command(options)
+    try:
+        options.command(options)
+    except ValueError as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
 def _build(options: argparse.Namespace) -> None:

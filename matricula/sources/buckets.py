@@ -1,4 +1,4 @@
-"""Bucketed Parquet folders that need no lasting entry in a catalog."""
+"""Bucketed Parquet folders that need no lasting entry in a catalog. Paths must be absolute."""
 
 from __future__ import annotations
 

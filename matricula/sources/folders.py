@@ -13,22 +13,23 @@ def fresh_name(purpose: str) -> str:
 
 
 class Folder:
-    """A folder on the local disk, HDFS or an object store."""
+    """A folder on the local disk, HDFS or an object store.
+
+    Its ``location`` is absolute and names the file system, because the parts of Spark do not agree
+    on what a relative path is relative to.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
-        self.location = str(location).rstrip("/")
         self._spark = spark
         self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
-        self._files = self._path("").getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(str(location))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.location = self._files.makeQualified(given).toString().rstrip("/")
 
     def path(self, relative: str) -> str:
         """The full path of something in this folder."""
         return f"{self.location}/{relative}"
 
-    def qualified(self, relative: str) -> str:
-        """Like :meth:`path`, but independent of the working folder and default file system."""
-        return self._files.makeQualified(self._path(relative)).toString()
-
     def exists(self, relative: str) -> bool:
         """Whether the file or subfolder is there."""
         return self._files.exists(self._path(relative))

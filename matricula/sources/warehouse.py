@@ -118,7 +118,7 @@ class Warehouse:
         if len(commit.folders) != 1:
             raise ValueError(f"table {name} was not written whole, so no plain view can show it")
         view = f"`{database}`.`{name}`"
-        files = self._folder.qualified(f"{name}/{commit.folders[0]}").replace("`", "``")
+        files = self._folder.path(f"{name}/{commit.folders[0]}").replace("`", "``")
         self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
 
     def declare(self, name: str, schema: StructType) -> None:

@@ -1,10 +1,12 @@
-"""Small tables written out by hand."""
+"""Small tables written out by hand, and where to find them on disk."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,3 +45,8 @@ def final_grade(
 ) -> tuple:
     """A GPA row that counts for labels and for school means."""
     return person, student_number, period, gpa, "TERM_END", "UG", "I", posted
+
+
+def local_path(location: str) -> Path:
+    """The path of a ``file:`` location."""
+    return Path(urlparse(location).path)

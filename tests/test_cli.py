@@ -46,3 +46,9 @@ def test_queries_are_listed_and_unknown_ones_refused(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_queries())
     with pytest.raises(SystemExit):
         main(["query", "unknown", "--extracts", "anywhere"])
+
+
+def test_a_refusal_is_one_line_and_an_error_code(capsys):
+    with pytest.raises(SystemExit, match="1"):
+        main(["build", "--extracts", "anywhere", "--warehouse", "anywhere", "--sources", "NOPE"])
+    assert capsys.readouterr().err.startswith("matricula: unknown feature groups ['NOPE']")

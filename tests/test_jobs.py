@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -19,7 +18,7 @@ from matricula.plans import standard
 from matricula.plans.training import training_rows
 from matricula.sources import Extracts, SchemaMismatch
 from matricula.sources.scratch import stage
-from tests.building import beginner, extract, extracts, final_grade
+from tests.building import beginner, extract, extracts, final_grade, local_path
 from tests.comparing import assert_same_rows
 
 TODAY = date(2024, 9, 16)
@@ -33,7 +32,9 @@ def versions(warehouse, tables=tuple(TABLE_JOBS)):
 
 
 def data_files(warehouse):
-    return {path: path.stat().st_mtime_ns for path in Path(warehouse.location).rglob("*.parquet")}
+    files = list(local_path(warehouse.location).rglob("*.parquet"))
+    assert files
+    return {path: path.stat().st_mtime_ns for path in files}
 
 
 def test_only_unreadable_rows_that_would_be_used_are_quarantined(spark, messy, warehouse):

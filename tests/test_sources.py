@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
-from urllib.parse import urlparse
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matricula.sources import Extracts, SchemaMismatch, Warehouse, scratch
 from matricula.sources.scratch import constant_table
 from matricula.sources.warehouse import MAX_FOLDERS
+from tests.building import local_path
 from tests.comparing import assert_same_rows
 
 
@@ -67,7 +68,7 @@ def test_scratch_space_is_the_shared_folder_and_never_local_on_a_cluster():
 
 def test_a_staged_copy_removes_its_own_folder_and_no_other(spark):
     def files_of(rows):
-        return [Path(urlparse(name).path) for name in rows.inputFiles()]
+        return list(map(local_path, rows.inputFiles()))
 
     lasting = files_of(scratch.stage(spark.range(3), "test"))
     with scratch.staged(spark.range(3), "test") as copy:
@@ -113,6 +114,15 @@ def test_tables_stored_by_a_key_join_without_a_shuffle(spark, tmp_path, settings
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_a_relative_location_means_the_same_to_every_kind_of_write(spark, tmp_path):
+    relative = Warehouse(spark, os.path.relpath(tmp_path))
+    relative.replace("plain", spark.range(5))
+    relative.replace("bucketed", spark.range(5), bucket_by=["id"])
+    absolute = Warehouse(spark, str(tmp_path))
+    assert relative.location == absolute.location
+    assert [absolute.read(table).count() for table in absolute.tables()] == [5, 5]
+
+
 def test_a_batch_is_appended_once(spark, warehouse):
     applied = [
         warehouse.append("t", pairs(spark, (1, batch)), batch=batch, step=step)

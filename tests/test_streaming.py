@@ -17,7 +17,7 @@ from matricula.sources.scratch import constant_table
 from matricula.streaming import features, labels
 from matricula.streaming.feeds import Replay, read_feed
 from matricula.streaming.jobs import STREAM_JOBS
-from tests.building import beginner, extract, final_grade
+from tests.building import beginner, extract, final_grade, local_path
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 # One stream of each kind, with the definition of its final table.
@@ -101,7 +101,7 @@ def test_the_first_start_fixes_the_state_partitions_and_not_the_session(spark, i
     for school, partitions in [("B", 2), ("A", 7)]:
         inbox.deliver("previous_education", (1, school, "H", None, None))
         stream.catch_up(partitions)
-    state = Path(warehouse.location, "_progress", stream.table, "state", "0")
+    state = local_path(warehouse.location) / "_progress" / stream.table / "state" / "0"
     assert {store.name for store in state.glob("[0-9]")} == {"0", "1"}
     assert shuffle_partitions(spark) == usual
     assert_same_rows(stream.read(), [(1, "B", None)])
