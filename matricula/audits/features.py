@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,16 +12,19 @@ from matricula.functions.values import ratio
 from matricula.operators.assembly import FeatureTable
 from matricula.operators.unions import union_all
 from matricula.plans.labels import graded
-from matricula.plans.training import CONVENTIONS
+from matricula.plans.training import CONVENTIONS, JOIN_RULES
 from matricula.sources.scratch import constant_table
 
 
-def join_audit(labels: DataFrame, tables: Iterable[FeatureTable]) -> DataFrame:
+def join_audit(labels: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per feature table, the label rows that joining it would leave unmatched or multiply.
 
     Both sides are counted by key first, so the audit is cheap even where the join would explode.
     """
-    return union_all(_join_figures(labels, table) for table in tables)
+    return union_all(
+        _join_figures(labels, FeatureTable(name, rows, JOIN_RULES.get(name, ())))
+        for name, rows in tables.items()
+    )
 
 
 def _join_figures(labels: DataFrame, table: FeatureTable) -> DataFrame:

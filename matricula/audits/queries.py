@@ -58,7 +58,7 @@ def feature_join_audit(spark: SparkSession, folder: str) -> DataFrame:
     tables = training.student_features(data)
     tables |= {"hs_context_features": data.school_context, "aid_features": data.aid}
     labels = stage(standard.labels(data).select(PERSON, ENTRY_PERIOD), "labels")
-    return features.join_audit(labels, [training.feature_table(*table) for table in tables.items()])
+    return features.join_audit(labels, tables)
 
 
 def feature_coverage_by_period(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 -- The number of rows that each label row matches in each feature table.
 -- Builds on: first_term_labels, demographic_indicators, hierarchical_prior_mean, core_gpa
 WITH tables (feature_table) AS (
-    VALUES ('personal_details'), ('hs_inst_gpa'), ('hs_core_gpa'), ('hs_context_features'), ('aid_features')
+    VALUES ('personal_details'), ('hs_inst_gpa'), ('hs_core_gpa'), ('hs_context_features'),
+           ('aid_features')
 ), offered (source, person_uid, year_digits) AS (
     SELECT 'aid_features', person_uid, aid_year[3:4] FROM aid_features
     UNION ALL SELECT 'personal_details', person_uid, NULL FROM demographic_indicators
@@ -12,7 +13,8 @@ WITH tables (feature_table) AS (
     SELECT feature_table,
            (SELECT count(*) FROM offered o
             WHERE source = feature_table AND o.person_uid = l.person_uid
-              AND (source <> 'aid_features' OR year_digits = profile_academic_period[3:4])) AS matches
+              AND (source <> 'aid_features'
+                   OR year_digits = profile_academic_period[3:4])) AS matches
     FROM (SELECT *, unnest((SELECT list(feature_table) FROM tables)) AS feature_table
           FROM first_term_labels) l
 )

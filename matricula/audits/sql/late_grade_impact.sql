@@ -7,6 +7,7 @@ WITH punctual AS (
 ), on_time AS (
     WITH frz_gpa_by_term AS (FROM punctual) FROM (${hierarchical_prior_mean})
 )
-SELECT person_uid, f.profile_academic_period, f.hs_inst_gpa AS full_mean, t.hs_inst_gpa AS on_time_mean,
+SELECT person_uid, f.profile_academic_period, f.hs_inst_gpa AS full_mean,
+       t.hs_inst_gpa AS on_time_mean,
        f.num_students_for_inst_gpa AS full_students, t.num_students_for_inst_gpa AS on_time_students
 FROM hierarchical_prior_mean f JOIN on_time t USING (person_uid)

@@ -8,7 +8,8 @@ WITH zeroed AS (
 )
 SELECT g.profile_academic_period, count(*) AS persons,
        count(*) FILTER (
-           abs(g.hs_inst_gpa - c.hs_inst_gpa) > 1e-9 OR (g.hs_inst_gpa IS NULL) <> (c.hs_inst_gpa IS NULL)
+           abs(g.hs_inst_gpa - c.hs_inst_gpa) > 1e-9
+             OR (g.hs_inst_gpa IS NULL) <> (c.hs_inst_gpa IS NULL)
        ) AS changed_persons,
        avg(g.hs_inst_gpa) AS mean_given, avg(c.hs_inst_gpa) AS mean_changed
 FROM hierarchical_prior_mean g JOIN changed c USING (person_uid)

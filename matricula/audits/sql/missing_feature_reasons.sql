@@ -7,7 +7,8 @@ WITH reasons AS (
                 WHEN h.institution IS NULL THEN 'no_real_school'
                 WHEN NOT EXISTS (FROM institution i WHERE i.institution = h.institution)
                      THEN 'school_not_listed'
-                WHEN NOT EXISTS (FROM academic_calendar WHERE academic_period = h.profile_academic_period)
+                WHEN NOT EXISTS (FROM academic_calendar
+                                 WHERE academic_period = h.profile_academic_period)
                      THEN 'period_not_listed'
                 WHEN h.hs_inst_gpa IS NULL THEN 'too_little_history' END AS hs_inst_gpa,
            CASE WHEN l.person_uid IS NULL THEN 'no_high_school'

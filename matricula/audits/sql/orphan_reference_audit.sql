@@ -3,14 +3,16 @@ WITH lookups (check_name, key, found) AS (
     SELECT 'school_listed', institution, institution IN (SELECT i.institution FROM institution i)
     FROM previous_education WHERE institution_type = 'H'
     UNION ALL
-    SELECT 'school_clustered', institution, institution IN (SELECT institution FROM high_school_clusters)
+    SELECT 'school_clustered', institution,
+           institution IN (SELECT institution FROM high_school_clusters)
     FROM previous_education WHERE institution_type = 'H'
     UNION ALL
     SELECT 'period_listed', profile_academic_period,
            profile_academic_period IN (SELECT academic_period FROM academic_calendar)
     FROM student_profile_pu
     UNION ALL
-    SELECT 'person_detailed', person_uid::VARCHAR, person_uid IN (SELECT person_uid FROM person_detail_pu)
+    SELECT 'person_detailed', person_uid::VARCHAR,
+           person_uid IN (SELECT person_uid FROM person_detail_pu)
     FROM student_profile_pu
     UNION ALL
     SELECT 'grade_enrolled', person_uid || '/' || academic_period AS key,

@@ -6,7 +6,8 @@ WITH keys (source_table, key, copies, variants) AS (
     FROM student_profile_pu r GROUP BY 2
     UNION ALL
     SELECT 'frz_gpa_by_term',
-           [r.person_uid::VARCHAR, r.academic_period, r.freeze_event, r.academic_study_value, r.gpa_type],
+           [r.person_uid::VARCHAR, r.academic_period, r.freeze_event, r.academic_study_value,
+            r.gpa_type],
            count(*), count(DISTINCT r)
     FROM frz_gpa_by_term r GROUP BY 2
     UNION ALL
@@ -49,5 +50,6 @@ SELECT source_table, coalesce(sum(copies), 0)::BIGINT AS row_count,
        coalesce(sum(copies) FILTER (NOT complete), 0)::BIGINT AS null_key_rows,
        count(*) FILTER (complete AND variants > 1) AS conflicting_keys,
        coalesce(max(copies) FILTER (complete), 0) AS max_rows_per_key
-FROM sources LEFT JOIN (SELECT *, list_count(key) = len(key) AS complete FROM keys) USING (source_table)
+FROM sources
+LEFT JOIN (SELECT *, list_count(key) = len(key) AS complete FROM keys) USING (source_table)
 GROUP BY source_table

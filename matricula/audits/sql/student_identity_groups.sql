@@ -1,6 +1,7 @@
 -- Everyone whom a person can reach through shared student numbers.
 WITH RECURSIVE holders AS (
-    SELECT DISTINCT person_uid, nullif(id, '') AS id FROM frz_gpa_by_term WHERE person_uid IS NOT NULL
+    SELECT DISTINCT person_uid, nullif(id, '') AS id FROM frz_gpa_by_term
+    WHERE person_uid IS NOT NULL
 ), reach (person_uid, other) AS (
     SELECT person_uid, person_uid FROM holders
     UNION

@@ -20,7 +20,8 @@ WITH wanted (column_name, codes) AS (
     UNION ALL BY NAME SELECT * EXCLUDE (person_uid) FROM person_detail_pu
 ), cells AS (
     SELECT column_name, code_value,
-           translate(trim(code_value, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS tidied
+           translate(trim(code_value, ' '), 'abcdefghijklmnopqrstuvwxyz',
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS tidied
     FROM records UNPIVOT (code_value FOR column_name IN (COLUMNS(*)))
 )
 SELECT column_name, code_value, count(*) AS row_count,

@@ -63,7 +63,7 @@ def add_labels(warehouse: Warehouse, profile: DataFrame, postings: DataFrame, ba
 
 
 def add_intakes(warehouse: Warehouse, history: DataFrame, batch: str) -> None:
-    """Extend the school, cluster and nation statistics with the first-term history of new periods.
+    """Extend the school, cluster and nation statistics with the weighted history of new periods.
 
     The table has a row for every group and period, also below the support threshold. Beside the
     statistic it keeps the period's own totals, which are all that later batches need: students
@@ -71,21 +71,20 @@ def add_intakes(warehouse: Warehouse, history: DataFrame, batch: str) -> None:
     stored for its groups, or the update fails and changes nothing.
     """
     key = [*GROUP, ENTRY_PERIOD]
+    grade = [PERSON, ENTRY_PERIOD, "first_term_gpa", "copies"]
     students = history.selectExpr(
-        PERSON,
-        ENTRY_PERIOD,
-        "first_term_gpa",
+        *grade,
         f"{SCHOOL} AS school",
         "CAST(cluster AS STRING) AS cluster",
         "hs_nation AS nation",
-    ).unpivot([PERSON, ENTRY_PERIOD, "first_term_gpa"], None, *GROUP)
+    ).unpivot(grade, None, *GROUP)
     totals = (
         students.where(all_present(*key))
         .groupBy(*key)
         .agg(
             F.count_distinct(PERSON).alias("new_entities"),
-            F.sum("first_term_gpa").alias("value_sum"),
-            F.count("first_term_gpa").alias("value_count"),
+            F.expr("sum(copies * first_term_gpa) AS value_sum"),
+            F.expr("sum(copies * int(first_term_gpa IS NOT NULL)) AS value_count"),
         )
         .withColumn("is_new", F.lit(True))
     )

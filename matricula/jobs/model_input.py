@@ -12,8 +12,9 @@ from matricula.codes import PERSON
 from matricula.functions.names import dated_name
 from matricula.jobs import refresh
 from matricula.jobs.tables import TABLE_JOBS, build_table, build_tables, check_inputs
+from matricula.operators.assembly import assemble
 from matricula.plans.calendar import posted_before
-from matricula.plans.training import entrants_of, with_features
+from matricula.plans.training import CONVENTIONS, entrants_of, feature_tables
 from matricula.sources import Extracts, Warehouse
 from matricula.sources.warehouse import check_table_name
 
@@ -86,12 +87,9 @@ def publish(
 
     The result goes beside the saved tables, unless another ``output`` is given.
     """
-    output = output or warehouse
     features = saved_features(extracts, warehouse, snapshot.feature_tables)
-    even = warehouse.is_even(LABEL_TABLE)
-    rows = with_features(warehouse.read(LABEL_TABLE), features, even)
-    output.replace(snapshot.name(), rows, bucket_by=[PERSON], even=even, notes=notes)
-    return output.read(snapshot.name())
+    labels, even = warehouse.read(LABEL_TABLE), warehouse.is_even(LABEL_TABLE)
+    return _store(labels, features, output or warehouse, snapshot.name(), even, notes)
 
 
 def publish_backdated(extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot) -> DataFrame:
@@ -105,8 +103,7 @@ def publish_backdated(extracts: Extracts, warehouse: Warehouse, snapshot: Snapsh
     computed = {table: TABLE_JOBS[table].compute(past).rows for table in graded}
     labels = computed.pop(LABEL_TABLE)
     features = saved_features(extracts, warehouse, snapshot.feature_tables) | computed
-    warehouse.replace(snapshot.name(), with_features(labels, features), bucket_by=[PERSON])
-    return warehouse.read(snapshot.name())
+    return _store(labels, features, warehouse, snapshot.name(), even=False)
 
 
 def as_posted_before(extracts: Extracts, day: date) -> Extracts:
@@ -146,7 +143,7 @@ def build_model_input(
     missing = {table for table in snapshot.own_tables if not warehouse.exists(table)}
     due = [
         verdict.qualified_name
-        for verdict in refresh.judge_tables(extracts, warehouse, run_date, wait_days, tracked)
+        for verdict in refresh.assess_tables(extracts, warehouse, run_date, wait_days, tracked)
         if verdict.is_stale or refresh.table_of(verdict.qualified_name) in missing
     ]
     refresh.rebuild(extracts, warehouse, due, run_date)
@@ -199,10 +196,24 @@ def build_scoring_table(
     unsaved = [t for t in snapshot.feature_tables if t in TABLE_JOBS and not warehouse.exists(t)]
     build_tables(extracts, warehouse, unsaved)
     features = saved_features(extracts, warehouse, snapshot.feature_tables)
-    name = snapshot.name("scoring_table")
-    rows = with_features(entrants_of(extracts.profile, period), features, even=True)
-    warehouse.replace(name, rows, bucket_by=[PERSON], even=True)
-    return warehouse.read(name)
+    entrants = entrants_of(extracts.profile, period)
+    return _store(entrants, features, warehouse, snapshot.name("scoring_table"), even=True)
+
+
+def _store(
+    base: DataFrame,
+    features: Mapping[str, DataFrame],
+    output: Warehouse,
+    name: str,
+    even: bool,
+    notes: Mapping | None = None,
+) -> DataFrame:
+    """Assemble a table, store it by person and read it back. ``even`` describes the base."""
+    tables = feature_tables(features)
+    even = even and not any(table.is_hot for table in tables)
+    rows = assemble(base, tables, CONVENTIONS, even)
+    output.replace(name, rows, bucket_by=[PERSON], even=even, notes=notes)
+    return output.read(name)
 
 
 def _check_external_tables(extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot) -> None:

@@ -174,7 +174,7 @@ def incremental_label_refresh(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_prior_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Save the school, cluster and nation statistics, then extend them with two later intakes."""
     data, warehouse = _workspace(spark, folder)
-    history = stage(standard.history(data), "history")
+    history = stage(standard.weighted_history(data), "history")
     period = F.col(ENTRY_PERIOD)
     batches = {
         "until 2022": period < "202310",

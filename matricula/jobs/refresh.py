@@ -42,7 +42,7 @@ def table_of(qualified_name: str) -> str:
     return qualified_name.partition(".")[2]
 
 
-def judge_tables(
+def assess_tables(
     extracts: Extracts,
     warehouse: Warehouse,
     run_date: date,
@@ -73,12 +73,12 @@ def judge_tables(
     builds = tables.join(freshness.last_builds(log), key, "left")
     by_age = freshness.stale_by_age(builds, run_date, wait_days)
     by_age = by_age.withColumnRenamed("is_stale", "is_old")
-    judged = freshness.stale_by_period(by_age, extracts.calendar, run_date).selectExpr(
+    assessed = freshness.stale_by_period(by_age, extracts.calendar, run_date).selectExpr(
         "qualified_name", "rule", "last_build_date", "IF(rule = 'age', is_old, is_stale)"
     )
     return [
         Verdict(name, rule, built, stale and name not in done_today)
-        for name, rule, built, stale in judged.collect()
+        for name, rule, built, stale in assessed.collect()
     ]
 
 
@@ -108,7 +108,7 @@ def refresh_stale_tables(
     tracked: Mapping[str, str] = TRACKED_TABLES,
 ) -> DataFrame:
     """Rebuild the stale tables, leave the others alone, and report on every tracked one."""
-    verdicts = judge_tables(extracts, warehouse, run_date, wait_days, tracked)
+    verdicts = assess_tables(extracts, warehouse, run_date, wait_days, tracked)
     stale = [verdict.qualified_name for verdict in verdicts if verdict.is_stale]
     rebuild(extracts, warehouse, stale, run_date)
     counts = map_concurrently(extracts.spark, lambda n: warehouse.read(table_of(n)).count(), stale)

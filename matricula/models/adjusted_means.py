@@ -11,9 +11,12 @@ from matricula.operators.effects import two_way_effects
 def school_and_period_means(history: DataFrame, penalty: float = 25) -> DataFrame:
     """Each school's mean first-term GPA net of the drift between periods, and each period's.
 
-    The penalty draws a level towards the overall mean as if it had that many average students more.
+    ``history`` is a weighted history. The penalty draws a level towards the overall mean as if it
+    had that many average students more.
     """
-    schools, periods = two_way_effects(history, SCHOOL, ENTRY_PERIOD, "first_term_gpa", penalty)
+    schools, periods = two_way_effects(
+        history, SCHOOL, ENTRY_PERIOD, "first_term_gpa", penalty, copies="copies"
+    )
     figures = ["row_count", "adjusted_mean"]
     schools = schools.selectExpr("'school' AS effect_kind", f"{SCHOOL} AS code", *figures)
     periods = periods.selectExpr("'period' AS effect_kind", f"{ENTRY_PERIOD} AS code", *figures)

@@ -87,7 +87,8 @@ def first_term_gpa_regression(spark: SparkSession, folder: str) -> DataFrame:
 
 def school_period_effects(spark: SparkSession, folder: str) -> DataFrame:
     """Each high school's effect on first-term GPA, apart from the drift between entry periods."""
-    return adjusted_means.school_and_period_means(standard.history(Extracts(spark, folder)))
+    history = standard.weighted_history(Extracts(spark, folder))
+    return adjusted_means.school_and_period_means(history)
 
 
 def course_adjusted_grades(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,7 +60,7 @@ class SearchResult(NamedTuple):
 def search_probation_model(
     rows: DataFrame, validate_from: str, candidates: Sequence[Candidate] = CANDIDATES
 ) -> SearchResult:
-    """Fit each candidate on the cohorts before ``validate_from`` and judge it on the later ones.
+    """Fit each candidate on the cohorts before ``validate_from`` and score it on the later ones.
 
     The lowest Brier score wins, as advisers need risks that can be taken at face value. If either
     side of the split is empty, no candidate is chosen and the standard model is fitted instead.

@@ -2,7 +2,8 @@
 -- Builds on: transcript_values
 WITH points AS (
     SELECT institution, avg(gpa_value) FILTER (subject = 'CORE') AS x,
-           avg(gpa_value) FILTER (subject = 'ENGL') AS y, avg(gpa_value) FILTER (subject = 'MATH') AS z
+           avg(gpa_value) FILTER (subject = 'ENGL') AS y,
+           avg(gpa_value) FILTER (subject = 'MATH') AS z
     FROM transcript_values
     WHERE institution NOT IN ('UNKHSC', 'UNKHS1', 'UNKHS2', 'UNKHS3') AND gpa_value BETWEEN 0 AND 5
     GROUP BY institution

@@ -1,4 +1,4 @@
-"""Judging models on students they have not seen. Splits always follow time."""
+"""Scoring models on students they have not seen. Splits always follow time."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ from matricula.sources.scratch import constant_table
 
 
 class Trial(NamedTuple):
-    """A GPA model to fit on ``train`` from the given factors, and to judge on ``test``."""
+    """A GPA model to fit on ``train`` from the given factors, and to score on ``test``."""
 
     train: DataFrame
     test: DataFrame

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matricula.operators.joins import lookup
+from matricula.operators.joins import left_join_hot, lookup
 
 
 class AssemblyError(ValueError):
@@ -32,11 +32,15 @@ class JoinKey:
 
 @dataclass(frozen=True)
 class FeatureTable:
-    """A named table of features. Its own ``rule`` overrides the keys that its schema suggests."""
+    """A named table of features. Its own ``rule`` overrides the keys that its schema suggests.
+
+    It ``is_hot`` if one of its keys has more rows than a single task should join.
+    """
 
     name: str
     rows: DataFrame
     rule: Sequence[JoinKey] = ()
+    is_hot: bool = False
 
 
 @dataclass(frozen=True)
@@ -104,19 +108,19 @@ def assemble(
         ]
         _check_new_features(table.name, features, wide)
         in_place = even and [key.table for key in keys] == [conventions.keys[0]]
-        wide = _add_features(wide, table.rows, keys, features, in_place)
+        wide = _add_features(wide, table, keys, features, in_place)
     return wide
 
 
 def _add_features(
-    wide: DataFrame, rows: DataFrame, keys: list[JoinKey], features: list[str], even: bool
+    wide: DataFrame, table: FeatureTable, keys: list[JoinKey], features: list[str], even: bool
 ) -> DataFrame:
     quoted = ("`" + feature.replace("`", "``") + "`" for feature in features)
-    narrow = rows.select(*(key.derive(key.table).alias(key.name) for key in keys), *quoted)
-    names = [key.name for key in keys]
-    if derived := {key.name: key.derive(key.base) for key in keys if key.name != key.base}:
-        return lookup(wide.withColumns(derived), narrow, names).drop(*derived)
-    return lookup(wide, narrow, names, even=even)
+    narrow = table.rows.select(*(key.derive(key.table).alias(key.name) for key in keys), *quoted)
+    derived = {key.name: key.derive(key.base) for key in keys if key.name != key.base}
+    sides = wide.withColumns(derived), narrow, [key.name for key in keys]
+    joined = left_join_hot(*sides) if table.is_hot else lookup(*sides, even=even)
+    return joined.drop(*derived)
 
 
 def _check_new_features(table: str, features: Sequence[str], wide: DataFrame) -> None:

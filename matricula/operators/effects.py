@@ -33,6 +33,8 @@ def two_way_effects(
     second: str,
     value: str,
     penalty: float,
+    *,
+    copies: str | None = None,
     tolerance: float = 1e-7,
     max_passes: int = 500,
 ) -> Effects:
@@ -40,11 +42,14 @@ def two_way_effects(
 
     A level's adjusted mean is the overall mean plus its effect, to within ``tolerance``. Give the
     factor with more levels as ``first``: the cells are stored by it, and no pass shuffles them
-    while the other factor is small enough to broadcast.
+    while the other factor is small enough to broadcast. A row counts once, or as often as its
+    column ``copies`` says.
     """
     if penalty <= 0:
         raise ValueError("the effects are unique only with a positive penalty")
-    cells = _store_cells(rows.where(all_present(first, second, value)), first, second, value)
+    usable = rows.where(all_present(first, second, value))
+    weight = F.col(copies) if copies else F.lit(1)
+    cells = _store_cells(usable.select(first, second, value, weight).toDF("a", "b", "value", "n"))
     mean = cells.agg(ratio(F.sum("total"), F.sum("n"))).first()[0] or 0.0
     cells = cells.withColumn("excess", F.col("total") - F.col("n") * mean)
 
@@ -61,10 +66,9 @@ def two_way_effects(
     return Effects(_summary(firsts, "a", first, mean), _summary(state, "b", second, mean))
 
 
-def _store_cells(rows: DataFrame, first: str, second: str, value: str) -> DataFrame:
-    cells = rows.groupBy(F.col(first).alias("a"), F.col(second).alias("b")).agg(
-        F.count("*").alias("n"), F.sum(value).alias("total")
-    )
+def _store_cells(rows: DataFrame) -> DataFrame:
+    """Per pair of levels ``a`` and ``b``: the number ``n`` and the ``total`` of its values."""
+    cells = rows.groupBy("a", "b").agg(F.expr("sum(n) AS n"), F.expr("sum(n * value) AS total"))
     spark = rows.sparkSession
     scratch = Warehouse(spark, working_folder(spark, "cells").location)
     scratch.replace("cells", cells, bucket_by=["a"])

@@ -8,6 +8,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matricula.functions.values import all_present
+from matricula.operators.unions import union_all
+
+# A key with more rows than this is too much for one task.
+HOT_KEY_ROWS = 50_000
+
 # The number of rows that `attach_blocks` aims to pack into one array.
 BLOCK_ROWS = 2_000
 
@@ -33,6 +39,22 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
+def has_hot_key(table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some complete key has too many rows for the table to be given to :func:`lookup`."""
+    sizes = table.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
+    return not sizes.where(F.col("_rows") > HOT_KEY_ROWS).isEmpty()
+
+
+def left_join_hot(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left :func:`lookup` for a ``table`` that has a hot key of its own.
+
+    Spark can split the right side only of an inner join, so unmatched rows are found separately.
+    """
+    known = table.select(*keys).distinct().withColumn("_known", F.lit(True))
+    unmatched = lookup(rows, known, keys).where("_known IS NULL").drop("_known")
+    return union_all([lookup(rows, table, keys, "inner"), unmatched])
+
+
 def attach_blocks(
     rows: DataFrame, items: DataFrame, name: str, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

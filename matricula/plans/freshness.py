@@ -1,4 +1,4 @@
-"""Which warehouse tables are due for a rebuild, judged from the log of operations on them."""
+"""Which warehouse tables are due for a rebuild, going by the log of operations on them."""
 
 from __future__ import annotations
 

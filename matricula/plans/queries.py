@@ -30,7 +30,9 @@ def subject_gpa_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_term_history(spark: SparkSession, folder: str) -> DataFrame:
     """Beginners' first-term grades with school, cluster and nation: what prior means average."""
-    return standard.history(Extracts(spark, folder))
+    data = Extracts(spark, folder)
+    cohort = standard.cohort(data)
+    return school_means.first_term_history(cohort, data.term_gpa, data.schools, data.clusters)
 
 
 def school_prior_mean(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,8 @@ from matricula.sources.scratch import stage
 
 LEVELS = ("school", "cluster", "nation")
 
+_HISTORY = (PERSON, SCHOOL, "cluster", "hs_nation", ENTRY_PERIOD, "first_term_gpa")
+
 READS = (
     "student_profile_pu",
     "frz_gpa_by_term",
@@ -45,11 +47,26 @@ def first_term_history(
 
     A grade appears once for every row that the student's school has in ``clusters``.
     """
+    rows = lookup(_first_term_grades(cohort, term_gpa, schools), clusters, [SCHOOL])
+    return rows.select(*_HISTORY)
+
+
+def weighted_history(
+    cohort: DataFrame, term_gpa: DataFrame, schools: DataFrame, clusters: DataFrame
+) -> DataFrame:
+    """:func:`first_term_history` with repeated cluster rows counted as ``copies``, not spelled out.
+
+    Statistics start from this form, whose size does not depend on how often a school is listed.
+    """
+    listings = clusters.groupBy(SCHOOL, "cluster").agg(F.count("*").alias("copies"))
+    rows = lookup(_first_term_grades(cohort, term_gpa, schools), listings, [SCHOOL])
+    return rows.select(*_HISTORY, "copies").fillna({"copies": 1})
+
+
+def _first_term_grades(cohort: DataFrame, term_gpa: DataFrame, schools: DataFrame) -> DataFrame:
     grades = cohorts.by_entry_period(term_gpa.where(cohorts.is_final_grade()))
-    graded = lookup(grades, with_nation(cohort, schools), [PERSON, ENTRY_PERIOD], "inner")
-    return graded.join(clusters, SCHOOL, "left").select(
-        PERSON, SCHOOL, "cluster", "hs_nation", ENTRY_PERIOD, F.col("gpa").alias("first_term_gpa")
-    )
+    grades = grades.withColumnRenamed("gpa", "first_term_gpa")
+    return lookup(grades, with_nation(cohort, schools), [PERSON, ENTRY_PERIOD], "inner")
 
 
 def with_first_term_totals(cohort: DataFrame, term_gpa: DataFrame) -> DataFrame:

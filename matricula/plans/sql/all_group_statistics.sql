@@ -9,7 +9,8 @@ WITH members AS (
     FROM members
 )
 SELECT campus, group_level, group_code, statistic_period,
-       count(DISTINCT person_uid) AS number_of_students, avg(first_term_gpa)::DOUBLE AS prior_mean
+       count(DISTINCT person_uid) AS number_of_students,
+       sum(first_term_gpa)::DOUBLE / count(first_term_gpa) AS prior_mean
 FROM moments JOIN members USING (campus, group_level, group_code)
 WHERE profile_academic_period < statistic_period
 GROUP BY ALL

@@ -4,5 +4,6 @@ SELECT DISTINCT ON (c.campus, person_uid)
        c.*, group_level, group_code, statistic_period, number_of_students, prior_mean
 FROM campus_cohorts c
 LEFT JOIN standing_statistics s
-  ON s.campus = c.campus AND s.institution = c.institution AND academic_period = profile_academic_period
+  ON s.campus = c.campus AND s.institution = c.institution
+    AND academic_period = profile_academic_period
 ORDER BY depth

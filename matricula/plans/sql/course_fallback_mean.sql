@@ -3,10 +3,12 @@ WITH members AS (
     SELECT *, unnest([1, 2, 3]) AS depth, unnest(['course', 'faculty', 'all']) AS group_level,
            unnest([course_identification, course_identification[1:4], '']) AS code
     FROM course_base
-    WHERE person_uid IS NOT NULL AND academic_period IS NOT NULL AND course_identification IS NOT NULL
+    WHERE person_uid IS NOT NULL AND academic_period IS NOT NULL
+      AND course_identification IS NOT NULL
 ), qualified AS (
     SELECT depth, code, m.academic_period, group_level,
-           count(DISTINCT person_uid) AS prior_students, avg(grade_points)::DOUBLE AS prior_mean
+           count(DISTINCT person_uid) AS prior_students,
+           sum(grade_points)::DOUBLE / count(grade_points) AS prior_mean
     FROM (SELECT DISTINCT depth, code, academic_period FROM members) m
     JOIN members e USING (depth, code)
     WHERE e.academic_period < m.academic_period

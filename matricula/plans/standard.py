@@ -29,6 +29,6 @@ def graded_cohort(data: Extracts) -> DataFrame:
     return school_means.with_first_term_totals(cohort(data), data.term_gpa)
 
 
-def history(data: Extracts) -> DataFrame:
-    """See :func:`matricula.plans.school_means.first_term_history`."""
-    return school_means.first_term_history(cohort(data), data.term_gpa, data.schools, data.clusters)
+def weighted_history(data: Extracts) -> DataFrame:
+    """See :func:`matricula.plans.school_means.weighted_history`."""
+    return school_means.weighted_history(cohort(data), data.term_gpa, data.schools, data.clusters)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 from matricula.codes import COURSE, ENTRY_PERIOD, PERIOD, PERSON
 from matricula.functions.periods import short_year
 from matricula.operators.assembly import Conventions, FeatureTable, JoinKey, assemble
+from matricula.operators.joins import has_hot_key
 from matricula.operators.unions import union_all
 from matricula.plans import standard
 from matricula.plans.cohorts import entrants
@@ -18,7 +18,7 @@ from matricula.plans.demographics import demographic_indicators
 from matricula.plans.labels import graded
 from matricula.plans.school_means import SchoolHistory
 from matricula.sources import Extracts
-from matricula.sources.schemas import SOURCE_KEYS
+from matricula.sources.schemas import EXTERNAL_FEATURE_TABLES, SOURCE_KEYS
 
 # Join keys, and the names of identifiers and raw person details, which no model may see.
 CONVENTIONS = Conventions(
@@ -34,9 +34,20 @@ JOIN_RULES = {
 }
 
 
-def feature_table(name: str, rows: DataFrame) -> FeatureTable:
-    """A named table together with its own join rule, if it has one."""
-    return FeatureTable(name, rows, JOIN_RULES.get(name, ()))
+def feature_tables(tables: Mapping[str, DataFrame]) -> list[FeatureTable]:
+    """The named tables, each with its own join rule if it has one.
+
+    Nothing limits how often another office repeats a person, so its tables are counted first.
+    """
+    return [
+        FeatureTable(
+            name,
+            rows,
+            JOIN_RULES.get(name, ()),
+            is_hot=name in EXTERNAL_FEATURE_TABLES and has_hot_key(rows, [PERSON]),
+        )
+        for name, rows in tables.items()
+    ]
 
 
 def with_features(
@@ -46,7 +57,7 @@ def with_features(
 
     Say that the base is ``even`` if no person can hold a large share of it; this saves shuffles.
     """
-    return assemble(base, starmap(feature_table, tables.items()), CONVENTIONS, even)
+    return assemble(base, feature_tables(tables), CONVENTIONS, even)
 
 
 def student_features(extracts: Extracts) -> dict[str, DataFrame]:

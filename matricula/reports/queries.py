@@ -60,4 +60,4 @@ def school_marking_scales(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_homogeneity(spark: SparkSession, folder: str) -> DataFrame:
     """Whether clusters are a sound fallback: how much GPA varies between their schools."""
-    return schools.cluster_homogeneity(standard.history(Extracts(spark, folder)))
+    return schools.cluster_homogeneity(standard.weighted_history(Extracts(spark, folder)))

@@ -77,7 +77,7 @@ def marking_scales(transcripts: DataFrame) -> DataFrame:
 
 
 def cluster_homogeneity(history: DataFrame) -> DataFrame:
-    """Per cluster, the variance of first-term GPAs in all and within its schools.
+    """Per cluster of a weighted history, the variance of its GPAs in all and within its schools.
 
     The closer the two, the better the cluster's mean stands in for a school's. Both come from the
     schools' moments: the total is the variance within schools plus that between their means.
@@ -85,7 +85,7 @@ def cluster_homogeneity(history: DataFrame) -> DataFrame:
     rows = history.where(all_present("cluster", "first_term_gpa"))
     schools = rows.groupBy("cluster", SCHOOL).agg(
         F.count_distinct(PERSON).alias("students"),
-        F.count("*").alias("n"),
+        F.sum("copies").alias("n"),
         exact_mean("first_term_gpa").alias("mean"),
         F.var_pop("first_term_gpa").alias("variance"),
     )

@@ -5,7 +5,8 @@ WITH latest AS (
     WHERE academic_study_value = 'UG' AND gpa_type = 'I' AND gpa IS NOT NULL
     ORDER BY posted_at DESC NULLS LAST, gpa DESC
 )
-SELECT academic_period, count(*) AS students, avg(abs(c.gpa - f.gpa))::DOUBLE AS mean_abs_change,
+SELECT academic_period, count(*) AS students,
+       sum(abs(c.gpa - f.gpa))::DOUBLE / count(*) AS mean_abs_change,
        count(*) FILTER (c.gpa <= 2 AND f.gpa <= 2) AS both_probation,
        count(*) FILTER (c.gpa <= 2 AND f.gpa > 2) AS census_only,
        count(*) FILTER (c.gpa > 2 AND f.gpa <= 2) AS term_end_only

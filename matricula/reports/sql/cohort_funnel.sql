@@ -16,7 +16,8 @@ WITH stages AS (
 )
 SELECT * FROM stages PIVOT (
     count(person_uid) FOR stage IN (
-        'enrolled', 'undergraduate', 'first_time', 'entrants', 'labelled', 'beginners', 'with_school'
+        'enrolled', 'undergraduate', 'first_time', 'entrants', 'labelled', 'beginners',
+        'with_school'
     )
 )
 WHERE profile_academic_period IS NOT NULL

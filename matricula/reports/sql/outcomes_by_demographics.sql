@@ -12,7 +12,8 @@ SELECT coalesce(a.citizenship_ind, '(all)') AS citizenship_ind,
        coalesce(a.gender, '(all)') AS gender,
        coalesce(a.reporting_ethnicity_code, '(all)') AS reporting_ethnicity_code,
        count(DISTINCT person_uid) AS persons, count(*) AS label_rows,
-       avg(first_term_term_gpa)::DOUBLE AS mean_gpa, avg(probation_ind) AS probation_rate
+       sum(first_term_term_gpa)::DOUBLE / count(first_term_term_gpa) AS mean_gpa,
+       avg(probation_ind) AS probation_rate
 FROM first_term_labels JOIN attributes a USING (person_uid)
 WHERE first_term_term_gpa IS NOT NULL
 GROUP BY CUBE (a.citizenship_ind, a.gender, a.reporting_ethnicity_code)

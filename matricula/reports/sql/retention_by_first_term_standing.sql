@@ -8,7 +8,8 @@ WITH entrants AS (
     WHERE regexp_full_match(profile_academic_period, '[0-9]{6}')
     GROUP BY ALL
 ), later AS (
-    SELECT e.*, TRY_CAST(p.profile_academic_period AS INT) - TRY_CAST(e.profile_academic_period AS INT) AS gap
+    SELECT e.*, TRY_CAST(p.profile_academic_period AS INT)
+                - TRY_CAST(e.profile_academic_period AS INT) AS gap
     FROM entrants e JOIN student_profile_pu p USING (person_uid)
     WHERE regexp_full_match(p.profile_academic_period, '[0-9]{6}')
 )

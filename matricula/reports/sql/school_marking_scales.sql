@@ -4,10 +4,12 @@ SELECT DISTINCT ON (institution)
        institution, (sum(n) OVER (PARTITION BY institution))::BIGINT AS marks, scale,
        n / marks AS share_on_scale
 FROM (
-    SELECT institution, CASE WHEN gpa_value > 10 THEN 100 WHEN gpa_value > 5 THEN 10 ELSE 4 END AS scale,
+    SELECT institution,
+           CASE WHEN gpa_value > 10 THEN 100 WHEN gpa_value > 5 THEN 10 ELSE 4 END AS scale,
            count(*) AS n
     FROM transcript_values
-    WHERE institution NOT IN ('UNKHSC', 'UNKHS1', 'UNKHS2', 'UNKHS3') AND gpa_value BETWEEN 0 AND 100
+    WHERE institution NOT IN ('UNKHSC', 'UNKHS1', 'UNKHS2', 'UNKHS3')
+      AND gpa_value BETWEEN 0 AND 100
     GROUP BY ALL
 )
 ORDER BY n DESC, scale

@@ -1,3 +1,4 @@
+-- Each beginner's school, cluster and nation mean, and the first of them that exists.
 -- Builds on: hierarchical_prior_mean, carry_forward_means
 SELECT person_uid, c.hs_inst_gpa AS school_mean, cluster_inst_gpa AS cluster_mean,
        nation_inst_gpa AS nation_mean, p.hs_inst_gpa

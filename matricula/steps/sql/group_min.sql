@@ -1,3 +1,4 @@
+-- Each beginner's earliest period as one.
 -- Builds on: first_time_rows
 SELECT DISTINCT ON (person_uid) person_uid, profile_academic_period
 FROM first_time_rows

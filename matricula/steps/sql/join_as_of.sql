@@ -1,3 +1,4 @@
+-- Every registration with the student's best overall GPA of the latest period up to its own.
 SELECT r.person_uid, academic_period, course_identification, gpa_period, overall_gpa
 FROM course_base r
 ASOF LEFT JOIN (

@@ -1,3 +1,4 @@
+-- Registrations with a table keyed by person and one keyed by period, each joined by schema.
 -- Builds on: school_context
 SELECT * EXCLUDE (registered_on, grade_points)
 FROM course_base

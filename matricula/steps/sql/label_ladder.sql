@@ -1,3 +1,4 @@
+-- Every term GPA with its eight threshold flags, which are 0 where the GPA is unknown.
 SELECT person_uid, academic_period, gpa,
        ((gpa < 2.25) IS TRUE)::INT AS gpa_225_ind,
        ((gpa < 2.5) IS TRUE)::INT AS gpa_25_ind,

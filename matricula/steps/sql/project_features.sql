@@ -1,2 +1,3 @@
+-- The columns of the school context table that a model may see.
 -- Builds on: school_context
 SELECT * EXCLUDE (person_uid) FROM school_context

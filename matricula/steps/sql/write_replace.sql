@@ -1,2 +1,3 @@
+-- Save all earlier education, then replace the table with its own high-school rows.
 -- Builds on: high_school_rows
 SELECT * FROM high_school_rows

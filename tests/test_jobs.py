@@ -208,7 +208,7 @@ def test_a_label_update_rewrites_nothing_and_applies_once(spark, warehouse):
 
 
 def test_intakes_apply_once_and_only_in_order(messy, warehouse):
-    history = stage(standard.history(messy), "test")
+    history = stage(standard.weighted_history(messy), "test")
     is_late = F.col("profile_academic_period") >= "201810"
     incremental.add_intakes(warehouse, history.where(is_late), "late")
     saved = incremental.saved_prior_stats(warehouse).collect()

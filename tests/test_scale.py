@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matricula.catalog import all_queries
 from matricula.operators.joins import lookup
+from matricula.plans import standard
 from matricula.plans.labels import first_term_labels
 from matricula.plans.school_means import SchoolHistory
 from matricula.plans.schools import core_gpa
@@ -89,6 +90,23 @@ def test_an_assembly_splits_a_hot_person_in_every_join(spark, warehouse, setting
     assert plan_of(total).count("skew=true") == 2
 
 
+def test_an_assembly_splits_a_person_whom_another_office_repeats(spark, settings):
+    settings(AS_IF_LARGE)
+    labels = spark.range(3_000).selectExpr("nullif(id, 7) AS person_uid")
+    context = with_hot_key(spark, "person_uid")
+    figures = "count(*)", "count(n)", "sum(n)", "sum(person_uid)"
+    total = with_features(labels, {"hs_context_features": context}).selectExpr(*figures)
+    plain = labels.join(context, "person_uid", "left").selectExpr(*figures)
+    assert total.collect() == plain.collect()
+    assert "skew=true" in plan_of(total) and "skew=true" not in plan_of(plain)
+
+
+def test_statistics_do_not_grow_with_repeated_cluster_rows(messy):
+    repeated = messy.clusters.withColumn("copy", F.expr("explode(sequence(1, 1000))"))
+    crowded = standard.weighted_history(messy.with_tables(high_school_clusters=repeated))
+    assert crowded.count() == standard.weighted_history(messy).count()
+
+
 def test_top_schools_are_limited_before_they_are_shuffled_by_period(spark, messy_folder):
     plan = plan_of(LAZY_QUERIES["top_feeder_schools"](spark, messy_folder))
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
