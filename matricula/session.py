@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot key even in a chain of joins on that key, where it costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark's default, which `operators.joins.lookup` relies on to get joins that can be split.
+    "spark.sql.requireAllClusterKeysForCoPartition": "true",
     # Streams keep state per person for ever, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -38,6 +38,11 @@ def probation_model(split):
     return learners.fit_probation_model(split[0])
 
 
+@pytest.fixture(params=["sample_folder", "messy_folder"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def frame(folder, sql):
     with duckdb_over(folder) as connection:
         return connection.execute(sql).df()
@@ -176,9 +181,7 @@ def test_the_advising_list_covers_the_incoming_cohort(spark, sample_folder, rows
     assert advice.predicted_gpa[core <= 5].corr(core[core <= 5]) > 0.6
 
 
-@pytest.mark.parametrize("extracts", ["sample_folder", "messy_folder"])
-def test_the_regression_equals_least_squares_on_the_same_rows(spark, request, extracts):
-    folder = request.getfixturevalue(extracts)
+def test_the_regression_equals_least_squares_on_the_same_rows(spark, folder):
     terms = ["intercept", "hs_core_gpa", "hs_inst_gpa", "hs_gpa_vs_hs_inst_gpa_diff"]
     data = frame(
         folder,
@@ -208,9 +211,7 @@ def test_least_squares_gives_no_estimate_that_is_not_determined(spark, points):
     assert_same_rows(fit.select("coefficient", "std_error"), [(None, None)] * 3)
 
 
-@pytest.mark.parametrize("extracts", ["sample_folder", "messy_folder"])
-def test_school_and_period_effects_are_at_the_minimum(spark, request, extracts):
-    folder = request.getfixturevalue(extracts)
+def test_school_and_period_effects_are_at_the_minimum(spark, folder):
     history = frame(folder, definition("first_term_history")).dropna(subset="first_term_gpa")
     fit = queries.school_period_effects(spark, folder).toPandas().set_index(["effect_kind", "code"])
     mean = history.first_term_gpa.mean()
@@ -223,9 +224,7 @@ def test_school_and_period_effects_are_at_the_minimum(spark, request, extracts):
         assert (slope / (fit.row_count[kind] + 25)).abs().max() < 1e-7
 
 
-@pytest.mark.parametrize("extracts", ["sample_folder", "messy_folder"])
-def test_adjusted_grades_equal_plain_alternation_run_to_the_end(spark, request, extracts):
-    folder = request.getfixturevalue(extracts)
+def test_adjusted_grades_equal_plain_alternation_run_to_the_end(spark, folder):
     sql = "SELECT person_uid, course_identification, grade_points FROM course_base"
     marks = frame(folder, sql).dropna()
     person, persons = marks.person_uid.factorize()
