@@ -68,10 +68,14 @@ class Folder:
 
     def write_text(self, relative: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
+        self.write_bytes(relative, text.encode())
+
+    def write_bytes(self, relative: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = f"{relative}.draft"
         stream = self._files.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, relative)
