@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from matricula.operators.joins import lookup
-from matricula.sources.scratch import stage
+from matricula.sources.scratch import Passes
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -19,12 +19,13 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("high"), F.least(left, right).alias("low")
     )
-    links = stage(links, "links")
+    passes = Passes("links")
+    links = passes.store(links)
     while True:
         progress = Observation()
         rewired = _small_star(_large_star(links))
         observed = rewired.observe(progress, F.count_if("moved").alias("moved"))
-        links = stage(observed.drop("moved"), "links")
+        links = passes.store(observed.drop("moved"))
         if not progress.get["moved"]:
             return links.selectExpr("high AS node", "low AS root")
 

@@ -58,6 +58,35 @@ def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         folder.discard()
 
 
+class Passes:
+    """The state of a loop, of which only the latest pass stays stored.
+
+    Used as a context, that last pass is removed as well at the end of the block.
+    """
+
+    def __init__(self, purpose: str):
+        self._purpose = purpose
+        self._latest: TemporaryFolder | None = None
+
+    def __enter__(self) -> Passes:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self._replace(None)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`stage`. The pass before, which ``rows`` may read, is removed afterwards."""
+        folder = working_folder(rows.sparkSession, self._purpose)
+        stored = _copy_to(folder, rows)
+        self._replace(folder)
+        return stored
+
+    def _replace(self, folder: TemporaryFolder | None) -> None:
+        if self._latest:
+            self._latest.discard()
+        self._latest = folder
+
+
 def _copy_to(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder.path("rows"))
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path("rows"))
