@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from matricula.llm.text import WORD, doc_id, text_of
 from matricula.operators.joins import lookup
-from matricula.sources.scratch import stage, staged
+from matricula.sources.scratch import Passes, stage, staged
 
 # Ranks are integers of three 16-bit digits, so a source's histogram has at most 65,536 rows.
 _DIGIT_BITS = 16
@@ -116,9 +116,10 @@ def _plan(units: DataFrame, recipe: Recipe) -> DataFrame:
         remainder.alias("missing"),
         F.lit(0).cast("long").alias("cutoff"),
     )
+    passes = Passes("mix-plan")
     for shift in range(_RANK_BITS - _DIGIT_BITS, -1, -_DIGIT_BITS):
-        plan = _with_next_digit(units, stage(plan, "mix-plan"), shift)
-    return stage(plan, "mix-plan")
+        plan = _with_next_digit(units, passes.store(plan), shift)
+    return passes.store(plan)
 
 
 def _with_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +15,24 @@ from matricula.llm.mixing import Recipe, allocate_copies
 from matricula.llm.quality import judge_quality
 from matricula.llm.simhash import group_near_copies
 from matricula.llm.spans import span_summary
+from matricula.llm.substring_dedup import drop_repeated_passages
+from matricula.llm.token_output import read_tokens, write_tokens
+from matricula.llm.tokenizing import Encoding
+from matricula.llm.warc import read_warc, write_warc
+from matricula.sources.scratch import working_folder
 
 # Half as many words again as the corpus has, with no document more than twice.
 STANDARD_MIX = Recipe(weights=(5, 2, 1), volume=1.5, max_copies=2)
 
+# The table of pages does not say when they were fetched.
+UNKNOWN_CAPTURE_TIME = datetime(1970, 1, 1)
+
+
+def standard_encoding(tokenizer_folder: str | None = None) -> Encoding:
+    """The word-level BPE tokenizer of a folder, by default ``TOKENIZER_DIR``, with end id 1."""
+    path = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return Encoding.load(path, end_id=1, by_word=True)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet file or folder ``<name>.parquet``."""
@@ -33,6 +50,20 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return allocate_copies(read_table(spark, folder, "documents"), STANDARD_MIX)
 
 
+def token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents written as token files, and each one's place and checksum as read back."""
+    output = working_folder(spark, "tokens").location
+    write_tokens(read_table(spark, folder, "documents"), output, standard_encoding())
+    return read_tokens(spark, output, with_ids=False)
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The pages written as WARC files, and each one's record as read back."""
+    output = working_folder(spark, "archive").location
+    write_warc(read_table(spark, folder, "pages"), output, UNKNOWN_CAPTURE_TIME)
+    return read_warc(spark, output, with_payload=False)
+
+
 def common_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines of each document are boilerplate, and a digest of what remains."""
     cleaned = drop_common_lines(read_table(spark, folder, "documents"))
@@ -51,6 +82,13 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage, and a digest of the others."""
+    cleaned = drop_repeated_passages(read_table(spark, folder, "documents"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
 def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds credentials."""
     found = secret_scan.find_secrets(read_table(spark, folder, "documents"))

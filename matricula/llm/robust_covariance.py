@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from matricula.operators.joins import lookup
-from matricula.sources.scratch import stage
+from matricula.sources.scratch import Passes
 
 # Coordinates are added up as whole thousandths, whose sums do not depend on the order of the rows.
 _RESOLUTION = 1000
@@ -45,13 +45,14 @@ def fit_robust_covariance(
     """
     if not 0.5 <= support <= 1 or min(noise) <= 0 or tolerance <= 0:
         raise ValueError("support must be from 0.5 to 1, and noise and tolerance positive")
-    estimates = stage(_start(vectors, noise, min_vectors), "covariances")
+    passes = Passes("covariances")
+    estimates = passes.store(_start(vectors, noise, min_vectors))
     while True:
         progress = Observation()
         improved = _concentrate(vectors, estimates, noise, support).observe(
             progress, F.count_if(F.col("gain") > tolerance).alias("moving")
         )
-        estimates = stage(improved.drop("gain"), "covariances")
+        estimates = passes.store(improved.drop("gain"))
         if not progress.get["moving"]:
             return estimates
 
