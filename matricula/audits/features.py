@@ -29,8 +29,8 @@ def join_audit(labels: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _join_figures(labels: DataFrame, table: FeatureTable) -> DataFrame:
     keys = {f"key_{n}": key for n, key in enumerate(CONVENTIONS.join_keys(labels, table))}
-    wanted = labels.groupBy(*(key.derive(key.base).alias(name) for name, key in keys.items()))
-    offered = table.rows.groupBy(*(key.derive(key.table).alias(name) for name, key in keys.items()))
+    wanted = labels.groupBy(*(key.of_base(key.base).alias(n) for n, key in keys.items()))
+    offered = table.rows.groupBy(*(key.of_table(key.table).alias(n) for n, key in keys.items()))
     counts = wanted.agg(F.count("*").alias("n")).join(
         offered.agg(F.count("*").alias("matches")), list(keys), "left"
     )

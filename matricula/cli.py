@@ -7,8 +7,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.sql import SparkSession
+
 from matricula.catalog import all_queries
-from matricula.jobs import loading, model_input, refresh
+from matricula.jobs import catalog_build, cleaning, incremental, loading, model_input, refresh
+from matricula.jobs.configuration import Configuration
 from matricula.jobs.model_input import Snapshot
 from matricula.models import jobs as model_jobs
 from matricula.session import start_session
@@ -26,7 +29,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("matricula").setLevel(logging.INFO)
     try:
         options.command(options)
-    except ValueError as refusal:
+    except (ValueError, LookupError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
 
 
@@ -43,11 +46,23 @@ def _build(options: argparse.Namespace) -> None:
         model=options.model,
     )
     if options.database:
+        saved = Warehouse(rows.sparkSession, options.warehouse)
         output = Warehouse(rows.sparkSession, options.publish_to or options.warehouse)
         output.expose(snapshot.name(), options.database)
+        for table in snapshot.own_tables:
+            saved.expose(table, options.database)
     print(f"published {snapshot.name()} with {rows.count()} rows")
 
 
+def _publish(options: argparse.Namespace) -> None:
+    """Build the model of a configuration file from catalog tables into catalog tables."""
+    configuration = Configuration.read(options.config)
+    snapshot = configuration.snapshot(options.sources, options.run_date)
+    sources, schema = configuration.tables, options.schema
+    for table in catalog_build.build_into_schema(_session(), sources, schema, snapshot):
+        print(f"published {schema}.{table}")
+
+
 def _rebuild(options: argparse.Namespace) -> None:
     """Rebuild all tables for the day and publish; run it again to resume after a stop."""
     snapshot = _snapshot(options)
@@ -75,6 +90,25 @@ def _load(options: argparse.Namespace) -> None:
     loading.column_profile(copies).show(SHOWN_ROWS, truncate=False)
 
 
+def _clean(options: argparse.Namespace) -> None:
+    """Store the raw extracts without misspelled codes, null keys or repeats."""
+    cleaning.clean_sources(*_workspace(options)).show(SHOWN_ROWS, truncate=False)
+
+
+def _update(options: argparse.Namespace) -> None:
+    """Add the labels of newly posted grades to the saved label table, once per batch."""
+    extracts, warehouse = _workspace(options)
+    postings = Extracts(extracts.spark, options.postings).term_gpa
+    incremental.add_labels(warehouse, extracts.profile, postings, options.batch)
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Rewrite tables that have had many updates, while nothing else is writing them."""
+    warehouse = Warehouse(_session(), options.warehouse)
+    for table in options.tables:
+        print(f"compacted {table}" if warehouse.compact(table) else f"{table} has had no updates")
+
+
 def _advise(options: argparse.Namespace) -> None:
     """Train and save the GPA model, and publish predictions for one period's entrants."""
     advice = model_jobs.publish_advising_list(
@@ -97,7 +131,7 @@ def _stream(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a ready-made query, and show its first rows or write all of them."""
-    result = all_queries()[options.name](start_session(), options.extracts)
+    result = all_queries()[options.name](_session(), options.extracts)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -110,8 +144,13 @@ def _list(options: argparse.Namespace) -> None:
         print(f"{name:34}{query.__doc__.splitlines()[0]}")
 
 
+def _session() -> SparkSession:
+    """The session of a program that calls :func:`main`, unchanged, or else a new one."""
+    return SparkSession.getActiveSession() or start_session()
+
+
 def _extracts(options: argparse.Namespace) -> Extracts:
-    return Extracts(start_session(), options.extracts)
+    return Extracts(_session(), options.extracts)
 
 
 def _workspace(options: argparse.Namespace) -> tuple[Extracts, Warehouse]:
@@ -130,7 +169,12 @@ def _parser() -> argparse.ArgumentParser:
         "--inbox": {"required": True, "help": "folder with one subfolder of files per extract"},
         "--every": {"help": "keep running with this interval, such as '5 minutes'"},
         "--publish-to": {"help": "folder for the training table, if not the warehouse"},
-        "--database": {"help": "catalog database in which to show the training table as a view"},
+        "--database": {"help": "catalog database in which to register all tables of the build"},
+        "tables": {"nargs": "+", "metavar": "TABLE"},
+        "--config": {"required": True, "help": "JSON file with the model's tables and groups"},
+        "--schema": {"required": True, "help": "catalog schema for the resulting tables"},
+        "--postings": {"required": True, "help": "folder with the new frz_gpa_by_term.parquet"},
+        "--batch": {"required": True, "help": "name under which the update is applied once"},
         "--extracts": {"required": True, "help": "folder with one <table>.parquet per extract"},
         "--warehouse": {"required": True, "help": "folder that holds the saved tables"},
         "--sources": {"nargs": "+", "default": ["XYZ"], "help": "feature groups, in order"},
@@ -144,10 +188,14 @@ def _parser() -> argparse.ArgumentParser:
     snapshot = [*places, "--sources", "--model", "--run-date"]
     commands = {
         "build": (_build, [*snapshot, "--wait-days", "--publish-to", "--database"]),
+        "publish": (_publish, ["--config", "--schema", "--sources", "--run-date"]),
         "rebuild": (_rebuild, snapshot),
         "score": (_score, [*snapshot, "--period"]),
         "refresh": (_refresh, [*places, "--run-date", "--wait-days"]),
         "load": (_load, places),
+        "clean": (_clean, places),
+        "update": (_update, [*places, "--postings", "--batch"]),
+        "compact": (_compact, ["tables", "--warehouse"]),
         "advise": (_advise, [*places, "--period", "--model", "--run-date"]),
         "tune": (_tune, [*places, "--period"]),
         "stream": (_stream, ["stream", *places, "--inbox", "--every"]),

@@ -30,9 +30,3 @@ def gpa_number(column: str) -> Column:
 def is_unreadable(column: str) -> Column:
     """True for text that is present but is no GPA. A null is missing, not unreadable."""
     return F.isnotnull(column) & F.isnull(gpa_number(column))
-
-
-def strict_gpa_number(column: str) -> Column:
-    """Like :func:`gpa_number`, but unreadable text fails the job with an error that quotes it."""
-    complaint = F.format_string(f"unreadable GPA text in {column}: '%s'", column)
-    return F.coalesce(gpa_number(column), F.when(F.isnotnull(column), F.raise_error(complaint)))

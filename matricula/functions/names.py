@@ -18,6 +18,11 @@ def split_qualified(name: Column) -> tuple[Column, Column]:
     return F.get(parts, 0), F.get(parts, 1)
 
 
+def quoted(name: str) -> str:
+    """A name as Spark SQL takes it literally, dots and all."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def date_stamp(day: str) -> Column:
     """A date as it appears in dated table names, such as ``05_Mar_2020``."""
     return F.date_format(day, "dd_MMM_yyyy")

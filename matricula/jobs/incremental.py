@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matricula.codes import ENTRY_PERIOD, MIN_SUPPORT, PERSON, SCHOOL
 from matricula.functions.values import all_present
-from matricula.jobs.tables import quarantine_of
+from matricula.jobs.tables import LABEL_TABLE, quarantine_of
 from matricula.operators import prior
 from matricula.operators.fallback import GROUP
 from matricula.operators.records import greatest_per_key
@@ -22,11 +22,10 @@ from matricula.sources import Warehouse
 from matricula.sources.schemas import SOURCE_KEYS
 
 CURRENT_TERM_GPA = "current_term_gpa"
-RUNNING_LABELS = "running_labels"
 PRIOR_STATS = "prior_stats"
 
 GRADE_KEY = SOURCE_KEYS["frz_gpa_by_term"]
-_GRADE_PRECEDENCE = ("posted_at", "gpa", "id")
+GRADE_PRECEDENCE = ("posted_at", "gpa", "id")
 
 
 def merge_grades(warehouse: Warehouse, postings: DataFrame, batch: str) -> None:
@@ -37,9 +36,9 @@ def merge_grades(warehouse: Warehouse, postings: DataFrame, batch: str) -> None:
     """
     complete = all_present(*GRADE_KEY)
     rivals = postings.where(complete).select(*GRADE_KEY, "id", "gpa", "posted_at")
-    winners = greatest_per_key(rivals, GRADE_KEY, _GRADE_PRECEDENCE)
+    winners = greatest_per_key(rivals, GRADE_KEY, GRADE_PRECEDENCE)
     if warehouse.exists(CURRENT_TERM_GPA):
-        rank = F.struct(*_GRADE_PRECEDENCE)
+        rank = F.struct(*GRADE_PRECEDENCE)
         stored = warehouse.read(CURRENT_TERM_GPA).select(*GRADE_KEY, rank.alias("stored_rank"))
         # An inner join lets Spark broadcast a small batch and merely scan the stored table.
         beaten = stored.join(winners, list(GRADE_KEY)).where(F.col("stored_rank") >= rank)
@@ -53,13 +52,19 @@ def merge_grades(warehouse: Warehouse, postings: DataFrame, batch: str) -> None:
 
 
 def add_labels(warehouse: Warehouse, profile: DataFrame, postings: DataFrame, batch: str) -> None:
-    """Append the label rows that newly posted grades give, leaving the stored ones as they are.
+    """Append the rows that newly posted grades give to the label table, for the next publication.
 
-    ``from_update`` is false for the rows of the batch that creates the table and true afterwards.
+    The stored rows stay as they are, and the new ones are stored by person like them.
     """
-    labels = first_term_labels(profile, postings)
-    marked = labels.withColumn("from_update", F.lit(warehouse.exists(RUNNING_LABELS)))
-    warehouse.append(RUNNING_LABELS, marked, batch=batch)
+    if not warehouse.exists(LABEL_TABLE):
+        raise LookupError(f"build {LABEL_TABLE} in {warehouse.location} before updating it")
+    warehouse.append(LABEL_TABLE, first_term_labels(profile, postings), batch=batch)
+
+
+def labels_by_origin(warehouse: Warehouse) -> DataFrame:
+    """The label table, with ``from_update`` true for rows added since it was last written whole."""
+    built, added = warehouse.read_apart(LABEL_TABLE)
+    return union_all([built, added.withColumn("from_update", F.lit(True))]).fillna(False)
 
 
 def add_intakes(warehouse: Warehouse, history: DataFrame, batch: str) -> None:

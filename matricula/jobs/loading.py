@@ -7,8 +7,8 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.codes import PERSON
 from matricula.functions.gpa_text import gpa_number, is_unreadable
+from matricula.jobs.tables import storage_key
 from matricula.operators.unions import union_all
 from matricula.parallel import map_concurrently
 from matricula.sources import Extracts, Warehouse
@@ -35,7 +35,7 @@ def load_sources(
 
     def load(table: str) -> DataFrame:
         rows = extracts.table(table)
-        warehouse.replace(table, rows, bucket_by=[PERSON] if PERSON in rows.columns else [])
+        warehouse.replace(table, rows, bucket_by=storage_key(rows))
         return warehouse.read(table)
 
     return dict(zip(tables, map_concurrently(extracts.spark, load, tables)))

@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from matricula.codes import PERSON
 from matricula.functions.names import dated_name
 from matricula.jobs import refresh
-from matricula.jobs.tables import TABLE_JOBS, build_table, build_tables, check_inputs
-from matricula.operators.assembly import assemble
+from matricula.jobs.tables import (
+    LABEL_TABLE,
+    TABLE_JOBS,
+    Jobs,
+    build_table,
+    build_tables,
+    check_inputs,
+    storage_key,
+)
+from matricula.operators.assembly import JoinKey
 from matricula.plans.calendar import posted_before
-from matricula.plans.training import CONVENTIONS, entrants_of, feature_tables
+from matricula.plans.training import JOIN_RULES, entrants_of, with_features
 from matricula.sources import Extracts, Warehouse
 from matricula.sources.warehouse import check_table_name
 
-LABEL_TABLE = "dep_var"
-
 # The tables of each feature group, in the order in which their columns are added.
 FEATURE_GROUPS = {
     "XYZ": ("personal_details", "hs_inst_gpa", "hs_core_gpa"),
@@ -31,14 +36,20 @@ FEATURE_GROUPS = {
 class Snapshot:
     """One day's input of a model: which feature groups it draws on, and what it is called.
 
-    A group may list tables of the warehouse as well as extracts. Making a snapshot with no
-    sources, or with an unknown or repeated one, raises ``ValueError``.
+    The labels, and the tables that a group lists, may be built by one of the ``jobs``, lie in the
+    warehouse or be extracts. ``join_rules`` override the keys that a table's schema suggests, and
+    ``exclude`` names columns that are no features. Making a snapshot with no sources, or with an
+    unknown or repeated one, raises ``ValueError``.
     """
 
     sources: Sequence[str]
     run_date: date
     model: str = "demo"
     groups: Mapping[str, Sequence[str]] = field(default_factory=FEATURE_GROUPS.copy)
+    label_table: str = LABEL_TABLE
+    jobs: Jobs = field(default_factory=TABLE_JOBS.copy)
+    join_rules: Mapping[str, Sequence[JoinKey]] = field(default_factory=JOIN_RULES.copy)
+    exclude: Sequence[str] = ()
 
     def __post_init__(self) -> None:
         if not self.sources:
@@ -52,30 +63,32 @@ class Snapshot:
     @property
     def feature_tables(self) -> list[str]:
         """The tables of the requested groups, in order. The labels are never a feature table."""
-        return [t for source in self.sources for t in self.groups[source] if t != LABEL_TABLE]
+        listed = (table for source in self.sources for table in self.groups[source])
+        return [table for table in listed if table != self.label_table]
+
+    @property
+    def tables(self) -> list[str]:
+        """The label table and the feature tables."""
+        return [self.label_table, *self.feature_tables]
 
     @property
     def own_tables(self) -> list[str]:
-        """The label table and those feature tables that this library builds."""
-        return [LABEL_TABLE, *(table for table in self.feature_tables if table in TABLE_JOBS)]
+        """Those of the tables that one of the jobs builds."""
+        return [table for table in self.tables if table in self.jobs]
+
+    def assemble(
+        self, base: DataFrame, tables: Mapping[str, DataFrame], even: bool = False
+    ) -> DataFrame:
+        """``base`` with the features of the snapshot, taken from ``tables``."""
+        features = {table: tables[table] for table in self.feature_tables}
+        unique = [t for t in self.own_tables if self.jobs[t].unique and t not in self.join_rules]
+        return with_features(base, features, unique, even, self.join_rules, self.exclude)
 
     def name(self, kind: str = "input_table") -> str:
         """The dated name, under which a rerun replaces its own day's table and no other."""
         return dated_name(self.model, kind, self.sources, self.run_date)
 
 
-def saved_features(
-    extracts: Extracts, warehouse: Warehouse, tables: Iterable[str]
-) -> dict[str, DataFrame]:
-    """The named tables from the warehouse, or from the extracts if another office keeps them."""
-    return {
-        table: warehouse.read(table)
-        if table in TABLE_JOBS or warehouse.exists(table)
-        else extracts.table(table)
-        for table in tables
-    }
-
-
 def publish(
     extracts: Extracts,
     warehouse: Warehouse,
@@ -87,9 +100,9 @@ def publish(
 
     The result goes beside the saved tables, unless another ``output`` is given.
     """
-    features = saved_features(extracts, warehouse, snapshot.feature_tables)
-    labels, even = warehouse.read(LABEL_TABLE), warehouse.is_even(LABEL_TABLE)
-    return _store(labels, features, output or warehouse, snapshot.name(), even, notes)
+    tables = _saved(extracts, warehouse, snapshot, snapshot.tables)
+    rows = snapshot.assemble(tables[snapshot.label_table], tables)
+    return _store(rows, output or warehouse, snapshot.name(), notes)
 
 
 def publish_backdated(extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot) -> DataFrame:
@@ -99,11 +112,12 @@ def publish_backdated(extracts: Extracts, warehouse: Warehouse, snapshot: Snapsh
     no saved table changes.
     """
     past = as_posted_before(extracts, snapshot.run_date)
-    graded = [t for t in snapshot.own_tables if "frz_gpa_by_term" in TABLE_JOBS[t].reads]
-    computed = {table: TABLE_JOBS[table].compute(past).rows for table in graded}
-    labels = computed.pop(LABEL_TABLE)
-    features = saved_features(extracts, warehouse, snapshot.feature_tables) | computed
-    return _store(labels, features, warehouse, snapshot.name(), even=False)
+    tables = _saved(extracts, warehouse, snapshot, snapshot.tables)
+    for table in snapshot.own_tables:
+        if "frz_gpa_by_term" in snapshot.jobs[table].reads:
+            tables[table] = snapshot.jobs[table].compute(past, snapshot.run_date).rows
+    rows = snapshot.assemble(tables[snapshot.label_table], tables)
+    return _store(rows, warehouse, snapshot.name())
 
 
 def as_posted_before(extracts: Extracts, day: date) -> Extracts:
@@ -116,7 +130,7 @@ def build_training_table(
 ) -> DataFrame:
     """Rebuild the labels and all needed feature tables from the extracts, then publish."""
     _check_external_tables(extracts, warehouse, snapshot)
-    build_tables(extracts, warehouse, snapshot.own_tables)
+    build_tables(extracts, warehouse, snapshot.own_tables, snapshot.run_date, snapshot.jobs)
     return publish(extracts, warehouse, snapshot, output)
 
 
@@ -128,26 +142,22 @@ def build_model_input(
     run_date: date,
     *,
     output: str | None = None,
-    model: str = "demo",
-    groups: Mapping[str, Sequence[str]] = FEATURE_GROUPS,
     tracked: Mapping[str, str] = refresh.TRACKED_TABLES,
+    **definition: object,
 ) -> DataFrame:
     """The daily job: refresh the stale tables at ``location``, then publish the training table.
 
     Needed tables that were never saved there are built too. Fresh ones are used as they are. The
-    training table goes to ``location`` as well, unless another ``output`` is given.
+    training table goes to ``location`` as well, unless another ``output`` is given. ``definition``
+    sets further fields of the :class:`Snapshot`, such as its ``groups``, ``jobs`` or ``join_rules``.
     """
-    snapshot = Snapshot(sources, run_date, model, groups)
-    warehouse = Warehouse(extracts.spark, location)
+    snapshot = Snapshot(sources, run_date, **definition)
+    warehouse, jobs = Warehouse(extracts.spark, location), snapshot.jobs
     _check_external_tables(extracts, warehouse, snapshot)
-    missing = {table for table in snapshot.own_tables if not warehouse.exists(table)}
-    due = [
-        verdict.qualified_name
-        for verdict in refresh.assess_tables(extracts, warehouse, run_date, wait_days, tracked)
-        if verdict.is_stale or refresh.table_of(verdict.qualified_name) in missing
-    ]
-    refresh.rebuild(extracts, warehouse, due, run_date)
-    build_tables(extracts, warehouse, missing - set(map(refresh.table_of, due)))
+    verdicts = refresh.assess_tables(extracts, warehouse, run_date, wait_days, tracked, jobs)
+    due = {refresh.table_of(verdict.qualified_name) for verdict in verdicts if verdict.is_stale}
+    due |= {table for table in snapshot.own_tables if not warehouse.exists(table)}
+    refresh.rebuild(extracts, warehouse, due, run_date, tracked, jobs)
     return publish(extracts, warehouse, snapshot, Warehouse(extracts.spark, output or location))
 
 
@@ -164,7 +174,7 @@ def resume_training_table(
     Returns the number of the run that wrote each table.
     """
     _check_external_tables(extracts, warehouse, snapshot)
-    check_inputs(extracts, snapshot.own_tables)
+    check_inputs(extracts, snapshot.own_tables, snapshot.jobs)
     steps = [*snapshot.own_tables, snapshot.name()]
     runs = {
         table: commit.notes["run"]
@@ -176,8 +186,8 @@ def resume_training_table(
     for table in steps:
         if table in runs:
             continue
-        if table in TABLE_JOBS:
-            build_table(extracts, warehouse, table, notes)
+        if table in snapshot.jobs:
+            build_table(extracts, warehouse, table, snapshot.run_date, snapshot.jobs, notes)
         else:
             publish(extracts, warehouse, snapshot, notes=notes)
         runs[table] = notes["run"]
@@ -190,32 +200,36 @@ def build_scoring_table(
 ) -> DataFrame:
     """Publish the snapshot's features for the entrants of ``period``, who need have no grades.
 
-    Saved feature tables are used as they are, so that scoring sees the values that training saw.
+    The feature tables are rebuilt first. A saved one, however young, may date from before these
+    students enrolled, and would give them no features at all.
     """
     extracts.check(["student_profile_pu"])
-    unsaved = [t for t in snapshot.feature_tables if t in TABLE_JOBS and not warehouse.exists(t)]
-    build_tables(extracts, warehouse, unsaved)
-    features = saved_features(extracts, warehouse, snapshot.feature_tables)
-    entrants = entrants_of(extracts.profile, period)
-    return _store(entrants, features, warehouse, snapshot.name("scoring_table"), even=True)
+    own = [table for table in snapshot.own_tables if table != snapshot.label_table]
+    build_tables(extracts, warehouse, own, snapshot.run_date, snapshot.jobs)
+    tables = _saved(extracts, warehouse, snapshot, snapshot.feature_tables)
+    rows = snapshot.assemble(entrants_of(extracts.profile, period), tables, even=True)
+    return _store(rows, warehouse, snapshot.name("scoring_table"))
+
+
+def _saved(
+    extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot, tables: Sequence[str]
+) -> dict[str, DataFrame]:
+    """The named tables from the warehouse, or from the extracts if another office keeps them."""
+    return {
+        table: warehouse.read(table)
+        if table in snapshot.jobs or warehouse.exists(table)
+        else extracts.table(table)
+        for table in tables
+    }
 
 
 def _store(
-    base: DataFrame,
-    features: Mapping[str, DataFrame],
-    output: Warehouse,
-    name: str,
-    even: bool,
-    notes: Mapping | None = None,
+    rows: DataFrame, output: Warehouse, name: str, notes: Mapping | None = None
 ) -> DataFrame:
-    """Assemble a table, store it by person and read it back. ``even`` describes the base."""
-    tables = feature_tables(features)
-    even = even and not any(table.is_hot for table in tables)
-    rows = assemble(base, tables, CONVENTIONS, even)
-    output.replace(name, rows, bucket_by=[PERSON], even=even, notes=notes)
+    output.replace(name, rows, bucket_by=storage_key(rows), notes=notes)
     return output.read(name)
 
 
 def _check_external_tables(extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot) -> None:
-    others = [table for table in snapshot.feature_tables if table not in TABLE_JOBS]
+    others = [table for table in snapshot.tables if table not in snapshot.jobs]
     extracts.check(table for table in others if not warehouse.exists(table))

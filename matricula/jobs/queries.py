@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matricula.audits.snapshots import compare_snapshots
-from matricula.codes import ENTRY_PERIOD, EXTRACT_DATE, INCOMING_PERIOD, PERSON
-from matricula.jobs import categories, incremental, loading, model_input, refresh
+from matricula.codes import ENTRY_PERIOD, EXTRACT_DATE, INCOMING_PERIOD, PERSON, SCHOOL
+from matricula.jobs import categories, cleaning, incremental, loading, model_input, refresh
 from matricula.jobs.model_input import Snapshot
-from matricula.jobs.tables import build_table
+from matricula.jobs.tables import LABEL_TABLE, TABLE_JOBS, build_table, build_tables
 from matricula.operators.unions import union_all
 from matricula.plans import standard
 from matricula.plans.calendar import split_at_posting
+from matricula.plans.percentiles import gpa_percentiles
 from matricula.sources import Extracts, Warehouse
 from matricula.sources.scratch import stage
 
@@ -55,6 +56,15 @@ def core_gpa(spark: SparkSession, folder: str) -> DataFrame:
     return _built(spark, folder, "hs_core_gpa")
 
 
+def school_gpa_percentile(spark: SparkSession, folder: str) -> DataFrame:
+    """Build ``hs_gpa_percentile``: a beginner's school GPA ranked among their school's earlier."""
+    data, warehouse = _workspace(spark, folder)
+    cohort = stage(standard.cohort(data).select(PERSON, ENTRY_PERIOD, SCHOOL, "hs_gpa"), "cohort")
+    ranks = gpa_percentiles(cohort).select(PERSON, "peer_count", "gpa_percentile")
+    warehouse.replace("hs_gpa_percentile", ranks, bucket_by=[PERSON], even=True)
+    return cohort.join(warehouse.read("hs_gpa_percentile"), PERSON)
+
+
 def training_table(spark: SparkSession, folder: str) -> DataFrame:
     """Build the labels and the three feature tables, and publish them as one dated table."""
     data, warehouse = _workspace(spark, folder)
@@ -74,13 +84,11 @@ def refresh_stale_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_input_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily job with both feature groups: refresh, assemble by schema and publish."""
+    """The daily job on saved tables: refresh the stale ones, assemble both groups and publish."""
+    data, warehouse = _workspace(spark, folder)
+    build_tables(data, warehouse, TABLE_JOBS)
     return model_input.build_model_input(
-        Extracts(spark, folder),
-        sources=["XYZ", "ZYX"],
-        location=Warehouse.scratch(spark).location,
-        wait_days=0,
-        run_date=EXTRACT_DATE,
+        data, ["XYZ", "ZYX"], warehouse.location, wait_days=0, run_date=EXTRACT_DATE
     )
 
 
@@ -141,6 +149,11 @@ def load_source_tables(spark: SparkSession, folder: str) -> DataFrame:
     return loading.column_profile(loading.load_sources(*_workspace(spark, folder)))
 
 
+def clean_source_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the sources without misspelled codes, null keys or repeats, and count what changed."""
+    return cleaning.clean_sources(*_workspace(spark, folder))
+
+
 def gpa_text_to_number(spark: SparkSession, folder: str) -> DataFrame:
     """Convert every hand-typed school GPA to a number, quarantining the unreadable ones."""
     return loading.convert_gpa_text(*_workspace(spark, folder))
@@ -166,9 +179,9 @@ def incremental_label_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Save the labels of older grades, then add those of this year's postings."""
     data, warehouse = _workspace(spark, folder)
     initial, update = split_at_posting(data.term_gpa, UPDATES_SINCE)
-    incremental.add_labels(warehouse, data.profile, initial, "initial")
+    build_table(data.with_tables(frz_gpa_by_term=initial), warehouse, LABEL_TABLE)
     incremental.add_labels(warehouse, data.profile, update, f"since {UPDATES_SINCE}")
-    return warehouse.read(incremental.RUNNING_LABELS)
+    return incremental.labels_by_origin(warehouse)
 
 
 def incremental_prior_stats(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.functions.names import split_qualified
-from matricula.jobs.tables import TABLE_JOBS, build_table, check_inputs
+from matricula.jobs.tables import TABLE_JOBS, Jobs, build_tables
 from matricula.parallel import map_concurrently
 from matricula.plans import freshness
 from matricula.sources import Extracts, Warehouse
@@ -48,6 +48,7 @@ def assess_tables(
     run_date: date,
     wait_days: int,
     tracked: Mapping[str, str] = TRACKED_TABLES,
+    jobs: Jobs = TABLE_JOBS,
 ) -> list[Verdict]:
     """Apply each tracked table's rule, ``age`` or ``period``, to its latest logged build.
 
@@ -55,7 +56,7 @@ def assess_tables(
     that was refreshed on ``run_date`` is never stale again that day.
     """
     for name, rule in tracked.items():
-        if rule not in ("age", "period") or table_of(name) not in TABLE_JOBS:
+        if rule not in ("age", "period") or table_of(name) not in jobs:
             raise ValueError(f"cannot track {name} by {rule}: no such job or rule")
     extracts.check(["build_log", "academic_calendar"])
     key = list(freshness.TABLE_KEY)
@@ -83,21 +84,20 @@ def assess_tables(
 
 
 def rebuild(
-    extracts: Extracts, warehouse: Warehouse, qualified_names: Sequence[str], run_date: date
+    extracts: Extracts,
+    warehouse: Warehouse,
+    tables: Iterable[str],
+    run_date: date,
+    tracked: Mapping[str, str] = TRACKED_TABLES,
+    jobs: Jobs = TABLE_JOBS,
 ) -> None:
-    """Rebuild tables side by side and log each one that finishes, even if another fails."""
-    check_inputs(extracts, map(table_of, qualified_names))
+    """Rebuild tables side by side and log each tracked one that finishes, even if another fails."""
     finished = []
-
-    def build(name: str) -> None:
-        build_table(extracts, warehouse, table_of(name))
-        finished.append(name)
-
     try:
-        map_concurrently(extracts.spark, build, qualified_names)
+        build_tables(extracts, warehouse, tables, run_date, jobs, finished.append)
     finally:
-        if finished:
-            _log_builds(warehouse, finished, run_date)
+        if logged := [name for name in tracked if table_of(name) in finished]:
+            _log_builds(warehouse, logged, run_date)
 
 
 def refresh_stale_tables(
@@ -106,11 +106,12 @@ def refresh_stale_tables(
     run_date: date,
     wait_days: int = 0,
     tracked: Mapping[str, str] = TRACKED_TABLES,
+    jobs: Jobs = TABLE_JOBS,
 ) -> DataFrame:
     """Rebuild the stale tables, leave the others alone, and report on every tracked one."""
-    verdicts = assess_tables(extracts, warehouse, run_date, wait_days, tracked)
+    verdicts = assess_tables(extracts, warehouse, run_date, wait_days, tracked, jobs)
     stale = [verdict.qualified_name for verdict in verdicts if verdict.is_stale]
-    rebuild(extracts, warehouse, stale, run_date)
+    rebuild(extracts, warehouse, set(map(table_of, stale)), run_date, tracked, jobs)
     counts = map_concurrently(extracts.spark, lambda n: warehouse.read(table_of(n)).count(), stale)
     written = dict(zip(stale, counts))
     return constant_table(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -27,22 +28,28 @@ class Output(NamedTuple):
 
 @dataclass(frozen=True)
 class TableJob:
-    """The extracts that a table is made from, how, and whether it has one row per person."""
+    """The extracts that a table is made from, and how it is computed from them on a run date.
+
+    Say that it is ``unique`` if it has one row per person; this saves shuffles.
+    """
 
     reads: tuple[str, ...]
-    compute: Callable[[Extracts], Output]
-    unique: bool = True
+    compute: Callable[[Extracts, date], Output]
+    unique: bool = False
+
+
+Jobs = Mapping[str, TableJob]
 
 
-def _labels(data: Extracts) -> Output:
+def _labels(data: Extracts, run_date: date) -> Output:
     return Output(first_term_labels(data.profile, data.term_gpa))
 
 
-def _demographics(data: Extracts) -> Output:
+def _demographics(data: Extracts, run_date: date) -> Output:
     return Output(demographic_indicators(data.person_detail))
 
 
-def _school_means(data: Extracts) -> Output:
+def _school_means(data: Extracts, run_date: date) -> Output:
     history = school_means.SchoolHistory.of(data).staged()
     unreadable = history.cohort.where("hs_gpa IS NULL AND school_gpa IS NOT NULL")
     return Output(
@@ -50,16 +57,20 @@ def _school_means(data: Extracts) -> Output:
     )
 
 
-def _core_gpa(data: Extracts) -> Output:
+def _core_gpa(data: Extracts, run_date: date) -> Output:
     core = stage(schools.core_rows(data.transcripts, schools.latest_school(data.education)), "core")
     return Output(schools.best_core_gpa(core).drop("core_rows"), core.where(is_unreadable("gpa")))
 
 
+LABEL_TABLE = "dep_var"
+
 TABLE_JOBS = {
-    "dep_var": TableJob(("student_profile_pu", "frz_gpa_by_term"), _labels, unique=False),
-    "personal_details": TableJob(("person_detail_pu",), _demographics),
-    "hs_inst_gpa": TableJob(school_means.READS, _school_means),
-    "hs_core_gpa": TableJob(("previous_education", "secondary_school_subject"), _core_gpa),
+    LABEL_TABLE: TableJob(("student_profile_pu", "frz_gpa_by_term"), _labels),
+    "personal_details": TableJob(("person_detail_pu",), _demographics, unique=True),
+    "hs_inst_gpa": TableJob(school_means.READS, _school_means, unique=True),
+    "hs_core_gpa": TableJob(
+        ("previous_education", "secondary_school_subject"), _core_gpa, unique=True
+    ),
 }
 
 
@@ -68,25 +79,49 @@ def quarantine_of(table: str) -> str:
     return f"{table}_quarantine"
 
 
-def check_inputs(extracts: Extracts, tables: Iterable[str]) -> None:
+def check_inputs(extracts: Extracts, tables: Iterable[str], jobs: Jobs = TABLE_JOBS) -> None:
     """Check the schema of every extract that the named tables are built from."""
-    extracts.check(source for table in tables for source in TABLE_JOBS[table].reads)
+    extracts.check(source for table in tables for source in jobs[table].reads)
 
 
 def build_table(
-    extracts: Extracts, warehouse: Warehouse, table: str, notes: Mapping | None = None
+    extracts: Extracts,
+    warehouse: Warehouse,
+    table: str,
+    run_date: date | None = None,
+    jobs: Jobs = TABLE_JOBS,
+    notes: Mapping | None = None,
 ) -> None:
-    """Replace one table, stored by person. Its quarantine is finished before the table is."""
-    check_inputs(extracts, [table])
-    job = TABLE_JOBS[table]
-    rows, quarantined = job.compute(extracts)
+    """Replace one table as of ``run_date``, by default today, stored by person if it has one.
+
+    Its quarantine is finished before the table is.
+    """
+    check_inputs(extracts, [table], jobs)
+    rows, quarantined = jobs[table].compute(extracts, run_date or date.today())
     if quarantined is not None:
         warehouse.replace(quarantine_of(table), quarantined)
-    warehouse.replace(table, rows, bucket_by=[PERSON], even=job.unique, notes=notes)
+    warehouse.replace(table, rows, bucket_by=storage_key(rows), even=jobs[table].unique, notes=notes)
 
 
-def build_tables(extracts: Extracts, warehouse: Warehouse, tables: Iterable[str]) -> None:
+def build_tables(
+    extracts: Extracts,
+    warehouse: Warehouse,
+    tables: Iterable[str],
+    run_date: date | None = None,
+    jobs: Jobs = TABLE_JOBS,
+    on_finished: Callable[[str], None] = lambda table: None,
+) -> None:
     """Replace several tables side by side, once the schemas of all their extracts are checked."""
     tables = list(tables)
-    check_inputs(extracts, tables)
-    map_concurrently(extracts.spark, lambda table: build_table(extracts, warehouse, table), tables)
+    check_inputs(extracts, tables, jobs)
+
+    def build(table: str) -> None:
+        build_table(extracts, warehouse, table, run_date, jobs)
+        on_finished(table)
+
+    map_concurrently(extracts.spark, build, tables)
+
+
+def storage_key(rows: DataFrame) -> list[str]:
+    """The columns by which a table is stored: the person, if it has one."""
+    return [column for column in rows.columns if column.lower() == PERSON]

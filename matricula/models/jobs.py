@@ -23,9 +23,13 @@ GPA_MODEL = "first_term_gpa"
 
 
 def graded_rows(extracts: Extracts, **more_features: DataFrame) -> DataFrame:
-    """The training rows that have a GPA, stored once for the several passes of a fit."""
+    """The training rows that have a GPA, stored once for the several passes of a fit.
+
+    Each table of ``more_features`` has one row per person.
+    """
     features = training.student_features(extracts) | more_features
-    return stage(training.with_features(graded(standard.labels(extracts)), features), "training")
+    rows = training.with_features(graded(standard.labels(extracts)), features, unique=features)
+    return stage(rows, "training")
 
 
 def finished_and_incoming(extracts: Extracts, period: str) -> tuple[DataFrame, DataFrame]:

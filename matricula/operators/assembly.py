@@ -5,10 +5,14 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matricula.functions.names import quoted
 from matricula.operators.joins import left_join_hot, lookup
 
 
@@ -18,29 +22,30 @@ class AssemblyError(ValueError):
 
 @dataclass(frozen=True)
 class JoinKey:
-    """One equality of a join, between what ``derive`` makes of a base and of a table column."""
+    """One equality of a join, between what two functions make of a base and of a table column."""
 
     base: str
     table: str
-    derive: Callable[[str], Column] = F.col
+    of_base: Callable[[str], Column] = F.col
+    of_table: Callable[[str], Column] = F.col
 
     @property
     def name(self) -> str:
         """What the compared value is called during the join."""
-        return self.base if self.derive is F.col else f"_derived_{self.base}"
+        return self.base if self.of_base is F.col else f"_derived_{self.base}_{self.table}"
 
 
 @dataclass(frozen=True)
 class FeatureTable:
     """A named table of features. Its own ``rule`` overrides the keys that its schema suggests.
 
-    It ``is_hot`` if one of its keys has more rows than a single task should join.
+    Unless it ``is_unique`` on those keys, it is joined in a form that can split a hot key of its own.
     """
 
     name: str
     rows: DataFrame
     rule: Sequence[JoinKey] = ()
-    is_hot: bool = False
+    is_unique: bool = False
 
 
 @dataclass(frozen=True)
@@ -83,7 +88,7 @@ class Conventions:
                 raise AssemblyError(f"{table.name} is keyed by {key.base}, which the base lacks")
             if key.table not in in_table:
                 raise AssemblyError(f"{table.name} lacks the column {key.table} of its join rule")
-            keys.append(JoinKey(column, key.table, key.derive))
+            keys.append(JoinKey(column, key.table, key.of_base, key.of_table))
         return keys
 
 
@@ -96,41 +101,51 @@ def assemble(
     keys or features, or a feature whose name is taken, raises :class:`AssemblyError` from the
     schemas alone, before any data is read.
 
-    Every join is open to splitting a hot key. If the base is ``even``, with no entity holding much
-    of it, joins on the entity alone forgo that and reuse the tables' buckets without a shuffle.
+    Every join with the base is open to splitting a hot key. Neighbouring unique tables with the
+    same keys are first joined to each other where they lie, so that the base is shuffled once for
+    them all. If the base is ``even``, with no entity holding much of it, it joins unique tables of
+    the entity in their buckets instead, without any shuffle of theirs.
     """
+    taken = _names(base)
+    joins = [_prepare(base, table, conventions, taken) for table in tables]
     wide = base
-    for table in tables:
-        keys = conventions.join_keys(base, table)
-        shared = {key.table for key in keys if key.table == key.base}
-        features = [
-            c for c in conventions.feature_columns(table.rows.columns) if c.lower() not in shared
-        ]
-        _check_new_features(table.name, features, wide)
-        in_place = even and [key.table for key in keys] == [conventions.keys[0]]
-        wide = _add_features(wide, table, keys, features, in_place)
+    for (keys, is_unique), alike in groupby(joins, lambda join: (join.keys, join.is_unique)):
+        names, parts = [key.name for key in keys], [join.rows for join in alike]
+        derived = {key.name: key.of_base(key.base) for key in keys if key.name != key.base}
+        wide = wide.withColumns(derived)
+        if not is_unique:
+            wide = reduce(lambda rows, part: left_join_hot(rows, part, names), parts, wide)
+        elif even and names == [conventions.keys[0]]:
+            wide = reduce(lambda rows, part: lookup(rows, part, names, even=True), parts, wide)
+        else:
+            wide = lookup(wide, reduce(lambda a, b: a.join(b, names, "full"), parts), names)
+        wide = wide.drop(*derived)
     return wide
 
 
-def _add_features(
-    wide: DataFrame, table: FeatureTable, keys: list[JoinKey], features: list[str], even: bool
-) -> DataFrame:
-    quoted = ("`" + feature.replace("`", "``") + "`" for feature in features)
-    narrow = table.rows.select(*(key.derive(key.table).alias(key.name) for key in keys), *quoted)
-    derived = {key.name: key.derive(key.base) for key in keys if key.name != key.base}
-    sides = wide.withColumns(derived), narrow, [key.name for key in keys]
-    joined = left_join_hot(*sides) if table.is_hot else lookup(*sides, even=even)
-    return joined.drop(*derived)
-
-
-def _check_new_features(table: str, features: Sequence[str], wide: DataFrame) -> None:
+class _Join(NamedTuple):
+    rows: DataFrame
+    keys: list[JoinKey]
+    is_unique: bool
+
+
+def _prepare(
+    base: DataFrame, table: FeatureTable, conventions: Conventions, taken: set[str]
+) -> _Join:
+    """Narrow a table to its compared values and its features, whose names become ``taken``."""
+    keys = conventions.join_keys(base, table)
+    shared = {key.table for key in keys if key.table == key.base}
+    features = [
+        c for c in conventions.feature_columns(table.rows.columns) if c.lower() not in shared
+    ]
     if not features:
-        raise AssemblyError(f"{table} has no feature column")
-    taken = _names(wide)
+        raise AssemblyError(f"{table.name} has no feature column")
     for feature in map(str.lower, features):
         if feature in taken:
-            raise AssemblyError(f"{table} repeats the column name {feature}")
+            raise AssemblyError(f"{table.name} repeats the column name {feature}")
         taken.add(feature)
+    compared = (key.of_table(key.table).alias(key.name) for key in keys)
+    return _Join(table.rows.select(*compared, *map(quoted, features)), keys, table.is_unique)
 
 
 def _names(rows: DataFrame) -> set[str]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from matricula.functions.values import all_present, ratio
 from matricula.operators.joins import lookup
-from matricula.sources.scratch import stage, working_folder
+from matricula.sources.scratch import Passes, working_folder
 from matricula.sources.warehouse import Warehouse
 
 
@@ -92,13 +92,15 @@ def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
             F.expr("sum(excess - n * first_effect) AS residual"),
         )
     )
-    return stage(seconds.selectExpr("*", "0D AS effect", "residual / diagonal AS direction"), "fit")
+    return seconds.selectExpr("*", "0D AS effect", "residual / diagonal AS direction")
 
 
 def _solve(
     cells: DataFrame, state: DataFrame, penalty: float, tolerance: float, max_passes: int
 ) -> DataFrame:
     """Conjugate gradients, scaled by the diagonal. One write per pass yields all inner products."""
+    passes = Passes("fit")
+    state = passes.store(state)
     for _ in range(max_passes):
         measured = Observation()
         state = _with_image(cells, state, penalty).observe(
@@ -110,7 +112,7 @@ def _solve(
             F.expr("sum(residual * image / diagonal) AS ri"),
             F.expr("sum(image * image / diagonal) AS ii"),
         )
-        state = stage(state, "fit")
+        state = passes.store(state)
         sums = measured.get
         if sums["error_bound"] <= tolerance:
             return state

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,9 +9,7 @@ from pyspark.sql import functions as F
 
 from matricula.functions.values import all_present
 from matricula.operators.unions import union_all
-
-# A key with more rows than this is too much for one task.
-HOT_KEY_ROWS = 50_000
+from matricula.session import shuffle_partitions
 
 # The number of rows that `attach_blocks` aims to pack into one array.
 BLOCK_ROWS = 2_000
@@ -39,20 +36,31 @@ def lookup(
     return rows.join(table.withColumnsRenamed(renamed), on, how).drop(*renamed.values())
 
 
-def has_hot_key(table: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether some complete key has too many rows for the table to be given to :func:`lookup`."""
-    sizes = table.where(all_present(*keys)).groupBy(*keys).agg(F.count("*").alias("_rows"))
-    return not sizes.where(F.col("_rows") > HOT_KEY_ROWS).isEmpty()
-
-
 def left_join_hot(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A left :func:`lookup` for a ``table`` that has a hot key of its own.
+    """A left :func:`lookup` for a ``table`` that may have a hot key of its own.
 
-    Spark can split the right side only of an inner join, so unmatched rows are found separately.
+    Spark can split the right side only of an inner join. So every row is first given a partner:
+    its key if the table has it, and otherwise one of a few rows of nulls that pad the table.
+    """
+    paddings = shuffle_partitions(rows.sparkSession)
+    table = table.where(all_present(*keys)).withColumn("_key", F.struct(*keys))
+    padded = union_all([table.drop(*keys), rows.sparkSession.range(paddings).toDF("_padding")])
+    padding = F.when(F.isnull("_key"), F.pmod(F.xxhash64(*keys), paddings))
+    marked = lookup(rows, table.select(*keys, "_key").distinct(), keys)
+    sides = (
+        side.withColumn("_partner", F.struct("_key", "_padding")).drop("_key", "_padding")
+        for side in (marked.withColumn("_padding", padding), padded)
+    )
+    return lookup(*sides, ["_partner"], "inner").drop("_partner")
+
+
+def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a table ``stored`` by ``keys`` that a batch has a key for.
+
+    The table is not shuffled, and the batch is reduced to its keys first. The result is as small
+    as the batch, so a :func:`lookup` in it is cheap and can split the batch's hot keys.
     """
-    known = table.select(*keys).distinct().withColumn("_known", F.lit(True))
-    unmatched = lookup(rows, known, keys).where("_known IS NULL").drop("_known")
-    return union_all([lookup(rows, table, keys, "inner"), unmatched])
+    return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def attach_blocks(
@@ -60,14 +68,15 @@ def attach_blocks(
 ) -> DataFrame:
     """Show each row all ``items``, as an array of structs in the new column ``name``.
 
-    The items are counted first. Up to ``block_rows`` of them travel to every task as a single
-    array. More are packed into several blocks of about that size, and each row is repeated once
-    per block, so callers must combine their results across blocks. No items give no rows.
+    The items are packed into blocks of about ``block_rows``, and each row is repeated once per
+    block, so callers must combine their results across blocks. No items give no rows.
     """
-    blocks = math.ceil(items.count() / block_rows)
-    packed = F.collect_list(F.struct(*items.columns)).alias(name)
-    if blocks <= 1:
-        return rows.withColumn(name, items.agg(packed).scalar()).where(F.lit(blocks == 1))
-    by_block = items.groupBy(F.pmod(F.hash(*items.columns), blocks).alias("_block")).agg(packed)
-    repeated = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    return lookup(repeated, by_block, ["_block"], "inner").drop("_block")
+    blocks = items.agg(F.greatest(F.ceil(F.count("*") / block_rows), F.lit(1))).scalar()
+    by_block = (
+        items.withColumn("_block", F.pmod(F.xxhash64(*items.columns), blocks))
+        .groupBy("_block")
+        .agg(F.collect_list(F.struct(*items.columns)).alias(name))
+    )
+    repeated = rows.withColumn("_last", blocks - 1)
+    repeated = repeated.withColumn("_block", F.explode(F.sequence(F.lit(0), "_last")))
+    return lookup(repeated, by_block, ["_block"], "inner").drop("_block", "_last")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -36,13 +37,15 @@ def find_categories(rows: DataFrame, attributes: Sequence[str]) -> Categories:
     """The non-null values of text attributes, each with a column name of its own.
 
     Names are numbered, so values that differ only in case, spaces or punctuation cannot collide.
-    Categories become columns, so more than ``spark.sql.pivotMaxValues`` of them is an error.
+    Categories become columns, so more than ``spark.sql.pivotMaxValues`` of them in one attribute
+    is an error, as it is in Spark's own pivot.
     """
     most = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     values = rows.unpivot([], list(attributes), "attribute", "category").dropna().distinct()
-    found = values.take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"{', '.join(attributes)} hold more than {most} categories to pivot")
+    found = values.take(most * len(attributes) + 1)
+    for attribute, count in Counter(row.attribute for row in found).items():
+        if count > most:
+            raise ValueError(f"{attribute} holds more than {most} categories to pivot")
     categories: dict[str, dict[str, str]] = {attribute: {} for attribute in attributes}
     for attribute, category in sorted(found):
         names = categories[attribute]

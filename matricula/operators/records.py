@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.operators.joins import lookup
@@ -48,28 +48,31 @@ def number_rows(
 ) -> DataFrame:
     """Number each key's rows 1, 2, 3 and so on by ascending ``order``, nulls last.
 
-    Equal rows are counted first, so the window sees only a key's distinct rows, each standing for
-    a run of numbers. Runs longer than ``run_rows`` are cut up and expanded by several tasks.
+    No window holds all the rows of a key. Equal rows are counted into runs of at most ``run_rows``,
+    and the runs of a key and order value are dealt into pieces by a hash. The pieces' sizes give
+    each one an offset, and every piece is then numbered by itself.
     """
-    ties = [c for c in rows.columns if c not in keys and c not in order]
-    so_far = (
-        Window.partitionBy(*keys)
-        .orderBy(*map(F.asc_nulls_last, [*order, *ties]))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    partitions = shuffle_partitions(rows.sparkSession)
+    salt = F.pmod(F.xxhash64(*rows.columns, "_skipped"), partitions).alias("_salt")
+    # Runs are tiny until they are expanded, so Spark would merge them if left to itself.
     runs = (
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
-        .withColumn("_last", F.sum("_copies").over(so_far))
-        .withColumn("_first", F.expr("_last - _copies + 1"))
-    )
-    is_long = F.col("_copies") > run_rows
-    # The pieces are few and tiny until expanded, so Spark would merge them if left to itself.
-    pieces = (
-        runs.where(is_long)
-        .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(run_rows))))
-        .withColumn("_last", F.least("_last", F.col("_first") + (run_rows - 1)))
-        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_first")
+        .withColumn("_skipped", F.expr(f"explode(sequence(0L, _copies - 1, {run_rows:d}))"))
+        .withColumn("_size", F.expr(f"least(_copies - _skipped, {run_rows:d})"))
+        .withColumn("_piece", F.struct(*keys, *order, salt))
+        .repartition(partitions, "_piece")
     )
-    numbers = F.explode(F.sequence("_first", "_last")).alias(name)
-    return runs.where(~is_long).unionByName(pieces).select(*rows.columns, numbers)
+
+    def rows_before(within: Sequence[str], by: Sequence[str]) -> Column:
+        ordered = Window.partitionBy(*within).orderBy(*map(F.asc_nulls_last, by))
+        return F.sum("_size").over(ordered) - F.col("_size")
+
+    def of_piece(*names: str) -> list[str]:
+        return [f"_piece.{name}" for name in names]
+
+    offset = rows_before(of_piece(*keys), of_piece(*order, "_salt")).alias("_offset")
+    offsets = runs.groupBy("_piece").agg(F.sum("_size").alias("_size")).select("_piece", offset)
+    before = F.col("_offset") + rows_before(["_piece"], [*rows.columns, "_skipped"])
+    numbers = F.expr("explode(sequence(_before + 1, _before + _size))").alias(name)
+    return runs.join(offsets, "_piece").withColumn("_before", before).select(*rows.columns, numbers)

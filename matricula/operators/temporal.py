@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from matricula.functions.values import all_present, or_zero
@@ -60,29 +61,43 @@ def period_grid(members: DataFrame, periods: DataFrame) -> DataFrame:
     return blocks.select(*members.columns, F.inline("_periods"))
 
 
-def calendar_days(calendar: DataFrame, period: str, start: str, end: str) -> DataFrame:
-    """One row per ``day`` that a calendar covers, both ends of a range included.
+def calendar_intervals(calendar: DataFrame, period: str, start: str, end: str) -> DataFrame:
+    """A calendar cut at its boundaries into intervals, each lasting until the next begins.
 
-    ``period`` is the greatest period that covers the day and ``periods`` counts them. Ranges that
-    lack a period or an end, or that run backwards, cover nothing.
+    ``since`` is an interval's first day as a number, ``period`` the greatest period that covers it,
+    if any, and ``periods`` counts them. A range includes both its ends. Ranges that lack a period
+    or an end, or that run backwards, cover nothing. There are at most two intervals per range.
     """
     ranges = calendar.where(F.isnotnull(period) & (F.col(start) <= F.col(end)))
-    days = ranges.select(period, F.explode(F.sequence(start, end)).alias("day")).distinct()
-    return days.groupBy("day").agg(
-        F.max(period).alias("period"), F.count("*").cast("int").alias("periods")
+    last_day = F.unix_date(end)
+    boundaries = ranges.select(
+        F.explode(F.array(F.unix_date(start), last_day + 1)).alias("since"),
+        F.struct(F.col(period).alias("period"), last_day.alias("last_day")).alias("range"),
+    ).distinct()
+    return (
+        boundaries.withColumn("begun", F.collect_set("range").over(Window.orderBy("since")))
+        .selectExpr("since", "filter(begun, range -> range.last_day >= since).period AS open")
+        .selectExpr("since", "array_max(open) AS period", "size(array_distinct(open)) AS periods")
+        .distinct()
     )
 
 
+def period_on(intervals: DataFrame, day: date) -> Column:
+    """The period of one day in :func:`calendar_intervals`, or null."""
+    begun = intervals.where(F.col("since") <= F.unix_date(F.lit(day)))
+    return begun.agg(F.max_by("period", "since")).scalar()
+
+
 def with_period_of(
-    rows: DataFrame, day: str, days: DataFrame, name: str, count_name: str | None = None
+    rows: DataFrame, day: str, intervals: DataFrame, name: str, count_name: str | None = None
 ) -> DataFrame:
-    """Add the period of the date column ``day`` as ``name``, looked up in :func:`calendar_days`.
+    """Add the period of the date column ``day`` in :func:`calendar_intervals` as ``name``.
 
-    Spelling the calendar out by day turns a range join into one hash lookup per row, and no
-    overlap can multiply rows. ``count_name`` also adds the number of matching periods.
+    Only the rows' distinct dates are placed among the intervals. Each row then needs one hash
+    lookup, and no overlap can multiply rows. ``count_name`` also adds the number of its periods.
     """
-    found = [F.col("day").alias(day), F.col("period").alias(name)]
-    if count_name is None:
-        return lookup(rows, days.select(*found), [day]).select(*rows.columns, name)
-    dated = lookup(rows, days.select(*found, F.col("periods").alias(count_name)), [day])
-    return dated.select(*rows.columns, name, or_zero(count_name).alias(count_name))
+    dated = rows.withColumn("_day", F.unix_date(day))
+    known = intervals.selectExpr("since AS _since", "period AS _period", "periods AS _periods")
+    found = as_of_join(dated, known, [], "_day", "_since")
+    count = [or_zero("_periods").alias(count_name)] if count_name else []
+    return found.select(*rows.columns, F.col("_period").alias(name), *count)

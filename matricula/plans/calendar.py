@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from matricula.codes import PERIOD
 from matricula.operators.joins import lookup
-from matricula.operators.temporal import calendar_days
+from matricula.operators.temporal import calendar_intervals
 
 
-def academic_days(calendar: DataFrame) -> DataFrame:
-    """The period of every day that lies in one; the greatest where periods overlap."""
-    return calendar_days(calendar, PERIOD, "start_date", "end_date")
+def academic_intervals(calendar: DataFrame) -> DataFrame:
+    """The stretches of days between period boundaries, each with its greatest period."""
+    return calendar_intervals(calendar, PERIOD, "start_date", "end_date")
 
 
 def with_days_after_end(rows: DataFrame, day: Column, calendar: DataFrame) -> DataFrame:

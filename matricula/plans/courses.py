@@ -11,7 +11,7 @@ from matricula.operators import prior
 from matricula.operators.joins import lookup
 from matricula.operators.records import greatest_per_key
 from matricula.operators.temporal import with_period_of
-from matricula.plans.calendar import academic_days
+from matricula.plans.calendar import academic_intervals
 
 _GROUP = ["depth", "group_code"]
 
@@ -22,8 +22,8 @@ _COURSE_LEVELS = {"all": "''", "faculty": f"substring({COURSE}, 1, 4)", "course"
 def registration_periods(courses: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each registration with the period in which it was made and the number of such periods."""
     rows = courses.select(PERSON, PERIOD, COURSE, "registered_on")
-    days = academic_days(calendar)
-    return with_period_of(rows, "registered_on", days, "registered_period", "matching_periods")
+    intervals = academic_intervals(calendar)
+    return with_period_of(rows, "registered_on", intervals, "registered_period", "matching_periods")
 
 
 def course_prior_stats(courses: DataFrame) -> DataFrame:

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matricula.operators.temporal import with_period_of
-from matricula.plans.calendar import academic_days
+from matricula.operators.temporal import period_on, with_period_of
+from matricula.plans.calendar import academic_intervals
 
 TABLE_KEY = ("schema_name", "table_name")
 
@@ -35,10 +35,9 @@ def stale_by_age(builds: DataFrame, run_date: date, wait_days: int) -> DataFrame
 
 def stale_by_period(builds: DataFrame, calendar: DataFrame, run_date: date) -> DataFrame:
     """Add ``build_period``, ``current_period`` and ``is_stale``: both are known and differ."""
-    days = academic_days(calendar)
-    current = days.where(F.col("day") == F.lit(run_date)).select("period").scalar()
+    intervals = academic_intervals(calendar)
     return (
-        with_period_of(builds, "last_build_date", days, "build_period")
-        .withColumn("current_period", current)
+        with_period_of(builds, "last_build_date", intervals, "build_period")
+        .withColumn("current_period", period_on(intervals, run_date))
         .withColumn("is_stale", F.expr("coalesce(build_period <> current_period, false)"))
     )

@@ -14,10 +14,19 @@ def first_term_labels(profile: DataFrame, term_gpa: DataFrame) -> DataFrame:
     """One label row per entrant's profile row and final grade of that person and period.
 
     Repeated and corrected rows are kept, so they multiply. ``pk1`` is the student number followed
-    by the period. ``term_gpa`` may be a stream.
+    by the period.
     """
-    grades = cohorts.by_entry_period(term_gpa.where(cohorts.is_label_grade()))
-    return grades.join(cohorts.entrants(profile), [PERSON, ENTRY_PERIOD]).select(
+    return as_labels(label_grades(term_gpa).join(cohorts.entrants(profile), [PERSON, ENTRY_PERIOD]))
+
+
+def label_grades(term_gpa: DataFrame) -> DataFrame:
+    """The GPA rows that give a label to an entrant of their period. They may be a stream."""
+    return cohorts.by_entry_period(term_gpa.where(cohorts.is_label_grade()))
+
+
+def as_labels(entrant_grades: DataFrame) -> DataFrame:
+    """The label columns of :func:`label_grades` that have been matched with entrants."""
+    return entrant_grades.select(
         PERSON,
         F.col("id").alias("puid"),
         ENTRY_PERIOD,

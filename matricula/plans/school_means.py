@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from matricula.codes import ENTRY_PERIOD, MIN_SUPPORT, PERIOD, PERSON, SCHOOL
 from matricula.functions.values import all_present
 from matricula.operators import fallback, prior
-from matricula.operators.joins import lookup
-from matricula.operators.temporal import period_grid
+from matricula.operators.joins import left_join_hot, lookup
 from matricula.operators.unions import union_all
 from matricula.plans import cohorts
 from matricula.plans.schools import history_cohort, with_nation
+from matricula.session import shuffle_partitions
 from matricula.sources import Extracts
 from matricula.sources.scratch import stage
 
@@ -47,7 +47,7 @@ def first_term_history(
 
     A grade appears once for every row that the student's school has in ``clusters``.
     """
-    rows = lookup(_first_term_grades(cohort, term_gpa, schools), clusters, [SCHOOL])
+    rows = left_join_hot(_first_term_grades(cohort, term_gpa, schools), clusters, [SCHOOL])
     return rows.select(*_HISTORY)
 
 
@@ -163,6 +163,14 @@ def _prior_means(totals: DataFrame, group: str, mean: str, more_than: int) -> Da
     )
 
 
+def _timelines(totals: DataFrame, group: Sequence[str], more_than: int) -> DataFrame:
+    """Per group, its supported statistics as one array: the ``timeline``."""
+    stats = prior.with_prior_stats(totals.where("new_entities > 0"), group, ENTRY_PERIOD)
+    entry = f"struct({ENTRY_PERIOD} AS period, prior_entities AS entities, prior_mean AS mean)"
+    supported = prior.well_supported(stats, more_than)
+    return supported.groupBy(*group).agg(F.expr(f"collect_list({entry}) AS timeline"))
+
+
 def level_stats(more_than: int = MIN_SUPPORT) -> dict[str, Column]:
     """For :meth:`SchoolHistory.baselines`: each level's supported statistic, narrowest first."""
     own, *wider = LEVELS
@@ -242,13 +250,37 @@ class SchoolHistory:
         )
 
     def carried_forward(self, more_than: int = MIN_SUPPORT) -> DataFrame:
-        """Per listed school and calendar period, the latest mean of each level, however old."""
-        grid = period_grid(self.schools.select(SCHOOL).dropna(), self._listed_periods())
-        # A school has one row per period, so one even shuffle by school serves all steps on cells.
-        cells = prior.add_up(union_all([self._intakes(), grid]).repartition(SCHOOL), self.cell)
-        return self._resolve(cells, **level_stats(more_than)).selectExpr(
+        """Per listed school and calendar period, the latest mean of each level, however old.
+
+        Statistics come from the intakes alone and reach each school as one array per level. The
+        periods are spelled out last, so the grid of schools and periods is never shuffled.
+        """
+        intakes, groups = self._intakes(), school_groups(self.schools, self.clusters)
+        totals = fallback.group_totals(intakes.join(groups, SCHOOL), ENTRY_PERIOD)
+        memberships = (
+            groups.where(F.col("is_listed") & F.isnotnull(SCHOOL))
+            .select(SCHOOL, F.posexplode_outer("groups").alias("preference", "membership"))
+            .select(SCHOOL, "preference", "membership.*")
+        )
+        ranked = "transform(timeline, s -> struct(s.period, -preference AS rank, s.mean))"
+        by_level = (
+            F.expr(f"flatten(collect_list(IF(group_level = '{level}', {ranked}, NULL))) AS {level}")
+            for level in LEVELS[1:]
+        )
+        timelines = (
+            lookup(memberships, _timelines(totals, fallback.GROUP, more_than), fallback.GROUP)
+            .repartition(shuffle_partitions(groups.sparkSession), SCHOOL)
+            .groupBy(SCHOOL)
+            .agg(*by_level)
+            .join(_timelines(intakes, [SCHOOL], more_than).toDF(SCHOOL, "school"), SCHOOL, "left")
+        )
+        # A calendar has a few periods a year, however many students there are.
+        periods = self.calendar.agg(F.collect_set(PERIOD)).scalar()
+        grid = timelines.withColumn(PERIOD, periods).withColumn(PERIOD, F.explode(PERIOD))
+        latest = (f"array_max(filter({n}, s -> s.period <= {PERIOD})) AS {n}" for n in LEVELS)
+        return grid.selectExpr(SCHOOL, PERIOD, *latest).selectExpr(
             SCHOOL,
-            f"{ENTRY_PERIOD} AS {PERIOD}",
+            PERIOD,
             "school.mean AS hs_inst_gpa",
             "IF(school.mean IS NULL, NULL, school.entities) AS number_of_students",
             "cluster.mean AS cluster_inst_gpa",

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from matricula.codes import COURSE, ENTRY_PERIOD, PERIOD, PERSON
 from matricula.functions.periods import short_year
 from matricula.operators.assembly import Conventions, FeatureTable, JoinKey, assemble
-from matricula.operators.joins import has_hot_key
 from matricula.operators.unions import union_all
 from matricula.plans import standard
 from matricula.plans.cohorts import entrants
@@ -18,7 +18,7 @@ from matricula.plans.demographics import demographic_indicators
 from matricula.plans.labels import graded
 from matricula.plans.school_means import SchoolHistory
 from matricula.sources import Extracts
-from matricula.sources.schemas import EXTERNAL_FEATURE_TABLES, SOURCE_KEYS
+from matricula.sources.schemas import SOURCE_KEYS
 
 # Join keys, and the names of identifiers and raw person details, which no model may see.
 CONVENTIONS = Conventions(
@@ -30,34 +30,27 @@ CONVENTIONS = Conventions(
 
 # Tables that do not join on the keys their schema suggests. Aid is granted by year, not by period.
 JOIN_RULES = {
-    "aid_features": (JoinKey(PERSON, PERSON), JoinKey(PERIOD, "aid_year", short_year)),
+    "aid_features": (JoinKey(PERSON, PERSON), JoinKey(PERIOD, "aid_year", short_year, short_year)),
 }
 
 
-def feature_tables(tables: Mapping[str, DataFrame]) -> list[FeatureTable]:
-    """The named tables, each with its own join rule if it has one.
-
-    Nothing limits how often another office repeats a person, so its tables are counted first.
-    """
-    return [
-        FeatureTable(
-            name,
-            rows,
-            JOIN_RULES.get(name, ()),
-            is_hot=name in EXTERNAL_FEATURE_TABLES and has_hot_key(rows, [PERSON]),
-        )
-        for name, rows in tables.items()
-    ]
-
-
 def with_features(
-    base: DataFrame, tables: Mapping[str, DataFrame], even: bool = False
+    base: DataFrame,
+    tables: Mapping[str, DataFrame],
+    unique: Collection[str] = (),
+    even: bool = False,
+    rules: Mapping[str, Sequence[JoinKey]] = JOIN_RULES,
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """Add the features of the named tables to ``base``, each joined by its rule or its schema.
 
-    Say that the base is ``even`` if no person can hold a large share of it; this saves shuffles.
+    Name the tables that are ``unique`` on their join keys, and say that the base is ``even`` if no
+    person can hold a large share of it. Both save shuffles, and neither changes the result.
+    ``exclude`` lists further columns that are no features.
     """
-    return assemble(base, feature_tables(tables), CONVENTIONS, even)
+    hidden = (*CONVENTIONS.identifiers, *map(str.lower, exclude))
+    described = (FeatureTable(n, rows, rules.get(n, ()), n in unique) for n, rows in tables.items())
+    return assemble(base, described, replace(CONVENTIONS, identifiers=hidden), even)
 
 
 def student_features(extracts: Extracts) -> dict[str, DataFrame]:
@@ -73,7 +66,7 @@ def student_features(extracts: Extracts) -> dict[str, DataFrame]:
 def training_rows(extracts: Extracts) -> DataFrame:
     """The rows of the standard training table as a single plan, for uses that need not store it."""
     features = student_features(extracts)
-    return with_features(standard.labels(extracts), features)
+    return with_features(standard.labels(extracts), features, unique=features)
 
 
 def entrants_of(profile: DataFrame, period: str) -> DataFrame:
@@ -88,4 +81,5 @@ def graded_and_incoming_rows(extracts: Extracts, period: str) -> DataFrame:
     """
     features = student_features(extracts)
     finished = graded(standard.labels(extracts)).where(F.col(ENTRY_PERIOD) < period)
-    return with_features(union_all([finished, entrants_of(extracts.profile, period)]), features)
+    students = union_all([finished, entrants_of(extracts.profile, period)])
+    return with_features(students, features, unique=features)

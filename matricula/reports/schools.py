@@ -58,20 +58,22 @@ def school_grade_gap(graded_cohort: DataFrame, more_than: int = MIN_SUPPORT) ->
 
 
 def marking_scales(transcripts: DataFrame) -> DataFrame:
-    """Per real school, the scale on which most of its marks lie, and the share that do.
+    """Per real school, its readable ``marks``, its ``scale`` and the share of marks that fit it.
 
+    The scale is the smallest one that holds most of the marks that fit any; null if none does.
     A low share points to a school that changed its scale or whose marks are often mistyped.
     """
     marks = transcripts.where(is_real_school()).select(SCHOOL, gpa_number("gpa").alias("gpa"))
-    fits = (F.when(F.col("gpa").between(0, top), n) for n, top in codes.MARKING_SCALES.items())
-    counts = marks.groupBy(SCHOOL, F.coalesce(*fits).alias("scale")).agg(F.count("*").alias("n"))
+    fits = {n: F.count_if(F.col("gpa").between(0, top)) for n, top in codes.MARKING_SCALES.items()}
+    holds_most = {n: 2 * count > fits[max(fits)] for n, count in fits.items()}
+    on_scale = F.coalesce(*(F.when(holds_most[n], count) for n, count in fits.items()), F.lit(0))
     return (
-        counts.dropna()
+        marks.dropna()
         .groupBy(SCHOOL)
         .agg(
-            F.sum("n").alias("marks"),
-            F.expr("max_by(scale, struct(n, -scale)) AS scale"),
-            ratio(F.max("n"), F.sum("n")).alias("share_on_scale"),
+            F.count("*").alias("marks"),
+            F.coalesce(*(F.when(holds, n) for n, holds in holds_most.items())).alias("scale"),
+            ratio(on_scale, F.count("*")).alias("share_on_scale"),
         )
     )
 

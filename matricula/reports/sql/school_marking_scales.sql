@@ -1,15 +1,18 @@
--- The scale on which most of a real school's readable marks lie, the smallest on ties.
+-- The scale of a real school's median possible mark, and the share of its marks that fit it.
 -- Builds on: transcript_values
-SELECT DISTINCT ON (institution)
-       institution, (sum(n) OVER (PARTITION BY institution))::BIGINT AS marks, scale,
-       n / marks AS share_on_scale
-FROM (
-    SELECT institution,
-           CASE WHEN gpa_value > 10 THEN 100 WHEN gpa_value > 5 THEN 10 ELSE 4 END AS scale,
-           count(*) AS n
+WITH marks AS (
+    SELECT institution, gpa_value,
+           -quantile_disc(-gpa_value, 0.5) FILTER (gpa_value BETWEEN 0 AND 100)
+               OVER (PARTITION BY institution) AS middle
     FROM transcript_values
-    WHERE institution NOT IN ('UNKHSC', 'UNKHS1', 'UNKHS2', 'UNKHS3')
-      AND gpa_value BETWEEN 0 AND 100
-    GROUP BY ALL
+    WHERE institution NOT IN ('UNKHSC', 'UNKHS1', 'UNKHS2', 'UNKHS3') AND gpa_value IS NOT NULL
+), scaled AS (
+    SELECT *, CASE WHEN middle <= 5 THEN 4 WHEN middle <= 10 THEN 10 WHEN middle > 10 THEN 100 END
+               AS scale
+    FROM marks
 )
-ORDER BY n DESC, scale
+SELECT institution, count(*) AS marks, scale,
+       count(*) FILTER (gpa_value BETWEEN 0 AND IF(scale = 4, 5, scale)) / count(*)
+           AS share_on_scale
+FROM scaled
+GROUP BY institution, scale

@@ -2,15 +2,10 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_changing_settings = threading.Lock()
-
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -50,17 +45,4 @@ def start_session(
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's owner has chosen for its data."""
-    with _changing_settings:
-        return int(spark.conf.get(_SHUFFLE_PARTITIONS))
-
-
-@contextmanager
-def using_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Use another number of shuffle partitions, if one is given, for the moment of the block."""
-    with _changing_settings:
-        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
-        try:
-            yield
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,28 +1,27 @@
-"""Bucketed Parquet folders that need no lasting entry in a catalog. Paths must be absolute."""
+"""Bucketed Parquet folders. Paths must be absolute.
+
+Spark knows buckets only from a catalog, so a folder is registered when it is written, as an
+external table in a database of the library's own. Dropping such a table leaves its files alone.
+"""
 
 from __future__ import annotations
 
-import re
-import statistics
-import uuid
-from collections import Counter
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matricula.sources.folders import Folder
-
-_BUCKET_FILE = re.compile(r"part-.*_(\d+)\.")
+from matricula.functions.names import quoted
+from matricula.session import shuffle_partitions
+from matricula.sources.scratch import working_folder
 
-# A bucket is hot if it fills this many times as many files as the median bucket.
-HOT_BUCKET_FACTOR = 4
+REGISTRY = "matricula_buckets"
 
 
 def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int, even: bool) -> None:
-    """Write a new folder that is bucketed and sorted by ``key``, with one task per bucket.
+    """Write and register a new folder that is bucketed and sorted by ``key``.
 
     Unless the keys are known to be ``even``, Spark may spread a large bucket over several tasks
     and files. If they are, rows that were just aggregated by the key need no further shuffle.
@@ -31,45 +30,63 @@ def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int,
         placed = rows.repartition(buckets, *key)
     else:
         placed = rows.hint("rebalance", buckets, *map(F.col, key))
-    with _catalog_entry(rows.sparkSession) as entry:
-        writer = placed.write.bucketBy(buckets, *key).sortBy(*key)
-        writer.saveAsTable(entry, format="parquet", path=path)
+    _create_registry(rows.sparkSession)
+    forget_buckets(rows.sparkSession, path)
+    writer = placed.write.bucketBy(buckets, *key).sortBy(*key)
+    writer.saveAsTable(_entry(path), format="parquet", path=path)
 
 
 def read_buckets(
     spark: SparkSession, path: str, schema: StructType, key: Sequence[str], buckets: int
 ) -> DataFrame:
-    """The rows of a folder from :func:`write_buckets`, known to Spark as stored by ``key``."""
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    by = ", ".join(f"`{column}`" for column in key)
-    location = path.replace("\\", "\\\\").replace("'", "\\'")
-    with _catalog_entry(spark) as entry:
-        spark.sql(
-            f"CREATE TABLE {entry} ({columns}) USING parquet "
-            f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS LOCATION '{location}'"
-        )
-        return spark.table(entry)
-
-
-def files_per_bucket(spark: SparkSession, path: str) -> list[int]:
-    """The number of files of each bucket that holds any row."""
-    matches = filter(None, map(_BUCKET_FILE.match, Folder(spark, path).names()))
-    return list(Counter(match[1] for match in matches).values())
+    """The rows of a folder from :func:`write_buckets`, known to Spark as stored by ``key``.
 
+    A catalog that ends with its session has lost the writer's entry, and is given it again.
+    """
+    if not spark.catalog.tableExists(_entry(path)):
+        _create_registry(spark)
+        register_table(spark, _entry(path), path, schema, key, buckets)
+    return spark.table(_entry(path))
+
+
+def forget_buckets(spark: SparkSession, path: str) -> None:
+    """Drop a folder's entry. DataFrames that were opened before can still be read."""
+    spark.sql(f"DROP TABLE IF EXISTS {_entry(path)}")
+
+
+def stage_by(rows: DataFrame, key: Sequence[str], purpose: str) -> DataFrame:
+    """Store rows with an even ``key`` for this application, so that no join on it shuffles them."""
+    spark = rows.sparkSession
+    path = working_folder(spark, purpose).path("rows")
+    write_buckets(rows, path, key, shuffle_partitions(spark), even=True)
+    stored = spark.table(_entry(path))
+    forget_buckets(spark, path)
+    return stored
+
+
+def register_table(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    schema: StructType,
+    key: Sequence[str],
+    buckets: int | None,
+) -> None:
+    """Make a Parquet folder an external table, stored by ``key`` if it has ``buckets``."""
+    columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    by = ", ".join(map(quoted, key))
+    layout = f"CLUSTERED BY ({by}) SORTED BY ({by}) INTO {buckets} BUCKETS" if buckets else ""
+    location = path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({columns}) "
+        f"USING parquet {layout} LOCATION '{location}'"
+    )
 
-def has_hot_bucket(files: Sequence[int]) -> bool:
-    """Whether :func:`files_per_bucket` shows one bucket to be far larger than the rest."""
-    return max(files) >= HOT_BUCKET_FACTOR * statistics.median_low(files)
 
+def _create_registry(spark: SparkSession) -> None:
+    if not spark.catalog.databaseExists(REGISTRY):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {REGISTRY}")
 
-@contextmanager
-def _catalog_entry(spark: SparkSession) -> Iterator[str]:
-    """A short-lived name for an external table, as Spark knows buckets only from a catalog.
 
-    Dropping an external table leaves its files alone.
-    """
-    entry = f"matricula_{uuid.uuid4().hex}"
-    try:
-        yield entry
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {entry}")
+def _entry(path: str) -> str:
+    return f"{REGISTRY}.folder_{hashlib.sha256(path.encode()).hexdigest()[:32]}"

@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from matricula.parallel import map_concurrently
+from matricula.sources.footers import check_files
 from matricula.sources.schemas import EXTERNAL_FEATURE_TABLES, SCHEMAS, check_schema, ddl
 
 
@@ -50,6 +51,16 @@ class Extracts:
         }
         return cls(spark, **tables)
 
+    @classmethod
+    def from_names(cls, spark: SparkSession, names: Iterable[str]) -> Extracts:
+        """Catalog tables by their qualified names, each known by the last part of its name."""
+        tables = {}
+        for name in names:
+            if not spark.catalog.tableExists(name):
+                raise LookupError(f"the catalog has no table {name}")
+            tables[name.rpartition(".")[2].lower()] = spark.table(name)
+        return cls(spark, **tables)
+
     def table(self, name: str) -> DataFrame:
         """The rows of one extract. Raises ``SchemaMismatch`` on a missing or mistyped column."""
         if name not in self._tables:
@@ -74,10 +85,13 @@ class Extracts:
         path = f"{self.folder}/{name}.parquet"
         found = self.spark.read.parquet(path)
         if name in SCHEMAS:
+            # Spark has just read one footer, which is all that a single file has.
+            if len(files := found.inputFiles()) > 1:
+                check_files(self.spark, name, files)
             check_schema(name, found.schema)
         if _keeps_own_columns(name) or found.dtypes == list(SCHEMAS[name].items()):
             return found
-        return self.spark.read.schema(ddl(name)).parquet(path)
+        return self.spark.read.schema(ddl(name)).parquet(path).select(*SCHEMAS[name])
 
 
 def _keeps_own_columns(name: str) -> bool:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,14 @@ def fresh_name(purpose: str) -> str:
     return f"matricula-{purpose}-{uuid.uuid4().hex}"
 
 
+def arrow_location(location: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path by which a task's Python code reaches a location of Spark's."""
+    scheme, _, rest = location.partition(":")
+    if scheme == "file":
+        return fs.LocalFileSystem(), rest
+    return fs.FileSystem.from_uri(quote(f"s3:{rest}" if scheme == "s3a" else location, safe="/:@"))
+
+
 class Folder:
     """A folder on the local disk, HDFS or an object store.
 
@@ -45,10 +55,6 @@ class Folder:
         parent = paths[0].toString().removesuffix(paths[0].getName())
         return sorted(text[1:-1].removeprefix(parent).split(f",{parent}"))
 
-    def size(self, relative: str) -> int:
-        """The number of bytes in a subfolder."""
-        return self._files.getContentSummary(self._path(relative)).getLength()
-
     def create(self, relative: str) -> None:
         """Make a subfolder, if it is not there yet."""
         self._files.mkdirs(self._path(relative))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql.types import StructType
 
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -108,6 +110,12 @@ def ddl(table: str) -> str:
 def check_schema(table: str, found: StructType) -> None:
     """Raise :class:`SchemaMismatch`, naming every missing or mistyped column of ``table``."""
     types = {field.name.lower(): field.dataType.simpleString() for field in found}
+    if problems := schema_problems(table, types):
+        raise SchemaMismatch(f"{table}: {problems}")
+
+
+def schema_problems(table: str, types: Mapping[str, str]) -> str:
+    """How columns of the given types fall short of a table's declaration; empty if they do not."""
     problems = []
     for name, declared in SCHEMAS[table].items():
         # Whether a file's local times are reported as zoned depends on its writer and the session.
@@ -116,5 +124,4 @@ def check_schema(table: str, found: StructType) -> None:
             problems.append(f"column {name} is missing")
         elif types[name] not in accepted:
             problems.append(f"column {name} is {types[name]}, not {declared}")
-    if problems:
-        raise SchemaMismatch(f"{table}: " + "; ".join(problems))
+    return "; ".join(problems)

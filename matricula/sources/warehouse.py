@@ -7,7 +7,8 @@ when a small commit file appears there, listing the subfolders that now make up
     <location>/dep_var/000001/_commit.json
 
 A stopped job therefore leaves the previous table readable, and a table can be rewritten from
-itself. Nothing is overwritten or deleted. Each table must have one writer at a time.
+itself. Nothing is overwritten or deleted, and an update writes only its own rows, however many
+came before it. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -22,10 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matricula.functions.names import quoted
 from matricula.operators.records import greatest_per_key
 from matricula.operators.unions import union_all
 from matricula.session import shuffle_partitions
-from matricula.sources.buckets import files_per_bucket, has_hot_bucket, read_buckets, write_buckets
+from matricula.sources.buckets import forget_buckets, read_buckets, register_table, write_buckets
 from matricula.sources.folders import Folder, fresh_name
 from matricula.sources.scratch import constant_table, shared_folder
 
@@ -34,20 +36,14 @@ logger = logging.getLogger(__name__)
 _COMMIT_FILE = "_commit.json"
 _TABLE_NAME = re.compile(r"[a-z0-9][a-z0-9_]*")
 
-# The changes to a table are combined when it would otherwise span more than this many folders.
-MAX_FOLDERS = 12
-
-# They are combined with the table's base too, once they have grown to this share of its size.
-REWRITE_SHARE = 0.25
-
 
 @dataclass(frozen=True)
 class Commit:
     """The state of a table after one write.
 
-    The first of the ``folders`` is stored by the columns ``bucket_by``, and ``buckets`` is set if
-    readers should make use of that. With a ``key``, later folders override earlier ones.
-    ``batches`` holds the last applied step of every batch since the table was last replaced.
+    With a ``key``, later ``folders`` override earlier ones, and only the first is stored in
+    ``buckets`` by the columns ``bucket_by``. Without one, the folders add up and are all stored
+    alike. ``batches`` holds the last applied step of every batch.
     """
 
     folders: list[str]
@@ -76,6 +72,13 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, f"{shared_folder(spark)}/{fresh_name('warehouse')}")
 
+    @classmethod
+    def of_schema(cls, spark: SparkSession, schema: str) -> Warehouse:
+        """The warehouse inside the folder of a catalog's schema, under a name no table can have."""
+        if not spark.catalog.databaseExists(schema):
+            raise LookupError(f"the catalog has no schema {schema}")
+        return cls(spark, f"{spark.catalog.getDatabase(schema).locationUri}/matricula.warehouse")
+
     @property
     def location(self) -> str:
         """The folder that holds the tables."""
@@ -97,10 +100,6 @@ class Warehouse:
                 return Commit(**json.loads(self._folder.read_text(marker)))
         return None
 
-    def is_even(self, name: str) -> bool:
-        """Whether the table is stored by a key, and no bucket is far larger than the rest."""
-        return self._require(name).buckets is not None
-
     def superseded(self, name: str) -> list[str]:
         """Paths of earlier and abandoned writes, which a retention policy may remove."""
         live = self._require(name).folders
@@ -112,14 +111,26 @@ class Warehouse:
         """The table as of its latest finished write; later writes do not change the result."""
         return self._read(name, self._require(name))
 
-    def expose(self, name: str, database: str) -> None:
-        """Show the table as it now stands to SQL users, as a view of the same name."""
+    def read_apart(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """The rows of the table's last whole write, and those that were appended since."""
+        commit = self._require(name)
+        if commit.key:
+            raise ValueError(f"table {name} is kept by key {commit.key}, not appended to")
+        parts = commit.folders[:1], commit.folders[1:]
+        first, later = (self._read(name, replace(commit, folders=part)) for part in parts)
+        return first, later
+
+    def expose(self, name: str, schema: str) -> None:
+        """Make the table as it now stands a catalog table of the same name, buckets included."""
         commit = self._require(name)
         if len(commit.folders) != 1:
-            raise ValueError(f"table {name} was not written whole, so no plain view can show it")
-        view = f"`{database}`.`{name}`"
-        files = self._folder.path(f"{name}/{commit.folders[0]}").replace("`", "``")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{files}`")
+            raise ValueError(f"table {name} must be compacted before a catalog can hold it")
+        entry, catalog = f"{quoted(schema)}.{name}", self.spark.catalog
+        if catalog.tableExists(entry):
+            kind = "VIEW" if catalog.getTable(entry).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {entry}")
+        [path], columns = self._paths(name, commit), StructType.fromJson(commit.schema)
+        register_table(self.spark, entry, path, columns, commit.bucket_by, commit.buckets)
 
     def declare(self, name: str, schema: StructType) -> None:
         """Create the table without rows, unless it exists."""
@@ -137,17 +148,31 @@ class Warehouse:
     ) -> None:
         """Replace the table whole, optionally bucketed and sorted by a key for later joins.
 
-        A join reads each bucket in one task. A table with a hot key is therefore read as plain
-        files instead, so that Spark can split that key. Saying that the keys are ``even``, as
-        unique ones are, can save a shuffle. ``notes`` are recorded together with the table.
+        Saying that the keys are ``even``, as unique ones are, can save a shuffle. ``notes`` are
+        recorded together with the table. Batches that were applied before stay applied.
         """
-        commit = self._write(name, rows, list(bucket_by), even)
-        self._commit(name, commit.folders[-1], replace(commit, notes=dict(notes or {})))
+        last = self.last_commit(name) or Commit([], {})
+        commit = self._write(name, rows, list(bucket_by), self.buckets, even)
+        commit = replace(commit, batches=last.batches, notes=dict(notes or {}))
+        self._commit(name, commit.folders[-1], commit)
+        for path in self._paths(name, last) if last.buckets else ():
+            forget_buckets(self.spark, path)
+
+    def compact(self, name: str) -> bool:
+        """Rewrite a table that has had updates as one folder, which is faster to read.
+
+        No update ever does this by itself. Returns whether there was anything to combine.
+        """
+        last = self._require(name)
+        if len(last.folders) > 1:
+            rows = self._read(name, last)
+            self.replace(name, rows, bucket_by=last.bucket_by, even=bool(last.key), notes=last.notes)
+        return len(last.folders) > 1
 
     def append(self, name: str, rows: DataFrame, *, batch: str, step: int = 0) -> bool:
         """Add rows, unless ``batch`` was applied before.
 
-        Only ``rows`` are written, except that small folders are combined every few batches.
+        Only ``rows`` are written, stored by the same columns as the table.
         A writer of many batches, such as a stream, keeps one name and counts up ``step``.
         Returns whether the rows were added.
         """
@@ -172,55 +197,46 @@ class Warehouse:
             raise ValueError(f"table {name} holds {stored}, not {given}")
         if len(last.folders) > 1 and last.key != key:
             raise ValueError(f"table {name} is kept by key {last.key}, not {key}")
-        kept = self._folders_to_keep(name, last)
-        if combined := last.folders[len(kept) :]:
-            older = replace(last, folders=combined, buckets=None if kept else last.buckets)
-            rows = _apply_changes(self._read(name, older), [rows], key)
-        if kept:
-            folders = kept + self._write(name, rows, []).folders
-            commit = replace(last, folders=folders, buckets=last.buckets if key else None)
+        if not last.folders:
+            commit = self._write(name, rows, key, self.buckets, even=True)
         else:
-            commit = self._write(name, rows, key, even=True)
+            by = last.bucket_by if last.buckets and not key else []
+            added = self._write(name, rows, by, last.buckets)
+            commit = replace(last, folders=last.folders + added.folders)
         commit = replace(commit, key=key, batches=last.batches | {batch: step}, notes=last.notes)
         self._commit(name, commit.folders[-1], commit)
         return True
 
-    def _folders_to_keep(self, name: str, commit: Commit) -> list[str]:
-        """The folders that the next batch leaves alone: all of them, only the base, or none."""
-        if len(commit.folders) < MAX_FOLDERS:
-            return commit.folders
-        base, *changes = (self._folder.size(f"{name}/{version}") for version in commit.folders)
-        return commit.folders[:1] if sum(changes) < REWRITE_SHARE * base else []
-
-    def _write(self, name: str, rows: DataFrame, by: list[str], even: bool = False) -> Commit:
+    def _write(
+        self, name: str, rows: DataFrame, by: list[str], buckets: int | None, even: bool = False
+    ) -> Commit:
         """Write a new folder, and describe a table that consists of it alone."""
         version = self._next_version(name)
         path = self._folder.path(f"{name}/{version}")
         if not by:
             rows.write.parquet(path)
             return Commit([version], rows.schema.jsonValue())
-        write_buckets(rows, path, by, self.buckets, even)
-        files = files_per_bucket(self.spark, path)
-        if not files:
-            # Unlike a plain write, a bucketed one of no rows leaves no file to tell the columns.
-            return self._write(name, constant_table(self.spark, [], rows.schema.toDDL()), [])
-        even = even or not has_hot_bucket(files)
-        return Commit([version], rows.schema.jsonValue(), by, self.buckets if even else None)
+        write_buckets(rows, path, by, buckets, even)
+        return Commit([version], rows.schema.jsonValue(), by, buckets)
 
     def _read(self, name: str, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema)
-        paths = [self._folder.path(f"{name}/{version}") for version in commit.folders]
+        schema, paths = StructType.fromJson(commit.schema), self._paths(name, commit)
+        reader = self.spark.read.schema(schema)
+
+        def stored(folders: Sequence[str]) -> DataFrame:
+            if not commit.buckets:
+                return reader.parquet(*folders)
+            layout = schema, commit.bucket_by, commit.buckets
+            return union_all(read_buckets(self.spark, path, *layout) for path in folders)
+
         if not paths:
             return constant_table(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema)
-        if not commit.buckets and not commit.key:
-            return reader.parquet(*paths)
-        first, *later = paths
-        if commit.buckets:
-            base = read_buckets(self.spark, first, schema, commit.bucket_by, commit.buckets)
-        else:
-            base = reader.parquet(first)
-        return _apply_changes(base, [reader.parquet(path) for path in later], commit.key)
+        if not commit.key or len(paths) == 1:
+            return stored(paths)
+        return _upserted(stored(paths[:1]), reader.parquet(*paths[1:]), commit.key)
+
+    def _paths(self, name: str, commit: Commit) -> list[str]:
+        return [self._folder.path(f"{name}/{version}") for version in commit.folders]
 
     def _commit(self, name: str, version: str, commit: Commit) -> None:
         self._folder.write_text(f"{name}/{version}/{_COMMIT_FILE}", json.dumps(asdict(commit)))
@@ -246,12 +262,9 @@ def check_table_name(name: str) -> None:
         raise ValueError(f"a table name holds lower-case letters, digits and underscores: {name!r}")
 
 
-def _apply_changes(base: DataFrame, later: Sequence[DataFrame], key: Sequence[str]) -> DataFrame:
-    """``base`` with the ``later`` tables upserted in order, or appended if there is no key."""
-    if not key or not later:
-        return union_all([base, *later])
-    changes = later[0]
-    if len(later) > 1:
-        numbered = union_all(rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(later))
-        changes = greatest_per_key(numbered, key, ["_version"]).drop("_version")
+def _upserted(base: DataFrame, later: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``base``, with each key's row from the highest-numbered of the ``later`` folders."""
+    version = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).cast("int")
+    changes = greatest_per_key(later.withColumn("_version", version), key, ["_version"])
+    changes = changes.drop("_version")
     return base.join(changes, list(key), "left_anti").unionByName(changes).select(base.columns)

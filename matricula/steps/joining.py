@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from matricula.codes import COURSE, ENTRY_PERIOD, OVERALL_GPA, PERIOD, PERSON, SCHOOL
 from matricula.operators import temporal
-from matricula.operators.joins import lookup
+from matricula.operators.joins import left_join_hot, lookup
 from matricula.operators.prior import prior_stats
 from matricula.operators.records import rows_at_group_max
 from matricula.plans import cohorts, schools
-from matricula.plans.calendar import academic_days
+from matricula.plans.calendar import academic_intervals
 from matricula.plans.queries import cluster_prior_mean
 from matricula.plans.training import with_features
 from matricula.sources import Extracts
@@ -33,7 +33,7 @@ def join_implicit(spark: SparkSession, folder: str) -> DataFrame:
 def join_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Every education row with its school's nation; a school listed twice repeats the row."""
     data = Extracts(spark, folder)
-    return lookup(data.education, data.schools, [SCHOOL]).select(PERSON, SCHOOL, "nation")
+    return left_join_hot(data.education, data.schools, [SCHOOL]).select(PERSON, SCHOOL, "nation")
 
 
 def join_left_chain(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,8 +86,8 @@ def join_date_to_period(spark: SparkSession, folder: str) -> DataFrame:
     """Every term GPA with the period in which it was posted; null between periods."""
     data = Extracts(spark, folder)
     postings = data.term_gpa.select(PERSON, PERIOD, F.to_date("posted_at").alias("posted_day"))
-    days = academic_days(data.calendar)
-    return temporal.with_period_of(postings, "posted_day", days, "posted_period")
+    intervals = academic_intervals(data.calendar)
+    return temporal.with_period_of(postings, "posted_day", intervals, "posted_period")
 
 
 def join_inferred_keys(spark: SparkSession, folder: str) -> DataFrame:

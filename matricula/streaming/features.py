@@ -1,7 +1,8 @@
 """Streams that keep feature tables current.
 
 They run the batch plans themselves wherever those are plain aggregates, so the two cannot drift
-apart. No record is ever too late. Static inputs are reduced once, not again for every batch.
+apart. No record is ever too late. Static inputs are reduced and stored by their join key once, so
+that no batch has to shuffle them.
 """
 
 from __future__ import annotations
@@ -11,8 +12,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matricula.codes import ENTRY_PERIOD, MIN_SUPPORT, PERSON, SCHOOL
+from matricula.codes import CORE_SUBJECT, ENTRY_PERIOD, MIN_SUPPORT, PERSON, SCHOOL
 from matricula.functions.gpa_text import is_unreadable
+from matricula.operators.joins import matching_rows
 from matricula.operators.prior import add_up
 from matricula.operators.unions import union_all
 from matricula.plans import cohorts, schools
@@ -20,9 +22,11 @@ from matricula.plans.demographics import demographic_indicators
 from matricula.plans.school_means import school_prior_means
 from matricula.plans.training import with_features
 from matricula.sources import Warehouse
-from matricula.sources.scratch import stage, staged
+from matricula.sources.buckets import stage_by
+from matricula.sources.scratch import staged
 from matricula.streaming.sinks import STREAM_BATCH, TableStream, append_to, upsert_into
 
+SCHOOL_STUDENTS = "live_school_students"
 SCHOOL_INTAKES = "live_school_intakes"
 SCHOOL_MEANS = "live_school_means"
 
@@ -42,10 +46,13 @@ def core_gpas(
     the batch's totals are merged with the stored ones of the same persons.
     """
     table, quarantine = "live_core_gpa", "live_core_gpa_quarantine"
-    core = schools.core_rows(transcript_feed, stage(schools.latest_school(education), "schools"))
+    key = [PERSON, SCHOOL]
+    latest = stage_by(schools.latest_school(education).select(*key), key, "schools")
+    core = transcript_feed.where(F.col("subject") == CORE_SUBJECT)
 
     def write(batch: DataFrame, number: int) -> bool:
-        with staged(batch, "batch") as rows:
+        counted = schools.at_latest_school(batch, matching_rows(latest, batch, key))
+        with staged(counted, "batch") as rows:
             unreadable = rows.where(is_unreadable("gpa"))
             warehouse.append(quarantine, unreadable, batch=STREAM_BATCH, step=number)
             arrived = schools.best_core_gpa(rows)
@@ -75,27 +82,39 @@ def school_means(
 ) -> TableStream:
     """Keep the schools' prior means in ``live_school_means``.
 
-    The stream maintains totals per school and entry period. After each batch, the means of the
-    schools that it touched are derived anew, so a late grade revises all their later periods.
+    The stored tables serve as the state: totals per school and entry period, and the students who
+    count in them. A batch is summed per student before it meets either. The means of the schools
+    that it touched are then derived anew, so a late grade revises all their later periods.
     """
-    cell = [SCHOOL, ENTRY_PERIOD]
+    student, cell = [PERSON, ENTRY_PERIOD], [SCHOOL, ENTRY_PERIOD]
+    beginners = stage_by(cohort.select(PERSON, *cell), student, "cohort")
     grades = cohorts.by_entry_period(grade_feed.where(cohorts.is_final_grade()))
-    grades = grades.join(stage(cohort.select(PERSON, *cell), "cohort"), [PERSON, ENTRY_PERIOD])
-    students = grades.select(PERSON, *cell).distinct().selectExpr(*cell, "1 AS new_entities")
-    values = grades.selectExpr(*cell, "gpa AS value_sum", "int(gpa IS NOT NULL) AS value_count")
-    intakes = add_up(union_all([students, values]), cell)
 
     def write(batch: DataFrame, number: int) -> bool:
-        with staged(batch, "batch") as changed:
-            step = {"key": cell, "batch": STREAM_BATCH, "step": number}
-            is_new = warehouse.upsert(SCHOOL_INTAKES, changed, **step)
-            touched = warehouse.read(SCHOOL_INTAKES).join(changed, SCHOOL, "left_semi")
-            warehouse.upsert(SCHOOL_MEANS, school_prior_means(touched, more_than), **step)
-            return is_new
+        step = {"batch": STREAM_BATCH, "step": number}
+        totals = batch.groupBy(*student).agg(
+            F.sum("gpa").alias("value_sum"), F.count("gpa").alias("value_count")
+        )
+        with staged(totals.join(beginners, student), "batch") as arrived:
+            known = matching_rows(warehouse.read(SCHOOL_STUDENTS), arrived, [PERSON])
+            newcomers = arrived.join(known, PERSON, "left_anti")
+            stored = matching_rows(warehouse.read(SCHOOL_INTAKES), arrived, cell)
+            parts = [stored, arrived, newcomers.selectExpr(*cell, "1L AS new_entities")]
+            # The students are marked only after their totals, so a repeated batch still counts them.
+            warehouse.upsert(SCHOOL_INTAKES, add_up(union_all(parts), cell), key=cell, **step)
+            warehouse.upsert(SCHOOL_STUDENTS, newcomers.select(PERSON), key=[PERSON], **step)
+            touched = warehouse.read(SCHOOL_INTAKES).join(
+                arrived.select(SCHOOL).distinct(), SCHOOL, "left_semi"
+            )
+            means = school_prior_means(touched, more_than)
+            return warehouse.upsert(SCHOOL_MEANS, means, key=cell, **step)
 
+    no_totals = "0L AS new_entities", "CAST(0 AS DECIMAL(38, 6)) AS value_sum", "0L AS value_count"
+    intakes = add_up(beginners.selectExpr(*cell, *no_totals), cell)
+    warehouse.declare(SCHOOL_STUDENTS, beginners.select(PERSON).schema)
     warehouse.declare(SCHOOL_INTAKES, intakes.schema)
-    warehouse.declare(SCHOOL_MEANS, school_prior_means(warehouse.read(SCHOOL_INTAKES)).schema)
-    return TableStream(intakes, "update", write, warehouse, SCHOOL_MEANS)
+    warehouse.declare(SCHOOL_MEANS, school_prior_means(intakes).schema)
+    return TableStream(grades.select(*student, "gpa"), "append", write, warehouse, SCHOOL_MEANS)
 
 
 def entrant_features(
@@ -103,5 +122,5 @@ def entrant_features(
 ) -> TableStream:
     """Append each arriving entrant once to ``live_entrant_features``, with their saved features."""
     newcomers = cohorts.entrants(profile_feed).distinct()
-    rows = with_features(newcomers, features, even=True)
+    rows = with_features(newcomers, features, unique=features, even=True)
     return append_to(rows, warehouse, "live_entrant_features")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from matricula.parallel import map_concurrently
 from matricula.sources import Extracts
+from matricula.sources.footers import with_checked_files
 from matricula.sources.schemas import ddl
 from matricula.sources.scratch import working_folder
 
@@ -18,10 +19,11 @@ def read_feed(
 ) -> DataFrame:
     """The files that appear anywhere below ``<inbox>/<table>``, read with the declared schema.
 
-    A backlog is worked off in batches of ``files_per_batch``.
+    A backlog is worked off in batches of ``files_per_batch``. A file with a missing or mistyped
+    column stops the stream.
     """
     reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True)
+    return with_checked_files(reader.parquet(f"{inbox}/{table}", recursiveFileLookup=True), table)
 
 
 class Replay:

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 
 from matricula.jobs.tables import build_tables
 from matricula.plans import standard
-from matricula.session import shuffle_partitions
 from matricula.sources import Extracts, Warehouse
 from matricula.streaming import features, labels, monitoring
 from matricula.streaming.feeds import Replay, read_feed
@@ -38,20 +37,17 @@ class StreamJob:
 
         The stream stops after every delivery and resumes from its saved progress for the next.
         """
-        spark = extracts.spark
         replay = Replay(extracts, self.feeds, deliveries)
-        stream = self.open(replay.inbox, extracts, Warehouse.scratch(spark))
-        # Every state partition is opened and saved in every batch, so more than one per core is
-        # worth having only for a stream that will outgrow its cluster.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        stream = self.open(replay.inbox, extracts, Warehouse.scratch(extracts.spark))
         for _ in replay.deliver():
-            stream.catch_up(partitions)
+            stream.catch_up()
         return stream.read()
 
 
-def _saved_school_features(extracts: Extracts, warehouse: Warehouse) -> dict[str, DataFrame]:
+def _fresh_school_features(extracts: Extracts, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Rebuilt at every start, since saved tables would not know the students who now enrol."""
     tables = ["hs_inst_gpa", "hs_core_gpa"]
-    build_tables(extracts, warehouse, [table for table in tables if not warehouse.exists(table)])
+    build_tables(extracts, warehouse, tables)
     return {table: warehouse.read(table) for table in tables}
 
 
@@ -66,7 +62,7 @@ STREAM_JOBS = {
     "school_means": StreamJob(
         features.school_means, [_GRADES], lambda data, _: standard.cohort(data)
     ),
-    "entrant_features": StreamJob(features.entrant_features, [_PROFILE], _saved_school_features),
+    "entrant_features": StreamJob(features.entrant_features, [_PROFILE], _fresh_school_features),
     "table_freshness": StreamJob(monitoring.table_freshness, ["build_log"]),
     "daily_postings": StreamJob(
         monitoring.daily_postings, [_GRADES], lambda data, _: data.calendar

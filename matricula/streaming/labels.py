@@ -12,16 +12,31 @@ from pyspark.sql import functions as F
 from matricula.codes import ENTRY_PERIOD, PERSON, PROBATION, PROBATION_CUT
 from matricula.functions.thresholds import at_most
 from matricula.functions.values import all_present
+from matricula.operators.joins import lookup, matching_rows
 from matricula.operators.unions import union_all
 from matricula.plans import cohorts
-from matricula.plans.labels import first_term_labels
+from matricula.plans.labels import as_labels, label_grades
 from matricula.sources import Warehouse
-from matricula.streaming.sinks import TableStream, append_to, upsert_into
+from matricula.sources.buckets import stage_by
+from matricula.streaming.sinks import STREAM_BATCH, TableStream, upsert_into
 
 
 def label_rows(grade_feed: DataFrame, profile: DataFrame, warehouse: Warehouse) -> TableStream:
-    """Append the label rows of each arriving grade to ``live_labels``. It needs no state."""
-    return append_to(first_term_labels(profile, grade_feed), warehouse, "live_labels")
+    """Append the label rows of each arriving grade to ``live_labels``. It needs no state.
+
+    The entrants are stored once by person and period, so that no batch has to shuffle them.
+    """
+    table, key = "live_labels", [PERSON, ENTRY_PERIOD]
+    entrants = stage_by(cohorts.entrants(profile).groupBy(*key).count(), key, "entrants")
+    grades = label_grades(grade_feed).select(*key, "id", "gpa")
+
+    def write(batch: DataFrame, number: int) -> bool:
+        matched = lookup(batch, matching_rows(entrants, batch, key), key, "inner")
+        repeated = matched.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        return warehouse.append(table, as_labels(repeated), batch=STREAM_BATCH, step=number)
+
+    warehouse.declare(table, as_labels(grades).schema)
+    return TableStream(grades, "append", write, warehouse, table)
 
 
 def current_labels(

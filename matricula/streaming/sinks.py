@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from matricula.session import using_partitions
 from matricula.sources import Warehouse
 
 STREAM_BATCH = "stream"
@@ -31,25 +30,23 @@ class TableStream:
     warehouse: Warehouse
     table: str
 
-    def start(self, every: str | None = None, partitions: int | None = None) -> StreamingQuery:
+    def start(self, every: str | None = None) -> StreamingQuery:
         """Resume from saved progress: once for all that has arrived, or ``every`` such interval.
 
-        The first start fixes the number of state ``partitions`` for the life of the stream. It
-        defaults to the session's shuffle partitions.
+        The first start fixes the number of state partitions, at the session's shuffle partitions.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
+        return (
             self.changes.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._store)
             .option("checkpointLocation", f"{self.warehouse.location}/_progress/{self.table}")
             .trigger(**trigger)
+            .start()
         )
-        with using_partitions(self.changes.sparkSession, partitions):
-            return writer.start()
 
-    def catch_up(self, partitions: int | None = None) -> None:
+    def catch_up(self) -> None:
         """Process all that has arrived since the last run, and stop."""
-        self.start(partitions=partitions).awaitTermination()
+        self.start().awaitTermination()
 
     def read(self) -> DataFrame:
         """The table as it stands."""

@@ -16,14 +16,18 @@ from matricula.sources.scratch import constant_table
 _PARSERS = {"decimal": Decimal, "date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat}
 
 
-def extract(spark: SparkSession, table: str, rows: Sequence[Sequence]) -> DataFrame:
-    """Rows of an extract, in which decimals, dates and times are written as text."""
+def typed(table: str, rows: Sequence[Sequence]) -> list[list]:
+    """The values of an extract's rows, in which decimals, dates and times are written as text."""
     parsers = [_PARSERS.get(kind.split("(")[0]) for kind in SCHEMAS[table].values()]
-    typed = [
+    return [
         [parse(cell) if parse and cell else cell for parse, cell in zip(parsers, row, strict=True)]
         for row in rows
     ]
-    return constant_table(spark, typed, ddl(table))
+
+
+def extract(spark: SparkSession, table: str, rows: Sequence[Sequence]) -> DataFrame:
+    """An extract of rows that are written as for :func:`typed`."""
+    return constant_table(spark, typed(table, rows), ddl(table))
 
 
 def extracts(spark: SparkSession, tables: Mapping[str, Sequence[Sequence]]) -> dict[str, DataFrame]:
@@ -36,6 +40,13 @@ def beginner(person: int | None, period: str | None, campus: str = "PWL") -> tup
     return person, period, "UG", "Y", campus, "B"
 
 
+def high_school(
+    person: int, school: str | None, gpa: str | None = None, graduated: str | None = None
+) -> tuple:
+    """An education row about a high school."""
+    return person, school, "H", graduated, gpa
+
+
 def final_grade(
     person: int | None,
     period: str | None,

@@ -6,8 +6,10 @@ import os
 
 import pytest
 
+from matricula.catalog import all_queries
 from matricula.session import start_session
 from matricula.sources import Extracts, Warehouse
+from tests.building import typed
 from tests.messy_records import messy_records, write_extracts
 
 
@@ -55,6 +57,17 @@ def messy(spark, messy_folder):
     return Extracts(spark, messy_folder)
 
 
+@pytest.fixture
+def run_query(spark, tmp_path):
+    """A function that runs a ready-made query on hand-written extracts; the others are empty."""
+
+    def run(name, tables):
+        records = {table: typed(table, rows) for table, rows in tables.items()}
+        return all_queries()[name](spark, write_extracts(tmp_path, records))
+
+    return run
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))

@@ -7,6 +7,7 @@ import pytest
 from matricula.catalog import all_queries
 from matricula.cli import main
 from matricula.definitions import definition
+from matricula.jobs.tables import build_tables
 from tests.comparing import assert_matches_sql
 
 
@@ -26,6 +27,16 @@ def test_a_day_of_jobs(messy_folder, warehouse, capsys):
     assert_matches_sql(scoring, messy_folder, definition("scoring_table"))
 
 
+def test_labels_are_updated_and_compacted_on_demand(messy, warehouse):
+    build_tables(messy, warehouse, ["dep_var"])
+    built = warehouse.read("dep_var").count()
+    places = ["--extracts", messy.folder, "--warehouse", warehouse.location]
+    main(["update", *places, "--postings", messy.folder, "--batch", "again"])
+    main(["compact", "dep_var", "--warehouse", warehouse.location])
+    assert warehouse.last_commit("dep_var").folders == ["000003"]
+    assert warehouse.read("dep_var").count() == 2 * built
+
+
 def test_a_stream_catches_up_with_its_inbox_once(messy, warehouse, tmp_path):
     messy.education.write.parquet(str(tmp_path / "inbox" / "previous_education"))
     places = ["--extracts", messy.folder, "--warehouse", warehouse.location]

@@ -10,16 +10,18 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from matricula.jobs import incremental, loading, model_input, refresh
+from matricula.definitions import definition
+from matricula.jobs import cleaning, incremental, loading, model_input, refresh
 from matricula.jobs.model_input import Snapshot
 from matricula.jobs.tables import TABLE_JOBS, build_tables
 from matricula.operators.assembly import AssemblyError
 from matricula.plans import standard
+from matricula.plans.calendar import split_at_posting
 from matricula.plans.training import training_rows
 from matricula.sources import Extracts, SchemaMismatch
 from matricula.sources.scratch import stage
 from tests.building import beginner, extract, extracts, final_grade, local_path
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 TODAY = date(2024, 9, 16)
 SNAPSHOT = Snapshot(["XYZ"], TODAY)
@@ -193,18 +195,55 @@ def test_merged_grades_do_not_depend_on_the_order_or_repetition_of_batches(spark
     assert warehouse.read("current_term_gpa_quarantine").count() == 1
 
 
-def test_a_label_update_rewrites_nothing_and_applies_once(spark, warehouse):
-    profile = extract(spark, "student_profile_pu", [beginner(1, "p"), beginner(2, "q")])
-    old = extract(spark, "frz_gpa_by_term", [final_grade(1, "p", "3"), final_grade(2, "q", "3")])
+def test_thirty_label_updates_rewrite_nothing_and_each_apply_once(spark, warehouse):
+    tables = {
+        "student_profile_pu": [beginner(1, "p"), beginner(2, "q")],
+        "frz_gpa_by_term": [final_grade(1, "p", "3"), final_grade(2, "q", "3")],
+    }
+    data = Extracts(spark, **extracts(spark, tables))
     correction = extract(spark, "frz_gpa_by_term", [final_grade(2, "q", "1")])
-    incremental.add_labels(warehouse, profile, old, "initial")
+    with pytest.raises(LookupError, match="build dep_var"):
+        incremental.add_labels(warehouse, data.profile, correction, "too early")
+    build_tables(data, warehouse, ["dep_var"])
     files = data_files(warehouse)
-    for _ in range(2):
-        incremental.add_labels(warehouse, profile, correction, "monday")
-    labels = warehouse.read(incremental.RUNNING_LABELS)
-    expected = [(1, 0, False), (2, 0, False), (2, 1, True)]
+    for day in [*range(30), 0, 29]:
+        incremental.add_labels(warehouse, data.profile, correction, f"day {day}")
+
+    labels = incremental.labels_by_origin(warehouse)
+    expected = [(1, 0, False), (2, 0, False), *[(2, 1, True)] * 30]
     assert_same_rows(labels.select("person_uid", "probation_ind", "from_update"), expected)
     assert files.items() < data_files(warehouse).items()
+    assert files.keys() < set(map(local_path, warehouse.read("dep_var").inputFiles()))
+    assert warehouse.last_commit("dep_var").bucket_by == ["person_uid"]
+
+
+def test_publishing_after_a_label_update_equals_a_full_rebuild(messy, warehouse):
+    old, new = split_at_posting(messy.term_gpa, date(2022, 1, 1))
+    build_tables(messy.with_tables(frz_gpa_by_term=old), warehouse, ["dep_var"])
+    build_tables(messy, warehouse, SNAPSHOT.feature_tables)
+    incremental.add_labels(warehouse, messy.profile, new, "since 2022")
+    published = model_input.publish(messy, warehouse, SNAPSHOT)
+    assert_same_rows(published, training_rows(messy).collect())
+
+
+def test_scoring_does_not_use_tables_from_before_the_cohort_enrolled(messy, warehouse):
+    enrolled = messy.profile.where("profile_academic_period < '202510'")
+    before = messy.with_tables(student_profile_pu=enrolled)
+    build_tables(before, warehouse, SNAPSHOT.feature_tables, TODAY)
+    scoring = model_input.build_scoring_table(messy, warehouse, SNAPSHOT, "202510")
+    assert_matches_sql(scoring, messy.folder, definition("scoring_table"))
+
+
+def test_cleaning_accounts_for_every_row_and_changes_nothing_a_second_time(spark, messy, warehouse):
+    schools = [("A", "XA"), (" a ", "xa"), ("A", ""), ("é", None), ("  ", "xb"), (None, "XB")]
+    data = messy.with_tables(institution=extract(spark, "institution", schools))
+    first = {row.source_table: row for row in cleaning.clean_sources(data, warehouse).collect()}
+    assert first["institution"][1:] == (6, 3, 2, 1, 3, 1)
+    assert_same_rows(warehouse.read("institution"), [("A", "XA"), ("A", None), ("é", None)])
+    assert_same_rows(warehouse.read("institution_quarantine"), schools[4:])
+
+    second = cleaning.clean_sources(cleaning.cleaned_extracts(data, warehouse), warehouse)
+    assert_same_rows(second, [(t, row.clean_rows, 0, 0, 0, *row[5:]) for t, row in first.items()])
 
 
 def test_intakes_apply_once_and_only_in_order(messy, warehouse):

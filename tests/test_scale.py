@@ -5,15 +5,18 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from matricula.catalog import all_queries
 from matricula.operators.joins import lookup
+from matricula.operators.records import number_rows
 from matricula.plans import standard
 from matricula.plans.labels import first_term_labels
 from matricula.plans.school_means import SchoolHistory
 from matricula.plans.schools import core_gpa
 from matricula.plans.training import with_features
+from matricula.streaming.jobs import STREAM_JOBS
 
 LAZY_QUERIES = {
     name: query
@@ -77,7 +80,7 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark, settings):
     assert "skew=true" in plan_of(guarded) and "skew=true" not in plan_of(plain)
 
 
-def test_an_assembly_splits_a_hot_person_in_every_join(spark, warehouse, settings):
+def test_unique_tables_meet_a_hot_person_in_one_join_that_is_split(spark, warehouse, settings):
     settings(AS_IF_LARGE)
     warehouse.buckets = 48
     warehouse.replace("labels", with_hot_key(spark, "person_uid"), bucket_by=["person_uid"])
@@ -85,22 +88,72 @@ def test_an_assembly_splits_a_hot_person_in_every_join(spark, warehouse, setting
     warehouse.replace("saved", persons.withColumn("a", F.lit(1)), bucket_by=["person_uid"])
     tables = {"saved": warehouse.read("saved"), "fresh": persons.groupBy("person_uid").count()}
 
-    total = with_features(warehouse.read("labels"), tables).agg(F.expr("sum(n * a * count)"))
+    wide = with_features(warehouse.read("labels"), tables, unique=tables)
+    total = wide.agg(F.expr("sum(n * a * count)"))
     assert total.collect()[0][0] == sum(range(300_000))
-    assert plan_of(total).count("skew=true") == 2
-
-
-def test_an_assembly_splits_a_person_whom_another_office_repeats(spark, settings):
+    assert re.findall(r"Join(\(skew=true\))? .*LeftOuter", plan_of(total)) == ["(skew=true)"]
+
+
+@pytest.mark.parametrize(
+    ("name", "key"),
+    [
+        ("hs_context_features", "person_uid"),
+        ("housing", "person_uid"),
+        ("person_detail_pu", "person_uid"),
+        ("syllabi", "course_identification"),
+    ],
+)
+def test_an_assembly_splits_a_key_that_any_feature_table_repeats(spark, settings, name, key):
     settings(AS_IF_LARGE)
-    labels = spark.range(3_000).selectExpr("nullif(id, 7) AS person_uid")
-    context = with_hot_key(spark, "person_uid")
-    figures = "count(*)", "count(n)", "sum(n)", "sum(person_uid)"
-    total = with_features(labels, {"hs_context_features": context}).selectExpr(*figures)
-    plain = labels.join(context, "person_uid", "left").selectExpr(*figures)
+    base, table = spark.range(3_000).selectExpr(f"nullif(id, 7) AS {key}"), with_hot_key(spark, key)
+    figures = "count(*)", "count(n)", "sum(n)", f"sum({key})"
+    total = with_features(base, {name: table}).selectExpr(*figures)
+    plain = base.join(table, key, "left").selectExpr(*figures)
     assert total.collect() == plain.collect()
     assert "skew=true" in plan_of(total) and "skew=true" not in plan_of(plain)
 
 
+def test_planning_an_assembly_reads_no_rows(spark):
+    unreadable = spark.range(1).selectExpr("IF(id < 0, id, raise_error('read')) person_uid", "1 x")
+    assert with_features(spark.range(1).toDF("person_uid"), {"aid": unreadable}).columns[-1] == "x"
+
+
+def test_a_person_with_a_third_of_all_rows_is_numbered_by_many_tasks(spark, settings):
+    settings(AS_IF_LARGE)
+    rows = with_hot_key(spark, "person").withColumn("period", F.lit("p"))
+    numbered = number_rows(rows, ["person"], ["period"], "nr")
+    by_task = numbered.withColumn("task", F.spark_partition_id()).groupBy("task")
+    tasks = by_task.agg(F.expr("count_if(person = 0) AS n"), F.sum("nr").alias("total")).collect()
+    assert max(task.n for task in tasks) < 20_000
+    assert sum(task.total for task in tasks) == sum(range(100_001)) + 200_000
+
+
+def test_the_grid_of_schools_and_periods_is_never_shuffled(messy, settings):
+    settings(NO_BROADCASTS)
+    plan = plan_of(SchoolHistory.of(messy).carried_forward())
+    assert plan.index("Generate explode(academic_period") < plan.index("Exchange")
+
+
+@pytest.mark.parametrize("name", ["labels", "core_gpa", "school_means"])
+def test_no_batch_of_a_stream_shuffles_its_static_side(
+    spark, messy, warehouse, settings, monkeypatch, name
+):
+    settings(NO_BROADCASTS)
+    job = STREAM_JOBS[name]
+    # A finished extract stands in for the feed, as a single batch.
+    stream = job.define(messy.table(*job.feeds), job.static_input(messy, warehouse), warehouse)
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    stream.write(stream.changes, 0)
+    steps = re.findall(r"Exchange|Join|Bucketed: true|FileScan(?!.*Bucketed: true)", plans[0])
+    assert steps[steps.index("Bucketed: true") - 1] != "Exchange"
+
+
 def test_statistics_do_not_grow_with_repeated_cluster_rows(messy):
     repeated = messy.clusters.withColumn("copy", F.expr("explode(sequence(1, 1000))"))
     crowded = standard.weighted_history(messy.with_tables(high_school_clusters=repeated))

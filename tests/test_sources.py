@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import os
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from matricula.catalog import all_queries
 from matricula.sources import Extracts, SchemaMismatch, Warehouse, scratch
+from matricula.sources.schemas import SCHEMAS
 from matricula.sources.scratch import constant_table
-from matricula.sources.warehouse import MAX_FOLDERS
 from tests.building import local_path
 from tests.comparing import assert_same_rows
 
@@ -34,6 +37,38 @@ def test_a_missing_or_mistyped_column_stops_the_read(spark, tmp_path):
         Extracts(spark, str(tmp_path)).check(["institution"])
 
 
+@pytest.mark.parametrize("bad_file", ["a", "b"])
+@pytest.mark.parametrize(
+    ("query", "table", "column"),
+    [
+        ("first_term_labels", "frz_gpa_by_term", "freeze_event"),
+        ("core_gpa", "secondary_school_subject", "subject"),
+        ("hierarchical_prior_mean", "high_school_clusters", "cluster"),
+        ("demographic_indicators", "person_detail_pu", "gender"),
+        ("training_table", "previous_education", "institution_type"),
+        ("load_source_tables", "student_profile_pu", "profile_level"),
+    ],
+)
+def test_any_file_that_lacks_a_column_stops_a_job_before_it_writes(
+    spark, messy_folder, tmp_path, monkeypatch, query, table, column, bad_file
+):
+    for other in SCHEMAS.keys() - {table}:
+        shutil.copy(f"{messy_folder}/{other}.parquet", tmp_path)
+    rows = pq.read_table(f"{messy_folder}/{table}.parquet")
+    (tmp_path / f"{table}.parquet").mkdir()
+    for name in "ab":
+        part = rows.drop_columns(column) if name == bad_file else rows
+        pq.write_table(part, tmp_path / f"{table}.parquet" / f"{name} 1.parquet")
+    monkeypatch.setattr(Warehouse, "replace", lambda *given, **named: pytest.fail("it wrote"))
+    with pytest.raises(SchemaMismatch, match=f"/{bad_file} 1.parquet: column {column} is missing"):
+        all_queries()[query](spark, str(tmp_path))
+
+
+def test_an_extract_may_keep_a_column_in_its_folder_names(spark, messy, tmp_path):
+    messy.term_gpa.write.partitionBy("gpa_type").parquet(str(tmp_path / "frz_gpa_by_term.parquet"))
+    assert_same_rows(Extracts(spark, str(tmp_path)).term_gpa, messy.term_gpa.collect())
+
+
 def test_given_tables_are_checked_too(spark, messy):
     with pytest.raises(SchemaMismatch, match="gpa is double"):
         Extracts(spark, frz_gpa_by_term=messy.term_gpa.withColumn("gpa", F.lit(3.5)))
@@ -77,6 +112,14 @@ def test_a_staged_copy_removes_its_own_folder_and_no_other(spark):
     assert all(map(Path.exists, lasting)) and not any(map(Path.exists, passing))
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = scratch.Passes("test")
+    first = passes.store(spark.range(3))
+    files = list(map(local_path, first.inputFiles()))
+    assert passes.store(first.where("id > 0")).count() == 2
+    assert files and not any(map(Path.exists, files))
+
+
 @pytest.mark.parametrize("bucket_by", [[], ["k"]])
 def test_a_table_is_replaced_whole_even_from_itself(spark, warehouse, bucket_by):
     warehouse.replace("t", pairs(spark, (1, "a"), (None, None), (2, "b")), bucket_by=bucket_by)
@@ -114,6 +157,12 @@ def test_tables_stored_by_a_key_join_without_a_shuffle(spark, tmp_path, settings
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 
+def test_reading_a_bucketed_table_changes_nothing_in_the_catalog(spark, warehouse, monkeypatch):
+    warehouse.replace("t", spark.range(5), bucket_by=["id"])
+    monkeypatch.setattr(type(spark), "sql", lambda _, statement: pytest.fail(statement))
+    assert warehouse.read("t").count() == 5
+
+
 def test_a_relative_location_means_the_same_to_every_kind_of_write(spark, tmp_path):
     relative = Warehouse(spark, os.path.relpath(tmp_path))
     relative.replace("plain", spark.range(5))
@@ -132,25 +181,28 @@ def test_a_batch_is_appended_once(spark, warehouse):
     assert_same_rows(warehouse.read("t"), [(1, "a"), (1, "b"), (1, "a")])
 
 
-@pytest.mark.parametrize(("base_rows", "base_stays"), [(3, False), (20_000, True)])
-def test_upserts_keep_latest_rows_and_spare_a_large_base(spark, warehouse, base_rows, base_stays):
+def test_upserts_keep_the_latest_rows_and_spare_the_base_until_a_compaction(spark, warehouse):
     expected = {}
-    for step in range(MAX_FOLDERS + 2):
-        keys = [step % 3, -step] if step else range(base_rows)
+    for step in range(14):
+        keys = [step % 3, -step] if step else range(3)
         changes = {key: f"{key} in step {step}" if key >= 0 else None for key in keys}
         expected |= changes
         warehouse.upsert("t", pairs(spark, *changes.items()), key=["k"], batch="feed", step=step)
         assert sorted(warehouse.read("t").collect()) == sorted(expected.items())
-    folders = warehouse.last_commit("t").folders
-    assert ("000001" in folders, len(folders)) == (base_stays, 3 if base_stays else 2)
+    assert len(warehouse.last_commit("t").folders) == 14
+
+    assert [warehouse.compact("t"), warehouse.compact("t")] == [True, False]
     assert not warehouse.upsert("t", pairs(spark, (0, "old")), key=["k"], batch="feed", step=0)
+    assert warehouse.upsert("t", pairs(spark, (0, "new")), key=["k"], batch="feed", step=14)
+    assert sorted(warehouse.read("t").collect()) == sorted((expected | {0: "new"}).items())
 
 
-def test_many_appends_are_combined_and_keep_their_repeats(spark, warehouse):
-    for step in range(MAX_FOLDERS + 2):
+def test_compacted_appends_keep_their_repeats(spark, warehouse):
+    for step in range(14):
         warehouse.append("t", pairs(spark, (1, "a")), batch="feed", step=step)
-    assert_same_rows(warehouse.read("t"), [(1, "a")] * (MAX_FOLDERS + 2))
-    assert len(warehouse.last_commit("t").folders) == 2
+    warehouse.compact("t")
+    assert_same_rows(warehouse.read("t"), [(1, "a")] * 14)
+    assert len(warehouse.last_commit("t").folders) == 1
 
 
 def test_tables_can_be_shown_in_a_catalog_and_extracts_read_from_one(spark, messy, warehouse):

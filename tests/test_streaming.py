@@ -10,8 +10,8 @@ from pyspark.errors import StreamingQueryException
 
 from matricula.definitions import definition
 from matricula.functions.gpa_text import is_unreadable
+from matricula.jobs.tables import build_tables
 from matricula.plans import schools
-from matricula.session import shuffle_partitions
 from matricula.sources import Warehouse
 from matricula.sources.scratch import constant_table
 from matricula.streaming import features, labels
@@ -95,18 +95,38 @@ def test_streams_work_when_no_side_of_a_join_is_small(messy, settings, name):
     assert_matches_sql(final, messy.folder, definition(STREAMS[name]))
 
 
-def test_the_first_start_fixes_the_state_partitions_and_not_the_session(spark, inbox, warehouse):
-    usual = shuffle_partitions(spark)
+def test_state_has_the_partitions_that_the_session_had_at_first(inbox, warehouse, settings):
     stream = features.latest_schools(inbox.feed("previous_education"), warehouse)
-    for school, partitions in [("B", 2), ("A", 7)]:
+    for school, partitions in [("B", "2"), ("A", "7")]:
+        settings({"spark.sql.shuffle.partitions": partitions})
         inbox.deliver("previous_education", (1, school, "H", None, None))
-        stream.catch_up(partitions)
+        stream.catch_up()
     state = local_path(warehouse.location) / "_progress" / stream.table / "state" / "0"
     assert {store.name for store in state.glob("[0-9]")} == {"0", "1"}
-    assert shuffle_partitions(spark) == usual
     assert_same_rows(stream.read(), [(1, "B", None)])
 
 
+def test_a_file_that_lacks_a_column_stops_its_stream_before_any_commit(spark, inbox, warehouse):
+    stream = features.latest_schools(inbox.feed("previous_education"), warehouse)
+    inbox.deliver("previous_education", (1, "A", "H", None, None))
+    bad = extract(spark, "previous_education", [(2, "B", "H", None, None)]).drop("institution_type")
+    bad.write.parquet(str(inbox.folder / "previous_education" / "bad"))
+    with pytest.raises(StreamingQueryException, match="/bad/part.*institution_type is missing"):
+        stream.catch_up()
+    assert stream.read().isEmpty()
+
+
+def test_entrants_do_not_get_features_from_before_they_enrolled(messy, warehouse):
+    enrolled = messy.profile.where("profile_academic_period < '202510'")
+    build_tables(messy.with_tables(student_profile_pu=enrolled), warehouse, ["hs_inst_gpa"])
+    job = STREAM_JOBS["entrant_features"]
+    replay = Replay(messy, job.feeds, deliveries=1)
+    next(replay.deliver())
+    stream = job.open(replay.inbox, messy, warehouse)
+    stream.catch_up()
+    assert_matches_sql(stream.read(), messy.folder, definition("stream_entrant_features"))
+
+
 def test_a_grade_waits_for_its_enrolment_and_an_older_posting_does_not_win(inbox, warehouse):
     stream = labels.current_labels(
         inbox.feed("student_profile_pu"), inbox.feed("frz_gpa_by_term"), warehouse
