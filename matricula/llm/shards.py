@@ -14,11 +14,10 @@ import uuid
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matricula.sources.folders import Folder, fresh_name
+from matricula.sources.folders import Folder, arrow_location, fresh_name
 
 MANIFEST = "manifest"
 
@@ -70,7 +69,7 @@ class Draft:
     """A file that a task is writing. Used as a context, it is removed unless it was committed."""
 
     def __init__(self, location: str):
-        self._files, self._folder = _file_system(location)
+        self._files, self._folder = arrow_location(location)
         self._path = f"{self._folder}/_{uuid.uuid4().hex}.draft"
         self._stream = self._files.open_output_stream(self._path, buffer_size=1 << 20)
         self._digest = hashlib.sha256()
@@ -105,7 +104,7 @@ class Draft:
 
 def open_shard(location: str, name: str) -> pa.NativeFile:
     """A committed file, open for reading at any offset."""
-    files, folder = _file_system(location)
+    files, folder = arrow_location(location)
     return files.open_input_file(f"{folder}/{name}")
 
 
@@ -136,10 +135,3 @@ def read_manifest(spark: SparkSession, folder: Folder) -> DataFrame:
 def task_per_file(manifest: DataFrame) -> DataFrame:
     """The manifest, spread out for reading its files."""
     return manifest.repartitionByRange(max(manifest.count(), 1), "file")
-
-
-def _file_system(location: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = location.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), rest
-    return fs.FileSystem.from_uri(f"s3:{rest}" if scheme == "s3a" else location)
