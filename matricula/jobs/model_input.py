@@ -149,7 +149,7 @@ def build_model_input(
 
     Needed tables that were never saved there are built too. Fresh ones are used as they are. The
     training table goes to ``location`` as well, unless another ``output`` is given. ``definition``
-    sets further fields of the :class:`Snapshot`, such as its ``groups``, ``jobs`` or ``join_rules``.
+    sets further fields of the :class:`Snapshot`, such as ``groups``, ``jobs`` or ``join_rules``.
     """
     snapshot = Snapshot(sources, run_date, **definition)
     warehouse, jobs = Warehouse(extracts.spark, location), snapshot.jobs

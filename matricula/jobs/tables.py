@@ -97,10 +97,11 @@ def build_table(
     Its quarantine is finished before the table is.
     """
     check_inputs(extracts, [table], jobs)
-    rows, quarantined = jobs[table].compute(extracts, run_date or date.today())
+    job = jobs[table]
+    rows, quarantined = job.compute(extracts, run_date or date.today())
     if quarantined is not None:
         warehouse.replace(quarantine_of(table), quarantined)
-    warehouse.replace(table, rows, bucket_by=storage_key(rows), even=jobs[table].unique, notes=notes)
+    warehouse.replace(table, rows, bucket_by=storage_key(rows), even=job.unique, notes=notes)
 
 
 def build_tables(

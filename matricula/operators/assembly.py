@@ -39,7 +39,7 @@ class JoinKey:
 class FeatureTable:
     """A named table of features. Its own ``rule`` overrides the keys that its schema suggests.
 
-    Unless it ``is_unique`` on those keys, it is joined in a form that can split a hot key of its own.
+    Unless it ``is_unique`` on those keys, it is joined in a form that can split its hot keys.
     """
 
     name: str

@@ -165,8 +165,8 @@ class Warehouse:
         """
         last = self._require(name)
         if len(last.folders) > 1:
-            rows = self._read(name, last)
-            self.replace(name, rows, bucket_by=last.bucket_by, even=bool(last.key), notes=last.notes)
+            rows, even = self._read(name, last), bool(last.key)
+            self.replace(name, rows, bucket_by=last.bucket_by, even=even, notes=last.notes)
         return len(last.folders) > 1
 
     def append(self, name: str, rows: DataFrame, *, batch: str, step: int = 0) -> bool:

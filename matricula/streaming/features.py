@@ -100,7 +100,7 @@ def school_means(
             newcomers = arrived.join(known, PERSON, "left_anti")
             stored = matching_rows(warehouse.read(SCHOOL_INTAKES), arrived, cell)
             parts = [stored, arrived, newcomers.selectExpr(*cell, "1L AS new_entities")]
-            # The students are marked only after their totals, so a repeated batch still counts them.
+            # Students are marked only after their totals, so a repeated batch still counts them.
             warehouse.upsert(SCHOOL_INTAKES, add_up(union_all(parts), cell), key=cell, **step)
             warehouse.upsert(SCHOOL_STUDENTS, newcomers.select(PERSON), key=[PERSON], **step)
             touched = warehouse.read(SCHOOL_INTAKES).join(

@@ -103,7 +103,8 @@ def test_correlations_need_two_pairs_that_vary(run_query, college):
     gpa, probation = "first_term_term_gpa", "probation_ind"
     expected = [("hs_core_gpa", gpa, 2, 1.0), ("hs_core_gpa", probation, 2, -1.0)]
     for target in (gpa, probation):
-        expected += [("race_white", target, 2, None), ("num_students_for_inst_gpa", target, 1, None)]
+        expected.append(("race_white", target, 2, None))
+        expected.append(("num_students_for_inst_gpa", target, 1, None))
     assert len(rows) == 34
     assert_same_rows([row for row in rows if row.feature in {own[0] for own in expected}], expected)
 
@@ -182,7 +183,8 @@ def test_subject_gpas_come_from_the_latest_school_only(run_query):
 
 
 def test_the_overall_gpa_is_the_latest_posting_of_the_latest_period(run_query):
-    overall = [("b", "4", None), ("b", "2", "2020-01-01"), ("b", "3", "2020-01-01"), ("d", None, None)]
+    overall = [("b", "4", None), ("b", "2", "2020-01-01"), ("b", "3", "2020-01-01")]
+    overall.append(("d", None, None))
     grades = [(1, "1", p, gpa, "TERM_END", "GR", "O", posted) for p, gpa, posted in overall]
     tables = {
         "student_profile_pu": [beginner(1, period) for period in "abbcd"],

@@ -140,11 +140,11 @@ def test_dates_find_their_period_through_gaps_overlaps_and_broken_ranges(spark):
 
 
 def test_open_ended_periods_make_no_more_intervals_than_others(spark):
-    middle = date(2020, 1, 1)
+    middle, later = date(2020, 1, 1), date(2020, 1, 2)
     ranges = [("a", date.min, date.max), ("b", date.min, middle), ("c", middle, date.max)]
     calendar = constant_table(spark, ranges, "p string, a date, b date")
     intervals = temporal.calendar_intervals(calendar, "p", "a", "b")
-    expected = [(date.min, "b", 2), (middle, "c", 3), (date(2020, 1, 2), "c", 2), (date.max, "c", 2)]
+    expected = [(date.min, "b", 2), (middle, "c", 3), (later, "c", 2), (date.max, "c", 2)]
     dates = constant_table(spark, [row[:1] for row in expected], "day date")
     assert intervals.count() == 4
     assert_same_rows(temporal.with_period_of(dates, "day", intervals, "period", "n"), expected)
@@ -162,7 +162,7 @@ def test_found_categories_get_distinct_safe_column_names(spark):
 
 def test_too_many_categories_are_refused_rather_than_cut_off(spark, settings):
     settings({"spark.sql.pivotMaxValues": "3"})
-    rows = spark.range(4).selectExpr("string(id) AS a", "string(id % 3) AS b", "string(-id % 3) AS c")
+    rows = spark.range(4).selectExpr("string(id) a", "string(id % 3) b", "string(-id % 3) c")
     assert [len(found) for found in pivot.find_categories(rows, ["b", "c"]).values()] == [3, 3]
     with pytest.raises(ValueError, match="a holds more than 3 categories"):
         pivot.find_categories(rows, ["a", "b"])

@@ -114,7 +114,8 @@ def test_mistyped_marks_lower_the_share_and_low_valid_ones_do_not(run_query):
     rows = [(1, school, "MATH", mark) for school, own in marks.items() for mark in own]
     expected = [("typos", 10, 4, 0.1), ("tens", 3, 10, 1.0), ("even", 2, 100, 1.0)]
     expected += [("mostly", 4, 4, 0.5), ("none", 1, None, 0.0)]
-    assert_same_rows(run_query("school_marking_scales", {"secondary_school_subject": rows}), expected)
+    result = run_query("school_marking_scales", {"secondary_school_subject": rows})
+    assert_same_rows(result, expected)
 
 
 def test_cluster_variance_within_and_between_schools(run_query):
