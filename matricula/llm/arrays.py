@@ -51,7 +51,7 @@ def running_totals(numbers: Column) -> Column:
 
 
 def without_ranges(items: Column, ranges: Column) -> Column:
-    """The elements outside sorted, disjoint ``ranges`` of ``start`` (from 0) and exclusive ``end``."""
+    """The elements outside sorted, disjoint ``ranges`` of ``start`` and exclusive ``end``."""
 
     def over(bound: Column) -> Column:
         def gap_before(at: Column) -> Column:

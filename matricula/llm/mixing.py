@@ -182,8 +182,12 @@ def _with_next_digit(units: DataFrame, plan: DataFrame, shift: int) -> DataFrame
         .groupBy("stratum")
         .agg(F.max(F.col("floor") + rounding).alias("next_cutoff"), F.min(left).alias("left"))
     )
-    changes = {"cutoff": F.coalesce("next_cutoff", "cutoff"), "missing": F.coalesce(left, "missing")}
-    return plan.join(digits, "stratum", "left").withColumns(changes).select(plan.columns)
+    return (
+        plan.join(digits, "stratum", "left")
+        .withColumn("cutoff", F.coalesce("next_cutoff", "cutoff"))
+        .withColumn("missing", F.coalesce(left, "missing"))
+        .select(plan.columns)
+    )
 
 
 def _with_copies(units: DataFrame, plan: DataFrame) -> DataFrame:

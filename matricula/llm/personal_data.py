@@ -72,7 +72,8 @@ def find_personal_data(docs: DataFrame, tagger: SpanTagger) -> DataFrame:
                 _combined(rule_spans(text) if worth_trying else [], tagged)
                 for text, worth_trying, tagged in zip(texts, may_match, tagger.tag(texts))
             ]
-            yield batch.drop_columns("text").append_column("spans", pa.array(spans, pa.list_(_SPAN)))
+            found = pa.array(spans, pa.list_(_SPAN))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "spans": found})
 
     return map_batches(docs.select(doc_id(), text_of().alias("text")), scan, _RESULT)
 
@@ -93,4 +94,4 @@ def _combined(by_rule: Sequence[Span], tagged: Sequence[Span]) -> list[tuple]:
     reach = list(accumulate((end for *_, end in by_rule), max, initial=0))
     added = [span for span in tagged if span[2] > reach[bisect_right(starts, span[1])]]
     marked = [(*span, True) for span in by_rule] + [(*span, False) for span in added]
-    return sorted(marked, key=lambda span: span[1])
+    return sorted(marked, key=lambda span: (span[1], [*RULES, span[0]].index(span[0])))

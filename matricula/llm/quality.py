@@ -63,9 +63,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows, with all their columns, that :func:`judge_quality` keeps."""
-    rejected = _judged(docs, rules).where(~F.col("kept")).select(F.struct("row", "origin").alias("key"))
-    key = F.struct(row_key().alias("row"), _origin())
-    return without_rows(docs, key, stage(rejected.distinct(), "rejected"))
+    rejected = _judged(docs, rules).where(~F.col("kept"))
+    keys = stage(rejected.select(F.struct("row", "origin").alias("key")).distinct(), "rejected")
+    return without_rows(docs, F.struct(row_key().alias("row"), _origin()), keys)
 
 
 def _origin() -> Column:

@@ -58,7 +58,7 @@ def fit_robust_covariance(
 
 
 def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of ``vector`` by the ``centre`` and ``precision`` beside it."""
+    """The squared Mahalanobis distance of a row's ``vector`` by ``centre`` and ``precision``."""
     offsets = [F.expr(f"vector[{i}] - centre[{i}]") for i in range(dimensions)]
 
     def row(i: int) -> Column:
@@ -78,12 +78,10 @@ def _whole(i: int) -> str:
 def _start(vectors: DataFrame, noise: Sequence[float], min_vectors: int) -> DataFrame:
     """Medians with the granted noise. A median holds counts of the few distinct rounded values."""
     axes = range(len(noise))
+    medians = (F.expr(f"median({_whole(i)}) / {_RESOLUTION}") for i in axes)
     return (
         vectors.groupBy("group")
-        .agg(
-            F.count("*").alias("n_vectors"),
-            F.array(*(F.expr(f"median({_whole(i)}) / {_RESOLUTION}") for i in axes)).alias("centre"),
-        )
+        .agg(F.count("*").alias("n_vectors"), F.array(*medians).alias("centre"))
         .where(F.col("n_vectors") >= min_vectors)
         .withColumn("precision", F.lit([(i == j) / noise[i] ** 2 for i in axes for j in axes]))
         .withColumn("log_determinant", F.lit(float("inf")))
@@ -125,7 +123,7 @@ def _concentrate(
 
 
 def _inverted(matrix: Column, size: int) -> Column:
-    """The inverse ``matrix`` and the ``log_determinant`` of a positive definite one (Gauss-Jordan)."""
+    """The inverse ``matrix`` and ``log_determinant`` of a positive definite one (Gauss-Jordan)."""
 
     def eliminate(so_far: Column, k: Column) -> Column:
         cells = so_far["matrix"]

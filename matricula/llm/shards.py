@@ -90,7 +90,7 @@ class Draft:
         self.size += len(content)
 
     def commit(self, stem: str, suffix: str) -> dict:
-        """Name the file, unless another attempt has, and return its ``file``, ``bytes``, ``sha256``."""
+        """Name the file, unless another attempt has, and return its entry for the manifest."""
         self._stream.close()
         digest = self._digest.hexdigest()
         name = f"{stem}-{digest[:16]}{suffix}"

@@ -38,11 +38,11 @@ def drop_near_copies(docs: DataFrame, width: int = 3, max_distance: int = 2) ->
 
     It is the row with the smallest id, null last. Ties go to the smallest hash of the row.
     """
-    keepers = _with_keepers(docs, width, max_distance).where("row = keeper").select("row").distinct()
+    keepers = _with_keepers(docs, width, max_distance).where("row = keeper").select("row")
     keyed = docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
     among_repeats = Window.partitionBy("row").orderBy(F.xxhash64(F.col("whole").cast("string")))
     return (
-        keyed.join(stage(keepers, "keepers"), "row", "left_semi")
+        keyed.join(stage(keepers.distinct(), "keepers"), "row", "left_semi")
         .withColumn("place", F.row_number().over(among_repeats))
         .where("place = 1")
         .select("whole.*")

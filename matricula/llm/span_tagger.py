@@ -59,8 +59,8 @@ def train_tagger(
     """Fit a tagger to sentences: a ``text`` and its ``spans`` of ``kind``, ``start`` and ``end``.
 
     The fit runs in this process on at most ``max_examples`` distinct rows, chosen by hash. It takes
-    ``steps`` of Adam on the conditional log-likelihood with an L2 ``penalty``. Null texts are empty,
-    and null or incomplete spans mark nothing. Without any span, the tagger finds nothing.
+    ``steps`` of Adam on the conditional log-likelihood with an L2 ``penalty``. Null texts are
+    empty, and null or incomplete spans mark nothing. Without any span, the tagger finds nothing.
     """
     complete = F.filter(
         "spans", lambda s: s["kind"].isNotNull() & (s["start"] >= 0) & (s["start"] < s["end"])

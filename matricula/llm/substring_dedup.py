@@ -80,7 +80,7 @@ def _doc() -> Column:
 
 
 def _with_digests(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add the ``digest`` of the words from ``start`` to ``end`` in each text of a span's ``doc``."""
+    """Add the ``digest`` of the words from ``start`` to ``end`` in each text of the ``doc``."""
 
     def digested(tokens: Column) -> Column:
         def add_digest(span: Column) -> Column:

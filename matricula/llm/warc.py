@@ -44,7 +44,7 @@ def write_warc(
     Records are sorted by id and cut into ranges. Within a range, a new file starts before one would
     exceed ``max_file_bytes`` of compressed data, and the files' names sort like their contents. Of
     equal payloads of at least ``min_revisit_bytes``, the largest id gets the response and the rest
-    revisit it. All headers and digests are made anew, dated ``captured_at`` (UTC if it has no zone).
+    revisit it. Headers and digests are made anew, dated ``captured_at`` (UTC if it has no zone).
     A folder with a finished output is refused.
 
     Null html is an empty payload, and a missing URL is ``about:blank``. A record too large for a

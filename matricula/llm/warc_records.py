@@ -1,4 +1,4 @@
-"""Single records of the WARC 1.1 format (ISO 28500), each compressed as a gzip member of its own."""
+"""Records of the WARC 1.1 format (ISO 28500), each compressed as a gzip member of its own."""
 
 from __future__ import annotations
 

@@ -130,7 +130,7 @@ def _differs_from_previous(values: np.ndarray) -> np.ndarray:
 
 
 def _repeats(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of occurrences that share a mark, by mark and place, and which lead their mark."""
+    """The indexes of occurrences that share a mark, by mark and place, and which come first."""
     order = np.argsort(found["mark"])
     is_new = _differs_from_previous(found["mark"][order])
     repeats = order[~(is_new & np.roll(is_new, -1))]

@@ -29,7 +29,9 @@ def test_the_outlier_test_agrees_with_the_quality_labels(spark, sample_folder):
     assert kept[1] > 0.99 and kept[0] < 0.05
 
 
-@pytest.mark.parametrize("name", ["source_mix", "token_ids", "web_archive", "near_copies", "secrets"])
+@pytest.mark.parametrize(
+    "name", ["source_mix", "token_ids", "web_archive", "near_copies", "secrets"]
+)
 def test_report_has_a_row_for_each_input_row(spark, sample_folder, name):
     table, key = ("pages", "page_id") if name == "web_archive" else ("documents", "doc_id")
     found = [(row[key],) for row in getattr(queries, name)(spark, sample_folder).collect()]

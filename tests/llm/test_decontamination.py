@@ -50,7 +50,8 @@ def test_damaged_quotations_and_odd_rows_match_brute_force(spark, settings, max_
         damaged = " ".join("x" if chance.random() < 0.04 else word for word in quoted)
         rows.append((n, f"{prose(n, chance.choice([0, 30, 900]))} {damaged}"))
     items += [items[0], (None, items[1][1]), (2, prose(9009, 30)), (40, None), (41, "")]
-    items += [(42, "single"), (43, prose(9006, 60)), (44, prose(9005, 20_000)), (45, prose(9007, 9))]
+    items += [(42, "single"), (43, prose(9006, 60)), (44, prose(9005, 20_000))]
+    items += [(45, prose(9007, 9))]
 
     docs = with_clashing_columns(documents(spark, rows))
     result = find_contamination(

@@ -26,7 +26,7 @@ FORMS = [
     ("card", "#### #### #### ####"),
     ("email", "ann.##[at]example.org"),
     ("email", "bo#@example.org"),
-    *((None, harmless) for harmless in ["####", "(###)", "####-##-##", "#.#", "+##", "example.org"]),
+    *((None, form) for form in ["####", "(###)", "####-##-##", "#.#", "+##", "example.org"]),
 ]
 
 

@@ -20,7 +20,8 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, runs_python, with_clashing_columns
 
 KINDS = ("assign", "access", "hex")
-ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+NAMES = "password|passwd|secret|token|api_?key"
+ASSIGN = rf"""(?ai)({NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 RANDOM_KEY = "q7Zr2LxV9mTb4KpW8sYd3NcH"
 
 

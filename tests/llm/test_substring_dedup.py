@@ -33,7 +33,7 @@ def test_twenty_shared_words_go_from_the_later_text_and_nineteen_stay(spark):
     texts = {5: ["a", *shared, "b"], 2: shared, 7: [*shared[1:], "c"], 9: ["ha"] * 25}
     rows = [(doc_id, "\n".join(words)) for doc_id, words in texts.items()]
     found = {row.doc_id: row for row in drop_repeated_passages(documents(spark, rows)).collect()}
-    assert {n: row.removed for n, row in found.items()} == {2: [], 5: [(1, 21)], 7: [], 9: [(1, 25)]}
+    assert [found[n].removed for n in (2, 5, 7, 9)] == [[], [(1, 21)], [], [(1, 25)]]
     assert (found[5].text, found[9].text) == ("a b", "ha")
 
 
