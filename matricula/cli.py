@@ -43,14 +43,9 @@ def _build(options: argparse.Namespace) -> None:
         options.wait_days,
         options.run_date,
         output=options.publish_to,
+        schema=options.database,
         model=options.model,
     )
-    if options.database:
-        saved = Warehouse(rows.sparkSession, options.warehouse)
-        output = Warehouse(rows.sparkSession, options.publish_to or options.warehouse)
-        output.expose(snapshot.name(), options.database)
-        for table in snapshot.own_tables:
-            saved.expose(table, options.database)
     print(f"published {snapshot.name()} with {rows.count()} rows")
 
 

@@ -142,13 +142,15 @@ def build_model_input(
     run_date: date,
     *,
     output: str | None = None,
+    schema: str | None = None,
     tracked: Mapping[str, str] = refresh.TRACKED_TABLES,
     **definition: object,
 ) -> DataFrame:
     """The daily job: refresh the stale tables at ``location``, then publish the training table.
 
     Needed tables that were never saved there are built too. Fresh ones are used as they are. The
-    training table goes to ``location`` as well, unless another ``output`` is given. ``definition``
+    training table goes to ``location`` as well, unless another ``output`` is given. With a
+    ``schema``, it and the tables built for it also become tables of the catalog. ``definition``
     sets further fields of the :class:`Snapshot`, such as ``groups``, ``jobs`` or ``join_rules``.
     """
     snapshot = Snapshot(sources, run_date, **definition)
@@ -158,7 +160,13 @@ def build_model_input(
     due = {refresh.table_of(verdict.qualified_name) for verdict in verdicts if verdict.is_stale}
     due |= {table for table in snapshot.own_tables if not warehouse.exists(table)}
     refresh.rebuild(extracts, warehouse, due, run_date, tracked, jobs)
-    return publish(extracts, warehouse, snapshot, Warehouse(extracts.spark, output or location))
+    destination = Warehouse(extracts.spark, output or location)
+    rows = publish(extracts, warehouse, snapshot, destination)
+    if schema:
+        destination.expose(snapshot.name(), schema)
+        for table in snapshot.own_tables:
+            warehouse.expose(table, schema)
+    return rows
 
 
 def resume_training_table(

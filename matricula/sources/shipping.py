@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+import matricula
 from matricula.sources.scratch import working_folder
 
 _ARCHIVE = "matricula-tasks.zip"
@@ -23,7 +24,7 @@ def ship_package(spark: SparkSession) -> None:
     with _shipping:
         if context.applicationId in _supplied_applications:
             return
-        root, archive = Path(__file__).parent, io.BytesIO()
+        root, archive = Path(matricula.__file__).parent, io.BytesIO()
         # A library that was itself imported from an archive came through --py-files already.
         if root.is_dir():
             with zipfile.ZipFile(archive, "w") as files:

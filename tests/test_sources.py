@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 import shutil
+import zipfile
 from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import SparkFiles
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from matricula.catalog import all_queries
 from matricula.sources import Extracts, SchemaMismatch, Warehouse, scratch
 from matricula.sources.schemas import SCHEMAS
 from matricula.sources.scratch import constant_table
+from matricula.sources.shipping import ship_package
 from tests.building import local_path
 from tests.comparing import assert_same_rows
 
@@ -112,6 +115,12 @@ def test_a_staged_copy_removes_its_own_folder_and_no_other(spark):
     assert all(map(Path.exists, lasting)) and not any(map(Path.exists, passing))
 
 
+def test_the_shipped_archive_holds_the_whole_library(spark):
+    ship_package(spark)
+    with zipfile.ZipFile(SparkFiles.get("matricula-tasks.zip")) as archive:
+        assert {"matricula/__init__.py", "matricula/sources/footers.py"} < set(archive.namelist())
+
+
 def test_a_loop_keeps_only_its_latest_pass(spark):
     passes = scratch.Passes("test")
     first = passes.store(spark.range(3))
