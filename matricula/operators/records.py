@@ -44,24 +44,27 @@ def rows_at_group_max(rows: DataFrame, keys: Sequence[str], order: str) -> DataF
 
 
 def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, run_rows: int = RUN_ROWS
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str,
+    run_rows: int = RUN_ROWS,
+    split: Column | None = None,
 ) -> DataFrame:
     """Number each key's rows 1, 2, 3 and so on by ascending ``order``, nulls last.
 
-    No window holds all the rows of a key. Equal rows are counted into runs of at most ``run_rows``,
-    and the runs of a key and order value are dealt into pieces by a hash. The pieces' sizes give
-    each one an offset, and every piece is then numbered by itself.
+    No window holds all the rows of a key. Those of one order value are cut into pieces by
+    ``split``, an expression with few values, by default a hash, which settles ties before the other
+    columns do. The pieces' sizes give each one an offset, and each is then numbered by itself.
+    Equal rows are counted first, and expanded again in runs of at most ``run_rows``.
     """
     partitions = shuffle_partitions(rows.sparkSession)
-    salt = F.pmod(F.xxhash64(*rows.columns, "_skipped"), partitions).alias("_salt")
-    # Runs are tiny until they are expanded, so Spark would merge them if left to itself.
-    runs = (
+    split = F.pmod(F.xxhash64(*rows.columns), partitions) if split is None else split
+    counted = (
         rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_skipped", F.expr(f"explode(sequence(0L, _copies - 1, {run_rows:d}))"))
-        .withColumn("_size", F.expr(f"least(_copies - _skipped, {run_rows:d})"))
-        .withColumn("_piece", F.struct(*keys, *order, salt))
-        .repartition(partitions, "_piece")
+        .agg(F.count("*").alias("_size"))
+        .withColumn("_piece", F.struct(*keys, *order, split.alias("_split")))
+        .repartition("_piece")
     )
 
     def rows_before(within: Sequence[str], by: Sequence[str]) -> Column:
@@ -71,8 +74,15 @@ def number_rows(
     def of_piece(*names: str) -> list[str]:
         return [f"_piece.{name}" for name in names]
 
-    offset = rows_before(of_piece(*keys), of_piece(*order, "_salt")).alias("_offset")
-    offsets = runs.groupBy("_piece").agg(F.sum("_size").alias("_size")).select("_piece", offset)
-    before = F.col("_offset") + rows_before(["_piece"], [*rows.columns, "_skipped"])
-    numbers = F.expr("explode(sequence(_before + 1, _before + _size))").alias(name)
-    return runs.join(offsets, "_piece").withColumn("_before", before).select(*rows.columns, numbers)
+    offset = rows_before(of_piece(*keys), of_piece(*order, "_split")).alias("_offset")
+    offsets = counted.groupBy("_piece").agg(F.sum("_size").alias("_size")).select("_piece", offset)
+    # Runs are tiny until they are expanded, so Spark would merge them if left to itself.
+    runs = (
+        counted.join(offsets, "_piece")
+        .withColumn("_before", F.col("_offset") + rows_before(["_piece"], rows.columns))
+        .withColumn("_last", F.expr("_before + _size"))
+        .withColumn("_first", F.expr(f"explode(sequence(_before + 1, _last, {run_rows:d}))"))
+        .repartition(partitions, *keys, "_first")
+    )
+    numbers = F.expr(f"explode(sequence(_first, least(_last, _first + {run_rows - 1:d})))")
+    return runs.select(*rows.columns, numbers.alias(name))

@@ -15,7 +15,8 @@ from matricula.plans.cohorts import is_final_grade
 def term_sequence(term_gpa: DataFrame) -> DataFrame:
     """Each student's final GPA rows outside the summers, numbered by period as ``nr``."""
     terms = term_gpa.where(is_final_grade() & is_regular_term(PERIOD) & F.isnotnull(PERSON))
-    numbered = number_rows(terms.select(PERSON, PERIOD, "gpa"), [PERSON], [PERIOD], "nr")
+    grades, hundredths = terms.select(PERSON, PERIOD, "gpa"), F.floor(F.col("gpa") * 100)
+    numbered = number_rows(grades, [PERSON], [PERIOD], "nr", split=hundredths)
     return numbered.select(PERSON, F.col("nr").cast("int"), PERIOD, "gpa")
 
 
