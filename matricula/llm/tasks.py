@@ -13,6 +13,9 @@ from matricula.sources.shipping import ship_package
 # The input that a task works on at a time. Its numpy arrays take up to about thirty times as much.
 PIECE_BYTES = 2 << 20
 
+# Spark's own default makes every task allocate several buffers of 64 MB for whole documents.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 << 20
+
 
 def map_batches(
     rows: DataFrame,
@@ -20,8 +23,14 @@ def map_batches(
     schema: str,
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
-    """``mapInArrow``, with each partition arriving in pieces of about ``piece_bytes``."""
-    ship_package(rows.sparkSession)
+    """``mapInArrow``, with each partition arriving in pieces of about ``piece_bytes``.
+
+    A session that has not chosen a size for Arrow batches is given a moderate one.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from work(piece for batch in batches for piece in pieces(batch, piece_bytes))

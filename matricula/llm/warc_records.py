@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import uuid
 import zlib
@@ -17,6 +16,8 @@ _BLANK_LINE = b"\r\n\r\n"
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d"
 _NO_URL = "about:blank"
+_GZIP = 16 + zlib.MAX_WBITS
+_READ_BYTES = 64 << 10
 
 
 class Capture(NamedTuple):
@@ -95,19 +96,31 @@ def _record(kind: str, key: str, date: str, own: Mapping[str, object], block: by
     fields |= {"WARC-Block-Digest": _digest(block), "Content-Length": len(block)}
     header = "\r\n".join(f"{name}: {value}" for name, value in fields.items() if value is not None)
     # Unlike the gzip module, zlib puts no time into the member's header.
-    member = zlib.compressobj(wbits=16 + zlib.MAX_WBITS)
+    member = zlib.compressobj(wbits=_GZIP)
     content = _VERSION + header.encode() + _BLANK_LINE + block + _BLANK_LINE
     return member.compress(content) + member.flush()
 
 
 def _records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
-    with gzip.GzipFile(fileobj=stream, mode="rb") as content:
-        while version := content.readline():
-            if version != _VERSION:
-                raise ValueError(f"a record cannot start with {version[:40]!r}")
-            lines = iter(lambda: content.readline().decode().rstrip("\r\n"), "")
-            fields = dict(line.split(": ", 1) for line in lines)
-            block = content.read(int(fields["Content-Length"]))
-            if content.read(4) != _BLANK_LINE or _digest(block) != fields["WARC-Block-Digest"]:
-                raise ValueError(f"the record {fields['WARC-Record-ID']} is damaged")
-            yield fields, block
+    for content in _members(stream):
+        if not content.startswith(_VERSION):
+            raise ValueError(f"a record cannot start with {content[:40]!r}")
+        header, _, rest = content.partition(_BLANK_LINE)
+        fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+        length = int(fields["Content-Length"])
+        if rest[length:] != _BLANK_LINE or _digest(rest[:length]) != fields["WARC-Block-Digest"]:
+            raise ValueError(f"the record {fields['WARC-Record-ID']} is damaged")
+        yield fields, rest[:length]
+
+
+def _members(stream: BinaryIO) -> Iterator[bytes]:
+    """The content of each gzip member of a file."""
+    pending = stream.read(_READ_BYTES)
+    while pending:
+        member, parts = zlib.decompressobj(_GZIP), []
+        while pending and not member.eof:
+            parts.append(member.decompress(pending))
+            pending = member.unused_data or stream.read(_READ_BYTES)
+        if not member.eof:
+            raise ValueError("the file ends inside a record")
+        yield b"".join(parts)

@@ -103,6 +103,8 @@ def test_a_record_is_one_gzip_member_whose_digests_are_checked():
     altered = gzip.compress(gzip.decompress(record).replace(b"hello", b"jello"))
     with pytest.raises(ValueError, match="damaged"):
         list(read_pages(io.BytesIO(altered)))
+    with pytest.raises(ValueError, match="ends inside"):
+        list(read_pages(io.BytesIO(record + record[:-1])))
 
 
 def test_no_rows_give_no_files(spark, tmp_path):
