@@ -58,6 +58,13 @@ def ranges_of(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
+def word_borders(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of UTF-8 bytes start and end. The last byte must be ASCII white space."""
+    in_word = (data != ord(" ")) & (data - ord("\t") > ord("\r") - ord("\t"))
+    borders = np.flatnonzero(np.diff(in_word, prepend=False))
+    return borders[::2], borders[1::2]
+
+
 def flattened(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The values of a column of lists of numbers, and the length of each list."""
     return lists.flatten().to_numpy(), lists.value_lengths().to_numpy()

@@ -23,6 +23,9 @@ from matricula.sources.scratch import staged
 _MANIFEST = "file string, bytes long, sha256 string, n_documents long, n_tokens long"
 _DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long, file string"
 
+# Text is encoded in pieces whose arrays fit the processor's cache.
+_PIECE_BYTES = 512 << 10
+
 # The ids that a task decodes at a time, apart from the rest of the last document.
 _IDS_PER_READ = 1 << 20
 
@@ -63,7 +66,7 @@ def write_tokens(
             yield pa.RecordBatch.from_pylist([entry | counts])
 
     ordered = shards.into_ranges(texts, boundaries).sortWithinPartitions("key").drop("key")
-    return shards.commit_output(folder, map_batches(ordered, write, _MANIFEST))
+    return shards.commit_output(folder, map_batches(ordered, write, _MANIFEST, _PIECE_BYTES))
 
 
 def read_tokens(spark: SparkSession, location: str, with_ids: bool = True) -> DataFrame:

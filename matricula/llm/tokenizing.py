@@ -3,30 +3,26 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from matricula.llm.tasks import offsets_of
+from matricula.llm.word_cache import WordCache, end_to_end
 
-# A worker remembers the ids of this many words of up to so many characters, in about 100 MB.
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_LENGTH = 48
-
-_PROBE = "It's 42 o'clock,\tsaid  ΟΔΟΣ ́e\r\n\n(and) 'll go\x0b\x0con. "
+_PROBE = "It's 42 o'clock,\tSaid  ΟΔΟΣ \u0301e\r\n\n(and) 'll go\x0b\x0cOn. A; b: c! D? "
 
 
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer's JSON ``definition``, and the id that ends every document.
 
-    Set ``by_word`` for a tokenizer that drops white space and looks at nothing across it. Each
-    distinct word is then encoded only once, which gives the same ids several times faster.
+    Set ``by_word`` for the kind of tokenizer that ``word_cache`` describes. It then gives the same
+    ids many times faster.
     """
 
     definition: str = field(repr=False)
@@ -40,63 +36,44 @@ class Encoding:
         tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        whole, *parts = tokenizer.encode_batch([_PROBE, *_PROBE.split()], add_special_tokens=False)
-        if by_word and whole.ids != [token for part in parts for token in part.ids]:
-            raise ValueError(f"{path} does not encode a text word by word")
         largest = max(end_id, *tokenizer.get_vocab().values())
-        return cls(tokenizer.to_str(), end_id, 2 if largest < 1 << 16 else 4, by_word)
+        encoding = cls(tokenizer.to_str(), end_id, 2 if largest < 1 << 16 else 4, by_word)
+        if by_word:
+            trial = WordCache(partial(_plain_ids, tokenizer), encoding.id_type, slot_bits=4)
+            if trial.encode([_PROBE.encode()])[0].tolist() != _plain_ids(tokenizer, [_PROBE])[0]:
+                raise ValueError(f"{path} does not encode a text word by word")
+        return encoding
+
+    @property
+    def id_type(self) -> np.dtype:
+        """The unsigned type that holds every id."""
+        return np.dtype(f"<u{self.id_bytes}")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end and with their end ids, and how many each text has."""
-        encoder = _encoder(self)
-        ids, lengths = encoder.by_word(texts) if self.by_word else encoder.by_text(texts)
+        if self.by_word:
+            ids, lengths = _word_cache(self).encode(texts.cast(pa.large_binary()).to_pylist())
+        else:
+            ids, lengths = end_to_end(self.plain_ids(texts.to_pylist()), self.id_type)
         return np.insert(ids, offsets_of(lengths)[1:], self.end_id), lengths + 1
 
+    def plain_ids(self, texts: Sequence[str]) -> list[list[int]]:
+        """What the tokenizer makes of each text, without special tokens."""
+        return _plain_ids(_tokenizer(self.definition), texts)
+
+
+def _plain_ids(tokenizer: Tokenizer, texts: Sequence[str]) -> list[list[int]]:
+    return [own.ids for own in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+
+@lru_cache(maxsize=1)
+def _tokenizer(definition: str) -> Tokenizer:
+    # Spark runs a task per core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_str(definition)
+
 
-class _Encoder:
-    def __init__(self, encoding: Encoding):
-        # Spark runs a task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(encoding.definition)
-        self._id_type = np.dtype(f"<u{encoding.id_bytes}")
-        self._known: dict[str, bytes] = {}
-        if encoding.by_word:
-            # No word holds a line feed, so it can part the words of one call.
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-
-    def by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = self._ids(texts.to_pylist())
-        lengths = np.array([len(ids) for ids in encoded])
-        return np.fromiter(chain.from_iterable(encoded), self._id_type), lengths
-
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        packed = pa.array(self._packed_ids(words.dictionary.to_pylist()), pa.binary())
-        per_text = pa.ListArray.from_arrays(split.offsets, packed.take(words.indices))
-        joined = pc.binary_join(per_text, b"")
-        lengths = pc.binary_length(joined).to_numpy() // self._id_type.itemsize
-        return np.frombuffer(b"".join(joined.to_pylist()), self._id_type), lengths
-
-    def _packed_ids(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        ids = np.array(self._ids(["".join(f"{words[at]}\n" for at in missing)])[0], np.int64)
-        ends = np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * self._id_type.itemsize
-        content, start = ids.astype(self._id_type).tobytes(), 0
-        for at, end in zip(missing, ends.tolist(), strict=True):
-            found[at], start = content[start:end], end + self._id_type.itemsize
-            if len(words[at]) <= _REMEMBERED_LENGTH:
-                self._known[words[at]] = found[at]
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words are met early, so the latest arrivals make room.
-            while len(self._known) > _REMEMBERED_WORDS * 3 // 4:
-                self._known.popitem()
-        return found
-
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [own.ids for own in encoded]
-
-
-_encoder = lru_cache(maxsize=1)(_Encoder)
+@lru_cache(maxsize=1)
+def _word_cache(encoding: Encoding) -> WordCache:
+    """A worker keeps its table from one task to the next."""
+    return WordCache(encoding.plain_ids, encoding.id_type)

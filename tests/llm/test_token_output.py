@@ -18,10 +18,12 @@ from matricula.llm.queries import standard_encoding
 from matricula.llm.token_files import TokenFile
 from matricula.llm.token_output import read_tokens, write_tokens
 from matricula.llm.tokenizing import Encoding
+from matricula.llm.word_cache import WordCache
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 
 FRAGMENTS = [" ", "\n", "\t", "\x1c", "\x85", "'s", "Σ", "́", "<|endoftext|>", "a", "1", "."]
+FRAGMENTS += ["\x01", "J", "\u030c", "S", "'", ",", "<|ENDOFTEXT|>"]
 
 
 def tokenizer_path(name):
@@ -47,6 +49,14 @@ def test_encoding_word_by_word_changes_no_id(encoding, tokenizer, parts):
     assert (ids.tolist(), lengths.tolist()) == ([*expected, 1], [len(expected), 1])
 
 
+def test_words_that_take_each_others_slots_keep_their_ids(encoding, tokenizer):
+    cache = WordCache(encoding.plain_ids, encoding.id_type, slot_bits=3)
+    alike = " ".join("a" * n + end for n in (7, 15, 22, 23, 24) for end in ("", "\x00", "b", "c"))
+    for text in [alike, alike, "", *(prose(seed % 2, 300) for seed in range(4))]:
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert cache.encode([text.encode()])[0].tolist() == expected
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_used_word_by_word():
     with pytest.raises(ValueError, match="word by word"):
         Encoding.load(tokenizer_path("byte_bpe_50k"), 1, by_word=True)
