@@ -40,8 +40,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = 20, **search_settings:
     texts = docs.select(doc_id(), text_of().alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     search = EdgeSearch(width, **{"buckets": math.ceil(n_bytes / BUCKET_BYTES), **search_settings})
-    hashes = F.transform(words(F.col("text")), lambda word: F.xxhash64(word))
-    walks = texts.select(_doc().alias("doc"), hashes.alias("hashes"))
+    walks = texts.select(_doc().alias("doc"), "text")
     with staged(search.repeated_edges(walks), "edges") as edges:
         paths = stage(compact_paths(edges), "paths")
 
@@ -122,12 +121,15 @@ def _repeated_windows(texts: DataFrame, failed: DataFrame, width: int) -> DataFr
     If such a window does occur earlier, the earlier one has its mark. So it is the source of a
     failed span or lies in one, and no other window needs to be looked at.
     """
-    both = F.array(
-        F.struct("doc", (F.col("start") + F.col("step")).alias("start")),
-        F.struct(F.col("origin").alias("doc"), (F.col("position") + F.col("step")).alias("start")),
-    )
+    def window(doc: str, start: str, of_text: Column) -> Column:
+        moved = F.col(start) + F.col("step")
+        return F.struct(F.col(doc).alias("doc"), moved.alias("start"), of_text.alias("of_text"))
+
+    own_text, any_text = F.col("text_hash"), F.lit(None).cast("long")
+    both = F.array(window("doc", "start", own_text), window("origin", "position", any_text))
+    last_step = F.col("end") - F.col("start") - width
     windows = (
-        failed.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("n_edges") - 1)))
+        failed.withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))
         .select(F.inline(both))
         .distinct()
         .withColumn("end", F.col("start") + width)
@@ -135,6 +137,7 @@ def _repeated_windows(texts: DataFrame, failed: DataFrame, width: int) -> DataFr
     place = F.struct("doc", "start")
     return (
         _with_digests(texts, windows)
+        .where("of_text IS NULL OR of_text = text_hash")
         .withColumn("earliest", F.min(place).over(Window.partitionBy("digest")))
         .where(place > F.col("earliest"))
         .select("doc", "text_hash", "start", "end")

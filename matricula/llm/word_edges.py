@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from matricula.llm.planes import from_planes, to_planes
-from matricula.llm.tasks import flattened, map_batches, offsets_of, ranges_of
+from matricula.llm.tasks import map_batches, offsets_of, pieces, ranges_of, word_borders
 
 _OCCURRENCE = np.dtype([("mark", "<u8"), ("doc", "<i8"), ("position", "<i4")])
 _PACKETS = "route long, size long, mark binary, doc binary, position binary"
@@ -31,8 +31,9 @@ _EDGES = "origin long, position int, walks array<struct<doc: long, shift: int>>"
 # An odd multiplier with well-spread bits: 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-# Word hashes that a task turns into occurrences at a time: about a million.
-_PIECE_BYTES = 8 << 20
+# A task sends the occurrences of this much text at a time, up to about a million. It hashes the
+# text in smaller parts, whose arrays fit the processor's cache.
+_SENT_BYTES, _HASHED_BYTES = 8 << 20, 512 << 10
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,12 @@ class EdgeSearch:
     mark_bits: int = 32
     fan_out: int = 1024
 
-    def repeated_edges(self, walks: DataFrame) -> DataFrame:
-        """The repeated edges of a table of ``doc`` and the ``hashes`` of its words.
+    def __post_init__(self) -> None:
+        if self.width < 1 or not (1 <= self.mark_bits <= 32 and 2 <= self.fan_out < 1 << 16):
+            raise ValueError(f"{self} is not a possible search")
+
+    def repeated_edges(self, texts: DataFrame) -> DataFrame:
+        """The repeated edges of a table of ``doc`` and ``text``, neither of them null.
 
         An edge is named by an occurrence: the document ``origin`` and the ``position`` in it. Its
         ``walks`` are later occurrences, each a ``doc`` and the ``shift`` of the position there.
@@ -60,12 +65,14 @@ class EdgeSearch:
             spreads.insert(0, spreads[0] * self.fan_out)
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for found in filter(len, map(self._occurrences, batches)):
-                yield self._packets(found, spreads[0], zlib.crc32(found[:1].tobytes()))
+            for batch in batches:
+                found = np.concatenate([*map(self._occurrences, pieces(batch, _HASHED_BYTES))])
+                if len(found):
+                    yield self._packets(found, spreads[0], zlib.crc32(found[:1].tobytes()))
 
         # Sorted, a task that is run again after a failure makes the same packets.
-        ordered = walks.sortWithinPartitions("doc", "hashes")
-        packets = map_batches(ordered, send, _PACKETS, _PIECE_BYTES)
+        ordered = texts.sortWithinPartitions("doc", "text")
+        packets = map_batches(ordered, send, _PACKETS, _SENT_BYTES)
         for spread in spreads[1:]:
             packets = self._forwarded(packets, spread)
         return packets.groupBy("route").applyInArrow(lambda own: _edges(_unpack(own)), _EDGES)
@@ -78,11 +85,11 @@ class EdgeSearch:
         return packets.groupBy("route").applyInArrow(forward, _PACKETS)
 
     def _occurrences(self, batch: pa.RecordBatch) -> np.ndarray:
-        words, lengths = flattened(batch["hashes"])
+        words, lengths = _word_hashes(batch["text"])
         counts = np.maximum(lengths - self.width + 1, 0)
         hashes = np.zeros(max(len(words) - self.width + 1, 0), np.uint64)
         for offset in range(self.width):
-            hashes += words[offset : offset + len(hashes)].view(np.uint64)
+            hashes += words[offset : offset + len(hashes)]
             hashes *= _MULTIPLIER
         hashes = hashes[ranges_of(offsets_of(lengths)[:-1], counts)]
 
@@ -99,20 +106,45 @@ class EdgeSearch:
         The repeats among ``found`` go to a negative route of the sender's own.
         """
         repeats, is_first = _repeats(found)
-        onward = np.delete(found, repeats[~is_first])
-        buckets = (onward["mark"] >> self.mark_bits).astype(np.int64)
-        routes = buckets // spread * spread + sender % spread
-        order = np.argsort(routes, kind="stable")
-        names, starts = np.unique(routes[order], return_index=True)
-        parts = list(zip(names.tolist(), np.split(onward[order], starts[1:])))
-        parts.append((-1 - sender, found[np.sort(repeats)]))
+        # Numbered within 16 bits, the places are sorted in linear time. The last one is no place.
+        stretches = (found["mark"] >> self.mark_bits) // spread
+        lowest = int(stretches.min())
+        places = (stretches - lowest).astype(np.uint16)
+        places[repeats[~is_first]] = self.fan_out
+        ends = np.cumsum(np.bincount(places, minlength=self.fan_out))[: self.fan_out]
+        *onward, _ = np.split(np.argsort(places, kind="stable"), ends)
+        routes = {(lowest + n) * spread + sender % spread: own for n, own in enumerate(onward)}
+        routes[-1 - sender] = np.sort(repeats)
         compressor = zstandard.ZstdCompressor(level=1)
 
         def packet(route: int, part: np.ndarray) -> dict:
             fields = {name: compressor.compress(to_planes(part[name])) for name in part.dtype.names}
             return {"route": route, "size": len(part), **fields}
 
-        return pa.RecordBatch.from_pylist([packet(*each) for each in parts if len(each[1])])
+        packets = [packet(route, found.take(own)) for route, own in routes.items() if len(own)]
+        return pa.RecordBatch.from_pylist(packets)
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words, text after text, and the number of words in each text."""
+    contents = texts.cast(pa.large_binary()).to_pylist()
+    data = np.frombuffer(b" ".join([*contents, b" " * 8]), np.uint8)
+    starts, ends = word_borders(data)
+    # A word is read in chunks of eight bytes, of which the last has the bytes after it shifted out.
+    n_chunks = (ends - starts + 7) >> 3
+    skipped = 8 * ranges_of(np.zeros_like(starts), n_chunks)
+    left = (np.repeat(ends - starts, n_chunks) - skipped).view(np.uint64)
+    from_each_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+    chunks = from_each_byte[np.repeat(starts, n_chunks) + skipped]
+    mixed = _mixed(_mixed(chunks << 8 * (8 - np.minimum(left, 8))) + left)
+    sums = np.cumsum(mixed)[np.cumsum(n_chunks) - 1]
+    text_starts = offsets_of(np.array([len(content) + 1 for content in contents]))
+    return np.diff(sums, prepend=np.uint64(0)), np.diff(np.searchsorted(starts, text_starts))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    spread = (values ^ values >> 32) * _MULTIPLIER
+    return spread ^ spread >> 29
 
 
 def _unpack(packets: pa.Table) -> np.ndarray:
@@ -131,26 +163,34 @@ def _differs_from_previous(values: np.ndarray) -> np.ndarray:
 
 def _repeats(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The indexes of occurrences that share a mark, by mark and place, and which come first."""
-    order = np.argsort(found["mark"])
-    is_new = _differs_from_previous(found["mark"][order])
+    marks = found["mark"].copy()
+    order = np.argsort(marks)
+    is_new = _differs_from_previous(marks.take(order))
     repeats = order[~(is_new & np.roll(is_new, -1))]
     repeats = repeats[np.lexsort([found[name][repeats] for name in ("position", "doc", "mark")])]
-    return repeats, _differs_from_previous(found["mark"][repeats])
+    return repeats, _differs_from_previous(marks[repeats])
 
 
 def _edges(found: np.ndarray) -> pa.Table:
-    repeated = found[_repeats(found)[0]]
-    repeated = repeated[_differs_from_previous(repeated)]
+    """Attach each occurrence to the one before it in its document, or else to its mark's first.
+
+    A text that goes round a cycle again and again thus follows itself, as one long path.
+    """
+    repeated = found.take(_repeats(found)[0])
+    repeated = repeated.compress(_differs_from_previous(repeated))
     is_first = _differs_from_previous(repeated["mark"])
-    n_walks = np.diff(np.flatnonzero(is_first), append=len(repeated)) - 1
-    firsts, later = repeated[is_first], repeated[~is_first]
-    shifts = later["position"] - np.repeat(firsts["position"], n_walks)
-    walks = pa.StructArray.from_arrays([later["doc"].copy(), shifts], ["doc", "shift"])
-    edges = pa.table(
-        {
-            "origin": firsts["doc"].copy(),
-            "position": firsts["position"].copy(),
-            "walks": pa.ListArray.from_arrays(offsets_of(n_walks).astype(np.int32), walks),
-        }
-    )
-    return edges.filter(n_walks > 0).sort_by([("origin", "ascending"), ("position", "ascending")])
+    firsts, later = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    stays_in_doc = repeated["doc"][later] == repeated["doc"][later - 1]
+    earlier = np.where(stays_in_doc, later - 1, firsts[np.cumsum(is_first)[later] - 1])
+
+    order = np.argsort(earlier, kind="stable")
+    earlier, later = earlier[order], later[order]
+    shifts = repeated["position"][later] - repeated["position"][earlier]
+    walks = pa.StructArray.from_arrays([repeated["doc"][later], shifts], ["doc", "shift"])
+    starts = np.flatnonzero(_differs_from_previous(earlier))
+    edges = {
+        "origin": repeated["doc"][earlier[starts]],
+        "position": repeated["position"][earlier[starts]],
+        "walks": pa.ListArray.from_arrays(np.append(starts, len(later)).astype(np.int32), walks),
+    }
+    return pa.table(edges).sort_by([("origin", "ascending"), ("position", "ascending")])

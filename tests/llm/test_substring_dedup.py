@@ -38,14 +38,15 @@ def test_twenty_shared_words_go_from_the_later_text_and_nineteen_stay(spark):
 
 
 def test_paths_end_where_a_walk_joins_or_leaves(spark):
-    line = [random.Random(n).getrandbits(62) for n in range(12)]
-    rows = [(1, line), (2, [7, *line]), (3, line[4:9])]
-    walks = constant_table(spark, rows, "doc long, hashes array<long>").coalesce(1)
+    line = "a b c d e f g h i j k l"
+    rows = [(1, line), (2, f" x {line}\n"), (3, "e f g h i"), (4, "tick tock " * 500)]
+    walks = constant_table(spark, rows, "doc long, text string").coalesce(1)
     paths = compact_paths(EdgeSearch(width=3, buckets=4).repeated_edges(walks))
     assert sorted(paths.collect()) == [
         (1, 0, 4, [(2, 1)]),
         (1, 4, 3, [(2, 1), (3, -4)]),
         (1, 7, 3, [(2, 1)]),
+        (4, 0, 996, [(4, 2)]),
     ]
 
 
