@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matricula.llm.arrays import let
-from matricula.llm.text import row_key, shingles, text_of, without_rows
+from matricula.llm.text import key_set, row_key, shingles, text_of, without_rows
 from matricula.operators.joins import lookup
 from matricula.sources.scratch import stage
 
@@ -68,7 +68,7 @@ def decontaminate(
 ) -> DataFrame:
     """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
     pairs = _contained(docs, benchmark, width, threshold, MAX_BROADCAST_VALUES)
-    return without_rows(docs, row_key(), stage(pairs.select("row").distinct(), "contaminated"))
+    return without_rows(docs, row_key(), pairs.select("row"))
 
 
 def _contained(
@@ -148,7 +148,7 @@ def _verified(texts: DataFrame, items: DataFrame, candidates: DataFrame, width:
     wanted = lookup(candidates, items, ["item"], "inner").select(
         "row", "item", "size", "may_miss", F.explode("shingles").alias("shingle")
     )
-    present = texts.join(candidates.select("row"), "row", "left_semi").select(
+    present = texts.join(key_set(candidates.select("row")), "row", "left_semi").select(
         "row", F.explode(F.array_distinct(shingles(_tokens(), width))).alias("shingle")
     )
     return (

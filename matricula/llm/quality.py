@@ -63,9 +63,12 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The rows, with all their columns, that :func:`judge_quality` keeps."""
-    rejected = _judged(docs, rules).where(~F.col("kept"))
-    keys = stage(rejected.select(F.struct("row", "origin").alias("key")).distinct(), "rejected")
-    return without_rows(docs, F.struct(row_key().alias("row"), _origin()), keys)
+
+    def key(row: Column, origin: Column) -> Column:
+        return F.struct(row.alias("row"), F.xxhash64(F.to_json(origin)).alias("origin_hash"))
+
+    rejected = _judged(docs, rules).where(~F.col("kept")).select(key(F.col("row"), F.col("origin")))
+    return without_rows(docs, key(row_key(), _origin()), rejected)
 
 
 def _origin() -> Column:

@@ -41,8 +41,9 @@ def drop_near_copies(docs: DataFrame, width: int = 3, max_distance: int = 2) ->
     keepers = _with_keepers(docs, width, max_distance).where("row = keeper").select("row")
     keyed = docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
     among_repeats = Window.partitionBy("row").orderBy(F.xxhash64(F.col("whole").cast("string")))
+    # Spark would move a semi-join below the key's projection, and shuffle again for the window.
     return (
-        keyed.join(stage(keepers.distinct(), "keepers"), "row", "left_semi")
+        keyed.join(stage(keepers.distinct(), "keepers"), "row")
         .withColumn("place", F.row_number().over(among_repeats))
         .where("place = 1")
         .select("whole.*")

@@ -9,10 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matricula.llm.arrays import let, sliding
+from matricula.sources.scratch import stage
 
 WHITESPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Up to this many keys of rows, about 100 MB, are broadcast to spare the texts a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def doc_id() -> Column:
     """A document's id as a long."""
@@ -32,10 +36,16 @@ def row_key() -> Column:
     return F.struct(doc_id(), F.xxhash64(text_of()).alias("text_hash"))
 
 
+def key_set(keys: DataFrame) -> DataFrame:
+    """Distinct keys of fixed size, stored, counted and marked for broadcast if they are few."""
+    stored = stage(keys.distinct(), "keys")
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored
+
+
 def without_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the single column of ``unwanted``."""
     keyed = docs.select(key.alias("key"), F.struct("*").alias("whole"))
-    return keyed.join(unwanted.toDF("key"), "key", "left_anti").select("whole.*")
+    return keyed.join(key_set(unwanted.toDF("key")), "key", "left_anti").select("whole.*")
 
 
 def words(text: Column) -> Column:

@@ -62,7 +62,10 @@ def test_damaged_quotations_and_odd_rows_match_brute_force(spark, settings, max_
     assert_same_rows(result, expected)
 
 
-def test_the_filter_judges_each_row_by_its_own_text(spark):
+@pytest.mark.parametrize("max_keys", [0, 100])
+def test_the_filter_judges_each_row_by_its_own_text(spark, settings, monkeypatch, max_keys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("matricula.llm.text.MAX_BROADCAST_KEYS", max_keys)
     rows, leaked = odd_rows(), [prose(9007, 50), prose(9009, 40)]
     docs = with_clashing_columns(documents(spark, rows))
     kept = decontaminate(docs, benchmark(spark, list(enumerate(leaked))))
