@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matricula.llm.arrays import let, sliding, total
-from matricula.llm.text import WORD, spaced, words
+from matricula.llm.text import WORD, words
 
 # A phrase of this many words that occurs twice in a text counts as a repetition.
 REPEAT_WIDTH = 5
@@ -21,10 +21,12 @@ def text_statistics(text: Column) -> Column:
     ``n_punctuation``, symbols included; and ``n_stutters``, the words equal to the one before.
     """
 
-    def count(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def counts(parts: Column) -> Column:
+        tokens, lines = parts["tokens"], parts["lines"]
+
+        def count(pattern: str) -> Column:
+            return F.regexp_count(parts["marks"], F.lit(pattern))
 
-    def counts(tokens: Column, lines: Column) -> Column:
         stutters = F.filter(tokens, lambda word, at: word == F.get(tokens, at - 1))
         named = {
             "n_words": F.size(tokens),
@@ -39,12 +41,21 @@ def text_statistics(text: Column) -> Column:
         }
         return F.struct(*(value.cast("long").alias(name) for name, value in named.items()))
 
-    worded = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words(text), lambda tokens: let(worded, lambda lines: counts(tokens, lines)))
+    parts = F.struct(
+        words(text).alias("tokens"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Most characters are none of those counted, and one pass takes them out of the way.
+        F.regexp_replace(text, "[a-z ]+", "").alias("marks"),
+    )
+    return let(parts, counts)
 
 
 def _repeated_words(tokens: Column) -> Column:
-    """Most texts repeat no phrase, which one hash set shows; only the others are sorted."""
+    """Most texts repeat no phrase, which one hash set shows; only the others are sorted.
+
+    A phrase is known by 64 bits of hash. Among the phrases of a text of 100,000 words, two are
+    confused less than once in three billion such texts.
+    """
 
     def covered(phrases: Column) -> Column:
         placed = F.transform(phrases, lambda p, at: F.struct(p.alias("phrase"), at.alias("at")))
@@ -52,7 +63,8 @@ def _repeated_words(tokens: Column) -> Column:
         repeats_any = F.size(F.array_distinct(phrases)) < F.size(phrases)
         return F.when(repeats_any, let(starts, _words_covered)).otherwise(0)
 
-    return let(sliding(tokens, REPEAT_WIDTH, spaced), covered)
+    hashes = F.transform(tokens, lambda word: F.xxhash64(word))
+    return let(sliding(hashes, REPEAT_WIDTH, F.xxhash64), covered)
 
 
 def _with_equal_neighbour(ordered: Column) -> Column:
