@@ -38,10 +38,11 @@ def drop_near_copies(docs: DataFrame, width: int = 3, max_distance: int = 2) ->
 
     It is the row with the smallest id, null last. Ties go to the smallest hash of the row.
     """
-    keepers = _with_keepers(docs, width, max_distance).where("row = keeper").select("row")
-    keyed = docs.select(row_key().alias("row"), F.struct("*").alias("whole"))
+    # Joined on a struct, the texts would be shuffled a second time for the window.
+    chosen = _with_keepers(docs, width, max_distance).where("row = keeper")
+    keepers = chosen.select(F.to_json("row").alias("row"))
+    keyed = docs.select(F.to_json(row_key()).alias("row"), F.struct("*").alias("whole"))
     among_repeats = Window.partitionBy("row").orderBy(F.xxhash64(F.col("whole").cast("string")))
-    # Spark would move a semi-join below the key's projection, and shuffle again for the window.
     return (
         keyed.join(stage(keepers.distinct(), "keepers"), "row")
         .withColumn("place", F.row_number().over(among_repeats))
