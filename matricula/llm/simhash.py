@@ -6,15 +6,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matricula.llm.pivots import PivotTable, near_pairs
 from matricula.llm.tasks import flattened, map_batches, offsets_of
-from matricula.llm.text import lower_ascii, row_key, shingles, text_of, words
+from matricula.llm.text import (
+    lower_ascii,
+    one_row_each,
+    row_key,
+    shingles,
+    text_of,
+    without_rows,
+    words,
+)
 from matricula.operators.components import connected_components
 from matricula.operators.joins import lookup
-from matricula.sources.scratch import stage
+from matricula.sources.scratch import stage, staged
 
 
 def group_near_copies(docs: DataFrame, width: int = 3, max_distance: int = 2) -> DataFrame:
@@ -38,17 +46,15 @@ def drop_near_copies(docs: DataFrame, width: int = 3, max_distance: int = 2) ->
 
     It is the row with the smallest id, null last. Ties go to the smallest hash of the row.
     """
-    # Joined on a struct, the texts would be shuffled a second time for the window.
-    chosen = _with_keepers(docs, width, max_distance).where("row = keeper")
-    keepers = chosen.select(F.to_json("row").alias("row"))
-    keyed = docs.select(F.to_json(row_key()).alias("row"), F.struct("*").alias("whole"))
-    among_repeats = Window.partitionBy("row").orderBy(F.xxhash64(F.col("whole").cast("string")))
-    return (
-        keyed.join(stage(keepers.distinct(), "keepers"), "row")
-        .withColumn("place", F.row_number().over(among_repeats))
-        .where("place = 1")
-        .select("whole.*")
+    keys = (
+        _with_keepers(docs, width, max_distance)
+        .groupBy("row", (F.col("row") == F.col("keeper")).alias("stays"))
+        .count()
     )
+    # Most rows stay and share their key with no other, so they need not be brought together.
+    with staged(keys.where("NOT stays OR count > 1"), "copies") as copies:
+        alone = without_rows(docs, row_key(), copies.select("row"))
+        return alone.union(one_row_each(docs, row_key(), copies.where("stays").select("row")))
 
 
 def fingerprints(docs: DataFrame, width: int) -> DataFrame:

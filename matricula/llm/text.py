@@ -44,8 +44,21 @@ def key_set(keys: DataFrame) -> DataFrame:
 
 def without_rows(docs: DataFrame, key: Column, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is not in the single column of ``unwanted``."""
+    return _matched(docs, key, unwanted, "left_anti").select("whole.*")
+
+
+def one_row_each(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """For each ``key`` in the single column of ``wanted``, the row of ``docs`` with the least hash.
+
+    Every task reduces its own rows first, so a key may be shared by any number of them.
+    """
+    first = F.min_by("whole", F.xxhash64(F.col("whole").cast("string"))).alias("whole")
+    return _matched(docs, key, wanted, "left_semi").groupBy("key").agg(first).select("whole.*")
+
+
+def _matched(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     keyed = docs.select(key.alias("key"), F.struct("*").alias("whole"))
-    return keyed.join(key_set(unwanted.toDF("key")), "key", "left_anti").select("whole.*")
+    return keyed.join(key_set(keys.toDF("key")), "key", how)
 
 
 def words(text: Column) -> Column:
