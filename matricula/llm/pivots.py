@@ -10,6 +10,9 @@ two fingerprints agree in a region, all of that family's coordinates differ by j
 base coordinate does. Linked fingerprints disagree in at most ``max_distance`` regions, so for some
 choice of the other families their coordinates relative to the base are equal: they share a cell.
 No link is lost, and each further family in a cell makes chance meetings rarer.
+
+Pivots are looped over with array functions. An expression for each would make generated code so
+long that compiling it takes hundreds of megabytes.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matricula.llm.arrays import let
 from matricula.operators.joins import lookup
 from matricula.sources.scratch import stage, staged
 
@@ -72,21 +76,32 @@ class PivotTable:
 
     def distances(self, fingerprint: Column) -> Column:
         """A fingerprint's row of the table."""
-        return F.array(
-            *(F.bit_count(fingerprint.bitwiseXOR(pivot)).cast("byte") for pivot in self.pivots)
-        )
+        pivots = F.lit(self.pivots)
+        return F.transform(pivots, lambda p: F.bit_count(fingerprint.bitwiseXOR(p)).cast("byte"))
+
+    def cells(self, distances: Column) -> Column:
+        """The cells of a row of the table, one for each choice of families."""
+        families = list(range(self.families))
+        choices = F.lit([list(chosen) for chosen in combinations(families, self.cell_families)])
+
+        def family_hashes(row: Column) -> Column:
+            def hashed(family: Column) -> Column:
+                own = F.slice(row, 2 + family * self.family_size, self.family_size)
+                return F.xxhash64(family, F.transform(own, lambda distance: distance - row[0]))
 
-    def cells(self) -> Column:
-        """The cells of the row in the column ``distances``, one for each choice of families."""
+            return F.transform(F.lit(families), hashed)
 
-        def relative(family: int) -> str:
-            members = range(1 + family * self.family_size, 1 + (family + 1) * self.family_size)
-            return ", ".join(f"distances[{member}] - distances[0]" for member in members)
+        def combined(hashes: Column) -> Column:
+            return F.transform(
+                choices, lambda chosen: F.xxhash64(F.transform(chosen, lambda n: hashes[n]))
+            )
 
-        def cell(chosen: Sequence[int]) -> Column:
-            return F.xxhash64(*(F.expr(f"xxhash64({n}, {relative(n)})") for n in chosen))
+        return let(let(distances, family_hashes), combined)
 
-        return F.array(*map(cell, combinations(range(self.families), self.cell_families)))
+    def may_link(self, a: Column, b: Column) -> Column:
+        """Whether the largest difference between the coordinates of two rows allows a link."""
+        axes = F.lit(list(range(len(self.pivots))))
+        return F.forall(axes, lambda axis: F.abs(a[axis] - b[axis]) <= self.max_distance)
 
 
 def near_pairs(fingerprints: DataFrame, table: PivotTable) -> DataFrame:
@@ -100,17 +115,17 @@ def near_pairs(fingerprints: DataFrame, table: PivotTable) -> DataFrame:
 
 def _crowded_cells(fingerprints: DataFrame, table: PivotTable) -> DataFrame:
     """The table's rows for the cells with several members, dealt into ``slices``."""
-    distances = table.distances(F.col("fingerprint")).alias("distances")
+    distances = table.distances(F.col("fingerprint"))
     members = (
         fingerprints.select("fingerprint")
         .distinct()
-        .select("fingerprint", distances)
-        .select("fingerprint", F.explode(table.cells()).alias("cell"))
+        .select("fingerprint", F.explode(table.cells(distances)).alias("cell"))
     )
     sizes = members.groupBy("cell").agg(F.count("fingerprint").alias("size")).where("size > 1")
     slices = sizes.select("cell", F.ceil(F.col("size") / table.tile_rows).alias("slices"))
     own_slice = F.pmod(F.xxhash64("fingerprint"), F.col("slices")).alias("slice")
-    return lookup(members, slices, ["cell"], "inner").select("*", own_slice, distances)
+    crowded = lookup(members, slices, ["cell"], "inner")
+    return crowded.select("*", own_slice, distances.alias("distances"))
 
 
 def _linked(members: DataFrame, table: PivotTable) -> DataFrame:
@@ -124,8 +139,7 @@ def _linked(members: DataFrame, table: PivotTable) -> DataFrame:
         "cell", F.explode(F.sequence(F.lit(0), own)).alias("i"), own.alias("j"), row.alias("b")
     )
     a, b = F.col("a.fingerprint"), F.col("b.fingerprint")
-    gaps = (F.expr(f"abs(a.distances[{n}] - b.distances[{n}])") for n in range(len(table.pivots)))
-    survives = F.greatest(*gaps) <= table.max_distance
+    survives = table.may_link(F.col("a.distances"), F.col("b.distances"))
     is_linked = F.bit_count(a.bitwiseXOR(b)) <= table.max_distance
     return (
         left.hint("merge")

@@ -79,8 +79,19 @@ def test_exactly_one_row_of_each_component_stays(spark, rows):
     assert set(ids) == {component for *_, component in expected}
 
 
+def test_one_of_many_rows_with_the_same_key_stays_without_a_broadcast(spark, settings, monkeypatch):
+    monkeypatch.setattr("matricula.llm.text.MAX_BROADCAST_KEYS", 0)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    repeats = [(7, prose(7, 40), "en", f"source{n % 5}") for n in range(300)]
+    rows = [*repeats, (8, prose(7, 40)), (9, prose(9, 40)), *[(None, None, None, None)] * 50]
+    kept = drop_near_copies(documents(spark, rows)).select("doc_id", "text")
+    assert_same_rows(kept, [(7, prose(7, 40)), (9, prose(9, 40)), (None, None)])
+
+
 @pytest.mark.parametrize("table", [PivotTable(0), PivotTable(2, tile_rows=4), PivotTable(4, 1)])
-def test_pivots_lose_no_link_in_crowded_cells(spark, table):
+def test_pivots_lose_no_link_in_crowded_cells(spark, settings, table):
+    # Generated code that is too long to compile is an error here.
+    settings({"spark.sql.codegen.fallback": "false"})
     chance = random.Random(2)
     values = []
     for n in range(600):
@@ -94,3 +105,4 @@ def test_pivots_lose_no_link_in_crowded_cells(spark, table):
 
 def test_no_rows_give_no_rows(spark):
     assert group_near_copies(documents(spark, [])).collect() == []
+    assert drop_near_copies(documents(spark, [])).collect() == []
