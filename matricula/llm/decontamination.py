@@ -148,12 +148,20 @@ def _verified(texts: DataFrame, items: DataFrame, candidates: DataFrame, width:
     wanted = lookup(candidates, items, ["item"], "inner").select(
         "row", "item", "size", "may_miss", F.explode("shingles").alias("shingle")
     )
-    present = texts.join(key_set(candidates.select("row")), "row", "left_semi").select(
-        "row", F.explode(F.array_distinct(shingles(_tokens(), width))).alias("shingle")
-    )
+    suspects = texts.join(key_set(candidates.select("row")), "row", "left_semi")
+    present = _shingles_like_items(suspects, items, width)
     return (
         wanted.join(present, ["row", "shingle"], "left_semi")
         .groupBy("row", "item", "size", "may_miss")
         .agg(F.count("*").alias("shared"))
         .where(F.col("shared") >= F.col("size") - F.col("may_miss"))
     )
+
+
+def _shingles_like_items(texts: DataFrame, items: DataFrame, width: int) -> DataFrame:
+    """Each row's shingles with the hash of some item's shingle; the rest need no shuffle."""
+    value = F.xxhash64("shingle").alias("value")
+    known = key_set(items.select(F.explode("shingles").alias("shingle")).select(value))
+    shingle = F.explode(F.array_distinct(shingles(_tokens(), width))).alias("shingle")
+    hashed = texts.select("row", shingle).select("*", value)
+    return hashed.join(known, "value", "left_semi").drop("value")
