@@ -8,7 +8,8 @@ The start is the coordinate-wise median, and a fixed diagonal is added to every
 the regularised estimator of Boudt et al. (2020), since a statistic may be constant in good data.
 
 A step is one pass over all vectors and sorts none. Tasks add up moments per group and thin shell of
-distance, and a window over a group's few hundred shells picks the inner ones.
+distance, and a window over a group's few hundred shells picks the inner ones. Since shells are
+kept whole, the share varies a little, and a group may circle among a few estimates for ever.
 """
 
 from __future__ import annotations
@@ -28,6 +29,10 @@ _RESOLUTION = 1000
 
 _SHELLS_PER_DOUBLING = 16
 
+# An exact step never raises the determinant. A group that has seen more rises than this is as near
+# to its minimum as whole shells allow, and its further falls only undo rises.
+_MAX_RISES = 3
+
 
 def fit_robust_covariance(
     vectors: DataFrame,
@@ -40,21 +45,23 @@ def fit_robust_covariance(
 
     ``noise`` is the standard deviation that each coordinate is granted on top of its own, and
     ``support`` the share of a group that shapes its estimate. Steps go on until no group's
-    log-determinant falls by more than ``tolerance``. The result has ``group``, its ``n_vectors``,
-    ``centre``, ``precision`` (the inverse covariance, row by row) and ``log_determinant``.
+    log-determinant falls by more than ``tolerance``, leaving aside groups that circle. The result
+    has ``group``, its ``n_vectors``, ``centre``, ``precision`` (the inverse covariance, row by row)
+    and ``log_determinant``.
     """
     if not 0.5 <= support <= 1 or min(noise) <= 0 or tolerance <= 0:
         raise ValueError("support must be from 0.5 to 1, and noise and tolerance positive")
     passes = Passes("covariances")
     estimates = passes.store(_start(vectors, noise, min_vectors))
+    is_moving = (F.col("gain") > tolerance) & (F.col("rises") <= _MAX_RISES)
     while True:
         progress = Observation()
         improved = _concentrate(vectors, estimates, noise, support).observe(
-            progress, F.count_if(F.col("gain") > tolerance).alias("moving")
+            progress, F.count_if(is_moving).alias("moving")
         )
         estimates = passes.store(improved.drop("gain"))
         if not progress.get["moving"]:
-            return estimates
+            return estimates.drop("rises")
 
 
 def squared_distance(dimensions: int) -> Column:
@@ -85,6 +92,7 @@ def _start(vectors: DataFrame, noise: Sequence[float], min_vectors: int) -> Data
         .where(F.col("n_vectors") >= min_vectors)
         .withColumn("precision", F.lit([(i == j) / noise[i] ** 2 for i in axes for j in axes]))
         .withColumn("log_determinant", F.lit(float("inf")))
+        .withColumn("rises", F.lit(0))
     )
 
 
@@ -100,7 +108,7 @@ def _concentrate(
         return F.expr(f"({own}) / {_RESOLUTION**2} + {(i == j) * noise[i] ** 2}D")
 
     shell = F.floor(F.log2(squared_distance(len(noise)) + 0.01) * _SHELLS_PER_DOUBLING)
-    keys = ["group", "n_vectors", "log_determinant"]
+    keys = ["group", "n_vectors", "log_determinant", "rises"]
     nearer = F.sum("n").over(Window.partitionBy("group").orderBy("shell")) - F.col("n")
     inner = (
         lookup(vectors, estimates, ["group"], "inner")
@@ -112,13 +120,15 @@ def _concentrate(
         .agg(*(F.sum(name).alias(name) for name in moments))
     )
     inverted = _inverted(F.array(*(covariance(i, j) for i in axes for j in axes)), len(noise))
+    gain = F.col("log_determinant") - F.col("inverted.log_determinant")
     return inner.withColumn("inverted", inverted).select(
         "group",
         "n_vectors",
         F.array(*(F.expr(f"sum_{i} / n / {_RESOLUTION}") for i in axes)).alias("centre"),
         F.col("inverted.matrix").alias("precision"),
         "inverted.log_determinant",
-        (F.col("log_determinant") - F.col("inverted.log_determinant")).alias("gain"),
+        gain.alias("gain"),
+        (F.col("rises") + (gain < 0).cast("int")).alias("rises"),
     )
 
 

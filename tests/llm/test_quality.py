@@ -11,7 +11,7 @@ import pytest
 
 from matricula.llm.quality import filter_quality, judge_quality
 from matricula.llm.robust_covariance import fit_robust_covariance
-from matricula.sources.scratch import constant_table
+from matricula.sources.scratch import Passes, constant_table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 
@@ -92,3 +92,30 @@ def test_distances_do_not_depend_on_the_layout(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert judge_quality(documents(spark, [])).collect() == []
+
+
+@pytest.fixture
+def few_steps(monkeypatch):
+    """Fails a fit that takes more than 20 steps, which would otherwise hang the test."""
+    steps, store = iter(range(20, -2, -1)), Passes.store
+
+    def counting(passes, rows):
+        assert next(steps) >= 0, "the fit does not end"
+        return store(passes, rows)
+
+    monkeypatch.setattr(Passes, "store", counting)
+
+
+def test_a_fit_ends_when_two_groups_circle_out_of_step(spark, few_steps):
+    # The two log-determinants between which each group alternates.
+    circles = {109: (11.7667, 11.8955), 555: (12.1375, 12.2229)}
+    rows = [
+        (seed, list(map(float, vector)))
+        for seed in circles
+        for vector in np.random.default_rng(seed).integers(0, 100, (40, 2))
+    ]
+    table = constant_table(spark, rows, "group int, vector array<double>")
+    estimates = fit_robust_covariance(table, [0.1, 0.1], min_vectors=40).collect()
+    assert sorted(estimate.group for estimate in estimates) == list(circles)
+    for estimate in estimates:
+        assert round(estimate.log_determinant, 4) in circles[estimate.group]
