@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from matricula import codes
 from matricula.codes import ENTRY_PERIOD, PERIOD, PERSON, SCHOOL
 from matricula.functions.values import all_present
+from matricula.operators.pieces import reduce_in_pieces
 from matricula.operators.unions import union_all
 from matricula.sources import Extracts, Warehouse
 from matricula.sources.schemas import SOURCE_KEYS
@@ -86,9 +87,18 @@ def source_links(extracts: Extracts) -> dict[str, Link]:
 
 def orphan_keys(link: Link) -> DataFrame:
     """The complete keys that have no target, each with its number of ``orphan_rows``."""
-    used = link.rows.where(all_present(*link.key)).groupBy(*link.key)
-    targets = link.target.select(*link.key).distinct()
-    return used.agg(F.count("*").alias("orphan_rows")).join(targets, list(link.key), "left_anti")
+
+    def unmatched(keys: DataFrame) -> DataFrame:
+        counted = keys.groupBy(*link.key).agg(
+            F.count("*").alias("orphan_rows"), F.bool_or("_is_target").alias("_found")
+        )
+        return counted.where(~F.col("_found")).drop("_found")
+
+    both = union_all(
+        side.where(all_present(*link.key)).select(*link.key, F.lit(is_target).alias("_is_target"))
+        for side, is_target in [(link.rows, False), (link.target, True)]
+    )
+    return reduce_in_pieces(both, link.key[0], unmatched)
 
 
 def orphan_audit(links: Mapping[str, Link], warehouse: Warehouse) -> DataFrame:
