@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from matricula.codes import PERSON
 from matricula.functions.names import dated_name
 from matricula.jobs import refresh
 from matricula.jobs.tables import (
@@ -20,6 +21,8 @@ from matricula.jobs.tables import (
     storage_key,
 )
 from matricula.operators.assembly import JoinKey
+from matricula.operators.joins import is_light
+from matricula.parallel import map_concurrently
 from matricula.plans.calendar import posted_before
 from matricula.plans.training import JOIN_RULES, entrants_of, with_features
 from matricula.sources import Extracts, Warehouse
@@ -77,12 +80,16 @@ class Snapshot:
         return [table for table in self.tables if table in self.jobs]
 
     def assemble(
-        self, base: DataFrame, tables: Mapping[str, DataFrame], even: bool = False
+        self,
+        base: DataFrame,
+        tables: Mapping[str, DataFrame],
+        even: bool = False,
+        light: Collection[str] = (),
     ) -> DataFrame:
         """``base`` with the features of the snapshot, taken from ``tables``."""
         features = {table: tables[table] for table in self.feature_tables}
         unique = [t for t in self.own_tables if self.jobs[t].unique and t not in self.join_rules]
-        return with_features(base, features, unique, even, self.join_rules, self.exclude)
+        return with_features(base, features, unique, even, self.join_rules, self.exclude, light)
 
     def name(self, kind: str = "input_table") -> str:
         """The dated name, under which a rerun replaces its own day's table and no other."""
@@ -98,11 +105,14 @@ def publish(
 ) -> DataFrame:
     """Join the saved feature tables onto the saved labels, store the result and read it back.
 
-    The result goes beside the saved tables, unless another ``output`` is given.
+    The result goes beside the saved tables, unless another ``output`` is given. Tables in which no
+    person has many rows are joined in the buckets that they are stored in.
     """
     tables = _saved(extracts, warehouse, snapshot, snapshot.tables)
-    rows = snapshot.assemble(tables[snapshot.label_table], tables)
-    return _store(rows, output or warehouse, snapshot.name(), notes)
+    light = _light_tables(warehouse, snapshot, tables)
+    even = snapshot.label_table in light
+    rows = snapshot.assemble(tables[snapshot.label_table], tables, even, light)
+    return _store(rows, output or warehouse, snapshot.name(), notes, even)
 
 
 def publish_backdated(extracts: Extracts, warehouse: Warehouse, snapshot: Snapshot) -> DataFrame:
@@ -231,10 +241,27 @@ def _saved(
     }
 
 
+def _light_tables(
+    warehouse: Warehouse, snapshot: Snapshot, tables: Mapping[str, DataFrame]
+) -> list[str]:
+    """All the tables if each has few rows per person, else none: one hot person skews all joins."""
+
+    def has_few(table: str) -> bool:
+        if not storage_key(tables[table]):
+            return False
+        declared = table in snapshot.jobs and snapshot.jobs[table].unique
+        return declared or is_light(tables[table], PERSON)
+
+    rules = (snapshot.join_rules.get(table) for table in snapshot.feature_tables)
+    if any(rule and JoinKey(PERSON, PERSON) not in rule for rule in rules):
+        return []
+    return list(tables) if all(map_concurrently(warehouse.spark, has_few, tables)) else []
+
+
 def _store(
-    rows: DataFrame, output: Warehouse, name: str, notes: Mapping | None = None
+    rows: DataFrame, output: Warehouse, name: str, notes: Mapping | None = None, even: bool = False
 ) -> DataFrame:
-    output.replace(name, rows, bucket_by=storage_key(rows), notes=notes)
+    output.replace(name, rows, bucket_by=storage_key(rows), even=even, notes=notes)
     return output.read(name)
 
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matricula.functions.names import quoted
-from matricula.operators.joins import left_join_hot, lookup
+from matricula.operators.joins import left_join_hot, left_join_light, lookup
 
 
 class AssemblyError(ValueError):
@@ -40,12 +41,14 @@ class FeatureTable:
     """A named table of features. Its own ``rule`` overrides the keys that its schema suggests.
 
     Unless it ``is_unique`` on those keys, it is joined in a form that can split its hot keys.
+    One that ``is_light``, with few rows for any entity, needs no such care beside an even base.
     """
 
     name: str
     rows: DataFrame
     rule: Sequence[JoinKey] = ()
     is_unique: bool = False
+    is_light: bool = False
 
 
 @dataclass(frozen=True)
@@ -103,19 +106,22 @@ def assemble(
 
     Every join with the base is open to splitting a hot key. Neighbouring unique tables with the
     same keys are first joined to each other where they lie, so that the base is shuffled once for
-    them all. If the base is ``even``, with no entity holding much of it, it joins unique tables of
-    the entity in their buckets instead, without any shuffle of theirs.
+    them all. If the base is ``even``, with no entity holding much of it, it joins unique and light
+    tables of the entity in their buckets instead, without any shuffle of theirs.
     """
     taken = _names(base)
     joins = [_prepare(base, table, conventions, taken) for table in tables]
-    wide = base
-    for (keys, is_unique), alike in groupby(joins, lambda join: (join.keys, join.is_unique)):
+    wide, entity = base, conventions.keys[0]
+    kind = attrgetter("keys", "is_unique", "is_light")
+    for (keys, is_unique, is_light), alike in groupby(joins, kind):
         names, parts = [key.name for key in keys], [join.rows for join in alike]
         derived = {key.name: key.of_base(key.base) for key in keys if key.name != key.base}
         wide = wide.withColumns(derived)
-        if not is_unique:
+        if even and is_light and JoinKey(entity, entity) in keys:
+            wide = reduce(partial(left_join_light, keys=names, by=entity), parts, wide)
+        elif not is_unique:
             wide = reduce(lambda rows, part: left_join_hot(rows, part, names), parts, wide)
-        elif even and names == [conventions.keys[0]]:
+        elif even and names == [entity]:
             wide = reduce(lambda rows, part: lookup(rows, part, names, even=True), parts, wide)
         else:
             wide = lookup(wide, reduce(lambda a, b: a.join(b, names, "full"), parts), names)
@@ -127,6 +133,7 @@ class _Join(NamedTuple):
     rows: DataFrame
     keys: list[JoinKey]
     is_unique: bool
+    is_light: bool
 
 
 def _prepare(
@@ -145,7 +152,8 @@ def _prepare(
             raise AssemblyError(f"{table.name} repeats the column name {feature}")
         taken.add(feature)
     compared = (key.of_table(key.table).alias(key.name) for key in keys)
-    return _Join(table.rows.select(*compared, *map(quoted, features)), keys, table.is_unique)
+    narrowed = table.rows.select(*compared, *map(quoted, features))
+    return _Join(narrowed, keys, table.is_unique, table.is_light)
 
 
 def _names(rows: DataFrame) -> set[str]:

@@ -14,6 +14,9 @@ from matricula.session import shuffle_partitions
 # The number of rows that `attach_blocks` aims to pack into one array.
 BLOCK_ROWS = 2_000
 
+# The most rows that one key may have in a table that `is_light`.
+LIGHT_ROWS = 500
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", even: bool = False
@@ -54,6 +57,27 @@ def left_join_hot(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(*sides, ["_partner"], "inner").drop("_partner")
 
 
+def is_light(table: DataFrame, key: str) -> bool:
+    """Whether no value of ``key``, null included, has more than ``LIGHT_ROWS`` rows."""
+    sizes = table.groupBy(key).count()
+    return not sizes.where(F.col("count") > LIGHT_ROWS).count()
+
+
+def left_join_light(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: str) -> DataFrame:
+    """A left :func:`lookup` where both sides are even in the key ``by``, see :func:`is_light`.
+
+    Only that key places the rows, so sides that are stored by it are not shuffled. The other keys
+    are compared as ranges, since Spark would shuffle by every key that it finds in an equality.
+    """
+    renamed = {key: f"_table_{key}" for key in keys}
+    tests = (
+        f"`{key}` = `{other}`" if key == by else f"`{key}` >= `{other}` AND `{key}` <= `{other}`"
+        for key, other in renamed.items()
+    )
+    on = F.expr(" AND ".join(tests))
+    return rows.join(table.withColumnsRenamed(renamed), on, "left").drop(*renamed.values())
+
+
 def matching_rows(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a table ``stored`` by ``keys`` that a batch has a key for.
 

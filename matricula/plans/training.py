@@ -41,15 +41,19 @@ def with_features(
     even: bool = False,
     rules: Mapping[str, Sequence[JoinKey]] = JOIN_RULES,
     exclude: Sequence[str] = (),
+    light: Collection[str] = (),
 ) -> DataFrame:
     """Add the features of the named tables to ``base``, each joined by its rule or its schema.
 
-    Name the tables that are ``unique`` on their join keys, and say that the base is ``even`` if no
-    person can hold a large share of it. Both save shuffles, and neither changes the result.
-    ``exclude`` lists further columns that are no features.
+    Name the tables that are ``unique`` on their join keys or ``light``, with few rows per person,
+    and say that the base is ``even`` if no person can hold a large share of it. All save shuffles,
+    and none changes the result. ``exclude`` lists further columns that are no features.
     """
     hidden = (*CONVENTIONS.identifiers, *map(str.lower, exclude))
-    described = (FeatureTable(n, rows, rules.get(n, ()), n in unique) for n, rows in tables.items())
+    described = (
+        FeatureTable(name, rows, rules.get(name, ()), name in unique, name in light)
+        for name, rows in tables.items()
+    )
     return assemble(base, described, replace(CONVENTIONS, identifiers=hidden), even)
 
 

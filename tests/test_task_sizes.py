@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from matricula.audits import extracts
+from matricula.jobs.model_input import Snapshot, publish
 from matricula.operators import pieces
 from tests.comparing import assert_same_rows
 from tests.test_scale import NO_BROADCASTS, plan_of, with_hot_key
@@ -54,3 +56,20 @@ def test_orphans_are_found_in_small_pieces_without_sorting(spark, warehouse, wri
     assert_same_rows(extracts.orphan_audit(links, warehouse), [("known", 300_000, 0, 100_002, 3)])
     plan = written[extracts.ORPHAN_KEYS]
     assert max(person_shuffles(plan)) > 50 and "Sort" not in plan
+
+
+@pytest.mark.parametrize("repeats", [2, 2_000])
+def test_saved_tables_are_joined_in_their_buckets_unless_a_person_is_hot(
+    spark, messy, warehouse, written, repeats
+):
+    keys = ["person_uid", "academic_period"]
+    period = "string(nullif(id % 3, 0)) AS academic_period"
+    labels = spark.range(60).selectExpr("nullif(id DIV 2, 5) AS person_uid", period, "id AS label")
+    loads = spark.range(50).union(spark.range(repeats).selectExpr("1L"))
+    loads = loads.selectExpr("nullif(id DIV 3, 7) AS person_uid", period, "id AS courses")
+    warehouse.replace("labels", labels, bucket_by=["person_uid"])
+    warehouse.replace("loads", loads, bucket_by=["person_uid"])
+    snapshot = Snapshot(["OWN"], date(2024, 9, 16), groups={"OWN": ["loads"]}, label_table="labels")
+    expected = labels.join(loads, keys, "left").collect()
+    assert_same_rows(publish(messy, warehouse, snapshot), expected)
+    assert ("Exchange" in written[snapshot.name()]) == (repeats == 2_000)
