@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matricula.codes import ENTRY_PERIOD, PERIOD, PERSON, PROBATION
 from matricula.functions.periods import is_well_formed, years_later
+from matricula.operators.pieces import reduce_in_pieces
+from matricula.operators.unions import union_all
 from matricula.plans import cohorts
 
 RETENTION_YEARS = {"after_1_year": 1, "after_2_years": 2, "after_3_years": 3}
@@ -17,23 +19,37 @@ _ENROLMENT = [PERSON, ENTRY_PERIOD]
 def cohort_funnel(profile: DataFrame, term_gpa: DataFrame, education: DataFrame) -> DataFrame:
     """Per period, the distinct persons left after each cohort rule.
 
-    Every input is first reduced to one row per person and period, so that the seven distinct
-    counts become plain counts of one aggregation.
+    The inputs are stacked and reduced together to one row per person and period, so that the seven
+    distinct counts become plain counts of one aggregation.
     """
-    enrolments = (
-        profile.where(F.isnotnull(ENTRY_PERIOD))
-        .groupBy(*_ENROLMENT)
-        .agg(
-            F.bool_or(cohorts.is_undergraduate()).alias("undergraduate"),
-            F.bool_or(cohorts.is_first_time()).alias("first_time"),
-            F.bool_or(cohorts.is_entrant()).alias("entrant"),
-            F.bool_or(cohorts.is_beginner()).alias("beginner"),
-        )
+    enrolled = profile.where(F.isnotnull(ENTRY_PERIOD)).select(
+        *_ENROLMENT,
+        F.lit(True).alias("has_profile"),
+        cohorts.is_undergraduate().alias("undergraduate"),
+        cohorts.is_first_time().alias("first_time"),
+        cohorts.is_entrant().alias("entrant"),
+        cohorts.is_beginner().alias("beginner"),
     )
     grades = cohorts.by_entry_period(term_gpa.where(cohorts.is_label_grade()))
     schooling = education.where(cohorts.is_high_school() & cohorts.is_real_school())
-    enrolments = _with_flag(enrolments, grades, _ENROLMENT, "has_grade")
-    enrolments = _with_flag(enrolments, schooling, [PERSON], "has_school")
+    facts = union_all(
+        [
+            enrolled,
+            grades.select(*_ENROLMENT, F.lit(True).alias("has_grade")),
+            schooling.select(PERSON, F.lit(True).alias("has_school")),
+        ]
+    )
+
+    def per_enrolment(part: DataFrame) -> DataFrame:
+        flags = (F.bool_or(name).alias(name) for name in part.columns if name not in _ENROLMENT)
+        return (
+            part.groupBy(*_ENROLMENT)
+            .agg(*flags)
+            .withColumn("has_school", F.bool_or("has_school").over(Window.partitionBy(PERSON)))
+            .where("has_profile")
+        )
+
+    enrolments = reduce_in_pieces(facts, PERSON, per_enrolment)
     stages = {
         "enrolled": "true",
         "undergraduate": "undergraduate",

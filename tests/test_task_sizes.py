@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from matricula.audits import extracts
 from matricula.jobs.model_input import Snapshot, publish
 from matricula.operators import pieces
+from matricula.reports.enrolment import cohort_funnel
 from tests.comparing import assert_same_rows
 from tests.test_scale import NO_BROADCASTS, plan_of, with_hot_key
 
@@ -73,3 +74,26 @@ def test_saved_tables_are_joined_in_their_buckets_unless_a_person_is_hot(
     expected = labels.join(loads, keys, "left").collect()
     assert_same_rows(publish(messy, warehouse, snapshot), expected)
     assert ("Exchange" in written[snapshot.name()]) == (repeats == 2_000)
+
+
+def test_the_funnel_shuffles_its_persons_once_into_small_pieces(spark):
+    def table(persons, **codes):
+        columns = (f"'{code}' AS {column}" for column, code in codes.items())
+        return spark.range(persons).selectExpr("id AS person_uid", *columns)
+
+    profile = table(
+        200_000,
+        profile_academic_period="202010",
+        profile_level="UG",
+        profile_firstime_fulltime_ind="Y",
+        profile_reporting_campus="PWL",
+        profile_admissions_population="B",
+    )
+    final = {"freeze_event": "TERM_END", "academic_study_value": "UG", "gpa_type": "I"}
+    grades = table(70, academic_period="202010", **final).union(
+        table(90, academic_period="202020", **final)
+    )
+    funnel = cohort_funnel(profile, grades, table(30, institution="A", institution_type="H"))
+    [partitions] = person_shuffles(plan_of(funnel))
+    assert partitions > 15
+    assert_same_rows(funnel, [("202010", *[200_000] * 4, 70, 200_000, 30)])
