@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matricula.functions.values import or_zero
 from matricula.jobs.incremental import GRADE_PRECEDENCE
 from matricula.jobs.tables import quarantine_of, storage_key
+from matricula.operators.pieces import reduce_in_pieces
 from matricula.operators.records import greatest_per_key
 from matricula.parallel import map_concurrently
 from matricula.sources import Extracts, Warehouse
@@ -46,27 +47,40 @@ def cleaned_extracts(extracts: Extracts, warehouse: Warehouse) -> Extracts:
     return extracts.with_tables(**{table: warehouse.read(table) for table in SOURCE_KEYS})
 
 
+def _is_code(column: str, kind: str) -> bool:
+    return kind == "string" and column not in _VERBATIM
+
+
+def _trimmed(column: str, kind: str) -> Column:
+    return F.nullif(F.trim(column), F.lit("")) if _is_code(column, kind) else F.col(column)
+
+
 def _mended(column: str, kind: str) -> Column:
-    if kind != "string" or column in _VERBATIM:
-        return F.col(column)
-    return F.nullif(F.translate(F.trim(column), ascii_lowercase, ascii_uppercase), F.lit(""))
+    value = _trimmed(column, kind)
+    return F.translate(value, ascii_lowercase, ascii_uppercase) if _is_code(column, kind) else value
 
 
 def _clean(raw: DataFrame, warehouse: Warehouse, table: str) -> tuple[int, ...]:
-    key = SOURCE_KEYS[table]
+    key, stored_by = SOURCE_KEYS[table], storage_key(raw)
+    buckets = warehouse.buckets if stored_by else 1
+
+    def without_repeats(rows: DataFrame) -> DataFrame:
+        if table == "frz_gpa_by_term":
+            return greatest_per_key(rows, key, GRADE_PRECEDENCE)
+        return rows.distinct()
+
     mended = {column: _mended(column, kind) for column, kind in raw.dtypes}
-    lacks_key = F.array_contains(F.array(*(mended[column].isNull() for column in key)), True)
+    gaps = (_trimmed(column, kind).isNull() for column, kind in raw.dtypes if column in key)
+    lacks_key = F.array_contains(F.array(*gaps), True)
     usable = raw.where(~lacks_key).withColumns(mended)
-    if table == "frz_gpa_by_term":
-        clean = greatest_per_key(usable, key, GRADE_PRECEDENCE)
-    else:
-        clean = usable.distinct()
+    clean = reduce_in_pieces(usable, key[0], without_repeats, buckets)
     warehouse.replace(quarantine_of(table), raw.where(lacks_key))
-    warehouse.replace(table, clean, bucket_by=storage_key(clean))
+    warehouse.replace(table, clean, bucket_by=stored_by, placed=True)
 
     after = F.struct(*(value.alias(column) for column, value in mended.items()))
     arrived, changed = raw.agg(F.count("*"), F.count_if(F.struct("*") != after)).first()
     set_aside = warehouse.read(quarantine_of(table)).count()
-    sizes = warehouse.read(table).groupBy(*key).count()
+    stored = warehouse.read(table)
+    sizes = reduce_in_pieces(stored, key[0], lambda rows: rows.groupBy(*key).count(), buckets)
     kept, conflicts = sizes.agg(or_zero(F.sum("count")), F.count_if(F.col("count") > 1)).first()
     return arrived, changed, set_aside, arrived - set_aside - kept, kept, conflicts

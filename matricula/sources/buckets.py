@@ -20,19 +20,22 @@ from matricula.sources.scratch import working_folder
 REGISTRY = "matricula_buckets"
 
 
-def write_buckets(rows: DataFrame, path: str, key: Sequence[str], buckets: int, even: bool) -> None:
+def write_buckets(
+    rows: DataFrame, path: str, key: Sequence[str], buckets: int, even: bool, placed: bool = False
+) -> None:
     """Write and register a new folder that is bucketed and sorted by ``key``.
 
     Unless the keys are known to be ``even``, Spark may spread a large bucket over several tasks
     and files. If they are, rows that were just aggregated by the key need no further shuffle.
+    Rows that are already ``placed``, with few buckets in each partition, are written as they lie.
     """
-    if even:
-        placed = rows.repartition(buckets, *key)
-    else:
-        placed = rows.hint("rebalance", buckets, *map(F.col, key))
+    if even and not placed:
+        rows = rows.repartition(buckets, *key)
+    elif not placed:
+        rows = rows.hint("rebalance", buckets, *map(F.col, key))
     _create_registry(rows.sparkSession)
     forget_buckets(rows.sparkSession, path)
-    writer = placed.write.bucketBy(buckets, *key).sortBy(*key)
+    writer = rows.write.bucketBy(buckets, *key).sortBy(*key)
     writer.saveAsTable(_entry(path), format="parquet", path=path)
 
 

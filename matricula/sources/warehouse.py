@@ -144,15 +144,17 @@ class Warehouse:
         *,
         bucket_by: Sequence[str] = (),
         even: bool = False,
+        placed: bool = False,
         notes: Mapping | None = None,
     ) -> None:
         """Replace the table whole, optionally bucketed and sorted by a key for later joins.
 
-        Saying that the keys are ``even``, as unique ones are, can save a shuffle. ``notes`` are
+        Saying that the keys are ``even``, as unique ones are, can save a shuffle. Rows that are
+        already ``placed``, with few buckets in each partition, get none at all. ``notes`` are
         recorded together with the table. Batches that were applied before stay applied.
         """
         last = self.last_commit(name) or Commit([], {})
-        commit = self._write(name, rows, list(bucket_by), self.buckets, even)
+        commit = self._write(name, rows, list(bucket_by), self.buckets, even, placed)
         commit = replace(commit, batches=last.batches, notes=dict(notes or {}))
         self._commit(name, commit.folders[-1], commit)
         for path in self._paths(name, last) if last.buckets else ():
@@ -208,7 +210,13 @@ class Warehouse:
         return True
 
     def _write(
-        self, name: str, rows: DataFrame, by: list[str], buckets: int | None, even: bool = False
+        self,
+        name: str,
+        rows: DataFrame,
+        by: list[str],
+        buckets: int | None,
+        even: bool = False,
+        placed: bool = False,
     ) -> Commit:
         """Write a new folder, and describe a table that consists of it alone."""
         version = self._next_version(name)
@@ -216,7 +224,7 @@ class Warehouse:
         if not by:
             rows.write.parquet(path)
             return Commit([version], rows.schema.jsonValue())
-        write_buckets(rows, path, by, buckets, even)
+        write_buckets(rows, path, by, buckets, even, placed)
         return Commit([version], rows.schema.jsonValue(), by, buckets)
 
     def _read(self, name: str, commit: Commit) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from matricula.audits import extracts
+from matricula.jobs.cleaning import clean_sources
 from matricula.jobs.model_input import Snapshot, publish
 from matricula.operators import pieces
 from matricula.reports.enrolment import cohort_funnel
@@ -97,3 +98,15 @@ def test_the_funnel_shuffles_its_persons_once_into_small_pieces(spark):
     [partitions] = person_shuffles(plan_of(funnel))
     assert partitions > 15
     assert_same_rows(funnel, [("202010", *[200_000] * 4, 70, 200_000, 30)])
+
+
+def test_cleaned_rows_go_from_small_pieces_straight_into_buckets(spark, messy, warehouse, written):
+    transcripts = spark.range(200_000).selectExpr(
+        "id DIV 4 AS person_uid", "' a' AS institution", "'CORE' AS subject", "string(id % 2) gpa"
+    )
+    report = clean_sources(messy.with_tables(secondary_school_subject=transcripts), warehouse)
+    counts = 200_000, 200_000, 0, 100_000, 100_000, 50_000
+    assert ("secondary_school_subject", *counts) in report.collect()
+    [partitions] = person_shuffles(written["secondary_school_subject"])
+    assert partitions > 15 and partitions % warehouse.buckets == 0
+    assert warehouse.read("secondary_school_subject").where("person_uid = 77").count() == 2
