@@ -50,10 +50,14 @@ def fit_gpa_model(train: DataFrame, factors: Factors = STUDENT_FACTORS) -> Pipel
 def fit_probation_model(train: DataFrame, factors: Factors = STUDENT_FACTORS) -> PipelineModel:
     """A logistic regression that adds ``risk``, the probability of probation.
 
-    Without training rows it gives everybody even odds.
+    The rows are read and encoded once for all passes of the solver. Without training rows it gives
+    everybody even odds.
     """
-    learner = adding(risk="0.5D") if train.isEmpty() else logistic(PROBATION)
-    return Pipeline(stages=[*encoding_stages(factors), learner]).fit(train)
+    encoding = encoding_stages(factors)
+    if train.isEmpty():
+        return PipelineModel([*encoding, adding(risk="0.5D")])
+    with cached(PipelineModel(encoding).transform(train).select(PROBATION, FEATURES)) as examples:
+        return PipelineModel([*encoding, logistic(PROBATION).fit(examples)])
 
 
 def fit_ladder_model(train: DataFrame) -> PipelineModel:

@@ -282,3 +282,18 @@ def test_equally_near_clusters_go_to_the_smallest(spark):
         subjects=["CORE"],
     )
     assert_same_rows(nearest.select("institution", "cluster"), [("Z", 2)])
+
+
+def test_the_probation_solver_reads_its_rows_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    rows = spark.range(0, 400, 1, 4).selectExpr("id % 10 AS x", "int(id % 10 > id % 7) AS outcome")
+    train = rows.mapInArrow(counted, rows.schema).withColumnRenamed("outcome", "probation_ind")
+    model = learners.fit_probation_model(train, {"x": ["x"]})
+    assert 400 <= reads.value < 800
+    assert model.stages[-1].coefficients[0] > 0
