@@ -48,10 +48,14 @@ class Link(NamedTuple):
 
 def grain_figures(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row that tells how far a table is from having exactly one row per ``key``."""
-    variants = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    keys = variants.groupBy(*key).agg(
-        F.sum("copies").alias("copies"), F.count("*").alias("variants")
-    )
+
+    def per_key(part: DataFrame) -> DataFrame:
+        variants = part.groupBy(*part.columns).agg(F.count("*").alias("copies"))
+        return variants.groupBy(*key).agg(
+            F.sum("copies").alias("copies"), F.count("*").alias("variants")
+        )
+
+    keys = reduce_in_pieces(rows, key[0], per_key)
     return keys.withColumn("complete", all_present(*key)).selectExpr(
         "coalesce(sum(copies), 0) AS row_count",
         "coalesce(sum(copies - variants), 0) AS repeated_rows",

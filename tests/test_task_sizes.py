@@ -110,3 +110,10 @@ def test_cleaned_rows_go_from_small_pieces_straight_into_buckets(spark, messy, w
     [partitions] = person_shuffles(written["secondary_school_subject"])
     assert partitions > 15 and partitions % warehouse.buckets == 0
     assert warehouse.read("secondary_school_subject").where("person_uid = 77").count() == 2
+
+
+def test_the_grain_of_a_table_takes_one_shuffle_of_its_rows(spark):
+    rows = spark.range(40).selectExpr("nullif(id DIV 4, 0) AS person_uid", "1 AS term", "id % 2 x")
+    figures = extracts.grain_figures(rows, ["person_uid", "term"])
+    assert len(person_shuffles(plan_of(figures))) == 1
+    assert_same_rows(figures, [(40, 20, 4, 9, 4)])
