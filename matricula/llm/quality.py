@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matricula.llm.robust_covariance import fit_robust_covariance, squared_distance
+from matricula.llm.robust_covariance import fit_robust_covariance, with_squared_distance
 from matricula.llm.text import row_key, text_of, without_rows
 from matricula.llm.text_statistics import text_statistics
 from matricula.operators.joins import lookup
@@ -90,15 +90,15 @@ def _judged(docs: DataFrame, rules: QualityRules) -> DataFrame:
     n_words, passed = F.col("n_words"), ~F.col("base_failed")
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words
     measured = stage(
-        docs.select(row_key().alias("row"), _origin(), text_statistics(text_of()).alias("counts"))
-        .select("row", "origin", F.inline(F.array("counts")))
+        text_statistics(docs, text_of(), row_key().alias("row"), _origin())
         .withColumn("base_failed", (n_words < max(rules.min_words, 1)) | too_repetitive)
         .withColumn("vector", F.when(passed, F.array(*map(F.expr, FEATURES)))),
         "text-statistics",
     )
-    distance = F.sqrt(squared_distance(len(FEATURES)) / (1 + rules.short_words / n_words))
+    estimates = _estimates_by_origin(measured.where(passed), rules)
+    distance = F.sqrt(F.col("squared_distance") / (1 + rules.short_words / n_words))
     return (
-        lookup(measured, _estimates_by_origin(measured.where(passed), rules), ["origin"])
+        with_squared_distance(measured, estimates, "origin", len(FEATURES))
         .withColumn("distance", F.when(passed, distance))
         .withColumn("kept", passed & (F.coalesce("distance", F.lit(0.0)) <= rules.max_distance))
     )

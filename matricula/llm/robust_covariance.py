@@ -15,8 +15,6 @@ kept whole, the share varies a little, and a group may circle among a few estima
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -64,18 +62,36 @@ def fit_robust_covariance(
             return estimates.drop("rises")
 
 
-def squared_distance(dimensions: int) -> Column:
-    """The squared Mahalanobis distance of a row's ``vector`` by ``centre`` and ``precision``."""
-    offsets = [F.expr(f"vector[{i}] - centre[{i}]") for i in range(dimensions)]
+def with_squared_distance(
+    rows: DataFrame, estimates: DataFrame, key: str, dimensions: int, how: str = "left"
+) -> DataFrame:
+    """Look up each row's estimate, and add the Mahalanobis ``squared_distance`` of its ``vector``.
 
-    def row(i: int) -> Column:
-        cells = (
-            f"precision[{i * dimensions + j}] * (vector[{j}] - centre[{j}])"
-            for j in range(dimensions)
-        )
-        return F.expr(" + ".join(cells))
+    The distance is null where a coordinate or the estimate is missing. It is worked out from plain
+    columns that cannot be null: with checks of bounds and nulls in every term, the generated method
+    outgrows the 8,000 bytes that the JVM compiles, and every row would be interpreted.
+    """
+    axes = range(dimensions)
+
+    def never_null(terms: dict[str, str]) -> list[str]:
+        return [f"coalesce({term}, double('NaN')) AS {name}" for name, term in terms.items()]
 
-    return reduce(add, (offset * row(i) for i, offset in enumerate(offsets)))
+    def row(i: int) -> str:
+        return " + ".join(f"_precision_{i * dimensions + j} * _offset_{j}" for j in axes)
+
+    cells = {f"_centre_{i}": f"centre[{i}]" for i in axes}
+    cells |= {f"_precision_{at}": f"matrix[{at}]" for at in range(dimensions**2)}
+    offsets = {f"_offset_{i}": f"vector[{i}] - _centre_{i}" for i in axes}
+    distance = " + ".join(f"_offset_{i} * ({row(i)})" for i in axes)
+    # The lambda keeps the unpacking, which runs once per estimate, out of the generated method.
+    unpacked = f"transform(array(precision), matrix -> struct({', '.join(never_null(cells))}))"
+    spread = estimates.selectExpr("*", f"inline({unpacked})").drop("centre", "precision")
+    return (
+        lookup(rows, spread, [key], how)
+        .selectExpr("*", *never_null(offsets))
+        .withColumn("squared_distance", F.expr(f"nanvl({distance}, NULL)"))
+        .drop(*cells, *offsets)
+    )
 
 
 def _whole(i: int) -> str:
@@ -107,11 +123,11 @@ def _concentrate(
         own = f"sum_{min(i, j)}_{max(i, j)} / n - (sum_{i} / n) * (sum_{j} / n)"
         return F.expr(f"({own}) / {_RESOLUTION**2} + {(i == j) * noise[i] ** 2}D")
 
-    shell = F.floor(F.log2(squared_distance(len(noise)) + 0.01) * _SHELLS_PER_DOUBLING)
+    shell = F.floor(F.log2(F.col("squared_distance") + 0.01) * _SHELLS_PER_DOUBLING)
     keys = ["group", "n_vectors", "log_determinant", "rises"]
     nearer = F.sum("n").over(Window.partitionBy("group").orderBy("shell")) - F.col("n")
     inner = (
-        lookup(vectors, estimates, ["group"], "inner")
+        with_squared_distance(vectors, estimates, "group", len(noise), "inner")
         .groupBy(*keys, shell.alias("shell"))
         .agg(*(F.expr(f"sum({term})").alias(name) for name, term in moments.items()))
         .withColumn("nearer", nearer)

@@ -1,78 +1,129 @@
-"""Counts that describe how much a text looks like prose."""
+"""Counts that describe how much a text looks like prose.
+
+Spark interprets a function with a lambda, and its arguments with it, at many times the cost of
+generated code. So the lambdas that see every word do one operation each, and phrases are sorted and
+freed of repeats in steps of their own, for which Spark does generate code.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from string import ascii_lowercase
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matricula.llm.arrays import let, sliding, total
-from matricula.llm.text import WORD, words
+from matricula.llm.arrays import let, total
+from matricula.llm.text import WORD, spaced
 
 # A phrase of this many words that occurs twice in a text counts as a repetition.
 REPEAT_WIDTH = 5
 
+_RARE_WHITESPACE = "[\t\x0b\x0c\r]"
+
 
-def text_statistics(text: Column) -> Column:
-    """A struct of longs for a text that is not null.
+def text_statistics(rows: DataFrame, text: Column, *carried: Column) -> DataFrame:
+    """Each row's ``carried`` columns and these longs for its ``text``, which must not be null.
 
     ``n_words`` and their ``word_chars``; ``n_symbols``, the characters of ``#*$%&|<>``;
     ``n_dup_lines``, the lines with a word that equal an earlier line; ``n_repeat_words``, the words
     in any occurrence of a repeated phrase; ``n_lines`` with a word; ``n_capitals``;
     ``n_punctuation``, symbols included; and ``n_stutters``, the words equal to the one before.
     """
+    parts = F.struct(
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        # Most characters are none of those counted, and one pass takes them out of the way.
+        # Java matches listed characters faster than a range of them.
+        F.regexp_replace(text, f"[{ascii_lowercase} ]+", "").alias("marks"),
+    )
+    measured = rows.select(
+        F.struct(*carried).alias("carried"), F.inline(F.array(let(parts, _counts_and_phrases)))
+    )
+    return _with_repeated_words(measured).select("carried.*", "counts.*", "n_repeat_words")
+
 
-    def counts(parts: Column) -> Column:
-        tokens, lines = parts["tokens"], parts["lines"]
+def _counts_and_phrases(parts: Column) -> Column:
+    lines, marks = parts["lines"], parts["marks"]
 
-        def count(pattern: str) -> Column:
-            return F.regexp_count(parts["marks"], F.lit(pattern))
+    def count(pattern: str) -> Column:
+        return F.regexp_count(marks, F.lit(pattern))
 
-        stutters = F.filter(tokens, lambda word, at: word == F.get(tokens, at - 1))
+    def measure(words: Column) -> Column:
+        hashes = words["hashes"]
+        changes = F.zip_with(hashes, _delayed(hashes, 1), lambda a, b: a.bitwiseXOR(b))
         named = {
-            "n_words": F.size(tokens),
-            "word_chars": F.length(F.concat_ws("", tokens)),
+            "n_words": F.size(hashes),
+            "word_chars": words["n_chars"],
             "n_symbols": count(r"[#*$%&|<>]"),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _repeated_words(tokens),
             "n_lines": F.size(lines),
             "n_capitals": count(r"\p{Lu}"),
             "n_punctuation": count(r"[\p{P}\p{S}]"),
-            "n_stutters": F.size(stutters),
+            "n_stutters": F.size(hashes) + 1 - F.size(F.array_remove(changes, 0)),
         }
-        return F.struct(*(value.cast("long").alias(name) for name, value in named.items()))
+        counts = F.struct(*(value.cast("long").alias(name) for name, value in named.items()))
+        return F.struct(counts.alias("counts"), _runs(hashes, 1).alias("runs"))
 
-    parts = F.struct(
-        words(text).alias("tokens"),
-        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
-        # Most characters are none of those counted, and one pass takes them out of the way.
-        F.regexp_replace(text, "[a-z ]+", "").alias("marks"),
+    flat = F.when(
+        marks.rlike(_RARE_WHITESPACE), F.regexp_replace(spaced(lines), _RARE_WHITESPACE, " ")
+    ).otherwise(spaced(lines))
+    return let(let(flat, _hashed_words), measure)
+
+
+def _hashed_words(flat: Column) -> Column:
+    """A text whose only white space is spaces is split without a regular expression."""
+    tokens = F.array_remove(F.split(flat, " "), "")
+    return F.struct(
+        F.transform(tokens, lambda word: F.xxhash64(word)).alias("hashes"),
+        F.length(F.replace(flat, F.lit(" "))).alias("n_chars"),
     )
-    return let(parts, counts)
 
 
-def _repeated_words(tokens: Column) -> Column:
-    """Most texts repeat no phrase, which one hash set shows; only the others are sorted.
+def _delayed(items: Column, places: int) -> Column:
+    return F.array_prepend(_delayed(items, places - 1), F.lit(None)) if places else items
 
-    A phrase is known by 64 bits of hash. Among the phrases of a text of 100,000 words, two are
-    confused less than once in three billion such texts.
+
+def _runs(shorter: Column, width: int) -> Column:
+    """Widen the runs of ``width`` words that end at each place to hashes of ``REPEAT_WIDTH`` words.
+
+    The first and last ``REPEAT_WIDTH - 1`` hashes are of runs that reach beyond the text.
     """
+    if width == REPEAT_WIDTH:
+        return shorter
+    more = min(width, REPEAT_WIDTH - width)
 
-    def covered(phrases: Column) -> Column:
-        placed = F.transform(phrases, lambda p, at: F.struct(p.alias("phrase"), at.alias("at")))
-        starts = F.sort_array(let(F.sort_array(placed), _with_equal_neighbour)["at"])
-        repeats_any = F.size(F.array_distinct(phrases)) < F.size(phrases)
-        return F.when(repeats_any, let(starts, _words_covered)).otherwise(0)
+    def widened(runs: Column) -> Column:
+        return F.zip_with(_delayed(runs, more), runs, lambda a, b: F.xxhash64(a, b))
 
-    hashes = F.transform(tokens, lambda word: F.xxhash64(word))
-    return let(sliding(hashes, REPEAT_WIDTH, F.xxhash64), covered)
+    return _runs(let(shorter, widened), width + more)
 
 
-def _with_equal_neighbour(ordered: Column) -> Column:
-    def has_twin(own: Column, at: Column) -> Column:
-        before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-        return (own["phrase"] == before["phrase"]) | (own["phrase"] == after["phrase"])
+def _with_repeated_words(rows: DataFrame) -> DataFrame:
+    """Most texts repeat no phrase, which one hash set shows; only the others are sorted.
 
-    return F.filter(ordered, has_twin)
+    A phrase is known by 64 bits of hash. Among the phrases of a text of 100,000 words, two are
+    confused less than once in a billion such texts.
+    """
+    n_phrases = F.greatest(F.size("runs") - 2 * (REPEAT_WIDTH - 1), F.lit(0))
+    repeats_any = F.size(F.array_distinct("phrases")) < F.size("phrases")
+    placed = F.arrays_zip("phrases", F.sequence(F.lit(1), F.size("phrases")).alias("at"))
+    phrases, places = F.col("ordered.phrases"), F.col("ordered.at")
+    steps = {
+        "phrases": F.slice("runs", REPEAT_WIDTH, n_phrases),
+        "ordered": F.when(repeats_any, F.sort_array(placed)),
+        "neighbours": F.arrays_zip(
+            phrases.alias("phrase"),
+            places.alias("at"),
+            F.slice(phrases, 2, F.size("ordered")).alias("next_phrase"),
+            F.slice(places, 2, F.size("ordered")).alias("next_at"),
+        ),
+        "twins": F.filter("neighbours", lambda pair: pair["phrase"] == pair["next_phrase"]),
+        "starts": F.sort_array(F.array_union("twins.at", "twins.next_at")),
+        "n_repeat_words": F.coalesce(_words_covered(F.col("starts")), F.lit(0)),
+    }
+    for name, value in steps.items():
+        # The optimiser would move a plain column to where it is used, but not a generator's.
+        rows = rows.select("*", F.inline(F.array(F.struct(value.alias(name)))))
+    return rows
 
 
 def _words_covered(starts: Column) -> Column:
